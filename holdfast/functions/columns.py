@@ -1,4 +1,10 @@
-"""Letting expression builders accept a column or its name."""
+"""Naming columns and values in expressions.
+
+Every ``Column`` method is a call into the JVM. Builders that repeat for dozens of columns therefore
+write one SQL expression per column with the helpers here.
+"""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +14,30 @@ ColumnLike = Column | str
 
 def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | list | tuple | None) -> str:
+    """A value, or a list of values, as SQL."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, list | tuple):
+        return f"array({', '.join(map(literal, value))})"
+    return str(value)
+
+
+def constant(value: str | float | list | tuple | None) -> Column:
+    return F.expr(literal(value))
+
+
+def as_double(name: str) -> str:
+    """SQL for a numeric column as a double that is null where the column is null or NaN."""
+    return f"nanvl(double({quoted(name)}), NULL)"

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnLike, as_column
+from holdfast.functions.columns import ColumnLike, as_column, literal, quoted
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
@@ -73,9 +73,10 @@ def relabel(value: ColumnLike, mapping: Mapping) -> Column:
     return recode(value, mapping, default=as_column(value))
 
 
-def ordinal(value: ColumnLike, order: Sequence[str]) -> Column:
-    """The position of a value in ``order``, from 0, or null if it is not listed."""
-    return recode(value, {category: code for code, category in enumerate(order)})
+def ordinal(name: str, order: Sequence[str]) -> Column:
+    """The position of a column's value in ``order``, from 0, or null if it is not listed."""
+    cases = " ".join(f"WHEN {literal(category)} THEN {code}" for code, category in enumerate(order))
+    return F.expr(f"CASE {quoted(name)} {cases} END")
 
 
 def count_equal(columns: Sequence[ColumnLike], value: object) -> Column:

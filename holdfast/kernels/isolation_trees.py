@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 
-ROWS_AT_ONCE = 64
+ROWS_AT_ONCE = 256
 
 
 def expected_path_length(size: int) -> float:

@@ -1,25 +1,35 @@
-"""K-prototypes: clusters over numeric and categorical features together (Huang 1998)."""
+"""K-prototypes: clusters over numeric and categorical features together (Huang 1998).
+
+Rows and prototypes alike are profiles of ``numbers``, ``categories`` and the categories' hash ``codes``.
+"""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import quoted
 from holdfast.functions.numeric import SEED, uniform
+from holdfast.kernels.arrays import matrix
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.rows import spread
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 
-_PROTOTYPE_TYPE = "struct<numbers: array<double>, categories: array<string>>"
+_PROFILE = ("numbers", "categories", "codes")
+# A cost this low is only the rounding of a mean.
+_SAME_PROFILE = 1e-20
 
 
 def _profile(numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, Column]:
+    texts = [f"string({quoted(name)})" for name in categorical]
     return {
         "numbers": F.array(*numeric).cast("array<double>"),
-        "categories": F.array(*[F.col(name).cast("string") for name in categorical]).cast("array<string>"),
+        "categories": F.expr(f"array({', '.join(texts)})").cast("array<string>"),
+        "codes": F.expr(f"array({', '.join(f'xxhash64({text})' for text in texts)})").cast("array<bigint>"),
     }
 
 
@@ -34,33 +44,31 @@ class Prototypes(Stage):
     converged: bool = False
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        """`transform` for rows whose features are already packed into ``numbers`` and ``categories``."""
-
-        def cost(cluster: int) -> str:
-            centre = f"_prototypes[{cluster}]"
-            squares = [f"pow(numbers[{i}] - {centre}.numbers[{i}], 2)" for i in range(len(self.numeric))]
-            mismatches = [f"int(!(categories[{i}] <=> {centre}.categories[{i}]))" for i in range(len(self.categorical))]
-            return f"{' + '.join(squares) or 0} + {self.mismatch_cost}D * ({' + '.join(mismatches) or 0})"
-
-        # Passed as data rather than as constants, so that every iteration reuses the same compiled code.
-        prototypes = F.from_json(F.lit(json.dumps([self.prototypes])), f"array<array<{_PROTOTYPE_TYPE}>>")
-        costs = F.expr(f"array({', '.join(map(cost, range(len(self.prototypes))))})").cast("array<double>")
-        cheapest = F.array_min("_costs")
-        return (
-            profiles.withColumn("_prototypes", F.explode(prototypes))
-            .withColumn("_costs", costs)
-            .withColumns({"cluster": (F.array_position("_costs", cheapest) - 1).cast("int"), "cost": cheapest})
-            .drop("_prototypes", "_costs")
-        )
+        """`transform` for rows that already are profiles.
+
+        As a SQL expression of clusters times features terms, the cost took longer to plan than to compute.
+        """
+        centres = [(np.array(centre["numbers"]), np.array(centre["codes"], np.int64)) for centre in self.prototypes]
+        mismatch_cost = self.mismatch_cost
+
+        @F.arrow_udf("cluster int, cost double")
+        def cheapest(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            numbers, codes = matrix(numbers), matrix(codes)
+            costs = np.array(
+                [np.square(numbers - means).sum(1) + mismatch_cost * (codes != modes).sum(1) for means, modes in centres]
+            )
+            return pa.StructArray.from_arrays([costs.argmin(0).astype(np.int32), costs.min(0)], ["cluster", "cost"])
+
+        return profiles.withColumn("_cheapest", cheapest("numbers", "codes")).select("*", "_cheapest.*").drop("_cheapest")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its prototype's features."""
-        fields = ["cluster int", *[f"`{n}` double" for n in self.numeric], *[f"`{n}` string" for n in self.categorical]]
+        types = {"cluster": "int", **dict.fromkeys(self.numeric, "double"), **dict.fromkeys(self.categorical, "string")}
         records = [(i, *centre["numbers"], *centre["categories"]) for i, centre in enumerate(self.prototypes)]
-        return small_table(spark, records, ", ".join(fields))
+        return small_table(spark, records, ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.assign(rows.withColumns(_profile(self.numeric, self.categorical))).drop("numbers", "categories")
+        return self.assign(rows.withColumns(_profile(self.numeric, self.categorical))).drop(*_PROFILE)
 
 
 @dataclass
@@ -88,18 +96,18 @@ class KPrototypes(Learner):
             costed = self._model(prototypes).assign(profiles) if prototypes else profiles.withColumn("cost", F.lit(1.0))
             luck = -F.log1p(-uniform(self.key, f"prototype {len(prototypes)}", self.seed))
             drawn = costed.orderBy(F.try_divide(luck, "cost").asc_nulls_last(), self.key).first()
-            if drawn is None or drawn.cost == 0:
+            if drawn is None or drawn.cost < _SAME_PROFILE:
                 break
-            prototypes = [*prototypes, {"numbers": drawn.numbers, "categories": drawn.categories}]
+            prototypes = [*prototypes, {name: drawn[name] for name in _PROFILE}]
         return prototypes
 
     def _recentre(self, profiles: DataFrame, prototypes: list[dict]) -> tuple[list[dict], list[int]]:
         """The means and modes of the non-empty clusters, and a digest of each one's members."""
-        cells = self._model(prototypes).assign(profiles).select(
-            "cluster", "digest", F.posexplode(F.arrays_zip("numbers", "categories")).alias("position", "cell")
-        )
         centres = (
-            cells.groupBy("cluster", "position", F.col("cell.categories").alias("category"))
+            self._model(prototypes)
+            .assign(profiles)
+            .select("cluster", "digest", F.posexplode(F.arrays_zip("numbers", "categories")).alias("position", "cell"))
+            .groupBy("cluster", "position", F.col("cell.categories").alias("category"))
             .agg(F.count("*").alias("n"), F.sum("cell.numbers").alias("total"), F.bit_xor("digest").alias("digest"))
             .groupBy("cluster", "position")
             .agg(
@@ -107,6 +115,7 @@ class KPrototypes(Learner):
                 (F.sum("total") / F.sum("n")).alias("mean"),
                 F.bit_xor("digest").alias("digest"),
             )
+            .withColumn("code", F.xxhash64("mode"))
         )
         found = {(row.cluster, row.position): row for row in centres.collect()}
         occupied = sorted({cluster for cluster, _ in found})
@@ -114,6 +123,7 @@ class KPrototypes(Learner):
             {
                 "numbers": [found[cluster, i].mean for i in range(len(self.numeric))],
                 "categories": [found[cluster, i].mode for i in range(len(self.categorical))],
+                "codes": [found[cluster, i].code for i in range(len(self.categorical))],
             }
             for cluster in occupied
         ]
@@ -121,7 +131,7 @@ class KPrototypes(Learner):
 
     def _fit(self, rows: DataFrame) -> Prototypes:
         packed = rows.withColumns({**_profile(self.numeric, self.categorical), "digest": F.xxhash64(self.key)})
-        profiles = spread(checkpoint(packed.select(self.key, "digest", "numbers", "categories")))
+        profiles = spread(checkpoint(packed.select(self.key, "digest", *_PROFILE)))
         prototypes, members = self._complete(profiles, []), None
         for _ in range(self.max_iterations):
             before = members

@@ -8,25 +8,26 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import as_double, literal
 from holdfast.functions.numeric import SEED
 from holdfast.ml.scaling import StandardScaler
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.quantiles import MEDIAN, column_quantiles
-from holdfast.operators.rows import fixed_layout, known
+from holdfast.operators.rows import fixed_layout
 from holdfast.operators.spatial import Plane, first_members, nearest_members, place_id, summarize_cells
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.storage import checkpoint, materialize
 
 
 @dataclass
 class ConstantFills(Stage):
     fills: Mapping[str, float | None]
 
-    def filled(self, rows: DataFrame) -> dict[str, Column]:
-        return {name: F.coalesce(known(rows, name).cast("double"), F.lit(fill)) for name, fill in self.fills.items()}
+    def filled(self) -> dict[str, Column]:
+        return {name: F.expr(f"coalesce({as_double(name)}, {literal(fill)})") for name, fill in self.fills.items()}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self.filled(rows))
+        return rows.withColumns(self.filled())
 
 
 @dataclass
@@ -73,10 +74,11 @@ class NeighborFills(Stage):
     origin: str | None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        value = known(rows, self.column).cast("double")
+        value = F.expr(as_double(self.column))
         placed = rows.withColumn("place", F.when(value.isNull(), place_id(self.latitude, self.longitude)))
         nearest = nearest_members(placed, self.cells, self.donors, self.neighbors, Plane(*self.units))
-        estimates = nearest.select("place", _inverse_distance_mean(F.col("nearest"), self.column).alias("_estimate"))
+        estimate = _inverse_distance_mean(F.col("nearest"), self.column)
+        estimates = materialize(nearest.select("place", estimate.alias("_estimate")))
         results = {self.column: F.coalesce(value, "_estimate", F.lit(self.mean))}
         if self.origin:
             estimated = F.col("_estimate").isNotNull()
@@ -102,7 +104,7 @@ class NeighborImputer(Learner):
     def _fit(self, rows: DataFrame) -> NeighborFills:
         scale = StandardScaler([self.latitude, self.longitude, self.column]).fit(rows)
         units = [scale.deviations[self.latitude], scale.deviations[self.longitude]]
-        value = known(rows, self.column).cast("double").alias(self.column)
+        value = F.expr(as_double(self.column)).alias(self.column)
         candidates = rows.select(self.key, value, place_id(self.latitude, self.longitude).alias("place"))
         donors = first_members(candidates.dropna(), self.key, self.neighbors, [self.column])
         return NeighborFills(
@@ -118,8 +120,8 @@ class NeighborImputer(Learner):
         )
 
 
-def _predictor_vector(rows: DataFrame, means: Mapping[str, float]) -> Column:
-    return array_to_vector(F.array(*ConstantFills(means).filled(rows).values()))
+def _predictor_vector(means: Mapping[str, float]) -> Column:
+    return array_to_vector(F.array(*ConstantFills(means).filled().values()))
 
 
 @dataclass
@@ -137,10 +139,10 @@ class ForestFills(Stage):
         return dict(zip(self.predictor_means, self.forest.featureImportances.toArray().tolist()))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        value = known(rows, self.column).cast("double")
+        value = F.expr(as_double(self.column))
         if self.forest is None:
             return rows.withColumn(self.column, value)
-        predicted = self.forest.transform(rows.withColumn("_predictors", _predictor_vector(rows, self.predictor_means)))
+        predicted = self.forest.transform(rows.withColumn("_predictors", _predictor_vector(self.predictor_means)))
         low, high = map(F.lit, self.bounds)
         filled = F.coalesce(value, F.least(F.greatest("_estimate", low), high))
         return predicted.withColumn(self.column, filled).drop("_predictors", "_estimate")
@@ -159,12 +161,12 @@ class ForestImputer(Learner):
     key: str
     trees: int = 50
     max_depth: int = 10
-    min_leaf_rows: int = 5
+    min_leaf_rows: int = 20
     bounds: Sequence[float] | None = None
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> ForestFills:
-        value = known(rows, self.column).cast("double").alias("_value")
+        value = F.expr(as_double(self.column)).alias("_value")
         examples = checkpoint(rows.select(self.key, value, *self.predictors).dropna(subset="_value"))
         means = MeanImputer(self.predictors).fit(examples).fills
         count, *value_range = examples.agg(F.count("*"), F.min("_value"), F.max("_value")).first()
@@ -176,7 +178,8 @@ class ForestImputer(Learner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=self.seed,
         )
-        vectors = fixed_layout(examples, self.key, count).withColumn("_predictors", _predictor_vector(examples, means))
+        vectors = fixed_layout(examples, self.key, count).withColumn("_predictors", _predictor_vector(means))
         return ForestFills(self.column, means, regressor.fit(vectors) if count else None, self.bounds or value_range)

@@ -5,7 +5,7 @@ settings, about 3 MB by default, so it is shipped to the tasks that score the ro
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import SEED, indicator, shuffle_key, uniform
+from holdfast.kernels.arrays import matrix
 from holdfast.kernels.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.ordering import with_rank
 from holdfast.operators.quantiles import column_quantiles
-from holdfast.sources.storage import checkpoint
 
 # The score of a row that is exactly as hard to isolate as the average one.
 NEUTRAL_SCORE = 0.5
@@ -26,20 +26,19 @@ NEUTRAL_SCORE = 0.5
 
 @dataclass
 class AnomalyScores(Stage):
-    """Add ``score`` in (0, 1], ``decision``, which is negative beyond the cut, and the 0/1 ``outlier_label``."""
+    """Add ``score``, between 0 and 1. The easier a row is to isolate, the higher it is."""
 
     features: Sequence[str]
     forest: np.ndarray
     sample_size: int
-    cut: float = NEUTRAL_SCORE
 
     def path_length(self, inputs: Column) -> Column:
         """The mean number of splits that isolate a row, given as an array of its features."""
-        forest, width = self.forest, len(self.features)
+        forest = self.forest
 
         @F.arrow_udf("double")
         def walk(batch: pa.Array) -> pa.Array:
-            return pa.array(mean_path_lengths(forest, batch.flatten().to_numpy().reshape(-1, width)))
+            return pa.array(mean_path_lengths(forest, matrix(batch)))
 
         return walk(inputs)
 
@@ -50,23 +49,17 @@ class AnomalyScores(Stage):
     def _transform(self, rows: DataFrame) -> DataFrame:
         usual = expected_path_length(self.sample_size)
         length = self.path_length(F.array(*self.features).cast("array<double>"))
-        scored = rows.withColumn("score", F.pow(2.0, -length / usual) if usual else F.lit(NEUTRAL_SCORE))
-        decision = self.cut - F.col("score")
-        return scored.withColumns({"decision": decision, "outlier_label": indicator(decision < 0)})
+        return rows.withColumn("score", F.pow(2.0, -length / usual) if usual else F.lit(NEUTRAL_SCORE))
 
 
 @dataclass
 class IsolationForest(Learner):
-    """Fit on complete numeric features, flagging the ``contamination`` share of training rows.
-
-    Without a ``contamination``, all rows that are easier to isolate than average are flagged.
-    """
+    """Grow each tree on its own random sample of rows with complete numeric features."""
 
     features: Sequence[str]
     key: str
     trees: int = 500
     sample_size: int = 256
-    contamination: float | None = 0.02
     seed: int = SEED
 
     def _samples(self, rows: DataFrame, count: int, size: int) -> DataFrame:
@@ -91,16 +84,35 @@ class IsolationForest(Learner):
 
         def grow(sample: pa.Table) -> pa.Table:
             number = sample["tree"][0].as_py()
-            values = sample["inputs"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-            return pa.table({"tree": [number], "nodes": [grow_tree(values, np.random.default_rng([seed, number])).ravel()]})
+            tree = grow_tree(matrix(sample["inputs"]), np.random.default_rng([seed, number]))
+            return pa.table({"tree": [number], "nodes": [tree.ravel()]})
 
         tasks = min(self.trees, rows.sparkSession.sparkContext.defaultParallelism)
         samples = self._samples(rows, count, size).select("tree", "inputs").repartition(tasks, "tree")
         grown = samples.groupBy("tree").applyInArrow(grow, "tree bigint, nodes array<double>").toArrow().sort_by("tree")
-        forest = grown["nodes"].combine_chunks().flatten().to_numpy().reshape(self.trees, 3, -1)
+        forest = matrix(grown["nodes"]).reshape(self.trees, 3, -1)
+        return AnomalyScores(self.features, forest, size)
+
+
+@dataclass
+class OutlierFlags(Stage):
+    """Add ``decision``, which is negative for a ``score`` beyond the cut, and the 0/1 ``outlier_label``.
+
+    By default all rows that are easier to isolate than average are flagged.
+    """
+
+    cut: float = NEUTRAL_SCORE
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        decision = self.cut - F.col("score")
+        return rows.withColumns({"decision": decision, "outlier_label": indicator(decision < 0)})
+
+
+@dataclass
+class OutlierCutter(Learner):
+    """Place the cut so that the ``contamination`` share of training rows, by ``score``, lies beyond it."""
+
+    contamination: float = 0.02
 
-        model = AnomalyScores(self.features, forest, size)
-        if self.contamination is None:
-            return model
-        scores = checkpoint(model.transform(rows).select("score"))
-        return replace(model, cut=column_quantiles(scores, ["score"], [1 - Fraction(str(self.contamination))])["score"][0])
+    def _fit(self, rows: DataFrame) -> OutlierFlags:
+        return OutlierFlags(*column_quantiles(rows, ["score"], [1 - Fraction(str(self.contamination))])["score"])

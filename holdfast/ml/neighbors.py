@@ -23,7 +23,7 @@ class NeighborCounts(Stage):
         placed = rows.withColumn("place", place_id(self.latitude, self.longitude))
         totals = weight_within(placed, self.cells, self.radius_km).withColumnRenamed("weight", self.output)
         itself = F.col(self.training_marker).isNotNull().cast("int") if self.training_marker in rows.columns else 0
-        others = (F.col(self.output) - itself).alias(self.output)
+        others = F.when(F.col("place").isNotNull(), F.zeroifnull(self.output) - itself).alias(self.output)
         return join_lookup(placed, totals, ["place"]).select(*rows.columns, others)
 
 

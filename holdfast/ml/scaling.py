@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import as_double, literal
 from holdfast.functions.numeric import clip, edges_below
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.quantiles import column_quantiles, tally
@@ -24,9 +25,10 @@ class Standardization(Stage):
     deviations: Mapping[str, float]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {name: (known(rows, name).cast("double") - mean) / self.deviations[name] for name, mean in self.means.items()}
-        )
+        def scaled(name: str) -> Column:
+            return F.expr(f"({as_double(name)} - {literal(self.means[name])}) / {literal(self.deviations[name])}")
+
+        return rows.withColumns({name: scaled(name) for name in self.means})
 
     def original(self, name: str, scaled: Column) -> Column:
         """A scaled value of the named column in its original unit."""

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import constant
 from holdfast.functions.numeric import SEED
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import column_quantiles
@@ -74,7 +75,7 @@ def shapley_values(
     values = score(explained).select(key, "output", F.posexplode("inputs").alias("position", "feature_value"))
     return values.join(contributions, [key, "position"], "left").select(
         key,
-        F.lit(list(features))[F.col("position")].alias("feature"),
+        constant(features)[F.col("position")].alias("feature"),
         "feature_value",
         F.coalesce("contribution", F.lit(0.0)).alias("contribution"),
         "output",

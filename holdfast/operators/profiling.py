@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import constant
 from holdfast.functions.numeric import ratio
 from holdfast.functions.text import is_blank, is_decimal
 from holdfast.operators.ordering import report_rank, with_running
@@ -97,7 +98,7 @@ def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def inferred_types(rows: DataFrame, file_id: str, columns: Sequence[str]) -> DataFrame:
     """The narrowest of `CELL_TYPES` that holds all text cells of each file and column."""
     cell = F.col("value")
-    cell_type: Column = (
+    cell_type = (
         F.when(cell.isNull() | (F.trim(cell) == ""), CELL_TYPES.index("empty"))
         .when(~is_decimal(cell), CELL_TYPES.index("text"))
         .when(cell.contains("."), CELL_TYPES.index("decimal"))
@@ -106,6 +107,6 @@ def inferred_types(rows: DataFrame, file_id: str, columns: Sequence[str]) -> Dat
     return (
         rows.select(file_id, F.posexplode(F.array(*columns)).alias("position", "value"))
         .groupBy(file_id, "position")
-        .agg(F.lit(list(CELL_TYPES))[F.max(cell_type)].alias("inferred_type"))
-        .select(file_id, F.lit(list(columns))[F.col("position")].alias("column_name"), "inferred_type")
+        .agg(constant(CELL_TYPES)[F.max(cell_type)].alias("inferred_type"))
+        .select(file_id, constant(columns)[F.col("position")].alias("column_name"), "inferred_type")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from holdfast.functions.columns import as_double, constant, quoted
 from holdfast.functions.numeric import nan_to_null
 from holdfast.sources.tables import require_columns
 
@@ -44,15 +45,17 @@ def melt(
     as_type: str | None = None,
 ) -> DataFrame:
     """One row per input row and column, so that a single aggregation covers any number of columns."""
-    values = [known(rows, column) for column in columns]
-    if as_type:
-        values = [column.cast(as_type) for column in values]
-    return rows.unpivot(list(keep), [column.alias(label) for column, label in zip(values, columns)], name, value)
+
+    def cell(column: str) -> Column:
+        content = as_double(column) if is_floating(rows, column) else quoted(column)
+        return F.expr(f"{f'CAST({content} AS {as_type})' if as_type else content} AS {quoted(column)}")
+
+    return rows.unpivot(list(keep), [cell(column) for column in columns], name, value)
 
 
 def with_all_names(report: DataFrame, column: str, names: Sequence[str], absent: Mapping[str, object]) -> DataFrame:
     """Give a report with one row per name a row for every name, filling in ``absent`` where it had none."""
-    listed = report.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    listed = report.sparkSession.range(1, numPartitions=1).select(F.explode(constant(names)).alias(column))
     return listed.join(F.broadcast(report), column, "left").fillna(dict(absent))
 
 

@@ -103,8 +103,8 @@ def _start(places: DataFrame, space: Sphere | Plane) -> DataFrame:
     """One search per distinct place. With broadcast cells, this is the only shuffle of the descent."""
     spark = places.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    distinct = places.select("place").dropna().distinct().repartition(tasks, "place")
-    return distinct.withColumns({**space.axes("place"), "cell": _cell("place", _LEVELS)})
+    distinct = places.select("place", _cell("place", _LEVELS).alias("cell")).dropna().distinct()
+    return distinct.repartition(tasks, "place").withColumns(space.axes("place"))
 
 
 def _open(frontier: DataFrame, cells: DataFrame, level: int) -> DataFrame:
@@ -127,17 +127,21 @@ def _box_distances(axes: Sequence[str]) -> tuple[Column, Column]:
 
 
 def weight_within(places: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
-    """``(place, weight)``: the total weight within a great-circle radius, from `Sphere` cells."""
+    """Write ``(place, weight)``: the weight of `Sphere` cells within a great-circle radius, where there is any."""
     axes = list(Sphere().axes("place"))
     chord = 2 * geo.EARTH_RADIUS_KM * math.sin(min(radius_km / geo.EARTH_RADIUS_KM, math.pi) / 2) + _SLACK
     near, far = _box_distances(axes)
-    undecided = F.when((near <= chord) & (far > chord), F.col("part.id")).alias("cell")
-    counted = F.when(F.col("part").isNull(), F.col("weight")).when(far <= chord, F.col("part.weight")).otherwise(0)
+    undecided = F.when(far > chord, F.col("part.id")).alias("cell")
+    settled = F.col("part").isNull()
+    counted = F.when(settled, F.col("weight")).when(far <= chord, F.col("part.weight")).otherwise(0).alias("weight")
+    total = F.sum("weight").alias("weight")
 
     frontier = _start(places, Sphere()).withColumn("weight", F.lit(0))
     for level in range(_LEVELS, 0, -1):
-        frontier = _open(frontier, cells, level).groupBy("place", *axes, undecided).agg(F.sum(counted).alias("weight"))
-    return frontier.select("place", "weight")
+        frontier = _open(frontier, cells, level).filter(settled | (near <= chord)).select("place", *axes, undecided, counted)
+        if not fits_broadcast(cells):
+            frontier = frontier.groupBy("place", *axes, "cell").agg(total)
+    return materialize(frontier.groupBy("place").agg(total))
 
 
 def first_members(rows: DataFrame, key: str, k: int, values: Sequence[str] = ()) -> DataFrame:
@@ -158,18 +162,18 @@ def nearest_members(places: DataFrame, cells: DataFrame, members: DataFrame, k:
     axes = list(space.axes("place"))
     near, far = _box_distances(axes)
     found = {"cell": F.col("part.id"), "weight": F.col("part.weight"), "near": near, "far": far}
-    candidates = {name: F.coalesce(value, F.col(name)) for name, value in found.items()}
-    # The closest parts that together hold k members bound how far away the k-th nearest can be.
-    outward = Window.partitionBy("place").orderBy("far")
-    covered = F.when(F.sum("weight").over(outward) >= k, F.col("far") + _SLACK)
-    reach = F.least("reach", F.min("covered").over(Window.partitionBy("place")))
-    in_reach = F.col("near") <= F.col("reach")
+    candidates = [F.coalesce(value, name).alias(name) for name, value in found.items()]
+    # The k-th nearest member lies no farther away than k parts, or than any one part that holds k members.
+    outward = Window.partitionBy("place").orderBy("far").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = [F.nth_value("far", k), F.min(F.when(F.col("weight") >= k, F.col("far")))]
+    reach = F.least("reach", *[bound.over(outward) for bound in bounds])
+    in_reach = F.col("near") <= F.col("reach") + _SLACK
 
     unknown = {"weight": F.lit(0), "near": F.lit(0.0), "far": F.lit(math.inf), "reach": F.lit(math.inf)}
     frontier = _start(places, space).withColumns(unknown)
     for level in range(_LEVELS, 0, -1):
-        opened = _open(frontier, cells, level).withColumns(candidates).filter(in_reach).withColumn("covered", covered)
-        frontier = opened.withColumn("reach", reach).filter(in_reach).drop("part", "covered")
+        opened = _open(frontier, cells, level).select("place", *axes, "reach", *candidates).filter(in_reach)
+        frontier = opened.withColumn("reach", reach).filter(in_reach)
 
     reached = frontier.select("place", "cell")
     if not fits_broadcast(members):
@@ -189,6 +193,6 @@ def with_nearest_other(rows: DataFrame, key: str, latitude: str = "latitude", lo
     members = first_members(placed, key, 2)
     nearest = nearest_members(members, summarize_cells(members.drop("members"), Sphere()), members, 2, Sphere())
     other = F.get(F.filter("nearest", lambda neighbour: neighbour["member"][key] != F.col(key)), 0)
-    return join_lookup(placed, nearest, ["place"], spread_by=[key]).select(
+    return join_lookup(placed, materialize(nearest), ["place"], spread_by=[key]).select(
         *rows.columns, other["member"][key].alias(f"nearest_{key}"), other["distance"].alias("distance_km")
     )

@@ -6,26 +6,29 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.encoding import OrdinalEncoder
 from holdfast.ml.imputation import MeanImputer
-from holdfast.ml.isolation import AnomalyScores, IsolationForest
+from holdfast.ml.isolation import AnomalyScores, IsolationForest, OutlierCutter
 from holdfast.operators.attribution import rank_features, shapley_values
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import box_figures
 from holdfast.sources.storage import checkpoint
 from holdfast.telecom.customers import SERVICE, labelled_customers
-from holdfast.telecom.features import CATEGORY_ORDERS
+from holdfast.telecom.features import CATEGORY_ORDERS, LEAKING_FEATURE
 from holdfast.telecom.schema import KEY, MEASURES, TARGET
 from holdfast.telecom.workspace import Workspace
 
-ANOMALY_MEASURES = [name for name in MEASURES if name != "satisfaction_score"]
+ANOMALY_MEASURES = [name for name in MEASURES if name != LEAKING_FEATURE]
 ANOMALY_FEATURES = [*ANOMALY_MEASURES, *CATEGORY_ORDERS]
 
 
 def find_anomalies(customers: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """The fitted detector, and the customers with coded features, scores and their ``original`` measures."""
-    rows = checkpoint(customers.select(KEY, TARGET, *ANOMALY_FEATURES))
-    stages = [OrdinalEncoder(CATEGORY_ORDERS), MeanImputer(ANOMALY_FEATURES), IsolationForest(ANOMALY_FEATURES, KEY)]
-    detector = Pipeline(stages=stages).fit(rows)
-    return detector, checkpoint(detector.transform(rows.withColumn("original", F.struct(*ANOMALY_MEASURES))))
+    codes = OrdinalEncoder(CATEGORY_ORDERS)
+    original = F.struct(*ANOMALY_MEASURES).alias("original")
+    rows = checkpoint(codes.transform(customers.select(KEY, TARGET, *ANOMALY_FEATURES, original)))
+    forest = Pipeline(stages=[MeanImputer(ANOMALY_FEATURES), IsolationForest(ANOMALY_FEATURES, KEY)]).fit(rows)
+    scored = checkpoint(forest.transform(rows))
+    flags = OutlierCutter().fit(scored)
+    return PipelineModel([codes, *forest.stages, flags]), flags.transform(scored)
 
 
 def usual_box_figures(scored: DataFrame) -> DataFrame:
@@ -68,6 +71,7 @@ def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, data_dir)
     detector, scored = find_anomalies(labelled_customers(workspace, SERVICE))
-    reasons = checkpoint(anomaly_reasons(detector.stages[-1], scored))
+    *_, forest, _ = detector.stages
+    reasons = checkpoint(anomaly_reasons(forest, scored))
     workspace.publish("explain_anomalies", feature_ranking=rank_features(reasons))
     return reasons

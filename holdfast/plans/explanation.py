@@ -9,7 +9,7 @@ from holdfast.ml.scaling import Standardization
 from holdfast.operators import attribution
 from holdfast.operators.ordering import report_rank
 from holdfast.plans.features import model_sets
-from holdfast.plans.training import part, tuned_trees, winning_trial
+from holdfast.plans.training import current_tuned_model, part
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 from holdfast.telecom.features import MODEL_FEATURES
@@ -21,9 +21,7 @@ DEPENDENCE_FEATURES = ["contract", "n_refferals", "tenure_months", "monthly_char
 
 def _tuned_model(spark: SparkSession, data_dir: str) -> tuple[BoostedModel, DataFrame, Standardization]:
     workspace = Workspace(spark, data_dir)
-    learner = tuned_trees(winning_trial(workspace))
-    sets, scaling = model_sets(workspace)
-    return learner.fit(part(sets, "train")), sets, scaling
+    return current_tuned_model(workspace), *model_sets(workspace)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

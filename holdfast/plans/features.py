@@ -25,7 +25,7 @@ from holdfast.telecom.customers import (
     all_customers,
     labelled_customers,
     only_labelled,
-    with_plain_labels,
+    with_internet_label,
 )
 from holdfast.telecom.schema import KEY, STORED_TABLES, TARGET
 from holdfast.telecom.workspace import Workspace, write_parts
@@ -92,14 +92,14 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace city, offer and internet type by their churn rate, shrunk toward the overall rate."""
     workspace = Workspace(spark, data_dir)
-    customers = with_plain_labels(all_customers(workspace, LOCATION, SERVICE, STATUS))
+    customers = with_internet_label(all_customers(workspace, LOCATION, SERVICE, STATUS))
     learner = Pipeline(stages=[RareCategoryCollapser(["city"]), TargetEncoder(features.TARGET_ENCODED)])
     return fit_and_apply(workspace, "target_encode", learner, customers, features.TARGET_ENCODED).withColumnsRenamed(_CODE_NAMES)
 
 
 def target_encode_crossfit(spark: SparkSession, data_dir: str) -> DataFrame:
     """`target_encode` for training rows: each from the other four folds, so that its own label cannot leak."""
-    labelled = with_plain_labels(labelled_customers(Workspace(spark, data_dir), LOCATION, SERVICE))
+    labelled = with_internet_label(labelled_customers(Workspace(spark, data_dir), LOCATION, SERVICE))
     customers = checkpoint(labelled.select(KEY, TARGET, *features.TARGET_ENCODED))
     folded = customers.withColumn("fold", fold_number(customers, KEY, TARGET))
     learner = Pipeline(stages=[RareCategoryCollapser(["city"]), TargetEncoder(features.TARGET_ENCODED, fold="fold")])

@@ -8,7 +8,7 @@ from holdfast.operators.constraints import foreign_key_violations, with_parent_f
 from holdfast.operators.rows import last_per_key
 from holdfast.sources.census import INCOME_ROWS, figures_by_zip
 from holdfast.sources.csv_files import write_csv
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.storage import checkpoint, materialize
 from holdfast.telecom.customers import INCOME, LOCATION, POPULATION, SERVICE, STATUS, population_by_zip, with_coordinate_text
 from holdfast.telecom.schema import KEY, STORED_TABLES
 from holdfast.telecom.workspace import Workspace
@@ -123,7 +123,7 @@ def service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     candidates = services.filter(is_sound).select("row_key", *records.DELIVERY_ORDER, "fields")
     winners = last_per_key(candidates, ["row_key"], records.DELIVERY_ORDER)
-    merged = checkpoint(replace_rows(tables[SERVICE], winners.select(*records.typed_columns(STORED_TABLES[SERVICE])), KEY))
+    merged = replace_rows(tables[SERVICE], materialize(winners.select(*records.typed_columns(STORED_TABLES[SERVICE]))), KEY)
     quarantine = services.filter(~is_sound).drop("fields", "has_parent")
     workspace.publish("service_upsert", churn_service=merged.drop("change_kind"), quarantine=quarantine)
     return merged

@@ -23,8 +23,8 @@ FOREIGN_KEYS = [
 ]
 
 
-def constraint_check(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """List every stored row that breaks a not-null, unique or foreign-key rule. With ``fail``, any is an error."""
+def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """List every stored row that breaks a not-null, unique or foreign-key rule. If ``strict``, any is an error."""
     tables = Workspace(spark, data_dir).tables(*STORED_TABLES)
 
     def listed(table: str, rule: str, column: str, rows: DataFrame) -> DataFrame:
@@ -38,15 +38,15 @@ def constraint_check(spark: SparkSession, data_dir: str, fail: bool = False) ->
         orphans = constraints.foreign_key_violations(tables[table], tables[parent], column, unique=column == KEY)
         found.append(listed(table, f"fk_{parent}", column, orphans))
     violations = reduce(DataFrame.union, found)
-    if fail:
+    if strict:
         constraints.require_no_rows(violations, "Stored rows break constraints")
     return violations
 
 
-def import_key_check(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """Find empty and repeated primary keys in the delivered files. With ``fail``, any is an error."""
+def import_key_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Find empty and repeated primary keys in the delivered files. If ``strict``, any is an error."""
     problems = records.key_problems(Workspace(spark, data_dir).table("import_lines").distinct(), STORED_TABLES)
-    if fail:
+    if strict:
         constraints.require_no_rows(problems, "Delivered lines break primary keys")
     return problems
 

@@ -1,5 +1,5 @@
 WITH epochs AS (
-    SELECT DISTINCT trial_id, epoch, CASE WHEN NOT isnan(COLUMNS('loss|auc')) THEN COLUMNS('loss|auc') END FROM training_history
+    SELECT DISTINCT trial_id, epoch, nullif(COLUMNS('loss|auc')::VARCHAR, 'nan')::DOUBLE FROM training_history
 ), judged AS (
     SELECT *, row_number() OVER (PARTITION BY trial_id ORDER BY epoch) AS turn,
            val_auc IS NOT NULL AND coalesce(val_auc > max(val_auc) OVER earlier, true) AS improves

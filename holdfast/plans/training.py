@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import NotEnoughDataError
-from holdfast.ml.boosting import BoostedTrees
+from holdfast.ml.boosting import BoostedModel, BoostedTrees
 from holdfast.ml.network import NeuralNetwork
 from holdfast.ml.stage import Learner
 from holdfast.operators.evaluation import model_metrics, roc_auc
@@ -19,7 +19,7 @@ from holdfast.session import run_concurrently
 from holdfast.sources.storage import checkpoint
 from holdfast.telecom.features import MODEL_FEATURES, fit_features, labelled_features, split_features
 from holdfast.telecom.schema import BOOSTED_STUDY, KEY, STORED_TABLES, TARGET
-from holdfast.telecom.scoring import MODEL_PART, load_model
+from holdfast.telecom.scoring import load_model
 from holdfast.telecom.workspace import Workspace
 
 FOLDS = 5
@@ -36,9 +36,9 @@ def dev_stopped_network(**settings) -> NeuralNetwork:
     return NeuralNetwork(MODEL_FEATURES, KEY, validation="split = 'dev'", **settings)
 
 
-def winning_trial(workspace: Workspace) -> Trial:
-    """The best finished trial of the search for boosted trees."""
-    best = best_trial(workspace.table("tuning_trials"), BOOSTED_STUDY)
+def winning_trial(workspace: Workspace, trials: DataFrame | None = None) -> Trial:
+    """The best finished trial of the search for boosted trees, among ``trials`` or else in ``tuning_trials``."""
+    best = best_trial(trials or workspace.table("tuning_trials"), BOOSTED_STUDY)
     if best is None:
         raise NotEnoughDataError(f"The study {BOOSTED_STUDY} has no finished trial to take parameters from.")
     return best
@@ -75,6 +75,24 @@ def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.publish("boosted_classifier", losses=losses, scores=model.transform(sets).select(*_SCORE_COLUMNS))["scores"]
 
 
+def tuned_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees with the best logged parameters on the train set alone, and score all splits.
+
+    Publishes the model, so that all explanations describe the same trees, which have never seen the dev set.
+    """
+    workspace = Workspace(spark, data_dir)
+    learner = tuned_trees(winning_trial(workspace))
+    sets, _ = model_sets(workspace)
+    model = learner.fit(part(sets, "train"))
+    workspace.publish("tuned_classifier", _MODEL_INPUTS, model=model)
+    return model.transform(sets).select(*_SCORE_COLUMNS)
+
+
+def current_tuned_model(workspace: Workspace) -> BoostedModel:
+    """The `tuned_classifier` of the current tables, which is trained first if there is none."""
+    return BoostedModel.load(f"{workspace.reuse(tuned_classifier, _MODEL_INPUTS)}/model")
+
+
 def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a class-balanced network with layers of 64 and 32, and score all splits. Publishes the loss per epoch."""
     workspace = Workspace(spark, data_dir)
@@ -126,16 +144,16 @@ def fit_final_model(customers: DataFrame, trial: Trial) -> PipelineModel:
     return PipelineModel([*stages.stages, tuned_trees(trial).fit(inputs)])
 
 
-def train_model(spark: SparkSession, data_dir: str, save: bool = True, trial: Trial | None = None) -> PipelineModel:
-    """Train and return the production model, by default with the best logged parameters.
+def train_model(spark: SparkSession, data_dir: str, save: bool = True, trials: DataFrame | None = None) -> PipelineModel:
+    """Train and return the production model with the parameters of the `winning_trial`.
 
     With ``save`` it is published as the new model in force. Earlier versions stay usable throughout.
     """
     workspace = Workspace(spark, data_dir)
-    trial = trial or winning_trial(workspace)
+    trial = winning_trial(workspace, trials)
     model = fit_final_model(split_features(workspace), trial)
     if save:
-        workspace.publish("train_final_model", _MODEL_INPUTS, **{MODEL_PART: model})
+        workspace.publish("train_final_model", _MODEL_INPUTS, model=model)
     return model
 
 
@@ -145,7 +163,7 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = winning_trial(workspace)
     customers = split_features(workspace)
     with workspace.publishing("train_final_model", _MODEL_INPUTS) as folder:
-        fit_final_model(customers, trial).save(f"{folder}/{MODEL_PART}")
+        fit_final_model(customers, trial).save(f"{folder}/model")
     scored = load_model(spark, folder).transform(customers).withColumn("trial_id", F.lit(trial.trial_id).cast("long"))
     return scored.select(KEY, "split", TARGET, "trial_id", "probability", "prediction")
 

@@ -49,6 +49,8 @@ class TrialLog:
 
     def read(self) -> DataFrame:
         """All trials, with ``is_new`` marking those that were added to this log."""
+        if not versions.latest(self.spark, self._inherited):
+            raise FileNotFoundError(f"No trial log at {self._inherited}")
 
         def trials_in(root: str) -> DataFrame:
             return self.spark.read.schema(TRIAL_COLUMNS).parquet(*versions.published(self.spark, root).values())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.training import current_model_path
 from holdfast.sources import csv_files
+from holdfast.sources.tables import small_table
 from holdfast.streaming.runner import StreamRun
 from holdfast.streaming.sinks import BatchLog
 from holdfast.telecom import scoring
@@ -30,6 +31,7 @@ def score_arriving_files(spark: SparkSession, input_path: str, model_path: str,
         return scoring.score_rows(model, numbered)
 
     log = BatchLog(spark, run.folder)
+    log.start(predictions=small_table(spark, [], scoring.PREDICTION_COLUMNS))
     run.drain(rows, log.sink(score))
     return log
 

@@ -42,9 +42,13 @@ class BatchLog:
 
     def read(self, part: str, after: int = -1) -> DataFrame:
         """All rows of one table, or those of the batches with a number above ``after``."""
-        folders = {number: f"{folder}/{part}" for number, folder in versions.published(self.spark, self._batches).items()}
+        written = set(storage.glob(self.spark, f"{self._batches}/*/{part}"))
+        batches = versions.published(self.spark, self._batches).items()
+        folders = {number: path for number, folder in batches if (path := f"{folder}/{part}") in written}
+        if not folders:
+            raise FileNotFoundError(f"No batch under {self.path} has written {part}")
         schema = self.spark.read.parquet(folders[max(folders)]).schema
-        return self.spark.read.schema(schema).parquet(*[folder for number, folder in folders.items() if number > after])
+        return self.spark.read.schema(schema).parquet(*[path for number, path in folders.items() if number > after])
 
     def _append(self, number: int, parts: Mapping[str, DataFrame]) -> None:
         with versions.publish(self.spark, self._batches, number) as folder:

@@ -14,6 +14,7 @@ from holdfast.sources.tables import small_table
 from holdfast.streaming.runner import StreamRun
 from holdfast.streaming.sinks import KeyedTable
 from holdfast.telecom.customers import STATUS
+from holdfast.telecom.features import LEAKING_FEATURE
 from holdfast.telecom.schema import KEY, TABLES
 from holdfast.telecom.scoring import ROW_KEY, bad_cells
 from holdfast.telecom.workspace import Workspace
@@ -56,10 +57,9 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, run: StreamRun | No
 
     lines = _arriving(spark, data_dir, run, "import_lines").filter(F.col("target_table") == STATUS)
     # Stored rows have no delivery time, and null sorts first, so any line replaces them.
-    nothing = split(small_table(spark, [], lines.schema.toDDL()), 0)
-    stored = Workspace(spark, data_dir).table(STATUS).unionByName(nothing["changes"], allowMissingColumns=True)
+    undelivered = {name: F.lit(None).cast(lines.schema[name].dataType) for name in records.DELIVERY_ORDER}
     table = KeyedTable(spark, run.folder, [KEY], records.DELIVERY_ORDER)
-    table.start(changes=stored, quarantine=nothing["quarantine"])
+    table.start(changes=Workspace(spark, data_dir).table(STATUS).withColumns(undelivered))
     run.drain(lines.dropDuplicates(records.LINE_KEY), table.sink(split))
     return table.current().drop("sent_at")
 
@@ -67,7 +67,7 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, run: StreamRun | No
 def stream_request_check(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a verdict per scoring file: ``accepted`` for as long as all of its rows are fit for the model."""
     run = run or StreamRun.once(spark)
-    invalid_line = F.when(F.size(bad_cells()) > 0, F.col("line_no")).alias("invalid_line")
+    invalid_line = F.when(F.size(bad_cells(ignore=[LEAKING_FEATURE])) > 0, F.col("line_no")).alias("invalid_line")
     verdicts = (
         _arriving(spark, data_dir, run, "scoring_rows")
         .select(*ROW_KEY, "sent_at", invalid_line)

@@ -89,10 +89,15 @@ def full_view(workspace: Workspace) -> DataFrame:
     return all_customers(workspace, *EVERYTHING).select(*FULL_VIEW_COLUMNS)
 
 
+def with_internet_label(rows: DataFrame) -> DataFrame:
+    """Overrule ``internet_type`` where the customer has no internet service at all."""
+    internet_type = F.when(F.col("interntet_service") == "No", NO_INTERNET).otherwise(F.col("internet_type"))
+    return rows.withColumn("internet_type", internet_type)
+
+
 def with_plain_labels(rows: DataFrame) -> DataFrame:
     """Say in words that no offer was made or that there is no internet service."""
-    internet_type = F.when(F.col("interntet_service") == "No", NO_INTERNET).otherwise(F.col("internet_type"))
-    return rows.withColumns({"offer": relabel("offer", {"None": NO_OFFER}), "internet_type": internet_type})
+    return with_internet_label(rows).withColumn("offer", relabel("offer", {"None": NO_OFFER}))
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:

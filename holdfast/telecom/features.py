@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.encoding import Flags, OneHotEncoder, OrdinalEncoder, RareCategoryCollapser, TargetEncoder
 from holdfast.ml.imputation import ForestImputer, MeanImputer, NeighborImputer
-from holdfast.ml.isolation import IsolationForest
+from holdfast.ml.isolation import IsolationForest, OutlierCutter
 from holdfast.ml.neighbors import NeighborCounter
 from holdfast.ml.scaling import QuantileBinner, StandardScaler
 from holdfast.operators.sampling import fold_number, with_split
@@ -23,7 +23,8 @@ _NOT_FEATURES = (KEY, "gender", "zip_code", "mean_income", "churn_label", "churn
 RAW_FEATURES = [name for name in STRUCTURED_COLUMNS if name not in _NOT_FEATURES]
 RAW_NUMBERS = [name for name in RAW_FEATURES if name not in (*schema.FLAGS, *schema.PLAN_CATEGORIES, "city")]
 # Satisfaction is recorded together with the outcome and gives it away, so no stage gets to see it.
-USABLE_FEATURES = [name for name in RAW_FEATURES if name != "satisfaction_score"]
+LEAKING_FEATURE = "satisfaction_score"
+USABLE_FEATURES = [name for name in RAW_FEATURES if name != LEAKING_FEATURE]
 
 CATEGORY_ORDERS = {**dict.fromkeys(schema.FLAGS, schema.NO_YES), "contract": schema.CONTRACTS}
 TARGET_ENCODED = ["city", "offer", "internet_type"]
@@ -133,8 +134,8 @@ def fit_features(rows: DataFrame, is_training: Column, keep: Sequence[str] = ())
     encoded = checkpoint(profiles.transform(placed).select(KEY, *keep, TARGET, _TRAINING_FOLD, *encoded_features))
 
     anomalies = fit([MeanImputer(encoded_features), IsolationForest(encoded_features, KEY)], encoded)
-    complete = checkpoint(anomalies.transform(encoded).select(KEY, *keep, TARGET, _TRAINING_FOLD, *MODEL_FEATURES))
-    scaling = fit([StandardScaler(MODEL_FEATURES)], complete)
+    scored = checkpoint(anomalies.transform(encoded))
+    scaling = fit([OutlierCutter(), StandardScaler(MODEL_FEATURES)], scored)
 
     stages = [flags, *places, *profiles.stages, *anomalies.stages, *scaling.stages]
-    return PipelineModel(stages), scaling.transform(complete).drop(_TRAINING_FOLD)
+    return PipelineModel(stages), scaling.transform(scored).select(KEY, *keep, TARGET, *MODEL_FEATURES)

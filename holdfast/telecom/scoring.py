@@ -1,35 +1,43 @@
 """Customer files sent for scoring: validating their cells and applying the saved model."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import constant
 from holdfast.functions.geo import parse_degrees
 from holdfast.functions.text import is_decimal
 from holdfast.operators.rows import spread
 from holdfast.sources import csv_files, storage, versions
 from holdfast.sources.tables import require_columns
 from holdfast.telecom.customers import COORDINATE_LIMITS, with_plain_labels
-from holdfast.telecom.features import CATEGORY_ORDERS, RAW_FEATURES, RAW_NUMBERS
-from holdfast.telecom.schema import KEY
+from holdfast.telecom.features import RAW_FEATURES, RAW_NUMBERS
+from holdfast.telecom.schema import CONTRACTS, FLAGS, KEY, NO_YES
 
 ROW_KEY = ["request_id", "line_no"]
-MODEL_PART = "model"
+PREDICTION_COLUMNS = "request_id bigint, line_no int, customer_id string, status string, probability double, prediction int"
 
 
-def bad_cells() -> Column:
+def bad_cells(ignore: Sequence[str] = ()) -> Column:
     """The names of a row's feature cells that the model cannot take. Numbers may be null; flags and contract may not."""
 
-    def is_valid(name: str) -> Column:
-        cell = F.col(name)
-        if name in CATEGORY_ORDERS:
-            return cell.isin(CATEGORY_ORDERS[name])
-        if name in COORDINATE_LIMITS:
-            return cell.isNull() | parse_degrees(cell, COORDINATE_LIMITS[name]).isNotNull()
-        return cell.isNull() | is_decimal(cell)
+    def failing(names: Sequence[str], is_valid: Callable[[Column], Column]) -> Column:
+        return F.zip_with(F.array(*names), constant(names), lambda cell, name: F.when(is_valid(cell), None).otherwise(name))
+
+    def failing_coordinate(name: str) -> Column:
+        return failing([name], lambda cell: cell.isNull() | parse_degrees(cell, COORDINATE_LIMITS[name]).isNotNull())
 
-    checked = [name for name in RAW_FEATURES if name in CATEGORY_ORDERS or name in RAW_NUMBERS]
-    return F.array_remove(F.array(*[F.when(is_valid(name), "").otherwise(name) for name in checked]), "")
+    numbers = [name for name in RAW_NUMBERS if name not in (*COORDINATE_LIMITS, *ignore)]
+    return F.array_compact(
+        F.concat(
+            failing(FLAGS, lambda cell: cell.isin(NO_YES)),
+            failing(["contract"], lambda cell: cell.isin(CONTRACTS)),
+            failing(numbers, lambda cell: cell.isNull() | is_decimal(cell)),
+            *map(failing_coordinate, COORDINATE_LIMITS),
+        )
+    )
 
 
 def check_rows(rows: DataFrame) -> DataFrame:
@@ -66,7 +74,7 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     folder = path if storage.exists(spark, f"{path}/{versions.MARKER}") else versions.latest(spark, path)
     if folder is None:
         raise FileNotFoundError(f"No saved model at {path}")
-    return PipelineModel.load(f"{folder}/{MODEL_PART}")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def read_requests(spark: SparkSession, path: str, file_format: str) -> DataFrame:

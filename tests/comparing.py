@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from holdfast.telecom.schema import TABLES
@@ -46,3 +47,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     differing = [pair for pair in zip(_sorted_rows(actual), _sorted_rows(expected)) if not all(map(_agree, *pair))]
     assert not differing, f"{len(differing)} rows differ, the first being {differing[0]}"
+
+
+def exact_auc(scored: pd.DataFrame) -> float | None:
+    """The rank-sum form of the AUC of ``probability`` against ``target``."""
+    churned = scored["target"] == 1
+    churners, stayers = churned.sum(), (~churned).sum()
+    if not churners or not stayers:
+        return None
+    return (scored["probability"].rank()[churned].sum() - churners * (churners + 1) / 2) / (churners * stayers)
