@@ -16,6 +16,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """Keep a costly expression in one place. As a plain projection it is copied into every filter on its result."""
+    return F.explode(F.array(value))
+
+
 def quoted(name: str) -> str:
     """A column name as SQL."""
     return "`" + name.replace("`", "``") + "`"

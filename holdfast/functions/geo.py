@@ -13,17 +13,19 @@ MAX_LATITUDE = 90
 MAX_LONGITUDE = 180
 
 # Coordinates are kept to five decimal places, about a metre. One such step is called a tick.
-PLACES = 5
-TICKS_PER_DEGREE = 10**PLACES
+TICKS_PER_DEGREE = 100_000
 RADIANS_PER_TICK = math.pi / 180 / TICKS_PER_DEGREE
 
 
 def parse_degrees(text: ColumnLike, limit: int) -> Column:
     """A plain decimal within ``±limit``, rounded half to even on its written digits, or else null."""
-    # Beyond the sixth place it only matters whether any digit is non-zero, so one digit stands for all.
-    shortened = F.regexp_replace(F.trim(as_column(text)), rf"(?<=\.[0-9]{{{PLACES + 1}}})0*+[1-9][0-9]*+", "1")
-    degrees = F.when(is_decimal(text), shortened.try_cast(f"decimal({PLACES + 5},{PLACES + 2})"))
-    return F.when(F.abs(degrees) <= limit, F.bround(degrees, PLACES).cast("double"))
+    text = as_column(text)
+    # Beyond the sixth place it only matters whether any digit is non-zero, so one digit can stand for all.
+    shortened = F.regexp_replace(text, r"(?<=\.[0-9]{6})0*+[1-9][0-9]*+", "1")
+    degrees = F.when(F.length(text) > 12, shortened).otherwise(text).try_cast("double")
+    # That leaves ten places at most, which a double holds exactly once scaled to a whole number.
+    whole_ticks = F.rint(F.rint(degrees * 1e10) / (1e10 / TICKS_PER_DEGREE)).cast("long")
+    return F.when(is_decimal(text) & (F.abs(degrees) <= limit), whole_ticks / TICKS_PER_DEGREE)
 
 
 def ticks(degrees: ColumnLike) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnLike, as_column, literal, quoted
 
+BLANK = r"\A\p{IsWhite_Space}*+\z"
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _CSV_RECORD = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
@@ -16,7 +17,7 @@ _CSV_RECORD = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 
 def is_blank(text: ColumnLike) -> Column:
     """Empty, or only Unicode white space."""
-    return as_column(text).rlike(r"\A\p{IsWhite_Space}*+\z")
+    return as_column(text).rlike(BLANK)
 
 
 def is_integer(text: ColumnLike) -> Column:

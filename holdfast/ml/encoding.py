@@ -71,13 +71,29 @@ class OneHotEncoder(Stage):
 
     @property
     def outputs(self) -> list[str]:
-        return [re.sub(r"\W+", "_", f"{self.column} {category}".lower()) for category in self.categories]
+        """Plain column names. Categories that would share one are told apart by their position."""
+        names = [re.sub(r"[\W_]+", "_", f"{self.column} {category}".lower()) for category in self.categories]
+        return [name if names.count(name) == 1 else f"{name}__{i}" for i, name in enumerate(names)]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         flags = [indicator(F.col(self.column) == category) for category in self.categories]
         return rows.withColumns(dict(zip(self.outputs, flags))).drop(self.column)
 
 
+@dataclass
+class OneHotIndexer(Learner):
+    """Make a `OneHotEncoder` for the training categories. More than ``max_categories`` of them are an error."""
+
+    column: str
+    max_categories: int = 1_000
+
+    def _fit(self, rows: DataFrame) -> OneHotEncoder:
+        found = rows.select(self.column).dropna().distinct().take(self.max_categories + 1)
+        if len(found) > self.max_categories:
+            raise ValueError(f"{self.column} has too many categories for one column each. Collapse the rare ones.")
+        return OneHotEncoder(self.column, sorted(row[0] for row in found))
+
+
 @dataclass
 class CommonCategories(Stage):
     columns: Sequence[str]

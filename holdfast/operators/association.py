@@ -1,27 +1,31 @@
 """How strongly columns depend on each other: Pearson's r, phi-k and mutual information.
 
-Each row is expanded to its column pairs inside the task that reads it and aggregated at once, so the
-number of scans does not grow with the number of columns and only per-pair totals are shuffled.
+Every task reduces its batches of rows to totals per pair of columns, and Spark merges those. So there is
+one scan for any number of columns, and it is many times faster than exploding each row into its pairs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import as_double, quoted
 from holdfast.functions.numeric import SEED, clip, edges_below, ratio, uniform
 from holdfast.functions.text import pair_id
 from holdfast.kernels.bivariate_normal import correlation_for
+from holdfast.kernels.column_pairs import MOMENTS, pair_cells, pair_moments
 from holdfast.operators.distributions import bin_numbers
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import column_quantiles
 from holdfast.operators.rates import with_group_total
 from holdfast.operators.rows import known, melt, numeric_columns, with_all_names
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.storage import checkpoint, materialize
 from holdfast.sources.tables import small_table
 
 Pairs = Sequence[tuple[str, str]]
@@ -32,29 +36,39 @@ RANK_PLACES = 9
 _NOISE = "_noise"
 
 
-def _paired(rows: DataFrame, values: Mapping[str, Column], pairs: Pairs) -> DataFrame:
-    """``(pair, a, b)`` for each row and pair of columns in which both values are known."""
-    positions = {name: i for i, name in enumerate(values)}
-    members = ", ".join(f"named_struct('a', {positions[a]}, 'b', {positions[b]})" for a, b in pairs)
-    return (
-        rows.select(F.array(*values.values()).alias("values"))
-        .select("values", F.posexplode(F.expr(f"array({members})")).alias("pair", "members"))
-        .select("pair", *[F.col("values")[F.col("members")[side]].alias(side) for side in "ab"])
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    )
+def _columns_in(pairs: Pairs) -> tuple[list[str], np.ndarray]:
+    """The columns that the pairs name, and each pair as two positions among them."""
+    columns = sorted({name for pair in pairs for name in pair})
+    return columns, np.array([[columns.index(name) for name in pair] for pair in pairs])
 
 
 def _named(spark: SparkSession, pairs: Pairs, per_pair: DataFrame) -> DataFrame:
-    names = small_table(spark, [(i, *pair) for i, pair in enumerate(pairs)], "pair int, var_1 string, var_2 string")
+    names = small_table(spark, [(i, *pair) for i, pair in enumerate(pairs)], "pair long, var_1 string, var_2 string")
     return names.join(F.broadcast(per_pair), "pair", "left").drop("pair").fillna({"n": 0})
 
 
 def pearson(rows: DataFrame, pairs: Pairs) -> DataFrame:
     """``(var_1, var_2, n, r)`` over the rows that have both values. ``r`` is null if either is constant there."""
-    values = {name: known(rows, name).cast("double") for name in sorted({name for pair in pairs for name in pair})}
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    r = ratio(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
-    per_pair = _paired(rows, values, pairs).groupBy("pair").agg(F.count("*").alias("n"), F.when(varies, r).alias("r"))
+    columns, positions = _columns_in(pairs)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pair_moments(batch, positions) for batch in batches)
+
+    schema = ", ".join(["pair long", *[f"{name} double" for name in MOMENTS]])
+    parts = checkpoint(rows.selectExpr(*map(as_double, columns)).mapInArrow(summarize, schema))
+
+    # A sum of products splits into the parts within batches and the part between their means. The latter is
+    # taken around their average, so that large values with a small spread lose no precision.
+    origins = parts.groupBy("pair").agg(*[F.avg(f"mean_{side}").alias(f"origin_{side}") for side in "ab"])
+    n, a, b = F.col("n"), F.col("mean_a") - F.col("origin_a"), F.col("mean_b") - F.col("origin_b")
+
+    def product_sum(within: str, one: Column, other: Column) -> Column:
+        return F.sum(within) + F.sum(n * one * other) - F.sum(n * one) * F.sum(n * other) / F.sum(n)
+
+    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    r = ratio(product_sum("ab", a, b), F.sqrt(product_sum("square_a", a, a) * product_sum("square_b", b, b)))
+    merged = parts.join(F.broadcast(origins), "pair").groupBy("pair")
+    per_pair = merged.agg(F.sum(n).cast("long").alias("n"), F.when(varies, r).alias("r"))
     return _named(rows.sparkSession, pairs, per_pair).withColumn("r", clip("r", -1.0, 1.0))
 
 
@@ -93,11 +107,19 @@ def phik(rows: DataFrame, pairs: Pairs, bins: int = 10) -> DataFrame:
     Numbers fall into bins of equal width. Both statistics are null if either column shows fewer than
     two values among the rows that have both.
     """
-    columns = sorted({name for pair in pairs for name in pair})
-    binned = rows.withColumns(bin_numbers(rows, numeric_columns(rows, columns), bins))
-    # 64-bit hashes stand in for the values, so the cells are counted on fixed-width keys.
-    values = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
-    cells = checkpoint(_paired(binned, values, pairs).groupBy("pair", "a", "b").agg(F.count("*").alias("observed")))
+    columns, positions = _columns_in(pairs)
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pair_cells(batch, positions) for batch in batches)
+
+    # 64-bit hashes stand in for the values, so the cells of all types are counted on fixed-width keys.
+    cells = materialize(
+        rows.withColumns(bin_numbers(rows, numeric_columns(rows, columns), bins))
+        .selectExpr(*[f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in columns])
+        .mapInArrow(count_cells, "pair long, a long, b long, observed long")
+        .groupBy("pair", "a", "b")
+        .agg(F.sum("observed").alias("observed"))
+    )
 
     margins = {side: cells.groupBy("pair", side).agg(F.sum("observed").alias(f"{side}_total")) for side in "ab"}
     table = cells.join(F.broadcast(cells.groupBy("pair").agg(F.sum("observed").alias("n"))), "pair")

@@ -1,13 +1,13 @@
 """What the columns of a table hold: gaps, distinct values, frequencies and types. One scan each."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import constant
+from holdfast.functions.columns import as_double, constant, literal, quoted
 from holdfast.functions.numeric import ratio
-from holdfast.functions.text import is_blank, is_decimal
+from holdfast.functions.text import BLANK, is_decimal
 from holdfast.operators.ordering import report_rank, with_running
 from holdfast.operators.rows import melt, numeric_columns, with_all_names
 
@@ -17,22 +17,31 @@ PLACEHOLDERS = ("-", ".", "?", "None", "Unknown", "N/A")
 CELL_TYPES = ("empty", "integer", "decimal", "text")
 
 
+def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], dict[str, str]]) -> DataFrame:
+    """One row per column with its named SQL aggregates. Each task passes on a single row, whatever it reads."""
+
+    def figures(name: str) -> str:
+        entries = {"column_name": literal(name), **aggregates(name)}
+        return f"struct({', '.join(f'{value} AS {label}' for label, value in entries.items())})"
+
+    return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").select(F.inline("figures"))
+
+
 def gap_profile(rows: DataFrame) -> DataFrame:
     """Nulls, blanks, placeholders and negative numbers per column, ranked by the number of nulls."""
-    value = F.col("value")
-    is_number = F.col("column_name").isin(numeric_columns(rows))
-    conditions = {
-        "null_count": value.isNull(),
-        "blank_count": is_blank(value),
-        "placeholder_count": value.isin(*PLACEHOLDERS),
-        "negative_count": value.startswith("-") & is_number & (value.try_cast("double") < 0),
-    }
-    counts = (
-        melt(rows, rows.columns, name="column_name", as_type="string")
-        .groupBy("column_name")
-        .agg(F.count("*").alias("row_count"), *[F.count_if(holds).alias(name) for name, holds in conditions.items()])
-    )
-    return with_all_names(counts, "column_name", rows.columns, dict.fromkeys(["row_count", *conditions], 0)).select(
+    numbers, types = numeric_columns(rows), dict(rows.dtypes)
+
+    def gaps(name: str) -> dict[str, str]:
+        value, is_text = as_double(name) if name in numbers else quoted(name), types[name] == "string"
+        return {
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({value})",
+            "blank_count": f"count_if({value} RLIKE {literal(BLANK)})" if is_text else "0L",
+            "placeholder_count": f"count_if(array_contains({literal(PLACEHOLDERS)}, {value}))" if is_text else "0L",
+            "negative_count": f"count_if({value} < 0)" if name in numbers else "0L",
+        }
+
+    return _per_column(rows, rows.columns, gaps).select(
         "column_name",
         "row_count",
         "null_count",
@@ -64,17 +73,14 @@ def column_roles(rows: DataFrame, key: str) -> DataFrame:
 
 def approximate_cardinalities(rows: DataFrame, columns: Sequence[str], sketch_bits: int = 14) -> DataFrame:
     """Distinct values per column from HyperLogLog sketches, about 1% off. ``is_constant`` is exact."""
-    # The sketch skips empty text, so it is fed hashes.
-    sketches = (
-        melt(rows, columns, name="column_name", as_type="string")
-        .dropna()
-        .groupBy("column_name")
-        .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), sketch_bits)).alias("distinct_estimate"),
-            (F.min("value") == F.max("value")).alias("is_constant"),
-        )
-    )
-    return with_all_names(sketches, "column_name", columns, {"distinct_estimate": 0, "is_constant": True})
+
+    def estimates(name: str) -> dict[str, str]:
+        value = quoted(name)
+        # The sketch skips empty text, so it is fed hashes.
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {sketch_bits})"
+        return {"distinct_estimate": f"hll_sketch_estimate({sketch})", "is_constant": f"min({value}) <=> max({value})"}
+
+    return _per_column(rows, columns, estimates)
 
 
 def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

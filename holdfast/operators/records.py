@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType, VarcharType
 
+from holdfast.functions.columns import evaluated_once
 from holdfast.functions.text import csv_fields, is_decimal, is_integer, recode
 from holdfast.sources.tables import small_table, stored_type
 
@@ -47,8 +48,7 @@ def _field_problem(text: Column, declared: Column, tables: Mapping[str, StructTy
 def with_fields(lines: DataFrame, tables: Mapping[str, StructType]) -> DataFrame:
     """Drop headers and add ``fields``, which is null if a line is not one record of its table's width."""
     width = recode("target_table", {name: len(schema) for name, schema in tables.items()})
-    # A generator splits each line once; a projection would be copied into every filter that reads it.
-    split = lines.filter(F.col("line_no") > 0).withColumn("fields", F.explode(F.array(csv_fields("line"))))
+    split = lines.filter(F.col("line_no") > 0).withColumn("fields", evaluated_once(csv_fields("line")))
     return split.withColumn("fields", F.when(F.size("fields") == width, F.col("fields")))
 
 

@@ -20,7 +20,7 @@ from holdfast.operators.ordering import with_rank
 from holdfast.sources.tables import small_table
 
 SPLITS = ("train", "dev", "test")
-_BUCKET_BITS = 12
+_BUCKET_BITS = 16
 
 
 class Shuffle:

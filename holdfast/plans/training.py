@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import NotEnoughDataError
 from holdfast.ml.boosting import BoostedModel, BoostedTrees
 from holdfast.ml.network import NeuralNetwork
+from holdfast.ml.search import network_settings
 from holdfast.ml.stage import Learner
 from holdfast.operators.evaluation import model_metrics, roc_auc
 from holdfast.operators.ordering import top_k
@@ -18,7 +19,7 @@ from holdfast.plans.features import model_sets
 from holdfast.session import run_concurrently
 from holdfast.sources.storage import checkpoint
 from holdfast.telecom.features import MODEL_FEATURES, fit_features, labelled_features, split_features
-from holdfast.telecom.schema import BOOSTED_STUDY, KEY, STORED_TABLES, TARGET
+from holdfast.telecom.schema import BOOSTED_STUDY, KEY, NEURAL_STUDY, STORED_TABLES, TARGET
 from holdfast.telecom.scoring import load_model
 from holdfast.telecom.workspace import Workspace
 
@@ -36,11 +37,11 @@ def dev_stopped_network(**settings) -> NeuralNetwork:
     return NeuralNetwork(MODEL_FEATURES, KEY, validation="split = 'dev'", **settings)
 
 
-def winning_trial(workspace: Workspace, trials: DataFrame | None = None) -> Trial:
-    """The best finished trial of the search for boosted trees, among ``trials`` or else in ``tuning_trials``."""
-    best = best_trial(trials or workspace.table("tuning_trials"), BOOSTED_STUDY)
+def winning_trial(workspace: Workspace, trials: DataFrame | None = None, study: str = BOOSTED_STUDY) -> Trial:
+    """A study's best finished trial, among ``trials`` or else in ``tuning_trials``."""
+    best = best_trial(trials or workspace.table("tuning_trials"), study)
     if best is None:
-        raise NotEnoughDataError(f"The study {BOOSTED_STUDY} has no finished trial to take parameters from.")
+        raise NotEnoughDataError(f"The study {study} has no finished trial to take parameters from.")
     return best
 
 
@@ -93,13 +94,23 @@ def current_tuned_model(workspace: Workspace) -> BoostedModel:
     return BoostedModel.load(f"{workspace.reuse(tuned_classifier, _MODEL_INPUTS)}/model")
 
 
+def _train_network(workspace: Workspace, job: str, network: NeuralNetwork) -> DataFrame:
+    sets, _ = model_sets(workspace)
+    model = network.fit(part(sets, "train", "dev"))
+    scores = model.transform(sets).select(*_SCORE_COLUMNS)
+    return workspace.publish(job, model=model, history=model.history(workspace.spark), scores=scores)["scores"]
+
+
 def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a class-balanced network with layers of 64 and 32, and score all splits. Publishes the loss per epoch."""
+    return _train_network(Workspace(spark, data_dir), "neural_classifier", dev_stopped_network())
+
+
+def tuned_neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`neural_classifier` with the layers and learning rate of the best logged network trial."""
     workspace = Workspace(spark, data_dir)
-    sets, _ = model_sets(workspace)
-    model = dev_stopped_network().fit(part(sets, "train", "dev"))
-    scores = model.transform(sets).select(*_SCORE_COLUMNS)
-    return workspace.publish("neural_classifier", history=model.history(spark), scores=scores)["scores"]
+    settings = network_settings(winning_trial(workspace, study=NEURAL_STUDY).params)
+    return _train_network(workspace, "tuned_neural_classifier", dev_stopped_network(**settings))
 
 
 def cross_validate(

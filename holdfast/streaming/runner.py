@@ -17,11 +17,12 @@ class StreamRun:
     """Where a stream keeps its checkpoint and tables, and how it runs.
 
     A run with the ``folder`` of an earlier one carries on where that stopped. Without a ``poll_interval``,
-    such as ``"1 minute"``, it ends once the files that have arrived are processed.
+    such as ``"1 minute"``, it ends once the files that have arrived are processed. ``files_per_batch``
+    bounds what one task can be sent at a time, even when a backlog is full of copies of one row.
     """
 
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     poll_interval: str | None = None
 
     @classmethod
@@ -33,8 +34,7 @@ class StreamRun:
         """The rows of the files that arrive at ``path``, which may also be a single file."""
         if not storage.exists(spark, path):
             raise FileNotFoundError(f"No input at {path}")
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = self.files_per_batch
+        options["maxFilesPerTrigger"] = self.files_per_batch
         # A file stream accepts a single file only as a pattern, so the name is written as one.
         parent, _, name = path.rstrip("/").rpartition("/")
         return spark.readStream.load(f"{parent or '.'}/{{{name}}}", file_format, schema, **options)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import geo
+from holdfast.functions.columns import evaluated_once
 from holdfast.functions.text import field, fill_blank, ordinal, relabel
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.rows import first_per_key, spread
@@ -102,9 +103,13 @@ def with_plain_labels(rows: DataFrame) -> DataFrame:
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Parse ``latitude`` and ``longitude``. Half a position is no use, so both are null unless both are valid."""
-    parsed = rows.withColumns({name: geo.parse_degrees(name, limit) for name, limit in COORDINATE_LIMITS.items()})
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    return parsed.withColumns({name: F.when(located, F.col(name)) for name in COORDINATE_LIMITS})
+    position = F.struct(*[geo.parse_degrees(name, limit).alias(name) for name, limit in COORDINATE_LIMITS.items()])
+    located = F.col("_position.latitude").isNotNull() & F.col("_position.longitude").isNotNull()
+    return (
+        rows.withColumn("_position", evaluated_once(position))
+        .withColumns({name: F.when(located, F.col("_position")[name]) for name in COORDINATE_LIMITS})
+        .drop("_position")
+    )
 
 
 def structure(view: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.kernels.bivariate_normal import correlation_for
 from holdfast.operators import evaluation
-from holdfast.operators.association import feature_decisions, pearson, phik, strong_pairs
+from holdfast.operators.association import all_pairs, feature_decisions, pearson, phik, strong_pairs
 from holdfast.operators.smoothing import lowess
 from holdfast.plans import association, churn, profile
 from holdfast.plans.evaluation import roc_auc_approx
@@ -113,6 +113,18 @@ def test_auc_counts_ties_half_and_weights_as_copies(table):
     assert evaluation.roc_auc(scored, [], weight="w").first().auc == 7.5 / 8
 
 
+def test_correlations_merge_exactly_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    generator = np.random.default_rng(4)
+    trend = np.linspace(0, 5, 1_000)
+    frame = pd.DataFrame({"a": trend + generator.normal(size=1_000), "b": trend**2, "step": np.where(trend < 2, 0.1, 7)})
+    frame = frame.mask(generator.random(frame.shape) < 0.2).assign(early=np.where(trend < 2, trend, np.nan))
+    shifted = spark.createDataFrame(frame.assign(a=frame["a"] + 1e9))
+    for row in pearson(shifted, all_pairs(frame.columns)).collect():
+        assert row.n == len(frame[[row.var_1, row.var_2]].dropna())
+        assert row.r == (None if row[:2] == ("early", "step") else pytest.approx(frame.corr()[row.var_1][row.var_2]))
+
+
 @pytest.mark.parametrize("shape", [(2, 2), (2, 10), (5, 3), (10, 10)])
 def test_the_normal_correlation_is_recovered_from_its_chi_square(shape):
     x = np.linspace(-5, 5, 6_001)[:-1] + 5 / 6_000

@@ -87,11 +87,12 @@ def test_the_boosted_baseline_generalises(spark, small_dir, sets, published):
     assert losses["train_loss"][100] < losses["train_loss"][1]
 
 
-def test_the_network_generalises_and_finds_churners(spark, small_dir, sets, published):
-    held_out = training.neural_classifier(spark, small_dir).filter("split <> 'train'").toPandas()
+@pytest.mark.parametrize("job", [training.neural_classifier, training.tuned_neural_classifier])
+def test_networks_generalise_and_find_churners(spark, small_dir, sets, published, job):
+    held_out = job(spark, small_dir).filter("split <> 'train'").toPandas()
     assert exact_auc(held_out) > 0.8
     assert held_out.loc[held_out["target"] == 1, "prediction"].mean() > 0.55
-    assert spark.read.parquet(published("neural_classifier", "history")).dropna().count() > 12
+    assert spark.read.parquet(published(job.__name__, "history")).dropna().count() > 12
 
 
 def test_the_model_with_the_best_dev_auc_is_chosen(spark, small_dir, sets, published):

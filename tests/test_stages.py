@@ -15,7 +15,14 @@ from holdfast.kernels import dense_network, isolation_trees
 from holdfast.ml import network
 from holdfast.ml.boosting import BoostedTrees
 from holdfast.ml.clustering import KPrototypes
-from holdfast.ml.encoding import CategoryIndexer, OneHotEncoder, OrdinalEncoder, RareCategoryCollapser, TargetEncoder
+from holdfast.ml.encoding import (
+    CategoryIndexer,
+    OneHotEncoder,
+    OneHotIndexer,
+    OrdinalEncoder,
+    RareCategoryCollapser,
+    TargetEncoder,
+)
 from holdfast.ml.imputation import ForestImputer, MeanImputer, MedianImputer
 from holdfast.ml.isolation import IsolationForest, OutlierCutter
 from holdfast.ml.network import NeuralNetwork
@@ -84,6 +91,13 @@ def test_unknown_categories_have_no_hot_column(table):
     assert (encoded.columns, list(map(tuple, encoded.collect()))) == (["x_a_b", "x_c"], [(1, 0), (0, 0), (0, 0)])
 
 
+def test_hot_columns_can_be_learnt(table, refit):
+    rows = table("x string", zip(["b", "a", "B", None]))
+    assert refit(rows, OneHotIndexer("x")).transform(rows).columns == ["x_b__0", "x_a", "x_b__2"]
+    with pytest.raises(ValueError, match="too many"):
+        OneHotIndexer("x", max_categories=2).fit(rows)
+
+
 def test_scaling_uses_the_population_deviation_and_can_be_undone(table, refit):
     rows = table("x int, flat double, void double", [(x, 0.1, math.nan) for x in (0, 1, 2, 3, None)])
     scaling = refit(rows, StandardScaler(rows.columns)).stages[0]
