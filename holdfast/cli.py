@@ -49,8 +49,9 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.strict and "strict" not in accepted:
         raise SystemExit(f"{arguments.job} has no strict mode.")
     workspace = Workspace(_session(arguments), arguments.data)
-    offered = {"strict": arguments.strict, "run": StreamRun(workspace.output(arguments.job), poll_interval=arguments.poll)}
-    result = job(workspace.spark, arguments.data, **{name: value for name, value in offered.items() if name in accepted})
+    stream_run = StreamRun(workspace.output(arguments.job), poll_interval=arguments.poll)
+    offered = {"strict": arguments.strict, "run": stream_run}
+    result = job(workspace.spark, arguments.data, **{name: offered[name] for name in offered if name in accepted})
     workspace.publish(f"results/{arguments.job}", rows=result)["rows"].show(arguments.show, truncate=40)
 
 
@@ -58,7 +59,8 @@ def _tune(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     search = {"boosted": tuning.search_boosted, "neural": tuning.search_neural}[arguments.family]
     given = {name: value for name in ("trials", "tree_limit", "max_epochs") if (value := vars(arguments).get(name))}
-    search(spark, arguments.data, f"{arguments.output}/trials", **given).filter("is_best").show(truncate=False, vertical=True)
+    trials = search(spark, arguments.data, f"{arguments.output}/trials", **given)
+    trials.filter("is_best").show(truncate=False, vertical=True)
 
 
 def _train(arguments: argparse.Namespace) -> None:
@@ -73,7 +75,8 @@ def _score(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     if arguments.incremental or arguments.poll:
         run = StreamRun(arguments.output, poll_interval=arguments.poll)
-        predictions = score_arriving_files(spark, arguments.input, arguments.model, run, arguments.format).read("predictions")
+        log = score_arriving_files(spark, arguments.input, arguments.model, run, arguments.format)
+        predictions = log.read("predictions")
     else:
         predictions = scoring.score_files(spark, arguments.input, arguments.model, arguments.output, arguments.format)
     predictions.groupBy("status", "prediction").count().orderBy("status", "prediction").show()

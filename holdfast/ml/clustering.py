@@ -46,7 +46,7 @@ class Prototypes(Stage):
     def assign(self, profiles: DataFrame) -> DataFrame:
         """`transform` for rows that already are profiles.
 
-        As a SQL expression of clusters times features terms, the cost took longer to plan than to compute.
+        As a SQL expression the costs would have to be planned and compiled anew in every iteration.
         """
         centres = [(np.array(centre["numbers"]), np.array(centre["codes"], np.int64)) for centre in self.prototypes]
         mismatch_cost = self.mismatch_cost
@@ -54,12 +54,13 @@ class Prototypes(Stage):
         @F.arrow_udf("cluster int, cost double")
         def cheapest(numbers: pa.Array, codes: pa.Array) -> pa.Array:
             numbers, codes = matrix(numbers), matrix(codes)
-            costs = np.array(
-                [np.square(numbers - means).sum(1) + mismatch_cost * (codes != modes).sum(1) for means, modes in centres]
-            )
+            distances = np.array([np.square(numbers - means).sum(axis=1) for means, _ in centres])
+            mismatches = np.array([(codes != modes).sum(axis=1) for _, modes in centres])
+            costs = distances + mismatch_cost * mismatches
             return pa.StructArray.from_arrays([costs.argmin(0).astype(np.int32), costs.min(0)], ["cluster", "cost"])
 
-        return profiles.withColumn("_cheapest", cheapest("numbers", "codes")).select("*", "_cheapest.*").drop("_cheapest")
+        assigned = profiles.withColumn("_cheapest", cheapest("numbers", "codes"))
+        return assigned.select("*", "_cheapest.*").drop("_cheapest")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its prototype's features."""

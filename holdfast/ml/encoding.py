@@ -59,7 +59,8 @@ class OrdinalEncoder(Stage):
         encoded = rows.withColumns({name: self._code(name) for name in self.orders})
         if not self.unknown_count:
             return encoded
-        return encoded.withColumn(self.unknown_count, reduce(operator.add, (F.isnull(n).cast("int") for n in self.orders)))
+        unknown = reduce(operator.add, (F.isnull(name).cast("int") for name in self.orders))
+        return encoded.withColumn(self.unknown_count, unknown)
 
 
 @dataclass

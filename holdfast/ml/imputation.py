@@ -55,7 +55,8 @@ def _inverse_distance_mean(nearest: Column, column: str) -> Column:
     """Donors on the very spot would weigh infinitely, so if there are any, they count equally and alone."""
 
     def weight(donor: Column) -> Column:
-        return F.when(nearest[0]["distance"] > 0, 1 / donor["distance"]).otherwise((donor["distance"] == 0).cast("double"))
+        distance = donor["distance"]
+        return F.when(nearest[0]["distance"] > 0, 1 / distance).otherwise((distance == 0).cast("double"))
 
     weighted = F.aggregate(nearest, F.lit(0.0), lambda total, donor: total + weight(donor) * donor["member"][column])
     return weighted / F.aggregate(nearest, F.lit(0.0), lambda total, donor: total + weight(donor))

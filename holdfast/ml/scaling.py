@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import as_double, literal
-from holdfast.functions.numeric import clip, edges_below
+from holdfast.functions.numeric import edges_below
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.quantiles import column_quantiles, tally
 from holdfast.operators.rows import known, melt
@@ -68,8 +68,11 @@ class Caps(Stage):
     caps: Mapping[str, float]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
-        return rows.withColumns({name: clip(known(rows, name), high=cap).cast(types[name]) for name, cap in self.caps.items()})
+        def capped(name: str) -> Column:
+            value, cap = known(rows, name), F.lit(self.caps[name]).cast(rows.schema[name].dataType)
+            return F.when(value > cap, cap).otherwise(value)
+
+        return rows.withColumns({name: capped(name) for name in self.caps})
 
 
 @dataclass

@@ -72,11 +72,15 @@ def pearson(rows: DataFrame, pairs: Pairs) -> DataFrame:
     return _named(rows.sparkSession, pairs, per_pair).withColumn("r", clip("r", -1.0, 1.0))
 
 
+def _in_both_orders(pairs: DataFrame) -> DataFrame:
+    mirrored = F.struct(F.col("var_2").alias("var_1"), F.col("var_1").alias("var_2"))
+    orders = F.array_distinct(F.array(F.struct("var_1", "var_2"), mirrored))
+    return pairs.select(F.inline(orders), *pairs.drop("var_1", "var_2").columns)
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`pearson` for every ordered pair of columns, the diagonal included."""
-    half = pearson(rows, list(combinations_with_replacement(columns, 2)))
-    mirrored = F.struct(F.col("var_2").alias("var_1"), F.col("var_1").alias("var_2"))
-    return half.select(F.inline(F.array_distinct(F.array(F.struct("var_1", "var_2"), mirrored))), "n", "r")
+    return _in_both_orders(pearson(rows, list(combinations_with_replacement(columns, 2))))
 
 
 def all_pairs(columns: Sequence[str]) -> Pairs:
@@ -153,7 +157,8 @@ def _information(rows: DataFrame, features: Sequence[str], label: str, bin_label
     edges = column_quantiles(rows, numbers, shares, interpolate=False) if numbers else {}
     binned = rows.withColumns({name: edges_below(known(rows, name), sorted(set(edges[name]))) for name in numbers})
     values = melt(binned, features, keep=[label], name="feature", value="category", as_type="string")
-    cells = with_group_total(values.groupBy("feature", "category", label).count(), ["feature", label], "count", "in_class")
+    counts = values.groupBy("feature", "category", label).count()
+    cells = with_group_total(counts, ["feature", label], "count", "in_class")
 
     # A category has at most one cell per class, so this window stays small.
     cells = cells.withColumn("in_category", F.sum("count").over(Window.partitionBy("feature", "category")))
@@ -201,9 +206,9 @@ def feature_decisions(
     noise_mi = information.filter(F.col("feature") == _NOISE).agg(F.coalesce(F.max("mi"), F.lit(0.0))).scalar()
     ranked = checkpoint(_ranked(information, features))
 
-    both_ways = F.array(*[F.struct(F.col(a).alias("feature"), F.col(b).alias("rival")) for a, b in (("var_1", "var_2"), ("var_2", "var_1"))])
     rivals = (
-        collinear.select(F.inline(both_ways))
+        _in_both_orders(collinear)
+        .withColumnsRenamed({"var_1": "feature", "var_2": "rival"})
         .join(ranked.select(F.col("feature").alias("rival"), F.col("mi_rank").alias("rival_rank")), "rival")
         .groupBy("feature")
         .agg(F.min_by("rival", "rival_rank").alias("rival"), F.min("rival_rank").alias("rival_rank"))

@@ -102,7 +102,9 @@ def feature_grids(rows: DataFrame, features: Sequence[str], resolution: int = 10
     return grids
 
 
-def mean_response(rows: DataFrame, features: Sequence[str], score: Scorer, grids: Mapping[str, Sequence[float]]) -> DataFrame:
+def mean_response(
+    rows: DataFrame, features: Sequence[str], score: Scorer, grids: Mapping[str, Sequence[float]]
+) -> DataFrame:
     """Partial dependence: the mean output when one feature of every row is set to each value of its grid."""
     points = [
         {"feature": name, "grid_point": i, "grid_value": value} for name in grids for i, value in enumerate(grids[name])

@@ -114,17 +114,20 @@ def per_class_metrics(scored: DataFrame, groups: Sequence[str], threshold: float
     churned, stayed = _retrieval(tp, fp, fn), _retrieval(tn, fn, fp)
     churners, stayers = tp + fn, tn + fp
     everyone = churners + stayers
-    lines = {
-        "churned": (churned, churners),
-        "stayed": (stayed, stayers),
-        "macro": ({name: (churned[name] + stayed[name]) / 2 for name in churned}, everyone),
-        "weighted": ({name: (churned[name] * churners + stayed[name] * stayers) / everyone for name in churned}, everyone),
-    }
-    structs = [
-        F.struct(F.lit(line).alias("class_name"), *[m.alias(name) for name, m in metrics.items()], support.alias("support"))
-        for line, (metrics, support) in lines.items()
-    ]
-    return confusion_counts(scored, groups, [threshold]).select(*groups, F.inline(F.array(*structs)))
+    macro = {name: (churned[name] + stayed[name]) / 2 for name in churned}
+    weighted = {name: (churned[name] * churners + stayed[name] * stayers) / everyone for name in churned}
+
+    def line(class_name: str, metrics: dict[str, Column], support: Column) -> Column:
+        cells = {"class_name": F.lit(class_name), **metrics, "support": support}
+        return F.struct(*[cell.alias(name) for name, cell in cells.items()])
+
+    lines = F.array(
+        line("churned", churned, churners),
+        line("stayed", stayed, stayers),
+        line("macro", macro, everyone),
+        line("weighted", weighted, everyone),
+    )
+    return confusion_counts(scored, groups, [threshold]).select(*groups, F.inline(lines))
 
 
 def _from_the_top(scored: DataFrame, groups: Sequence[str], weight: str | None = None) -> DataFrame:

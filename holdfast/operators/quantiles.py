@@ -4,7 +4,7 @@ Spark's ``percentile`` keeps every distinct value of a group in one task's memor
 counted, placed in order by `with_running`, and each quantile is picked out by an ordinary aggregate.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,6 @@ from holdfast.sources.storage import checkpoint
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
-SUMMARY_COLUMNS = ["n", "mean", "std", "minimum", *QUARTILES, "maximum"]
 
 
 def tally(rows: DataFrame, groups: Sequence[str], value: str = "value", sums: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +131,7 @@ def approximate_quantiles(
             F.max("value").alias("highest"),
         )
     )
-    exact: Mapping[int, Column] = {0: F.col("lowest"), 100: F.col("highest")}
+    exact = {0: F.col("lowest"), 100: F.col("highest")}
     points = [
         F.struct(F.lit(percent).alias("pct"), "n", exact.get(percent, F.col("estimates")[i]).alias("estimate"))
         for i, percent in enumerate(percents)

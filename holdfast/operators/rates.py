@@ -66,7 +66,9 @@ def churn_by_category(
     )
 
 
-def churn_by_top_values(rows: DataFrame, column: str, k: int, other: str = "Other", target: str = "target") -> DataFrame:
+def churn_by_top_values(
+    rows: DataFrame, column: str, k: int, other: str = "Other", target: str = "target"
+) -> DataFrame:
     """Churn for the ``k`` commonest values of a column and, as ``other``, for all the rest and null."""
     counts = checkpoint(churn_by(rows, [column], target=target))
     commonest = [row[column] for row in top_k(counts.dropna(subset=column), k, "customers", column).collect()]

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType, VarcharType
 
-from holdfast.functions.columns import evaluated_once
+from holdfast.functions.columns import evaluated_once, quoted
 from holdfast.functions.text import csv_fields, is_decimal, is_integer, recode
-from holdfast.sources.tables import small_table, stored_type
+from holdfast.sources.tables import small_table, stored_schema, stored_type
 
 LINE_KEY = ["file_id", "line_no"]
 DELIVERY_ORDER = ["sent_at", *LINE_KEY]
@@ -82,8 +82,8 @@ def with_verdicts(checked: DataFrame, tables: Mapping[str, StructType]) -> DataF
 def typed_columns(schema: StructType) -> list[Column]:
     """The ``fields`` of a sound line as the columns of its table. Empty fields are null."""
     return [
-        F.expr(f"try_cast(nullif(get(fields, {i}), '') AS {stored_type(column.dataType).simpleString()})").alias(column.name)
-        for i, column in enumerate(schema)
+        F.expr(f"try_cast(nullif(get(fields, {i}), '') AS {column.dataType.simpleString()}) AS {quoted(column.name)}")
+        for i, column in enumerate(stored_schema(schema))
     ]
 
 

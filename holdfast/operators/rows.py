@@ -16,8 +16,8 @@ MAX_ROWS_PER_TASK = 500_000
 
 
 def numeric_columns(rows: DataFrame, among: Sequence[str] | None = None) -> list[str]:
-    schema = rows.schema
-    return [name for name in (schema.names if among is None else among) if isinstance(schema[name].dataType, NumericType)]
+    names = rows.columns if among is None else among
+    return [name for name in names if isinstance(rows.schema[name].dataType, NumericType)]
 
 
 def is_floating(rows: DataFrame, name: str) -> bool:

@@ -35,13 +35,12 @@ class Shuffle:
         draw = shuffle_key(key, purpose, seed)
         self._label = F.col(label) if label else F.lit(0)
         self._place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-        self._rows = rows.select(
-            self._label.alias("label"), F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), self._place.alias("place")
-        )
+        bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
+        self._rows = rows.select(self._label.alias("label"), bucket.alias("bucket"), self._place.alias("place"))
         counts = self._rows.groupBy("label", "bucket").count().toArrow().sort_by("bucket").to_pydict()
         self._buckets, self._starts = defaultdict(list), defaultdict(lambda: [0])
-        for name, bucket, count in zip(counts["label"], counts["bucket"], counts["count"]):
-            self._buckets[name].append(bucket)
+        for name, number, count in zip(counts["label"], counts["bucket"], counts["count"]):
+            self._buckets[name].append(number)
             self._starts[name].append(self._starts[name][-1] + count)
         self.class_sizes: dict = {name: starts[-1] for name, starts in self._starts.items()}
 
@@ -61,6 +60,7 @@ class Shuffle:
         return part
 
     def _locate(self, name: object, position: int) -> tuple:
+        """The class, bucket and row number within it of the row at a zero-based position of its class."""
         index = bisect_right(self._starts[name], position) - 1
         return name, self._buckets[name][index], position - self._starts[name][index] + 1
 
@@ -108,7 +108,9 @@ def with_split(
     return rows.withColumn("split", F.lit(list(SPLITS))[part])
 
 
-def fold_number(rows: DataFrame, key: str, label: str, folds: int = 5, purpose: str = "folds", seed: int = SEED) -> Column:
+def fold_number(
+    rows: DataFrame, key: str, label: str, folds: int = 5, purpose: str = "folds", seed: int = SEED
+) -> Column:
     """The fold, from 0, of each of ``rows``. Within a class, fold sizes differ by at most one."""
     shuffle = Shuffle(rows, key, label, purpose, seed)
     return shuffle.part(

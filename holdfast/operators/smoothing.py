@@ -25,7 +25,8 @@ def _in_cells(points: DataFrame) -> DataFrame:
     middles = points.groupBy("measure").agg(thirds[2].alias("middle"), unit.alias("unit"))
     cell = F.rint(F.asinh((F.col("x") - F.col("middle")) / F.col("unit")) * _RESOLUTION).cast("long")
     anchor = F.col("middle") + F.sinh(cell / _RESOLUTION) * F.col("unit")
-    return points.join(F.broadcast(middles), "measure").select(*points.columns, cell.alias("cell"), anchor.alias("anchor"))
+    placed = points.join(F.broadcast(middles), "measure")
+    return placed.select(*points.columns, cell.alias("cell"), anchor.alias("anchor"))
 
 
 def _fit(weighted: DataFrame, y: str) -> DataFrame:

@@ -87,11 +87,12 @@ def summarize_cells(places: DataFrame, space: Sphere | Plane) -> DataFrame:
     box = [edge(axis).alias(f"{side}_{axis}") for axis in axes for side, edge in (("low", F.min), ("high", F.max))]
     # A part with a single place stands for that place, so searches need not descend into it.
     part_id = F.when(F.count("*") == 1, F.min("place")).otherwise(F.col("part"))
+    summary = F.struct(part_id.alias("id"), F.sum("weight").alias("weight"), *box)
     return materialize(
         places.withColumns(axes)
         .select("*", F.inline(F.array(*nesting)))
         .groupBy("cell", "part")
-        .agg(F.struct(part_id.alias("id"), F.sum("weight").alias("weight"), *box).alias("summary"), F.count("*").alias("n"))
+        .agg(summary.alias("summary"), F.count("*").alias("n"))
         .groupBy("cell")
         .agg(F.collect_list("summary").alias("parts"), F.sum("n").alias("n"))
         .filter((F.col("n") > 1) | (F.col("cell") == _cell("cell", _LEVELS)))
@@ -138,7 +139,8 @@ def weight_within(places: DataFrame, cells: DataFrame, radius_km: float) -> Data
 
     frontier = _start(places, Sphere()).withColumn("weight", F.lit(0))
     for level in range(_LEVELS, 0, -1):
-        frontier = _open(frontier, cells, level).filter(settled | (near <= chord)).select("place", *axes, undecided, counted)
+        in_reach = _open(frontier, cells, level).filter(settled | (near <= chord))
+        frontier = in_reach.select("place", *axes, undecided, counted)
         if not fits_broadcast(cells):
             frontier = frontier.groupBy("place", *axes, "cell").agg(total)
     return materialize(frontier.groupBy("place").agg(total))
@@ -157,16 +159,18 @@ def first_members(rows: DataFrame, key: str, k: int, values: Sequence[str] = ())
     )
 
 
-def nearest_members(places: DataFrame, cells: DataFrame, members: DataFrame, k: int, space: Sphere | Plane) -> DataFrame:
+def nearest_members(
+    places: DataFrame, cells: DataFrame, members: DataFrame, k: int, space: Sphere | Plane
+) -> DataFrame:
     """``(place, nearest)``: the ``k`` closest `first_members` as ``(distance, member)``, by distance and then key."""
     axes = list(space.axes("place"))
     near, far = _box_distances(axes)
     found = {"cell": F.col("part.id"), "weight": F.col("part.weight"), "near": near, "far": far}
     candidates = [F.coalesce(value, name).alias(name) for name, value in found.items()]
     # The k-th nearest member lies no farther away than k parts, or than any one part that holds k members.
-    outward = Window.partitionBy("place").orderBy("far").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_parts = Window.partitionBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bounds = [F.nth_value("far", k), F.min(F.when(F.col("weight") >= k, F.col("far")))]
-    reach = F.least("reach", *[bound.over(outward) for bound in bounds])
+    reach = F.least("reach", *[bound.over(all_parts.orderBy("far")) for bound in bounds])
     in_reach = F.col("near") <= F.col("reach") + _SLACK
 
     unknown = {"weight": F.lit(0), "near": F.lit(0.0), "far": F.lit(math.inf), "reach": F.lit(math.inf)}
@@ -187,7 +191,9 @@ def nearest_members(places: DataFrame, cells: DataFrame, members: DataFrame, k:
     )
 
 
-def with_nearest_other(rows: DataFrame, key: str, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+def with_nearest_other(
+    rows: DataFrame, key: str, latitude: str = "latitude", longitude: str = "longitude"
+) -> DataFrame:
     """Add ``nearest_<key>`` and ``distance_km`` of each row's closest other row, however far away it is."""
     placed = rows.withColumn("place", place_id(latitude, longitude))
     members = first_members(placed, key, 2)

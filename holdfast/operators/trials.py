@@ -3,6 +3,7 @@
 Trials are ``(trial_id, study_name, state, score, params)``, with ``params`` an array of ``(name, value)``.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,14 +40,15 @@ def best_trial(trials: DataFrame, study: str) -> Trial | None:
     if row is None:
         return None
     first_entries = {entry.name: entry.value for entry in reversed(row.params or []) if entry}
-    usable = {name: value for name, value in first_entries.items() if name and value is not None and value == value}
+    usable = {name: value for name, value in first_entries.items() if value is not None and not math.isnan(value)}
     return Trial(row.trial_id, row.score, usable)
 
 
 def search_progress(trials: DataFrame) -> DataFrame:
     """Per finished trial: its number in the study, the best score so far, its percentile and whether it won."""
     scores = finished(trials).select("trial_id", "study_name", "score")
-    contenders = scores.withColumns({"trials": F.lit(1), "best": F.struct("score", F.bitwise_not("trial_id").alias("earliness"))})
+    standing = F.struct("score", F.bitwise_not("trial_id").alias("earliness"))
+    contenders = scores.withColumns({"trials": F.lit(1), "best": standing})
     history = with_running(contenders, ["study_name"], ["trial_id"], sums=["trials"], maxima=["best"])
     levels = with_running(scores.groupBy("study_name", "score").count(), ["study_name"], ["score"], sums=["count"])
     shares = levels.select("study_name", "score", ratio("count_so_far", "count_overall").alias("share_at_or_below"))
@@ -103,13 +105,13 @@ def early_stopping(
 
     # A reign is an improving step with the stale ones after it. Steps before the first improvement are all stale.
     improved_at = F.min("logged_so_far") - F.col("reign").isNull().cast("int")
+    stop = F.min(F.when(F.col("deadline") <= F.col("last"), F.col("deadline")))
     stops = (
         walk.withColumn("reign", F.col("best_so_far.earliness"))
         .groupBy(run, "reign")
         .agg((improved_at + patience).alias("deadline"), F.max("logged_so_far").alias("last"))
         .groupBy(run)
-        .agg(F.min(F.when(F.col("deadline") <= F.col("last"), F.col("deadline"))).alias("stop"), F.max("last").alias("last"))
-        .select(run, F.coalesce("stop", "last").alias("logged_so_far"), F.col("stop").isNotNull().alias("stopped_early"))
+        .agg(F.coalesce(stop, F.max("last")).alias("logged_so_far"), stop.isNotNull().alias("stopped_early"))
     )
     return walk.join(stops, [run, "logged_so_far"]).select(
         run,

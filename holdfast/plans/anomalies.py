@@ -32,10 +32,12 @@ def find_anomalies(customers: DataFrame) -> tuple[PipelineModel, DataFrame]:
 
 
 def usual_box_figures(scored: DataFrame) -> DataFrame:
+    """Box-plot figures of the measures once the flagged customers are left out."""
     return box_figures(scored.filter(F.col("outlier_label") == 0).select("original.*"), ANOMALY_MEASURES)
 
 
 def anomaly_reasons(forest: AnomalyScores, scored: DataFrame) -> DataFrame:
+    """Shapley values of each flagged customer's path length, against a background of all scored customers."""
     flagged = scored.filter(F.col("outlier_label") == 1)
     return shapley_values(flagged, KEY, ANOMALY_FEATURES, forest.score_inputs, scored).select(
         KEY,

@@ -19,21 +19,25 @@ def _with_coded_flags(customers: DataFrame) -> DataFrame:
 
 
 def redundant_pairs(customers: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """`collinear_pairs` for any set of customers."""
     return association.strong_pairs(association.pearson(_with_coded_flags(customers), association.all_pairs(features)))
 
 
 def churn_correlations(customers: DataFrame) -> DataFrame:
+    """`target_association` for any set of labelled customers."""
     pairs = [(name, TARGET) for name in NUMERIC_FEATURES]
     return association.rank_by_strength(association.pearson(_with_coded_flags(customers), pairs))
 
 
 def age_information(customers: DataFrame, top: int = 15) -> DataFrame:
+    """`mutual_info_age` for any set of customers."""
     features = [name for name in CANDIDATE_FEATURES if name != "age"]
     ranked = association.mutual_information(customers.dropna(subset="age"), features, "age", bin_label=True)
     return ranked.filter(F.col("mi_rank") <= top).drop("categories")
 
 
 def decide_features(customers: DataFrame) -> DataFrame:
+    """The decisions of `select_features` for any set of labelled customers."""
     rivals = redundant_pairs(customers, [name for name in NUMERIC_FEATURES if name in CANDIDATE_FEATURES])
     return association.feature_decisions(customers, CANDIDATE_FEATURES, KEY, TARGET, rivals)
 
@@ -90,7 +94,10 @@ def mutual_info_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop features no better than noise and the weaker of each collinear pair, and publish the customers without them."""
+    """Drop features no better than noise and the weaker of each collinear pair.
+
+    Publishes the labelled customers with the features that are kept.
+    """
     customers = _candidates(spark, data_dir)
     decisions = checkpoint(decide_features(customers))
     kept = {row.feature for row in decisions.filter(F.col("decision") == "keep").collect()}

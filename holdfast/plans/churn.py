@@ -20,11 +20,13 @@ TREND_MEASURES = ["tenure_months", "monthly_charge", "avg_monthly_gb_download"]
 
 
 def category_rates(customers: DataFrame) -> DataFrame:
+    """`churn_rate_by_category` for any set of labelled customers."""
     by_category = rates.churn_by_category(customers, CATEGORICAL_FEATURES, means=["tenure_months"])
     return by_category.withColumnRenamed("mean_tenure_months", "mean_tenure")
 
 
 def bundle_rates(customers: DataFrame) -> DataFrame:
+    """`premium_bundle_churn` for any set of labelled customers."""
     add_ons = count_equal(schema.ADD_ONS, "Yes")
     segments = [add_ons.alias("add_ons"), indicator(add_ons >= schema.BUNDLE_ADD_ONS).alias("premium_services")]
     bundle = Window.partitionBy("premium_services")
@@ -33,6 +35,7 @@ def bundle_rates(customers: DataFrame) -> DataFrame:
 
 
 def reason_shares(customers: DataFrame) -> DataFrame:
+    """`churn_reason_mix` for any set of labelled customers."""
     cohort = F.when(F.col("contract") == schema.CONTRACTS[0], "monthly").otherwise("longer")
     return (
         customers.filter((F.col(TARGET) == 1) & F.col("churn_category").isin(schema.CHURN_CATEGORIES))
@@ -43,11 +46,13 @@ def reason_shares(customers: DataFrame) -> DataFrame:
 
 
 def trends(customers: DataFrame) -> DataFrame:
+    """`smoothed_churn_trend` for any set of labelled customers."""
     values = melt(customers, TREND_MEASURES, keep=[TARGET], value="x", as_type="double").dropna(subset="x")
     return lowess(rates.churn_by(values, ["measure", "x"]).drop("churned"), "churn_rate")
 
 
 def cohort_summaries(customers: DataFrame) -> DataFrame:
+    """`tenure_cohorts` for any set of labelled customers."""
     groups = ["cohort", "measure"]
     cohorts = customers.withColumn("cohort", tenure_cohort()).dropna(subset="cohort")
     tallied = tally(melt(cohorts, ["age", "monthly_charge"], keep=["cohort", TARGET]), groups, sums=[TARGET])

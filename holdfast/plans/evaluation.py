@@ -15,7 +15,8 @@ PATIENCE = 12
 
 
 def _valid_scores(scores: DataFrame, *columns: str) -> DataFrame:
-    return scores.filter(evaluation.is_probability("probability")).select(KEY, "model_name", "probability", *columns).distinct()
+    valid = scores.filter(evaluation.is_probability("probability"))
+    return valid.select("model_name", KEY, "probability", *columns).distinct()
 
 
 def _scored(spark: SparkSession, data_dir: str, column: str = "split") -> DataFrame:
@@ -82,9 +83,10 @@ def segment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each model's customers into tiers, riskiest first, and publish the offer and review lists."""
     workspace = Workspace(spark, data_dir)
-    tiered = _valid_scores(workspace.table("model_scores")).select("model_name", KEY, "probability", evaluation.risk_tier().alias("tier"))
+    tiered = _valid_scores(workspace.table("model_scores")).withColumn("tier", evaluation.risk_tier())
     ranked = with_rank(tiered, ["model_name", "tier"], [F.desc("probability"), KEY], "priority", size="tier_size")
-    workspace.publish("risk_tiers", **{f"{tier}_list": ranked.filter(F.col("tier") == tier) for tier in ("offer", "review")})
+    offers, reviews = ranked.filter(F.col("tier") == "offer"), ranked.filter(F.col("tier") == "review")
+    workspace.publish("risk_tiers", offer_list=offers, review_list=reviews)
     return ranked
 
 
@@ -101,4 +103,5 @@ def trial_parameter_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_report(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """Where early stopping on validation AUC ends each logged training run, and which epoch it keeps."""
     history = Workspace(spark, data_dir).table("training_history").distinct()
-    return trials.early_stopping(history, "trial_id", "epoch", "val_auc", ["loss", "val_loss", "auc", "val_auc"], patience)
+    metrics = ["loss", "val_loss", "auc", "val_auc"]
+    return trials.early_stopping(history, "trial_id", "epoch", monitor="val_auc", metrics=metrics, patience=patience)

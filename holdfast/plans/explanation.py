@@ -48,7 +48,10 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     grids = attribution.feature_grids(dev, DEPENDENCE_FEATURES)
     original = recode("feature", {name: scaling.original(name, F.col("grid_value")) for name in grids})
     return attribution.mean_response(dev, MODEL_FEATURES, model.score_inputs, grids).select(
-        "feature", "grid_point", F.round(original, 10).alias("grid_value"), F.col("mean_output").alias("mean_probability")
+        "feature",
+        "grid_point",
+        F.round(original, 10).alias("grid_value"),
+        F.col("mean_output").alias("mean_probability"),
     )
 
 
@@ -58,4 +61,5 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     values = attribution.shapley_values(part(sets, "dev"), KEY, MODEL_FEATURES, model.score_inputs, part(sets, "train"))
     ranked = values.withColumn("reason_rank", report_rank(F.abs("contribution"), "feature", within=[KEY]))
     reasons = checkpoint(ranked.withColumnRenamed("output", "probability"))
-    return reasons.join(F.broadcast(attribution.rank_features(reasons)), "feature").select(*reasons.columns, "global_rank")
+    per_feature = attribution.rank_features(reasons)
+    return reasons.join(F.broadcast(per_feature), "feature").select(*reasons.columns, "global_rank")

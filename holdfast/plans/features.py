@@ -14,8 +14,8 @@ from holdfast.ml.encoding import CategoryIndexer, Flags, OrdinalEncoder, RareCat
 from holdfast.ml.imputation import MedianImputer
 from holdfast.ml.scaling import FrequentValueCapper, QuantileBinner, Standardization, StandardScaler
 from holdfast.operators.sampling import fold_number
-from holdfast.session import run_concurrently
 from holdfast.sources.storage import checkpoint, write_table
+from holdfast.sources.versions import write_parts
 from holdfast.telecom import features, schema
 from holdfast.telecom.customers import (
     INCOME,
@@ -28,14 +28,16 @@ from holdfast.telecom.customers import (
     with_internet_label,
 )
 from holdfast.telecom.schema import KEY, STORED_TABLES, TARGET
-from holdfast.telecom.workspace import Workspace, write_parts
+from holdfast.telecom.workspace import Workspace
 
 COUNT_FEATURES = ["number_of_dependents", "n_refferals", "avg_monthly_gb_download"]
 CODED_FEATURES = ["city", "zip_code", *schema.PLAN_CATEGORIES]
 _CODE_NAMES = {name: f"{name}_code" for name in features.TARGET_ENCODED}
 
 
-def fit_and_apply(workspace: Workspace, job: str, learner: Estimator, customers: DataFrame, columns: list[str]) -> DataFrame:
+def fit_and_apply(
+    workspace: Workspace, job: str, learner: Estimator, customers: DataFrame, columns: list[str]
+) -> DataFrame:
     """Fit on the labelled customers' ``columns``, publish the fitted stage and apply it to all customers."""
     rows = checkpoint(customers.select(KEY, TARGET, *columns))
     model = learner.fit(only_labelled(rows))
@@ -94,7 +96,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     customers = with_internet_label(all_customers(workspace, LOCATION, SERVICE, STATUS))
     learner = Pipeline(stages=[RareCategoryCollapser(["city"]), TargetEncoder(features.TARGET_ENCODED)])
-    return fit_and_apply(workspace, "target_encode", learner, customers, features.TARGET_ENCODED).withColumnsRenamed(_CODE_NAMES)
+    encoded = fit_and_apply(workspace, "target_encode", learner, customers, features.TARGET_ENCODED)
+    return encoded.withColumnsRenamed(_CODE_NAMES)
 
 
 def target_encode_crossfit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,16 +128,11 @@ def age_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish train, dev and test sets of 38 scaled model inputs, and the stages fitted on the train rows."""
     workspace = Workspace(spark, data_dir)
-    stages, sets = features.fit_features(features.split_features(workspace), F.col("split") == "train", keep=["split"])
     with workspace.publishing("build_model_sets", made_from=STORED_TABLES) as folder:
-        written, _ = run_concurrently(
-            spark,
-            [
-                lambda: write_table(sets, f"{folder}/sets", "split"),
-                lambda: write_parts(spark, folder, {"model": stages, "scaling": stages.stages[-1]}),
-            ],
-        )
-        return written
+        customers = features.split_features(workspace)
+        model, sets = features.fit_features(customers, F.col("split") == "train", keep=["split"])
+        write_parts(spark, folder, {"model": model, "scaling": model.stages[-1]})
+        return write_table(sets, f"{folder}/sets", "split")
 
 
 def model_sets(workspace: Workspace) -> tuple[DataFrame, Standardization]:

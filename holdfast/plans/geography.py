@@ -10,7 +10,15 @@ from holdfast.operators.quantiles import MEDIAN, column_quantiles
 from holdfast.operators.rates import churn_by
 from holdfast.operators.spatial import with_nearest_other
 from holdfast.sources.storage import checkpoint
-from holdfast.telecom.customers import INCOME, LOCATION, STATUS, all_customers, labelled_customers, only_labelled, with_coordinates
+from holdfast.telecom.customers import (
+    INCOME,
+    LOCATION,
+    STATUS,
+    all_customers,
+    labelled_customers,
+    only_labelled,
+    with_coordinates,
+)
 from holdfast.telecom.features import NEIGHBORS
 from holdfast.telecom.schema import KEY, TARGET
 from holdfast.telecom.workspace import Workspace
@@ -19,12 +27,17 @@ _POSITION = [KEY, TARGET, "latitude", "longitude"]
 
 
 def grid_rates(customers: DataFrame, cells_per_degree: int = 10) -> DataFrame:
-    cells = [grid_cell("latitude", cells_per_degree).alias("lat_cell"), grid_cell("longitude", cells_per_degree).alias("lon_cell")]
+    """`geo_density` for any set of labelled customers with parsed coordinates."""
+    cells = [
+        grid_cell("latitude", cells_per_degree).alias("lat_cell"),
+        grid_cell("longitude", cells_per_degree).alias("lon_cell"),
+    ]
     missing_income = F.count_if(F.col("median_income").isNull()).alias("missing_income")
     return churn_by(customers.dropna(subset="latitude"), cells, missing_income)
 
 
 def density_rates(customers: DataFrame) -> DataFrame:
+    """`neighbor_density_churn` for any set of labelled customers with parsed coordinates."""
     located = checkpoint(customers.select(*_POSITION)).dropna()
     counted = checkpoint(NeighborCounter(NEIGHBORS, training_marker=TARGET).fit(located).transform(located))
     median = next(iter(column_quantiles(counted, [NEIGHBORS], [MEDIAN])[NEIGHBORS]), None)
@@ -59,7 +72,7 @@ def training_neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_income_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether customers without an area income cluster: each one's nearest such neighbour, and how many are within 20 km."""
+    """Whether customers without an area income cluster: each one's nearest such neighbour, and those within 20 km."""
     customers = labelled_customers(Workspace(spark, data_dir), LOCATION, INCOME).filter(F.col("median_income").isNull())
     located = checkpoint(with_coordinates(customers).select(*_POSITION)).dropna()
     nearby = "neighbors_within_20km"

@@ -47,16 +47,19 @@ def distribution_shift(filled: DataFrame, column: str, was_missing: Column) -> D
         )
     ).withColumn("median_filled", F.col("observed"))
     value_sets = melt(MedianImputer(["median_filled"]).fit(rows).transform(rows), rows.columns, name="value_set")
-    return with_all_names(summarize(tally(value_sets, ["value_set"]), ["value_set"]), "value_set", rows.columns, {"n": 0})
+    summary = summarize(tally(value_sets, ["value_set"]), ["value_set"])
+    return with_all_names(summary, "value_set", rows.columns, {"n": 0})
 
 
 def income_shift(customers: DataFrame) -> DataFrame:
+    """`income_imputation_shift` for any set of customers with parsed coordinates."""
     rows = checkpoint(customers.select(KEY, *_INCOME_INPUTS))
     filled = NeighborImputer("median_income", KEY, origin="origin").fit(rows).transform(rows)
     return distribution_shift(filled, "median_income", F.col("origin") != "observed")
 
 
 def age_shift(customers: DataFrame) -> DataFrame:
+    """`age_imputation_shift` for any set of customers."""
     rows = checkpoint(customers.select(KEY, "age", *AGE_PREDICTORS, F.isnull("age").alias("was_missing")))
     return distribution_shift(_age_forest(ADULT_AGES).fit(rows).transform(rows), "age", F.col("was_missing"))
 
@@ -65,12 +68,14 @@ def refill_hidden_ages(customers: DataFrame, share: Fraction = Fraction(1, 5)) -
     """Hide a share of the known ages and return them with the ``forest`` and ``median`` fills learnt from the rest."""
     rows = checkpoint(customers.select(KEY, "age", *AGE_PREDICTORS).dropna(subset="age"))
     hidden = is_hidden(rows, KEY, share)
-    masked = rows.withColumns({"true_age": F.col("age"), **dict.fromkeys(["age", "median"], F.when(~hidden, F.col("age")))})
+    visible_age = F.when(~hidden, F.col("age"))
+    masked = rows.withColumns({"true_age": F.col("age"), "age": visible_age, "median": visible_age})
     model = Pipeline(stages=[MedianImputer(["median"]), _age_forest(ADULT_AGES)]).fit(masked)
     return model.transform(masked.filter(hidden)).select(KEY, "true_age", F.col("age").alias("forest"), "median")
 
 
 def errors_by_age_band(refilled: DataFrame) -> DataFrame:
+    """The errors of each method of `refill_hidden_ages`, per band of the true age and over all."""
     age = F.col("true_age")
     band = F.when(age <= 30, "up_to_30").when(age <= 60, "31_to_60").otherwise("over_60")
     error = F.col("fill") - age
@@ -87,7 +92,8 @@ def knn_impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     customers = with_coordinates(all_customers(workspace, LOCATION, STATUS, INCOME))
     imputer = NeighborImputer("median_income", KEY, origin="origin")
-    return fit_and_apply(workspace, "knn_impute_income", imputer, customers, _INCOME_INPUTS).select(KEY, "median_income", "origin")
+    filled = fit_and_apply(workspace, "knn_impute_income", imputer, customers, _INCOME_INPUTS)
+    return filled.select(KEY, "median_income", "origin")
 
 
 def income_imputation_shift(spark: SparkSession, data_dir: str) -> DataFrame:

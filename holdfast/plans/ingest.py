@@ -9,7 +9,15 @@ from holdfast.operators.rows import last_per_key
 from holdfast.sources.census import INCOME_ROWS, figures_by_zip
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.storage import checkpoint, materialize
-from holdfast.telecom.customers import INCOME, LOCATION, POPULATION, SERVICE, STATUS, population_by_zip, with_coordinate_text
+from holdfast.telecom.customers import (
+    INCOME,
+    LOCATION,
+    POPULATION,
+    SERVICE,
+    STATUS,
+    population_by_zip,
+    with_coordinate_text,
+)
 from holdfast.telecom.schema import KEY, STORED_TABLES
 from holdfast.telecom.workspace import Workspace
 
@@ -119,11 +127,13 @@ def service_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     parents = lines.filter(~is_service & is_sound).select("row_key").union(tables["demographics"].select(KEY))
     fault = F.coalesce("fault", F.when(~F.col("has_parent"), "no_customer"))
-    services = checkpoint(with_parent_flag(lines.filter(is_service), parents, "row_key", "has_parent").withColumn("fault", fault))
+    matched = with_parent_flag(lines.filter(is_service), parents, "row_key", "has_parent")
+    services = checkpoint(matched.withColumn("fault", fault))
 
     candidates = services.filter(is_sound).select("row_key", *records.DELIVERY_ORDER, "fields")
     winners = last_per_key(candidates, ["row_key"], records.DELIVERY_ORDER)
-    merged = replace_rows(tables[SERVICE], materialize(winners.select(*records.typed_columns(STORED_TABLES[SERVICE]))), KEY)
+    changes = materialize(winners.select(*records.typed_columns(STORED_TABLES[SERVICE])))
+    merged = replace_rows(tables[SERVICE], changes, KEY)
     quarantine = services.filter(~is_sound).drop("fields", "has_parent")
     workspace.publish("service_upsert", churn_service=merged.drop("change_kind"), quarantine=quarantine)
     return merged

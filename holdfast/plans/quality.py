@@ -28,8 +28,12 @@ def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -
     tables = Workspace(spark, data_dir).tables(*STORED_TABLES)
 
     def listed(table: str, rule: str, column: str, rows: DataFrame) -> DataFrame:
-        row_key = F.col(STORED_TABLES[table].names[0]).cast("string").alias("row_key")
-        return rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"), row_key, F.col(column).alias("bad_value"))
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            F.lit(rule).alias("rule_name"),
+            F.col(STORED_TABLES[table].names[0]).cast("string").alias("row_key"),
+            F.col(column).alias("bad_value"),
+        )
 
     found = [listed(POPULATION, "unique", "zip_code", constraints.unique_violations(tables[POPULATION], "zip_code"))]
     for table in (LOCATION, POPULATION):

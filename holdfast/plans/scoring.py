@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans.training import current_model_path
 from holdfast.sources import versions
 from holdfast.telecom import scoring
-from holdfast.telecom.workspace import Workspace, write_parts
+from holdfast.telecom.workspace import Workspace
 
 
 def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,9 @@ def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.typed_features(checked)
 
 
-def score_files(spark: SparkSession, input_path: str, model_path: str, output_path: str, file_format: str = "csv") -> DataFrame:
+def score_files(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, file_format: str = "csv"
+) -> DataFrame:
     """Score the files at ``input_path`` with a saved model and return the predictions.
 
     They and the quarantine are published as the next version of ``output_path``, which supersedes earlier runs.
@@ -24,7 +26,7 @@ def score_files(spark: SparkSession, input_path: str, model_path: str, output_pa
     rows = scoring.read_requests(spark, input_path, file_format)
     results = scoring.score_rows(scoring.load_model(spark, model_path), rows)
     with versions.publish(spark, output_path) as folder:
-        return write_parts(spark, folder, results)["predictions"]
+        return versions.write_parts(spark, folder, results)["predictions"]
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,10 @@ def customer_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_map(checkpoint(customers)).select(KEY, TARGET, "x", "y")
 
 
-def customer_map_cells(spark: SparkSession, data_dir: str, model_name: str = TUNED_MODEL, cell_size: float = 0.5) -> DataFrame:
-    """Squares of `customer_map_2d` with their churners, anomalies and a model's misses, to see whether these cluster."""
+def customer_map_cells(
+    spark: SparkSession, data_dir: str, model_name: str = TUNED_MODEL, cell_size: float = 0.5
+) -> DataFrame:
+    """Squares of `customer_map_2d` with their churners, anomalies and a model's misses, to see if these cluster."""
     workspace = Workspace(spark, data_dir)
     _, scored = find_anomalies(labelled_customers(workspace, SERVICE))
     mapped = _on_map(scored.select(KEY, TARGET, "outlier_label", "original.*"))
@@ -62,7 +64,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into five segments by their measures, flags and plan. Publishes the prototypes too."""
     workspace = Workspace(spark, data_dir)
     customers = checkpoint(labelled_customers(workspace, SERVICE).select(KEY, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
-    model = Pipeline(stages=[*_standardizing(), KPrototypes(NUMERIC_FEATURES, CATEGORICAL_FEATURES, KEY)]).fit(customers)
+    stages = [*_standardizing(), KPrototypes(NUMERIC_FEATURES, CATEGORICAL_FEATURES, KEY)]
+    model = Pipeline(stages=stages).fit(customers)
     clusters = model.stages[-1]
     segments = model.transform(customers).select(KEY, "cluster", "cost", F.lit(clusters.converged).alias("converged"))
     return workspace.publish(
@@ -85,6 +88,7 @@ def segment_error_analysis(spark: SparkSession, data_dir: str, model_name: str =
     )
     members = workspace.publish("segment_error_analysis", members=members)["members"]
     groups = ["cluster", "measure"]
-    tallied = tally(melt(members, SEGMENT_MEASURES, keep=["cluster", "missed"], as_type="double"), groups, sums=["missed"])
+    values = melt(members, SEGMENT_MEASURES, keep=["cluster", "missed"], as_type="double")
+    tallied = tally(values, groups, sums=["missed"])
     summary = summarize(tallied, groups, F.sum("copies").alias("customers"), F.sum("missed").alias("missed"))
     return summary.select(*groups, "customers", "missed", "n", "mean", "median", "std", "minimum", "maximum")

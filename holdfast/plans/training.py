@@ -29,6 +29,7 @@ _SCORE_COLUMNS = [KEY, "split", TARGET, "probability", "prediction"]
 
 
 def part(sets: DataFrame, *splits: str) -> DataFrame:
+    """The rows of the named splits."""
     return sets.filter(F.col("split").isin(*splits))
 
 
@@ -61,7 +62,8 @@ def out_of_fold_scores(folds: list[DataFrame], learner: Learner) -> DataFrame:
 
     def score(fold: int, inputs: DataFrame) -> DataFrame:
         held_out = F.col("fold") == fold
-        return learner.fit(inputs.filter(~held_out)).transform(inputs.filter(held_out)).select(KEY, TARGET, "fold", "probability")
+        model = learner.fit(inputs.filter(~held_out))
+        return model.transform(inputs.filter(held_out)).select(KEY, TARGET, "fold", "probability")
 
     scores = run_concurrently(folds[0].sparkSession, [partial(score, *numbered) for numbered in enumerate(folds)])
     return checkpoint(reduce(DataFrame.union, scores))
@@ -73,7 +75,8 @@ def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     sets, _ = model_sets(workspace)
     model = BoostedTrees(MODEL_FEATURES, KEY).fit(part(sets, "train"))
     losses = model.loss_curve({split: part(sets, split) for split in ("train", "dev")})
-    return workspace.publish("boosted_classifier", losses=losses, scores=model.transform(sets).select(*_SCORE_COLUMNS))["scores"]
+    scores = model.transform(sets).select(*_SCORE_COLUMNS)
+    return workspace.publish("boosted_classifier", losses=losses, scores=scores)["scores"]
 
 
 def tuned_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,16 +158,20 @@ def fit_final_model(customers: DataFrame, trial: Trial) -> PipelineModel:
     return PipelineModel([*stages.stages, tuned_trees(trial).fit(inputs)])
 
 
-def train_model(spark: SparkSession, data_dir: str, save: bool = True, trials: DataFrame | None = None) -> PipelineModel:
+def train_model(
+    spark: SparkSession, data_dir: str, save: bool = True, trials: DataFrame | None = None
+) -> PipelineModel:
     """Train and return the production model with the parameters of the `winning_trial`.
 
     With ``save`` it is published as the new model in force. Earlier versions stay usable throughout.
     """
     workspace = Workspace(spark, data_dir)
     trial = winning_trial(workspace, trials)
-    model = fit_final_model(split_features(workspace), trial)
-    if save:
-        workspace.publish("train_final_model", _MODEL_INPUTS, model=model)
+    if not save:
+        return fit_final_model(split_features(workspace), trial)
+    with workspace.publishing("train_final_model", _MODEL_INPUTS) as folder:
+        model = fit_final_model(split_features(workspace), trial)
+        model.save(f"{folder}/model")
     return model
 
 
@@ -172,8 +179,8 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the production model, then score every labelled customer with the reloaded copy."""
     workspace = Workspace(spark, data_dir)
     trial = winning_trial(workspace)
-    customers = split_features(workspace)
     with workspace.publishing("train_final_model", _MODEL_INPUTS) as folder:
+        customers = split_features(workspace)
         fit_final_model(customers, trial).save(f"{folder}/model")
     scored = load_model(spark, folder).transform(customers).withColumn("trial_id", F.lit(trial.trial_id).cast("long"))
     return scored.select(KEY, "split", TARGET, "trial_id", "probability", "prediction")

@@ -1,11 +1,12 @@
 """The append-only record of a parameter search."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.trials import COMPLETE
 from holdfast.sources import storage, versions
 from holdfast.sources.tables import small_table
 
@@ -39,13 +40,12 @@ class TrialLog:
         last_id = storage.read_bytes(self.spark, f"{versions.latest(self.spark, self._inherited)}/_last_id")
         return int(last_id) + self.added_count() + 1
 
-    def append(
-        self, trial_id: int, state: str, score: float | None, params: Mapping[str, float], times: tuple[datetime, datetime]
-    ) -> None:
+    def append(self, trial_id: int, score: float | None, params: Mapping[str, float], started_at: datetime) -> None:
+        """Record a trial that has just run to its end."""
         entries = [{"name": name, "value": float(value)} for name, value in params.items()]
-        trial = small_table(self.spark, [(trial_id, self.study, state, score, entries, *times)], TRIAL_COLUMNS)
+        record = (trial_id, self.study, COMPLETE, score, entries, started_at, datetime.now(UTC))
         with versions.publish(self.spark, self._added) as folder:
-            trial.write.parquet(folder)
+            small_table(self.spark, [record], TRIAL_COLUMNS).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """All trials, with ``is_new`` marking those that were added to this log."""

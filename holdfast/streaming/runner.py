@@ -30,7 +30,9 @@ class StreamRun:
         """A run from the beginning, in a new scratch folder."""
         return cls(storage.scratch_path(spark, "stream"))
 
-    def read(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options) -> DataFrame:
+    def read(
+        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options
+    ) -> DataFrame:
         """The rows of the files that arrive at ``path``, which may also be a single file."""
         if not storage.exists(spark, path):
             raise FileNotFoundError(f"No input at {path}")

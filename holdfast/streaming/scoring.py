@@ -12,7 +12,9 @@ from holdfast.telecom.schema import FULL_VIEW_COLUMNS, TABLES
 from holdfast.telecom.workspace import Workspace
 
 
-def score_arriving_files(spark: SparkSession, input_path: str, model_path: str, run: StreamRun, file_format: str = "csv") -> BatchLog:
+def score_arriving_files(
+    spark: SparkSession, input_path: str, model_path: str, run: StreamRun, file_format: str = "csv"
+) -> BatchLog:
     """Score each arriving row exactly once with a model that is loaded once.
 
     Input is headed ``csv`` files with the full view's columns, or ``parquet`` files of scoring rows.
@@ -21,7 +23,8 @@ def score_arriving_files(spark: SparkSession, input_path: str, model_path: str,
     declared = TABLES["scoring_rows"]
     if file_format == "csv":
         cells = declared[-len(FULL_VIEW_COLUMNS) :]
-        rows = csv_files.with_file_id(run.read(spark, input_path, cells, "csv", **csv_files.reader_options()), "request_id")
+        files = run.read(spark, input_path, cells, "csv", **csv_files.reader_options())
+        rows = csv_files.with_file_id(files, "request_id")
     else:
         rows = run.read(spark, input_path, declared).dropDuplicates(scoring.ROW_KEY)
     model = scoring.load_model(spark, model_path)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.rows import last_per_key
 from holdfast.sources import storage, versions
-from holdfast.telecom.workspace import write_parts
 
 BatchParts = Callable[[DataFrame, int], Mapping[str, DataFrame]]
 
@@ -52,7 +51,7 @@ class BatchLog:
 
     def _append(self, number: int, parts: Mapping[str, DataFrame]) -> None:
         with versions.publish(self.spark, self._batches, number) as folder:
-            write_parts(self.spark, folder, parts)
+            versions.write_parts(self.spark, folder, parts)
 
 
 class KeyedTable(BatchLog):
@@ -62,7 +61,9 @@ class KeyedTable(BatchLog):
     folded into a snapshot, so a reader merges only the batches since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], snapshot_every: int = 32
+    ):
         super().__init__(spark, path)
         self.keys, self.order, self.snapshot_every = keys, order, snapshot_every
         self._snapshots = f"{path}/snapshots"

@@ -49,9 +49,10 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, run: StreamRun | No
 
     def split(lines: DataFrame, _: int) -> dict[str, DataFrame]:
         checked = checkpoint(records.with_faults(lines, declared))
-        sound = checked.filter(F.col("fault").isNull()).select(*records.typed_columns(declared[STATUS]), *records.DELIVERY_ORDER)
+        sound = checked.filter(F.col("fault").isNull())
+        typed = sound.select(*records.typed_columns(declared[STATUS]), *records.DELIVERY_ORDER)
         return {
-            "changes": last_per_key(sound, [KEY], records.DELIVERY_ORDER),
+            "changes": last_per_key(typed, [KEY], records.DELIVERY_ORDER),
             "quarantine": checked.dropna(subset="fault").drop("fields"),
         }
 
@@ -87,6 +88,7 @@ def stream_request_check(spark: SparkSession, data_dir: str, run: StreamRun | No
 def stream_latest_snapshot(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep each customer's most recent scoring row, with how often and since when the customer has been sent."""
     run = run or StreamRun.once(spark)
+    latest = [f"last.{name}" for name in (*ROW_KEY, "sent_at", *SNAPSHOT_CELLS)]
     snapshots = (
         _arriving(spark, data_dir, run, "scoring_rows")
         .filter(F.col(KEY).isNotNull())
@@ -98,13 +100,13 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str, run: StreamRun |
             F.count("*").alias("times_sent"),
             F.min("sent_at").alias("first_sent_at"),
         )
-        .select(KEY, *[f"last.{name}" for name in (*ROW_KEY, "sent_at", *SNAPSHOT_CELLS)], "times_sent", "first_sent_at")
+        .select(KEY, *latest, "times_sent", "first_sent_at")
     )
     return _maintain(run, snapshots, [KEY])
 
 
 def stream_risk_tier_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
-    """Keep a daily count of the customers that each model puts in each risk tier. A late score counts for its own day."""
+    """Keep a daily count of each model's customers per risk tier. A late score counts for its own day."""
     run = run or StreamRun.once(spark)
     counts = (
         _arriving(spark, data_dir, run, "model_scores")

@@ -24,7 +24,16 @@ NO_INTERNET = "No internet"
 NO_CHURN = "did not churn"
 
 # Columns that analysis has no use for: constants, ids and the source system's own verdicts.
-UNUSED_COLUMNS = ("location_id", "country", "state", "service_id", "quarter", "status_id", "customer_status", "churn_score")
+UNUSED_COLUMNS = (
+    "location_id",
+    "country",
+    "state",
+    "service_id",
+    "quarter",
+    "status_id",
+    "customer_status",
+    "churn_score",
+)
 STRUCTURED_COLUMNS = [name for name in FULL_VIEW_COLUMNS if name not in UNUSED_COLUMNS]
 
 
@@ -52,7 +61,7 @@ def join_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     if STATUS in tables:
         rows = rows.join(tables[STATUS].drop("quarter"), KEY, "left")
     if POPULATION in tables:
-        residents = population_by_zip(tables[POPULATION]).select("zip_code", F.col("population").alias("zip_population"))
+        residents = population_by_zip(tables[POPULATION]).drop("id").withColumnRenamed("population", "zip_population")
         rows = join_lookup(rows, residents, ["zip_code"], spread_by=[KEY])
     if INCOME in tables:
         rows = join_lookup(rows, tables[INCOME], ["zip_code"], spread_by=[KEY])

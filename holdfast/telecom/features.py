@@ -31,11 +31,12 @@ TARGET_ENCODED = ["city", "offer", "internet_type"]
 AGE_PREDICTORS = ["senior", "avg_monthly_gb_download", "monthly_charge", "internet_type", "dependents"]
 NEIGHBORS = "neighbors_within_10km"
 
+_ADD_ON_COUNT = " + ".join(f"int({name} <=> 'Yes')" for name in schema.ADD_ONS)
 ENGINEERED_FLAGS = {
     "missing_age": "age IS NULL",
     "missing_median_income": "median_income IS NULL",
     "refund_present": "total_refunds > 0",
-    "premium_services": " + ".join(f"int({name} <=> 'Yes')" for name in schema.ADD_ONS) + f" >= {schema.BUNDLE_ADD_ONS}",
+    "premium_services": f"{_ADD_ON_COUNT} >= {schema.BUNDLE_ADD_ONS}",
 }
 
 # The inputs of the classifiers, in the order of the feature vector.

@@ -41,7 +41,13 @@ STORED_TABLES = {
         number_of_dependents=_INT,
     ),
     "customer_location": _table(
-        customer_id=_ID, location_id=_ID, country=_NAME, state=_NAME, city=_NAME, zip_code=_ZIP, lat_long=VarcharType(100)
+        customer_id=_ID,
+        location_id=_ID,
+        country=_NAME,
+        state=_NAME,
+        city=_NAME,
+        zip_code=_ZIP,
+        lat_long=VarcharType(100),
     ),
     "churn_service": _table(
         customer_id=_ID,
@@ -116,8 +122,12 @@ FULL_VIEW_COLUMNS = [
 OTHER_TABLES = {
     "census_sheet": _table(sheet_id=_BIGINT, row_no=_INT, cells=ArrayType(_STRING)),
     "import_lines": _table(file_id=_BIGINT, line_no=_INT, target_table=_STRING, sent_at=_INSTANT, line=_STRING),
-    "scoring_rows": _table(request_id=_BIGINT, line_no=_INT, sent_at=_INSTANT, **dict.fromkeys(FULL_VIEW_COLUMNS, _STRING)),
-    "model_scores": _table(customer_id=_STRING, model_name=_STRING, split=_STRING, probability=_DOUBLE, scored_at=_INSTANT),
+    "scoring_rows": _table(
+        request_id=_BIGINT, line_no=_INT, sent_at=_INSTANT, **dict.fromkeys(FULL_VIEW_COLUMNS, _STRING)
+    ),
+    "model_scores": _table(
+        customer_id=_STRING, model_name=_STRING, split=_STRING, probability=_DOUBLE, scored_at=_INSTANT
+    ),
     "tuning_trials": _table(
         trial_id=_BIGINT,
         study_name=_STRING,
@@ -127,7 +137,9 @@ OTHER_TABLES = {
         started_at=_INSTANT,
         finished_at=_INSTANT,
     ),
-    "training_history": _table(trial_id=_BIGINT, epoch=_INT, loss=_DOUBLE, val_loss=_DOUBLE, auc=_DOUBLE, val_auc=_DOUBLE),
+    "training_history": _table(
+        trial_id=_BIGINT, epoch=_INT, loss=_DOUBLE, val_loss=_DOUBLE, auc=_DOUBLE, val_auc=_DOUBLE
+    ),
 }
 TABLES = STORED_TABLES | OTHER_TABLES
 
@@ -146,7 +158,11 @@ PLAN_CATEGORIES = ["offer", "internet_type", "contract", "payment_method"]
 SERVICE_MEASURES = _numbers_of("churn_service")
 MEASURES = [*_numbers_of("demographics"), *SERVICE_MEASURES, "satisfaction_score", "cltv"]
 # What is known about a customer and their plan before the outcome is.
-CANDIDATE_FEATURES = [*columns_of("demographics"), *columns_of("churn_service", without=("service_id", "quarter")), "cltv"]
+CANDIDATE_FEATURES = [
+    *columns_of("demographics"),
+    *columns_of("churn_service", without=("service_id", "quarter")),
+    "cltv",
+]
 
 NEW_CUSTOMER_MONTHS = 6
 BUNDLE_ADD_ONS = 3

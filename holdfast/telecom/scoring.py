@@ -17,14 +17,17 @@ from holdfast.telecom.features import RAW_FEATURES, RAW_NUMBERS
 from holdfast.telecom.schema import CONTRACTS, FLAGS, KEY, NO_YES
 
 ROW_KEY = ["request_id", "line_no"]
-PREDICTION_COLUMNS = "request_id bigint, line_no int, customer_id string, status string, probability double, prediction int"
+PREDICTION_COLUMNS = (
+    "request_id bigint, line_no int, customer_id string, status string, probability double, prediction int"
+)
 
 
 def bad_cells(ignore: Sequence[str] = ()) -> Column:
-    """The names of a row's feature cells that the model cannot take. Numbers may be null; flags and contract may not."""
+    """The names of a row's cells that the model cannot take. Numbers may be null; flags and contract may not."""
 
     def failing(names: Sequence[str], is_valid: Callable[[Column], Column]) -> Column:
-        return F.zip_with(F.array(*names), constant(names), lambda cell, name: F.when(is_valid(cell), None).otherwise(name))
+        cells = F.array(*names)
+        return F.zip_with(cells, constant(names), lambda cell, name: F.when(is_valid(cell), None).otherwise(name))
 
     def failing_coordinate(name: str) -> Column:
         return failing([name], lambda cell: cell.isNull() | parse_degrees(cell, COORDINATE_LIMITS[name]).isNotNull())

@@ -1,6 +1,6 @@
 """Where jobs find their input tables and put their outputs."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,17 +15,6 @@ from holdfast.telecom.schema import TABLES
 OUTPUT_SETTING = "spark.holdfast.output.dir"
 
 
-def write_parts(spark: SparkSession, folder: str, parts: Mapping[str, DataFrame | MLWritable]) -> dict[str, DataFrame]:
-    """Write tables and save fitted stages side by side under their names. Returns readers of the tables."""
-
-    def write(name: str, part: DataFrame | MLWritable) -> DataFrame | None:
-        path = f"{folder}/{name}"
-        return storage.write_table(part, path) if isinstance(part, DataFrame) else part.save(path)
-
-    written = run_concurrently(spark, [partial(write, name, part) for name, part in parts.items()])
-    return {name: table for name, table in zip(parts, written) if table is not None}
-
-
 class Workspace:
     """The tables in ``data_dir``, each a Parquet file or folder ``<name>.parquet``, and the jobs' outputs.
 
@@ -52,7 +41,7 @@ class Workspace:
         return f"{root}/{job}"
 
     @contextmanager
-    def publishing(self, job: str, made_from: Sequence[str] = ()) -> Iterator[str]:
+    def publishing(self, job: str, made_from: Collection[str] = ()) -> Iterator[str]:
         """Yield the folder of a job's next version. Naming its input tables lets later jobs `reuse` it."""
         stamp = self._stamp(made_from) if made_from else None
         with versions.publish(self.spark, self.output(job)) as folder:
@@ -60,12 +49,14 @@ class Workspace:
             if stamp:
                 storage.write_bytes(self.spark, f"{folder}/{stamp}")
 
-    def publish(self, job: str, made_from: Sequence[str] = (), **parts: DataFrame | MLWritable) -> dict[str, DataFrame]:
+    def publish(
+        self, job: str, made_from: Collection[str] = (), **parts: DataFrame | MLWritable
+    ) -> dict[str, DataFrame]:
         """Publish tables and fitted stages together as a job's next version. Returns readers of the tables."""
         with self.publishing(job, made_from) as folder:
-            return write_parts(self.spark, folder, parts)
+            return versions.write_parts(self.spark, folder, parts)
 
-    def reuse(self, job: Callable[[SparkSession, str], DataFrame], made_from: Sequence[str]) -> str:
+    def reuse(self, job: Callable[[SparkSession, str], DataFrame], made_from: Collection[str]) -> str:
         """The folder of an upstream job's output. The job runs first if it never has or its tables changed since."""
         root = self.output(job.__name__)
         folder = versions.latest(self.spark, root)
@@ -74,5 +65,5 @@ class Workspace:
             folder = versions.latest(self.spark, root)
         return folder
 
-    def _stamp(self, tables: Sequence[str]) -> str:
+    def _stamp(self, tables: Collection[str]) -> str:
         return f"_inputs-{fingerprint(self.spark, [self.path(table) for table in tables])}"

@@ -7,8 +7,9 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from holdfast.telecom.schema import TABLES
+from holdfast.telecom.schema import KEY, TABLES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,7 +24,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact values first, so that rounding in a float cannot reorder them."""
     floats = [pa.types.is_floating(kind) for kind in table.schema.types]
-    columns = [[v.timestamp() if isinstance(v, datetime) else v for v in column.to_pylist()] for column in table.columns]
+    columns = [
+        [v.timestamp() if isinstance(v, datetime) else v for v in column.to_pylist()] for column in table.columns
+    ]
 
     def order(row: tuple) -> list:
         cells = sorted(zip(floats, row), key=lambda cell: cell[0])
@@ -39,7 +42,9 @@ def _agree(left: object, right: object) -> bool:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -49,6 +54,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert not differing, f"{len(differing)} rows differ, the first being {differing[0]}"
 
 
+def by_customer(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().set_index(KEY).sort_index()
+
+
 def exact_auc(scored: pd.DataFrame) -> float | None:
     """The rank-sum form of the AUC of ``probability`` against ``target``."""
     churned = scored["target"] == 1

@@ -36,7 +36,20 @@ POSITIONS = [
     "",
     None,
 ]
-TEXTS = ['a "b", c', " padded ", "back\\slash\\", "two\nlines", "cr\r\nlf", "  ", "", None, "None", "żółć 🙂", '""', "#x"]
+TEXTS = [
+    'a "b", c',
+    " padded ",
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf",
+    "\u00a0\u2003",
+    "",
+    None,
+    "None",
+    "żółć 🙂",
+    '""',
+    "#x",
+]
 INCOME_LINES = [
     "00001,1.005,-1.005",
     "00001,2,2",
@@ -58,7 +71,12 @@ INCOME_LINES = [
     "",
 ]
 POPULATION_LINES = ["7,00001,1", " 007 ,00002,1", "8,00003,2147483648", "9223372036854775808,00004,1", "9,00005,1.0"]
-STATUS_LINES = ['ODD-00,,Q3,1,Churned,Yes,,,Price,"said ""no"",\nthen left"', "ODD-00,,,,,No,,,,", "NEW ,,,x,,,,,,", "NEW ,,,,,,,,,"]
+STATUS_LINES = [
+    'ODD-00,,Q3,1,Churned,Yes,,,Price,"said ""no"",\nthen left"',
+    "ODD-00,,,,,No,,,,",
+    "NEW ,,,x,,,,,,",
+    "NEW ,,,,,,,,,",
+]
 
 
 def derive(source: str, target: Path, change: Callable[[str, list[dict]], list[dict]]) -> str:
@@ -71,12 +89,21 @@ def derive(source: str, target: Path, change: Callable[[str, list[dict]], list[d
 
 def _customers(**columns: list) -> list[dict]:
     values = {name: cycle(options) for name, options in columns.items()}
-    return [{"customer_id": f"ODD-{i:02}", **{name: next(v) for name, v in values.items()}} for i in range(2 * len(POSITIONS))]
+    return [
+        {"customer_id": f"ODD-{i:02}", **{name: next(v) for name, v in values.items()}}
+        for i in range(2 * len(POSITIONS))
+    ]
 
 
 def _lines(file_id: int, table: str, lines: list[str]) -> list[dict]:
     return [
-        {"file_id": file_id, "line_no": i, "target_table": table, "sent_at": MIDNIGHT - timedelta(hours=i), "line": line}
+        {
+            "file_id": file_id,
+            "line_no": i,
+            "target_table": table,
+            "sent_at": MIDNIGHT - timedelta(hours=i),
+            "line": line,
+        }
         for i, line in enumerate(["header", *lines])
     ]
 
@@ -92,10 +119,19 @@ def _history(trial_id: int, areas: list[float | None]) -> list[dict]:
 
 def with_awkward_rows(name: str, rows: list[dict]) -> list[dict]:
     """Add rows at the edges of every rule: poles, ties, overflows, broken quoting, repeats and nulls."""
-    bad_cells = [("latitude", "90.00001"), ("longitude", " -180 "), ("age", ""), ("cltv", "1e2"), ("senior", None), ("city", None)]
+    bad_cells = [
+        ("latitude", "90.00001"),
+        ("longitude", " -180 "),
+        ("age", ""),
+        ("cltv", "1e2"),
+        ("senior", None),
+        ("city", None),
+    ]
     added = {
         "demographics": _customers(age=[None, -1, 2_147_483_647, 40], gender=TEXTS),
-        "customer_location": _customers(lat_long=POSITIONS, city=["Other", "OTHER", ""], zip_code=["ODD 1", "ODD 2", None]),
+        "customer_location": _customers(
+            lat_long=POSITIONS, city=["Other", "OTHER", ""], zip_code=["ODD 1", "ODD 2", None]
+        ),
         "churn_service": _customers(
             monthly_charge=[Decimal("99999999.99"), Decimal("-99999999.99"), None],
             offer=["None", "Offer wasn't made", None, ""],
@@ -103,9 +139,16 @@ def with_awkward_rows(name: str, rows: list[dict]) -> list[dict]:
         ),
         "churn_status": _customers(churn_label=["Yes", "No", "No", "Yes", "No", "No", "yes"], churn_reason=TEXTS),
         "population": [{"id": -2, "zip_code": "ODD 1"}, {"id": -1, "zip_code": "ODD 1", "population": 5}],
-        "income": [{"zip_code": "ODD 1", "median_income": Decimal("1234.56")}, {"zip_code": "00002", "mean_income": Decimal(1)}],
+        "income": [
+            {"zip_code": "ODD 1", "median_income": Decimal("1234.56")},
+            {"zip_code": "00002", "mean_income": Decimal(1)},
+        ],
         "census_sheet": [
-            {"sheet_id": 99, "row_no": -1, "cells": ["Z 00001", "Z 00002", "Z 00001 x", "Unnamed 00003", "Z 00004\n", "Z 00005"]},
+            {
+                "sheet_id": 99,
+                "row_no": -1,
+                "cells": ["Z 00001", "Z 00002", "Z 00001 x", "Unnamed 00003", "Z 00004\n", "Z 00005"],
+            },
             {"sheet_id": 99, "row_no": 13, "cells": ["1", "100,000,000", " 1,2.345 ", "4", "5"]},
         ],
         "import_lines": 2 * (
@@ -114,7 +157,9 @@ def with_awkward_rows(name: str, rows: list[dict]) -> list[dict]:
             + _lines(-3, "churn_status", STATUS_LINES)
             + _lines(-4, "no_such_table", ["a,b,c"])
         ),
-        "scoring_rows": 2 * [rows[i] | {"request_id": -1, "line_no": i + 1, column: cell} for i, (column, cell) in enumerate(bad_cells)],
+        "scoring_rows": 2 * [
+            rows[i] | {"request_id": -1, "line_no": i + 1, column: cell} for i, (column, cell) in enumerate(bad_cells)
+        ],
         "model_scores": 2 * _customers(
             model_name=["odd"],
             split=["dev", "dev", "alone"],
@@ -127,6 +172,10 @@ def with_awkward_rows(name: str, rows: list[dict]) -> list[dict]:
             _trial(-2, 0.9, [("a", 1.0), ("b", None)]),
             _trial(-1, math.nan, []),
         ],
-        "training_history": _history(-1, [None] * 13) + _history(-2, [0.5] * 13 + [0.9]) + _history(-3, [math.nan] * 11 + [0.1]),
+        "training_history": [
+            *_history(-1, [None] * 13),
+            *_history(-2, [0.5] * 13 + [0.9]),
+            *_history(-3, [math.nan] * 11 + [0.1]),
+        ],
     }
     return rows + added[name]

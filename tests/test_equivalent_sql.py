@@ -31,7 +31,16 @@ def test_job_equals_its_statement(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["box_stats", "constraint_check", "early_stopping_report", "pr_curve", "risk_tiers", "target_encode", "trial_report"]
+    "name",
+    [
+        "box_stats",
+        "constraint_check",
+        "early_stopping_report",
+        "pr_curve",
+        "risk_tiers",
+        "target_encode",
+        "trial_report",
+    ],
 )
 def test_job_equals_its_statement_without_broadcasts(spark, awkward_dir, as_if_large, name):
     compare(spark, name, awkward_dir)

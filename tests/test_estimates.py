@@ -49,7 +49,9 @@ def test_lowess_on_short_series_and_far_outliers(table):
     series["outliers"] = np.append(generator.normal(size=300), [-1e3, 50.0, 1e4])
     points = [(name, x, math.sin(x) + generator.random()) for name, xs in series.items() for x in xs]
     for _, found in lowess(table("measure string, x double, y double", points), "y").toPandas().groupby("measure"):
-        np.testing.assert_allclose(found["smoothed"], exact_lowess(found["x"].to_numpy(), found["y"].to_numpy()), atol=0.005)
+        np.testing.assert_allclose(
+            found["smoothed"], exact_lowess(found["x"].to_numpy(), found["y"].to_numpy()), atol=0.005
+        )
 
 
 def test_densities_follow_the_exact_kernel_estimate(spark, awkward_dir, customers):
@@ -59,7 +61,8 @@ def test_densities_follow_the_exact_kernel_estimate(spark, awkward_dir, customer
         values = customers[measure].dropna().to_numpy(float)
         bandwidth = values.std(ddof=1) * len(values) ** -0.2
         grid = np.linspace(values.min() - 3 * bandwidth, values.max() + 3 * bandwidth, 200)
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
+        gaps = (grid[:, None] - values) / bandwidth
+        exact = np.exp(-gaps * gaps / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
         np.testing.assert_allclose(curve["x"], grid)
         np.testing.assert_allclose(curve["density"], exact, atol=exact.max() * 1e-4)
 
@@ -108,7 +111,9 @@ def test_approximate_auc_holds_for_bunched_and_tied_probabilities(spark):
 
 
 def test_auc_counts_ties_half_and_weights_as_copies(table):
-    scored = table("target int, probability double, w double", [(0, 0.1, 3.0), (0, 0.5, 1.0), (1, 0.5, 1.0), (1, 0.9, 1.0)])
+    scored = table(
+        "target int, probability double, w double", [(0, 0.1, 3.0), (0, 0.5, 1.0), (1, 0.5, 1.0), (1, 0.9, 1.0)]
+    )
     assert evaluation.roc_auc(scored, []).first().auc == 0.875
     assert evaluation.roc_auc(scored, [], weight="w").first().auc == 7.5 / 8
 
@@ -117,7 +122,9 @@ def test_correlations_merge_exactly_across_batches(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     generator = np.random.default_rng(4)
     trend = np.linspace(0, 5, 1_000)
-    frame = pd.DataFrame({"a": trend + generator.normal(size=1_000), "b": trend**2, "step": np.where(trend < 2, 0.1, 7)})
+    frame = pd.DataFrame(
+        {"a": trend + generator.normal(size=1_000), "b": trend**2, "step": np.where(trend < 2, 0.1, 7)}
+    )
     frame = frame.mask(generator.random(frame.shape) < 0.2).assign(early=np.where(trend < 2, trend, np.nan))
     shifted = spark.createDataFrame(frame.assign(a=frame["a"] + 1e9))
     for row in pearson(shifted, all_pairs(frame.columns)).collect():
@@ -131,7 +138,9 @@ def test_the_normal_correlation_is_recovered_from_its_chi_square(shape):
     normal_cdf = np.vectorize(lambda z: (1 + math.erf(z / math.sqrt(2))) / 2)
 
     def masses(correlation: float) -> np.ndarray:
-        below = normal_cdf((np.linspace(-5, 5, shape[1] + 1) - correlation * x[:, None]) / math.sqrt(1 - correlation**2))
+        below = normal_cdf(
+            (np.linspace(-5, 5, shape[1] + 1) - correlation * x[:, None]) / math.sqrt(1 - correlation**2)
+        )
         return (np.diff(below) * np.exp(-x * x / 2)[:, None]).reshape(shape[0], -1, shape[1]).sum(axis=1)
 
     correlations = np.array([0.05, 0.4, 0.9, 0.99, 1 - 1e-15])
@@ -164,7 +173,9 @@ def test_phik_starts_from_the_exact_chi_square(spark, awkward_dir, customers):
 
 
 def test_phik_is_one_for_a_relabelling_and_null_for_a_constant(spark):
-    rows = spark.range(300).selectExpr("string(id % 3) AS a", "string(id % 3 * 2 % 3) AS b", "'same' AS c", "int(NULL) AS d")
+    rows = spark.range(300).selectExpr(
+        "string(id % 3) AS a", "string(id % 3 * 2 % 3) AS b", "'same' AS c", "int(NULL) AS d"
+    )
     found = {row.var_2: row.phik for row in phik(rows, [("a", "b"), ("a", "c"), ("a", "d")]).collect()}
     assert found == {"b": pytest.approx(1), "c": None, "d": None}
 
@@ -179,7 +190,9 @@ def test_phik_reports_agree_with_the_matrix(spark, awkward_dir):
 
 
 def test_selection_drops_noise_and_the_weaker_twin(spark):
-    rows = spark.range(2_000).selectExpr("id", "int(id >= 1000) AS y", "id AS exact", "id + id % 7 * 40 AS blurred", "1 AS flat")
+    rows = spark.range(2_000).selectExpr(
+        "id", "int(id >= 1000) AS y", "id AS exact", "id + id % 7 * 40 AS blurred", "1 AS flat"
+    )
     rivals = strong_pairs(pearson(rows, [("blurred", "exact"), ("exact", "flat")]))
     decisions = feature_decisions(rows, ["exact", "blurred", "flat"], "id", "y", rivals).collect()
     assert {row.feature: (row.decision, row.stronger_rival) for row in decisions} == {

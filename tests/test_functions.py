@@ -15,7 +15,11 @@ from tests.datasets import TEXTS
 @pytest.fixture
 def apply(table):
     """Evaluate an expression of the column ``x`` for each of some values."""
-    return lambda expression, kind, values: [row[0] for row in table(f"x {kind}", zip(values)).select(expression).collect()]
+
+    def evaluate(expression, kind: str, values) -> list:
+        return [row[0] for row in table(f"x {kind}", zip(values)).select(expression).collect()]
+
+    return evaluate
 
 
 def test_constants_survive_being_written_as_sql(spark):
@@ -24,7 +28,7 @@ def test_constants_survive_being_written_as_sql(spark):
 
 
 def test_blank_text_is_filled(apply):
-    assert apply(text.fill_blank("x", "-"), "string", ["", " \t", " ", None, " a"]) == ["-", "-", "-", "-", " a"]
+    assert apply(text.fill_blank("x", "-"), "string", ["", " \t", "\u00a0", None, " a"]) == ["-", "-", "-", "-", " a"]
 
 
 def test_amounts_are_parsed_or_null(apply):
@@ -50,7 +54,17 @@ def test_broken_quoting_gives_no_fields(apply):
 
 
 def test_coordinates_are_rounded_half_to_even_as_written(apply):
-    cells = ["1.000005", "1.000015", "-1.000025", "1.000005" + "0" * 60 + "1", " 90 ", "90.0000001", "1e1", "9" * 50, ""]
+    cells = [
+        "1.000005",
+        "1.000015",
+        "-1.000025",
+        "1.000005" + "0" * 60 + "1",
+        " 90 ",
+        "90.0000001",
+        "1e1",
+        "9" * 50,
+        "",
+    ]
     assert apply(geo.parse_degrees("x", 90), "string", cells) == [1.0, 1.00002, -1.00002, 1.00001, 90.0, *[None] * 4]
 
 
@@ -80,7 +94,9 @@ def test_equal_width_bins_are_exact_for_decimals(apply):
 
 
 def test_uniform_draws_are_even_and_independent(spark):
-    draws = spark.range(20_000).select(numeric.uniform("id", "a").alias("a"), numeric.uniform("id", "b").alias("b"), "id")
+    draws = spark.range(20_000).select(
+        numeric.uniform("id", "a").alias("a"), numeric.uniform("id", "b").alias("b"), "id"
+    )
     mean, between, with_id = draws.agg(F.avg("a"), F.corr("a", "b"), F.corr("a", "id")).first()
     assert mean == pytest.approx(0.5, abs=0.01)
     assert max(abs(between), abs(with_id)) < 0.03

@@ -12,10 +12,7 @@ from holdfast.telecom.customers import LOCATION, SERVICE, labelled_customers
 from holdfast.telecom.features import AGE_PREDICTORS, TARGET_ENCODED
 from holdfast.telecom.schema import KEY
 from holdfast.telecom.workspace import Workspace
-
-
-def by_customer(rows) -> pd.DataFrame:
-    return rows.toPandas().set_index(KEY).sort_index()
+from tests.comparing import by_customer
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +80,8 @@ def test_the_most_unusual_two_percent_are_flagged(spark, tiny_dir, customers, sc
     largest = customers["total_revenue"].astype(float).nlargest(5).index
     assert scores["score"][largest].mean() > scores["score"].quantile(0.75)
     reloaded = PipelineModel.load(published("anomaly_scores", "model"))
-    assert by_customer(reloaded.transform(labelled_customers(Workspace(spark, tiny_dir), SERVICE)))["score"].equals(scores["score"])
+    again = by_customer(reloaded.transform(labelled_customers(Workspace(spark, tiny_dir), SERVICE)))
+    assert again["score"].equals(scores["score"])
 
 
 def test_anomaly_reasons_add_up(spark, tiny_dir, scores):
@@ -102,7 +100,9 @@ def test_the_anomaly_profile_describes_the_flagged_customers(spark, tiny_dir, cu
 def test_the_map_uses_the_first_two_principal_axes(spark, tiny_dir, standardized):
     axes = np.linalg.svd(standardized, full_matrices=False)[2][:2]
     axes *= np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
-    np.testing.assert_allclose(by_customer(segments.customer_map_2d(spark, tiny_dir))[["x", "y"]], standardized @ axes.T, atol=1e-8)
+    np.testing.assert_allclose(
+        by_customer(segments.customer_map_2d(spark, tiny_dir))[["x", "y"]], standardized @ axes.T, atol=1e-8
+    )
 
 
 def test_map_cells_hold_every_customer_once(spark, tiny_dir, customers, scores):
@@ -114,18 +114,21 @@ def test_map_cells_hold_every_customer_once(spark, tiny_dir, customers, scores):
 
 def test_segments_are_a_fixed_point(spark, tiny_dir, customers, standardized, published):
     found = by_customer(segments.customer_segments(spark, tiny_dir))
-    prototypes = spark.read.parquet(published("customer_segments", "prototypes")).toPandas().sort_values("cluster").fillna("null")
+    written = spark.read.parquet(published("customer_segments", "prototypes"))
+    prototypes = written.toPandas().sort_values("cluster").fillna("null")
     categories = customers[segments.CATEGORICAL_FEATURES].fillna("null")
-    costs = np.column_stack(
-        [
-            ((standardized - centre[standardized.columns]) ** 2).sum(axis=1) + (categories != centre[categories.columns]).sum(axis=1) / 2
-            for _, centre in prototypes.iterrows()
-        ]
-    ).astype(float)
+
+    def cost(centre: pd.Series) -> pd.Series:
+        distance = ((standardized - centre[standardized.columns]) ** 2).sum(axis=1)
+        return distance + (categories != centre[categories.columns]).sum(axis=1) / 2
+
+    costs = np.column_stack([cost(centre) for _, centre in prototypes.iterrows()]).astype(float)
     assert found["converged"].all()
     assert found["cluster"].tolist() == costs.argmin(axis=1).tolist()
     np.testing.assert_allclose(found["cost"], costs.min(axis=1), atol=1e-9)
-    np.testing.assert_allclose(prototypes[standardized.columns], standardized.groupby(found["cluster"]).mean(), atol=1e-9)
+    np.testing.assert_allclose(
+        prototypes[standardized.columns], standardized.groupby(found["cluster"]).mean(), atol=1e-9
+    )
     one_cluster = (standardized**2).sum().sum() + (categories != categories.mode().iloc[0]).sum().sum() / 2
     assert found["cost"].sum() < 0.8 * one_cluster
 
@@ -136,7 +139,8 @@ def test_segment_errors_describe_each_segment(spark, tiny_dir, published):
     assert members[KEY].is_unique
     assert (members["missed"] == ((members["probability"] > 0.5) != members["target"])).all()
     for measure in segments.SEGMENT_MEASURES:
-        expected = members[measure].astype(float).groupby(members["cluster"]).agg(["size", "count", "mean", "median", "std", "min", "max"])
+        values = members[measure].astype(float).groupby(members["cluster"])
+        expected = values.agg(["size", "count", "mean", "median", "std", "min", "max"])
         np.testing.assert_allclose(summary.loc[measure].drop(columns="missed"), expected, atol=1e-12)
 
 

@@ -20,15 +20,11 @@ from holdfast.telecom.schema import KEY
 from holdfast.telecom.workspace import Workspace
 from tests import datasets
 from tests.arrivals import run_with_mishaps
-from tests.comparing import assert_same_table, exact_auc
+from tests.comparing import assert_same_table, by_customer, exact_auc
 
 pytestmark = pytest.mark.slow
 
 
-def by_customer(rows) -> pd.DataFrame:
-    return rows.toPandas().set_index(KEY).sort_index()
-
-
 @pytest.fixture(scope="module")
 def sets(spark, small_dir) -> pd.DataFrame:
     return by_customer(features.build_model_sets(spark, small_dir))
@@ -52,7 +48,10 @@ def test_held_out_rows_and_outcome_columns_influence_no_fit(spark, awkward_dir,
 
     def change(_, rows):
         changes = [leaks | scrambled if row.get(KEY) in held_out else leaks for row in rows]
-        return [row | {name: new for name, new in own.items() if type(row.get(name)) is type(new)} for row, own in zip(rows, changes)]
+        return [
+            row | {name: new for name, new in own.items() if type(row.get(name)) is type(new)}
+            for row, own in zip(rows, changes)
+        ]
 
     after = by_customer(features.build_model_sets(spark, datasets.derive(awkward_dir, tmp_path, change)))
     assert np.isfinite(after[MODEL_FEATURES]).all(axis=None)
@@ -118,7 +117,8 @@ def test_the_learning_curve_marks_its_lowest_dev_loss(spark, small_dir, sets):
 
 
 def test_longer_contracts_lower_predicted_churn(spark, small_dir, sets):
-    curves = explanation.partial_dependence(spark, small_dir).toPandas().set_index(["feature", "grid_point"]).sort_index()
+    points = explanation.partial_dependence(spark, small_dir).toPandas()
+    curves = points.set_index(["feature", "grid_point"]).sort_index()
     contract = curves.loc["contract"].set_index("grid_value")["mean_probability"]
     assert contract[0.0] > contract[2.0] + 0.1
     assert len(curves.loc["monthly_charge"]) == 100
@@ -188,18 +188,28 @@ def test_every_row_is_scored_or_rejected(spark, small_dir, final_scores, publish
 
 def test_streamed_scores_equal_batch_scores_despite_mishaps(spark, awkward_dir, model_path, tmp_path):
     def stream(data_dir, run):
-        return score_arriving_files(spark, f"{data_dir}/scoring_rows.parquet", model_path, run, "parquet").read("predictions")
+        log = score_arriving_files(spark, f"{data_dir}/scoring_rows.parquet", model_path, run, "parquet")
+        return log.read("predictions")
 
-    batch = scoring.score_files(spark, f"{awkward_dir}/scoring_rows.parquet", model_path, f"{tmp_path}/batch", "parquet")
+    batch = scoring.score_files(
+        spark, f"{awkward_dir}/scoring_rows.parquet", model_path, f"{tmp_path}/batch", "parquet"
+    )
     assert_same_table(run_with_mishaps(awkward_dir, tmp_path, stream).toArrow(), batch.toArrow())
 
 
 def test_extreme_and_missing_numbers_are_scored(spark, tiny_dir, model_path, tmp_path):
     rows = Workspace(spark, tiny_dir).table("scoring_rows").drop("churn_label", "customer_status")
-    cells = {"cltv": "9" * 400, "monthly_charge": "-" + "9" * 400, "age": None, "median_income": None, "longitude": None}
-    rows.withColumns({name: F.lit(cell).cast("string") for name, cell in cells.items()}).write.parquet(f"{tmp_path}/rows")
-    scored = scoring.score_files(spark, f"{tmp_path}/rows", model_path, f"{tmp_path}/out", "parquet").filter("status = 'scored'")
-    probabilities = [row.probability for row in scored.collect()]
+    cells = {
+        "cltv": "9" * 400,
+        "monthly_charge": "-" + "9" * 400,
+        "age": None,
+        "median_income": None,
+        "longitude": None,
+    }
+    extreme = rows.withColumns({name: F.lit(cell).cast("string") for name, cell in cells.items()})
+    extreme.write.parquet(f"{tmp_path}/rows")
+    predictions = scoring.score_files(spark, f"{tmp_path}/rows", model_path, f"{tmp_path}/out", "parquet")
+    probabilities = [row.probability for row in predictions.collect() if row.status == "scored"]
     assert probabilities
     assert all(math.isfinite(probability) for probability in probabilities)
 

@@ -52,9 +52,10 @@ def test_running_totals_split_a_hot_group(spark, skewed, as_if_large, configure)
 
 
 def test_summaries_equal_those_of_pandas(spark, skewed, as_if_large):
-    found = quantiles.describe(spark.createDataFrame(skewed), ["v"], by=["g"]).toPandas().fillna({"g": "?"}).set_index("g")
+    summary = quantiles.describe(spark.createDataFrame(skewed), ["v"], by=["g"]).drop("measure")
+    found = summary.toPandas().fillna({"g": "?"}).set_index("g")
     expected = skewed.fillna("?").groupby("g")["v"].describe()
-    np.testing.assert_allclose(found.loc[expected.index, quantiles.SUMMARY_COLUMNS].astype(float), expected)
+    np.testing.assert_allclose(found.loc[expected.index].astype(float), expected)
 
 
 def test_quantiles_skip_null_and_nan(table):
@@ -72,7 +73,9 @@ def test_a_small_lookup_is_broadcast(spark, skewed, table):
 def test_a_large_lookup_is_joined_whole_and_without_a_hot_task(spark, skewed, table, as_if_large, configure, null_safe):
     configure("spark.sql.shuffle.partitions", "32")
     labels = {"hot": 1, "cold": 2, "unused": 3, None: 4}
-    joined = join_lookup(spark.createDataFrame(skewed), table("g string, label int", labels.items()), ["g"], null_safe=null_safe)
+    joined = join_lookup(
+        spark.createDataFrame(skewed), table("g string, label int", labels.items()), ["g"], null_safe=null_safe
+    )
     expected = {row.id: labels.get(row.g) if row.g or null_safe else None for row in skewed.itertuples()}
     assert sorted(map(tuple, joined.select("id", "label").collect())) == sorted(expected.items())
     assert largest_task_share(joined) < 0.15

@@ -16,7 +16,9 @@ from tests.comparing import assert_same_table
 
 
 def customers(spark, count: int, churners: int):
-    return spark.range(count).select(F.col("id").cast("string").alias("k"), (F.col("id") < churners).cast("int").alias("y"))
+    return spark.range(count).select(
+        F.col("id").cast("string").alias("k"), (F.col("id") < churners).cast("int").alias("y")
+    )
 
 
 def half_up(numerator: int, denominator: int) -> int:
@@ -82,7 +84,9 @@ def test_the_sample_keeps_the_class_shares_with_churners_first(spark, awkward_di
 def test_the_example_file_holds_test_customers_as_they_are(spark, awkward_dir, published):
     example = example_file_export(spark, awkward_dir)
     view = full_view(Workspace(spark, awkward_dir))
-    test_rows = view.join(jobs.stratified_split(spark, awkward_dir).filter("split = 'test'"), "customer_id", "left_semi")
+    test_rows = view.join(
+        jobs.stratified_split(spark, awkward_dir).filter("split = 'test'"), "customer_id", "left_semi"
+    )
     assert sorted(row.draw for row in example.collect()) == list(range(1, 101))
     assert set(example.drop("draw").collect()) <= set(test_rows.collect())
     written = read_csv(spark, published("example_file_export", "example"), view.schema)
@@ -90,6 +94,8 @@ def test_the_example_file_holds_test_customers_as_they_are(spark, awkward_dir, p
     assert_same_table(written.toArrow(), example.drop("draw").toArrow())
 
 
-@pytest.mark.parametrize("job", [jobs.stratified_split, jobs.stratified_sample, jobs.stratified_folds, example_file_export])
+@pytest.mark.parametrize(
+    "job", [jobs.stratified_split, jobs.stratified_sample, jobs.stratified_folds, example_file_export]
+)
 def test_no_customers_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

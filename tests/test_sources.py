@@ -60,8 +60,10 @@ def test_an_upstream_output_is_reused_until_its_input_changes(spark, tmp_path):
 
 
 def test_csv_loses_nothing(table, tmp_path):
-    cells = [*TEXTS, "\r", "\n", "\t", '\\"', '"', "﻿mark", "nul\x00l", "null", "\\N", "x" * 100_000]
-    rows = table("a string, b string, c decimal(10,2)", [(a, b, Decimal("-0.10")) for a in cells for b in cells] + [(None,) * 3])
+    cells = [*TEXTS, "\r", "\n", "\t", '\\"', '"', "\ufeffmark", "nul\x00l", "null", "\\N", "x" * 100_000]
+    rows = table(
+        "a string, b string, c decimal(10,2)", [(a, b, Decimal("-0.10")) for a in cells for b in cells] + [(None,) * 3]
+    )
     assert_same_table(csv_files.write_csv(rows, f"{tmp_path}/rows").toArrow(), rows.toArrow())
 
 
@@ -76,7 +78,9 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
 def test_records_are_numbered_within_their_file(spark, tmp_path):
     for size in range(1, 13):
         (tmp_path / f"{size}.csv").write_text("n,note\n" + "".join(f'{i + 1},"two\nlines"\n' for i in range(size)))
-    numbered = csv_files.with_line_numbers(csv_files.with_file_id(csv_files.read_csv(spark, str(tmp_path)), "file"), "file", "line")
+    numbered = csv_files.with_line_numbers(
+        csv_files.with_file_id(csv_files.read_csv(spark, str(tmp_path)), "file"), "file", "line"
+    )
     rows = numbered.collect()
     assert len({(row.file, row.line) for row in rows}) == 78
     assert all(int(row.n) == row.line for row in rows)
@@ -93,7 +97,8 @@ def test_connection_settings_come_from_the_session_or_the_environment(spark, con
     with pytest.raises(RuntimeError, match="DB_HOST"):
         database.connection_options(spark)
     # These credentials are made up for the test.
-    for name, value in {"HOST": "db.invalid", "PORT": "5432", "NAME": "crm", "USER": "reader", "PASSWORD": "none"}.items():
+    variables = {"HOST": "db.invalid", "PORT": "5432", "NAME": "crm", "USER": "reader", "PASSWORD": "none"}
+    for name, value in variables.items():
         monkeypatch.setenv(f"DB_{name}", value)
     assert database.connection_options(spark)["url"] == "jdbc:postgresql://db.invalid:5432/crm"
     configure("spark.holdfast.jdbc.url", "jdbc:other")
@@ -102,7 +107,10 @@ def test_connection_settings_come_from_the_session_or_the_environment(spark, con
 
 @pytest.mark.parametrize(
     ("change", "message"),
-    [(lambda rows: rows.drop("age"), "lacks the columns: age"), (lambda rows: rows.withColumn("age", F.lit("x")), "age is string")],
+    [
+        (lambda rows: rows.drop("age"), "lacks the columns: age"),
+        (lambda rows: rows.withColumn("age", F.lit("x")), "age is string"),
+    ],
 )
 def test_a_wrong_schema_fails_before_anything_is_written(spark, tiny_dir, tmp_path, configure, change, message):
     configure("spark.holdfast.output.dir", f"{tmp_path}/output")
@@ -143,7 +151,9 @@ def test_migrated_tables_break_no_constraint_and_lose_no_row(spark, awkward_dir,
     population = spark.read.parquet(paths["population"])
     assert population.columns == ["zip_code", "population"]
     population.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{tmp_path}/with_id")
-    quality.constraint_check(spark, overlay(awkward_dir, tmp_path, **paths | {"population": f"{tmp_path}/with_id"}), strict=True)
+    quality.constraint_check(
+        spark, overlay(awkward_dir, tmp_path, **paths | {"population": f"{tmp_path}/with_id"}), strict=True
+    )
 
 
 def test_repeated_keys_can_fail_a_delivery(spark, awkward_dir):

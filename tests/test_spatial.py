@@ -19,7 +19,9 @@ def points() -> pd.DataFrame:
         np.tile([34.5, -117.5], (400, 1)),
         generator.normal([34.5, -117.39], 0.0003, (300, 2)),
         generator.normal([34.5, -117.5], 0.08, (300, 2)),
-        np.column_stack([generator.normal(0, 0.05, 80), generator.choice([-1, 1], 80) * generator.uniform(179.9, 180, 80)]),
+        np.column_stack(
+            [generator.normal(0, 0.05, 80), generator.choice([-1, 1], 80) * generator.uniform(179.9, 180, 80)]
+        ),
         generator.uniform([89.9, -180], [89.999, 180], (80, 2)),
         generator.uniform([-80, -180], [80, 180], (40, 2)),
     ]

@@ -67,7 +67,9 @@ def test_values_are_capped_at_the_largest_frequent_one(table, refit):
 
 
 def test_code_books_give_minus_one_to_strangers(table, refit):
-    book = refit(table("k int, x string", [(3, "a"), (1, "b"), (2, None), (4, "b")]), CategoryIndexer(["x"], "k")).stages[0]
+    book = refit(
+        table("k int, x string", [(3, "a"), (1, "b"), (2, None), (4, "b")]), CategoryIndexer(["x"], "k")
+    ).stages[0]
     new = table("x string", zip([*"abc", None]))
     assert column(book.transform(new)) == [0, 1, -1, -1]
     assert column(replace(book, code="first_seen_code").transform(new)) == [1, 0, -1, -1]
@@ -119,7 +121,9 @@ def test_constant_fills(table, refit):
 
 
 def test_the_forest_fills_from_its_predictors(spark, refit):
-    rows = spark.range(400).selectExpr("id", "if(id = 7, NULL, id % 2) AS odd", "if(id < 10, NULL, 20 + 40 * (id % 2)) AS x")
+    rows = spark.range(400).selectExpr(
+        "id", "if(id = 7, NULL, id % 2) AS odd", "if(id < 10, NULL, 20 + 40 * (id % 2)) AS x"
+    )
     filled = column(refit(rows, ForestImputer("x", ["odd"], "id", trees=3)).transform(rows))
     assert filled[:7] + filled[8:] == [20 + 40 * (i % 2) for i in range(400) if i != 7]
     assert 20 <= filled[7] <= 60
@@ -138,12 +142,16 @@ def test_the_vectorised_walk_equals_following_each_tree():
         above = row[feature] > threshold
         return 1 + follow(tree, sample[(sample[:, feature] > threshold) == above], row, 2 * node + above)
 
-    expected = [np.mean([follow(tree, rows[50 * i : 50 * i + 50], row) for i, tree in enumerate(forest)]) for row in rows]
+    expected = [
+        np.mean([follow(tree, rows[50 * i : 50 * i + 50], row) for i, tree in enumerate(forest)]) for row in rows
+    ]
     np.testing.assert_allclose(isolation_trees.mean_path_lengths(forest, rows), expected)
 
 
 def test_planted_extremes_are_flagged(checkerboard, refit):
-    rows = checkerboard.withColumns({name: F.when(F.col("k") < 10, 8 + F.col("k")).otherwise(F.col(name)) for name in "ab"})
+    rows = checkerboard.withColumns(
+        {name: F.when(F.col("k") < 10, 8 + F.col("k")).otherwise(F.col(name)) for name in "ab"}
+    )
     model = refit(rows, IsolationForest(["a", "b", "idle"], "k", trees=15, sample_size=64), OutlierCutter(0.02))
     scored = model.transform(rows).toPandas()
     cut = scored["score"].quantile(0.98)
@@ -197,7 +205,8 @@ def test_the_network_starts_at_the_churn_rate(checkerboard):
 
 def test_the_network_overfits_a_tiny_sample(checkerboard):
     sample = checkerboard.filter("k < 32")
-    assert exact_auc(NeuralNetwork(["a", "b"], "k", learning_rate=0.03, batch_size=4).fit(sample).transform(sample).toPandas()) == 1
+    model = NeuralNetwork(["a", "b"], "k", learning_rate=0.03, batch_size=4).fit(sample)
+    assert exact_auc(model.transform(sample).toPandas()) == 1
 
 
 def test_the_network_learns_across_many_tasks_and_averages(checkerboard, refit, monkeypatch):
@@ -217,7 +226,9 @@ def test_classifiers_need_rows(checkerboard, learner):
 
 
 def test_boosted_trees_report_their_true_loss(checkerboard, refit):
-    model = refit(checkerboard.filter("k % 4 > 0"), BoostedTrees(["a", "b", "idle"], "k", trees=6, max_depth=4)).stages[0]
+    model = refit(
+        checkerboard.filter("k % 4 > 0"), BoostedTrees(["a", "b", "idle"], "k", trees=6, max_depth=4)
+    ).stages[0]
     held_out = checkerboard.filter("k % 4 = 0")
     scored = model.transform(held_out).toPandas()
     log_loss = -np.log(np.where(scored["target"], scored["probability"], 1 - scored["probability"])).mean()

@@ -12,7 +12,12 @@ from tests.comparing import assert_same_table, connect
 
 @pytest.mark.parametrize(
     "job",
-    [tracking.stream_status_upsert, tracking.stream_request_check, tracking.stream_latest_snapshot, tracking.stream_risk_tier_counts],
+    [
+        tracking.stream_status_upsert,
+        tracking.stream_request_check,
+        tracking.stream_latest_snapshot,
+        tracking.stream_risk_tier_counts,
+    ],
 )
 def test_mishaps_change_nothing(spark, awkward_dir, tmp_path, configure, job):
     configure("spark.sql.shuffle.partitions", "2")
