@@ -201,7 +201,7 @@ def feature_decisions(
     A feature is noise if it says no more about the label than a column of random numbers, and collinear
     if ``collinear``, a table of `strong_pairs`, pairs it with a feature that says more.
     """
-    with_noise = rows.withColumn(_NOISE, uniform(key, "noise", seed).cast("decimal(10,9)"))
+    with_noise = rows.withColumn(_NOISE, (uniform(key, "noise", seed) * 1e9).cast("int"))
     information = checkpoint(_information(with_noise, [*features, _NOISE], label, bin_label=False, bins=10))
     noise_mi = information.filter(F.col("feature") == _NOISE).agg(F.coalesce(F.max("mi"), F.lit(0.0))).scalar()
     ranked = checkpoint(_ranked(information, features))

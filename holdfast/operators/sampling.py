@@ -5,8 +5,6 @@ ordered or partitioned. ``randomSplit`` and ``sampleBy`` offer neither that nor
 """
 
 import random
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -15,8 +13,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import SEED, shuffle_key
+from holdfast.functions.columns import constant
+from holdfast.functions.numeric import SEED, indicator, shuffle_key
+from holdfast.functions.text import recode
 from holdfast.operators.ordering import with_rank
+from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 
 SPLITS = ("train", "dev", "test")
@@ -37,43 +38,34 @@ class Shuffle:
         self._place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
         bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
         self._rows = rows.select(self._label.alias("label"), bucket.alias("bucket"), self._place.alias("place"))
-        counts = self._rows.groupBy("label", "bucket").count().toArrow().sort_by("bucket").to_pydict()
-        self._buckets, self._starts = defaultdict(list), defaultdict(lambda: [0])
-        for name, number, count in zip(counts["label"], counts["bucket"], counts["count"]):
-            self._buckets[name].append(number)
-            self._starts[name].append(self._starts[name][-1] + count)
-        self.class_sizes: dict = {name: starts[-1] for name, starts in self._starts.items()}
+        self._buckets = checkpoint(self._rows.groupBy("label", "bucket").count())
+        self.class_sizes = dict(self._buckets.groupBy("label").sum("count").collect())
 
     def part(self, sizes: Mapping[object, Sequence[int]]) -> Column:
         """The part, from 0, of each row when every class is cut into the given sizes."""
-        cuts = [
-            self._locate(name, position)
-            for name, total in self.class_sizes.items()
-            for position in accumulate(sizes[name][:-1])
-            if position < total
-        ]
-        places = self._places_at(set(cuts))
+        cuts = {name: list(accumulate(sizes[name][:-1])) for name in self.class_sizes}
         part = F.lit(0)
-        for cut in cuts:
-            first = F.struct(F.lit(places[cut].draw).cast("long").alias("draw"), F.lit(places[cut].key).alias("key"))
-            part += ((self._label == cut[0]) & (self._place >= first)).cast("int")
+        for name, position, (draw, key) in self._rows_at(cuts).collect() if cuts else []:
+            first = F.struct(F.lit(draw).cast("long").alias("draw"), F.lit(key).alias("key"))
+            part += indicator((self._label == name) & (self._place >= first)) * cuts[name].count(position)
         return part
 
-    def _locate(self, name: object, position: int) -> tuple:
-        """The class, bucket and row number within it of the row at a zero-based position of its class."""
-        index = bisect_right(self._starts[name], position) - 1
-        return name, self._buckets[name][index], position - self._starts[name][index] + 1
-
-    def _places_at(self, cuts: set[tuple]) -> dict:
-        if not cuts:
-            return {}
-        _, buckets, numbers = zip(*cuts)
-        found = (
-            self._rows.filter(F.col("bucket").isin(*buckets))
-            .withColumn("number", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("place")))
-            .filter(F.col("number").isin(*numbers))
+    def _rows_at(self, positions: Mapping[object, Sequence[int]]) -> DataFrame:
+        """``(label, position, place)`` of the rows at a few zero-based positions of each class."""
+        wanted = recode("label", {name: constant(sorted(set(listed))) for name, listed in positions.items()})
+        before = F.sum("count").over(Window.partitionBy("label").orderBy("bucket")) - F.col("count")
+        holders = (
+            self._buckets.withColumn("before", before)
+            .withColumn("position", F.explode(wanted))
+            .filter((F.col("position") - F.col("before")).between(0, F.col("count") - 1))
+        )
+        in_bucket = F.row_number().over(Window.partitionBy("label", "position").orderBy("place")) - 1
+        return (
+            self._rows.join(F.broadcast(holders), ["label", "bucket"])
+            .withColumn("own_position", F.col("before") + in_bucket)
+            .filter(F.col("own_position") == F.col("position"))
+            .select("label", "position", "place")
         )
-        return {(row.label, row.bucket, row.number): row.place for row in found.collect()}
 
 
 def apportion(total: int, class_sizes: Mapping) -> dict:

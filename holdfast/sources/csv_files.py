@@ -27,11 +27,13 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
     """Read headed CSV files with a schema, as text, or with inferred types.
 
-    Inference is opt-in: it costs a pass over the files and drops the leading zeros of ZIP codes.
+    A record that does not fit a given schema is an error. Inference is opt-in: it costs a pass over the
+    files and drops the leading zeros of ZIP codes.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No input at {path}")
-    return spark.read.options(**reader_options(), inferSchema=infer).csv(path, schema=schema)
+    mode = "FAILFAST" if schema else "PERMISSIVE"
+    return spark.read.options(**reader_options(), inferSchema=infer, mode=mode).csv(path, schema=schema)
 
 
 def with_file_id(rows: DataFrame, name: str) -> DataFrame:

@@ -29,9 +29,10 @@ def is_published(spark: SparkSession, root: str, number: int) -> bool:
     return storage.exists(spark, f"{root}/v{number:010d}-*/{MARKER}")
 
 
-def latest(spark: SparkSession, root: str) -> str | None:
-    """The folder of the version in force, if there is one."""
-    return next(reversed(published(spark, root).values()), None)
+def latest(spark: SparkSession, root: str, holding: str = MARKER) -> str | None:
+    """The folder of the version in force, or of the newest one ``holding`` a certain file, if there is one."""
+    newest_first = reversed(published(spark, root).values())
+    return next((folder for folder in newest_first if storage.exists(spark, f"{folder}/{holding}")), None)
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """Reading arriving files as a stream and running it against a sink."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,23 @@ from holdfast.sources import storage
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB unless the session names a state store.
+
+    A row may come again however late, so its key is remembered for good, which the heap could not take.
+    """
+    with _settings_lock:
+        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_STATE_STORE_SETTING)
 
 
 @dataclass(frozen=True)
@@ -45,13 +64,9 @@ class StreamRun:
         """Feed the stream to the sink until the run ends."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).trigger(**trigger)
-        settings = stream.sparkSession.conf
-        chosen_store = settings.get(_STATE_STORE_SETTING, None)
-        # A row may come again however late, so its key is remembered for good: on disk rather than on the heap.
-        settings.set(_STATE_STORE_SETTING, chosen_store or _ROCKSDB)
-        try:
+        with _state_on_disk(stream.sparkSession):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        try:
+            query.awaitTermination()
         finally:
-            if chosen_store is None:
-                settings.unset(_STATE_STORE_SETTING)
-        query.awaitTermination()
+            query.stop()

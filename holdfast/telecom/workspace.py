@@ -58,12 +58,12 @@ class Workspace:
 
     def reuse(self, job: Callable[[SparkSession, str], DataFrame], made_from: Collection[str]) -> str:
         """The folder of an upstream job's output. The job runs first if it never has or its tables changed since."""
-        root = self.output(job.__name__)
-        folder = versions.latest(self.spark, root)
-        if folder is None or not storage.exists(self.spark, f"{folder}/{self._stamp(made_from)}"):
+        root, stamp = self.output(job.__name__), self._stamp(made_from)
+        if not versions.latest(self.spark, root, holding=stamp):
             job(self.spark, self.data_dir)
-            folder = versions.latest(self.spark, root)
-        return folder
+        if folder := versions.latest(self.spark, root, holding=stamp):
+            return folder
+        raise RuntimeError(f"The tables in {self.data_dir} changed while {job.__name__} was running.")
 
     def _stamp(self, tables: Collection[str]) -> str:
         return f"_inputs-{fingerprint(self.spark, [self.path(table) for table in tables])}"

@@ -1,14 +1,17 @@
-"""Running DuckDB over a data folder, and comparing tables regardless of row order."""
+"""Running jobs and DuckDB over a data folder, and comparing tables regardless of row order."""
 
 import math
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import run_concurrently
 from holdfast.telecom.schema import KEY, TABLES
 
 
@@ -54,6 +57,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert not differing, f"{len(differing)} rows differ, the first being {differing[0]}"
 
 
+def run_jobs(spark: SparkSession, data_dir: str, jobs: Iterable[Callable]) -> dict[str, pd.DataFrame]:
+    """The results of independent jobs by name. Small jobs mostly wait, so they are run side by side."""
+
+    def run(job: Callable) -> tuple[str, pd.DataFrame]:
+        return job.__name__, job(spark, data_dir).toPandas()
+
+    return dict(run_concurrently(spark, [partial(run, job) for job in jobs]))
+
+
 def by_customer(rows: DataFrame) -> pd.DataFrame:
     return rows.toPandas().set_index(KEY).sort_index()
 

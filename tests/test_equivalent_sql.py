@@ -4,7 +4,7 @@ import pytest
 
 from holdfast.cli import jobs
 from holdfast.equivalent_sql import statements
-from tests.comparing import assert_same_table, connect
+from tests.comparing import assert_same_table, connect, run_jobs
 
 STATEMENTS = statements()
 # Reports that have a row per column, pair or set even when there are no customers.
@@ -46,6 +46,6 @@ def test_job_equals_its_statement_without_broadcasts(spark, awkward_dir, as_if_l
     compare(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_jobs_cope_with_empty_tables(spark, empty_dir):
+    results = run_jobs(spark, empty_dir, [jobs()[name] for name in STATEMENTS])
+    assert {name: len(rows) for name, rows in results.items() if len(rows)} == FIXED_ROW_COUNTS

@@ -12,7 +12,7 @@ from holdfast.telecom.customers import LOCATION, SERVICE, labelled_customers
 from holdfast.telecom.features import AGE_PREDICTORS, TARGET_ENCODED
 from holdfast.telecom.schema import KEY
 from holdfast.telecom.workspace import Workspace
-from tests.comparing import by_customer
+from tests.comparing import by_customer, run_jobs
 
 
 @pytest.fixture(scope="module")
@@ -144,9 +144,8 @@ def test_segment_errors_describe_each_segment(spark, tiny_dir, published):
         np.testing.assert_allclose(summary.loc[measure].drop(columns="missed"), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_no_customers_give_no_rows(spark, empty_dir):
+    jobs = [
         target_encode_crossfit,
         imputation.forest_impute_age,
         imputation.age_imputation_error,
@@ -154,10 +153,8 @@ def test_segment_errors_describe_each_segment(spark, tiny_dir, published):
         anomalies.explain_anomalies,
         segments.customer_map_2d,
         segments.segment_error_analysis,
-    ],
-)
-def test_no_customers_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+    ]
+    assert all(rows.empty for rows in run_jobs(spark, empty_dir, jobs).values())
 
 
 @pytest.mark.slow

@@ -20,7 +20,7 @@ from holdfast.telecom.schema import KEY
 from holdfast.telecom.workspace import Workspace
 from tests import datasets
 from tests.arrivals import run_with_mishaps
-from tests.comparing import assert_same_table, by_customer, exact_auc
+from tests.comparing import assert_same_table, by_customer, exact_auc, run_jobs
 
 pytestmark = pytest.mark.slow
 
@@ -31,8 +31,22 @@ def sets(spark, small_dir) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def final_scores(spark, small_dir) -> pd.DataFrame:
-    return by_customer(training.train_final_model(spark, small_dir))
+def trained(spark, small_dir, sets) -> dict[str, pd.DataFrame]:
+    jobs = [
+        training.train_final_model,
+        training.model_selection_run,
+        training.boosted_classifier,
+        training.tuned_classifier,
+        training.neural_classifier,
+        training.tuned_neural_classifier,
+        tuning.tune_neural,
+    ]
+    return run_jobs(spark, small_dir, jobs)
+
+
+@pytest.fixture(scope="module")
+def final_scores(trained) -> pd.DataFrame:
+    return trained["train_final_model"].set_index(KEY)
 
 
 @pytest.fixture(scope="module")
@@ -78,24 +92,24 @@ def test_the_saved_stages_treat_new_rows_like_held_out_ones(spark, small_dir, se
         assert sets[name].corr(original[name].astype(float)) == pytest.approx(1)
 
 
-def test_the_boosted_baseline_generalises(spark, small_dir, sets, published):
-    scores = training.boosted_classifier(spark, small_dir).toPandas()
+def test_the_boosted_baseline_generalises(spark, trained, published):
+    scores = trained["boosted_classifier"]
     assert exact_auc(scores[scores["split"] != "train"]) > 0.83
     losses = spark.read.parquet(published("boosted_classifier", "losses")).toPandas().set_index("trees")
     assert sorted(losses.index) == list(range(1, 101))
     assert losses["train_loss"][100] < losses["train_loss"][1]
 
 
-@pytest.mark.parametrize("job", [training.neural_classifier, training.tuned_neural_classifier])
-def test_networks_generalise_and_find_churners(spark, small_dir, sets, published, job):
-    held_out = job(spark, small_dir).filter("split <> 'train'").toPandas()
+@pytest.mark.parametrize("job", ["neural_classifier", "tuned_neural_classifier"])
+def test_networks_generalise_and_find_churners(spark, trained, published, job):
+    held_out = trained[job].query("split != 'train'")
     assert exact_auc(held_out) > 0.8
     assert held_out.loc[held_out["target"] == 1, "prediction"].mean() > 0.55
-    assert spark.read.parquet(published(job.__name__, "history")).dropna().count() > 12
+    assert spark.read.parquet(published(job, "history")).dropna().count() > 12
 
 
-def test_the_model_with_the_best_dev_auc_is_chosen(spark, small_dir, sets, published):
-    metrics = training.model_selection_run(spark, small_dir).toPandas().set_index(["split", "model_name"]).sort_index()
+def test_the_model_with_the_best_dev_auc_is_chosen(spark, trained, published):
+    metrics = trained["model_selection_run"].set_index(["split", "model_name"]).sort_index()
     scores = spark.read.parquet(published("model_selection_run", "scores")).toPandas()
     np.testing.assert_allclose(metrics["auc"], [exact_auc(part) for _, part in scores.groupby(["split", "model_name"])])
     dev = metrics.loc["dev"]
@@ -104,19 +118,19 @@ def test_the_model_with_the_best_dev_auc_is_chosen(spark, small_dir, sets, publi
     assert set(metrics[metrics["is_chosen"]].index.get_level_values("model_name")) == {dev["auc"].idxmax()}
 
 
-def test_contract_is_among_the_most_important_features(spark, small_dir, sets):
+def test_contract_is_among_the_most_important_features(spark, small_dir, trained):
     ranked = explanation.feature_importance(spark, small_dir).toPandas().set_index("feature")
     assert ranked["importance"].sum() == pytest.approx(1)
     assert ranked["importance_rank"]["contract"] <= 3
     assert ranked["is_top_ten"].sum() == 10
 
 
-def test_the_learning_curve_marks_its_lowest_dev_loss(spark, small_dir, sets):
+def test_the_learning_curve_marks_its_lowest_dev_loss(spark, small_dir, trained):
     curve = explanation.boosting_learning_curve(spark, small_dir).toPandas()
     assert curve.loc[curve["is_best"], "dev_loss"].tolist() == [curve["dev_loss"].min()]
 
 
-def test_longer_contracts_lower_predicted_churn(spark, small_dir, sets):
+def test_longer_contracts_lower_predicted_churn(spark, small_dir, trained):
     points = explanation.partial_dependence(spark, small_dir).toPandas()
     curves = points.set_index(["feature", "grid_point"]).sort_index()
     contract = curves.loc["contract"].set_index("grid_value")["mean_probability"]
@@ -124,7 +138,7 @@ def test_longer_contracts_lower_predicted_churn(spark, small_dir, sets):
     assert len(curves.loc["monthly_charge"]) == 100
 
 
-def test_reasons_add_up_to_the_tuned_probability(spark, small_dir, sets):
+def test_reasons_add_up_to_the_probability_of_a_retrained_model(spark, small_dir, trained):
     reasons = explanation.explain_predictions(spark, small_dir).toPandas()
     retrained = by_customer(training.tuned_classifier(spark, small_dir).filter("split = 'dev'"))
     totals = reasons.groupby(KEY)["contribution"].sum() + reasons["baseline"].max()
@@ -133,8 +147,8 @@ def test_reasons_add_up_to_the_tuned_probability(spark, small_dir, sets):
     assert reasons.loc[reasons["feature"] == "contract", "global_rank"].max() <= 3
 
 
-def test_the_network_search_continues_its_study(spark, small_dir, sets):
-    trials = tuning.tune_neural(spark, small_dir).toPandas()
+def test_the_network_search_continues_its_study(trained):
+    trials = trained["tune_neural"]
     new = trials[trials["is_new"]]
     assert (new["widths"].str.count("-") + 1).tolist() == new["n_layers"].tolist()
     assert new["score"].max() > 0.8

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.errors import ConstraintError, SchemaError
 from holdfast.ml import search
@@ -71,6 +72,8 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text("zip,offer,charge\r\n01234,None,1.5\r\n")
     assert tuple(csv_files.read_csv(spark, str(tmp_path)).first()) == ("01234", "None", "1.5")
     assert tuple(csv_files.read_csv(spark, str(tmp_path), infer=True).first()) == (1234, "None", 1.5)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        csv_files.read_csv(spark, str(tmp_path), StructType.fromDDL("zip string, offer int, charge double")).collect()
     with pytest.raises(FileNotFoundError):
         csv_files.read_csv(spark, f"{tmp_path}/absent")
 

@@ -25,6 +25,13 @@ def test_mishaps_change_nothing(spark, awkward_dir, tmp_path, configure, job):
     assert_same_table(result.toArrow(), connect(awkward_dir).sql(statements()[job.__name__]).to_arrow_table())
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tiny_dir, tmp_path):
+    before = spark.conf.getAll
+    tracking.stream_risk_tier_counts(spark, tiny_dir, StreamRun(str(tmp_path)))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_faulty_status_lines_are_quarantined_once(spark, awkward_dir, tmp_path):
     tracking.stream_status_upsert(spark, awkward_dir, StreamRun(str(tmp_path)))
     faulty = f"""
