@@ -9,7 +9,7 @@ from holdfast.ml.scaling import Standardization
 from holdfast.operators import attribution
 from holdfast.operators.ordering import report_rank
 from holdfast.plans.features import model_sets
-from holdfast.plans.training import current_tuned_model, part
+from holdfast.plans.training import current_tuned_model, fit_tuned_model, part
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 from holdfast.telecom.features import MODEL_FEATURES
@@ -25,8 +25,8 @@ def _tuned_model(spark: SparkSession, data_dir: str) -> tuple[BoostedModel, Data
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's inputs ranked by their share of the gain from the trees' splits."""
-    model, _, _ = _tuned_model(spark, data_dir)
+    """Fit the tuned trees and rank their inputs by their share of the gain from all splits."""
+    model, _ = fit_tuned_model(Workspace(spark, data_dir))
     return (
         small_table(spark, model.importances.items(), "feature string, importance double")
         .withColumn("importance_rank", report_rank("importance", "feature"))

@@ -50,6 +50,13 @@ def tuned_trees(trial: Trial) -> BoostedTrees:
     return BoostedTrees.from_trial(MODEL_FEATURES, KEY, trial.params)
 
 
+def fit_tuned_model(workspace: Workspace) -> tuple[BoostedModel, DataFrame]:
+    """Trees with the best logged parameters, fitted on the train set, and all three model sets."""
+    learner = tuned_trees(winning_trial(workspace))
+    sets, _ = model_sets(workspace)
+    return learner.fit(part(sets, "train")), sets
+
+
 def fold_sets(customers: DataFrame) -> list[DataFrame]:
     """For each fold, the model inputs of all customers, made by stages that were fitted without that fold."""
     folded = customers.withColumn("fold", fold_number(customers, KEY, TARGET, FOLDS))
@@ -85,9 +92,7 @@ def tuned_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Publishes the model, so that all explanations describe the same trees, which have never seen the dev set.
     """
     workspace = Workspace(spark, data_dir)
-    learner = tuned_trees(winning_trial(workspace))
-    sets, _ = model_sets(workspace)
-    model = learner.fit(part(sets, "train"))
+    model, sets = fit_tuned_model(workspace)
     workspace.publish("tuned_classifier", _MODEL_INPUTS, model=model)
     return model.transform(sets).select(*_SCORE_COLUMNS)
 

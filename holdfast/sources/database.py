@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 SETTING_PREFIX = "spark.holdfast.jdbc."
 
@@ -27,23 +27,27 @@ def connection_options(spark: SparkSession) -> dict[str, str]:
         raise RuntimeError(f"No database is configured: set {SETTING_PREFIX}url or {variable}.") from None
 
 
+def _reader(spark: SparkSession, query: str) -> DataFrameReader:
+    options = {"fetchsize": 10_000, **connection_options(spark), "dbtable": f"({query}) fetched"}
+    return spark.read.format("jdbc").options(**options)
+
+
 def read_query(
-    spark: SparkSession, query: str, partition_column: str | None = None, connections: int = 8
+    spark: SparkSession,
+    query: str,
+    partition_column: str | None = None,
+    bounds: tuple | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Let the configured database run ``query`` and return its rows with their types.
 
-    Name a numeric or date column of the result as ``partition_column`` to fetch its ranges over
-    several connections. Without one, a single task fetches everything, which suits small results only.
+    Name a numeric or date column of the result as ``partition_column`` to fetch its ranges over several
+    connections. Without one, a single task fetches everything, which suits small results only. ``bounds``
+    only balance the ranges and exclude no row; giving them spares the database a run to find them.
     """
-
-    def reader(statement: str):
-        options = {"fetchsize": 10_000, **connection_options(spark), "dbtable": f"({statement}) fetched"}
-        return spark.read.format("jdbc").options(**options)
-
-    ranges = {}
-    if partition_column:
-        extremes = f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM ({query}) ranged"
-        low, high = reader(extremes).load().first()
-        if low is not None:
-            ranges = dict(partitionColumn=partition_column, lowerBound=low, upperBound=high, numPartitions=connections)
-    return reader(query).options(**ranges).load()
+    if partition_column is None:
+        return _reader(spark, query).load()
+    extremes = f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM ({query}) ranged"
+    low, high = bounds or _reader(spark, extremes).load().first()
+    ranges = {"partitionColumn": partition_column, "lowerBound": low, "upperBound": high, "numPartitions": connections}
+    return _reader(spark, query).options(**({} if low is None else ranges)).load()

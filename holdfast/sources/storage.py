@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(glob(spark, path))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. An existing file is an error and is left as it is."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,12 +17,24 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _settings_lock = threading.Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless the session names a state store.
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's first row. There is no watermark, because a row may come, or come again, however late.
 
-    A row may come again however late, so its key is remembered for good, which the heap could not take.
+    On a stream ``dropDuplicates`` shuffles every copy to its key's task, so each reader thins out its own first.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB unless the session names a state store. All keys seen would not fit the heap."""
     with _settings_lock:
         chosen = spark.conf.get(_STATE_STORE_SETTING, None)
         spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
@@ -36,8 +50,8 @@ class StreamRun:
     """Where a stream keeps its checkpoint and tables, and how it runs.
 
     A run with the ``folder`` of an earlier one carries on where that stopped. Without a ``poll_interval``,
-    such as ``"1 minute"``, it ends once the files that have arrived are processed. ``files_per_batch``
-    bounds what one task can be sent at a time, even when a backlog is full of copies of one row.
+    such as ``"1 minute"``, it ends once the files that have arrived are processed. A backlog is worked off
+    in batches of at most ``files_per_batch`` files.
     """
 
     folder: str
@@ -55,10 +69,11 @@ class StreamRun:
         """The rows of the files that arrive at ``path``, which may also be a single file."""
         if not storage.exists(spark, path):
             raise FileNotFoundError(f"No input at {path}")
-        options["maxFilesPerTrigger"] = self.files_per_batch
-        # A file stream accepts a single file only as a pattern, so the name is written as one.
-        parent, _, name = path.rstrip("/").rpartition("/")
-        return spark.readStream.load(f"{parent or '.'}/{{{name}}}", file_format, schema, **options)
+        if storage.is_file(spark, path):
+            # A file stream accepts a single file only as a pattern.
+            parent, _, name = path.rpartition("/")
+            path = f"{parent or '.'}/{{{name}}}"
+        return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=self.files_per_batch, **options)
 
     def drain(self, stream: DataFrame, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Feed the stream to the sink until the run ends."""

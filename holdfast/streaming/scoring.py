@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans.training import current_model_path
 from holdfast.sources import csv_files
 from holdfast.sources.tables import small_table
-from holdfast.streaming.runner import StreamRun
+from holdfast.streaming.runner import StreamRun, first_arrivals
 from holdfast.streaming.sinks import BatchLog
 from holdfast.telecom import scoring
 from holdfast.telecom.schema import FULL_VIEW_COLUMNS, TABLES
@@ -26,7 +26,7 @@ def score_arriving_files(
         files = run.read(spark, input_path, cells, "csv", **csv_files.reader_options())
         rows = csv_files.with_file_id(files, "request_id")
     else:
-        rows = run.read(spark, input_path, declared).dropDuplicates(scoring.ROW_KEY)
+        rows = first_arrivals(run.read(spark, input_path, declared), scoring.ROW_KEY)
     model = scoring.load_model(spark, model_path)
 
     def score(batch: DataFrame, _: int) -> dict[str, DataFrame]:

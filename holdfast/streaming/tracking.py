@@ -11,7 +11,7 @@ from holdfast.operators.evaluation import is_probability, risk_tier
 from holdfast.operators.rows import last_per_key
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
-from holdfast.streaming.runner import StreamRun
+from holdfast.streaming.runner import StreamRun, first_arrivals
 from holdfast.streaming.sinks import KeyedTable
 from holdfast.telecom.customers import STATUS
 from holdfast.telecom.features import LEAKING_FEATURE
@@ -61,7 +61,7 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, run: StreamRun | No
     undelivered = {name: F.lit(None).cast(lines.schema[name].dataType) for name in records.DELIVERY_ORDER}
     table = KeyedTable(spark, run.folder, [KEY], records.DELIVERY_ORDER)
     table.start(changes=Workspace(spark, data_dir).table(STATUS).withColumns(undelivered))
-    run.drain(lines.dropDuplicates(records.LINE_KEY), table.sink(split))
+    run.drain(first_arrivals(lines, records.LINE_KEY), table.sink(split))
     return table.current().drop("sent_at")
 
 
@@ -72,7 +72,7 @@ def stream_request_check(spark: SparkSession, data_dir: str, run: StreamRun | No
     verdicts = (
         _arriving(spark, data_dir, run, "scoring_rows")
         .select(*ROW_KEY, "sent_at", invalid_line)
-        .dropDuplicates(ROW_KEY)
+        .transform(first_arrivals, ROW_KEY)
         .groupBy("request_id")
         .agg(
             F.min("sent_at").alias("sent_at"),
@@ -93,7 +93,7 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str, run: StreamRun |
         _arriving(spark, data_dir, run, "scoring_rows")
         .filter(F.col(KEY).isNotNull())
         .select(KEY, "sent_at", *ROW_KEY, *SNAPSHOT_CELLS)
-        .dropDuplicates(ROW_KEY)
+        .transform(first_arrivals, ROW_KEY)
         .groupBy(KEY)
         .agg(
             F.max(F.struct("sent_at", *ROW_KEY, *SNAPSHOT_CELLS)).alias("last"),
@@ -110,7 +110,7 @@ def stream_risk_tier_counts(spark: SparkSession, data_dir: str, run: StreamRun |
     run = run or StreamRun.once(spark)
     counts = (
         _arriving(spark, data_dir, run, "model_scores")
-        .dropDuplicates([KEY, "model_name"])
+        .transform(first_arrivals, [KEY, "model_name"])
         .groupBy(utc_date("scored_at").alias("score_date"), "model_name", risk_tier().alias("tier"))
         .agg(
             F.count("*").alias("customers"),

@@ -95,6 +95,7 @@ STORED_TABLES = {
     "population": _table(id=_BIGINT, zip_code=_ZIP, population=_INT),
     "income": _table(zip_code=_ZIP, median_income=_MONEY, mean_income=_MONEY),
 }
+CUSTOMER_TABLES = [name for name, table in STORED_TABLES.items() if table.names[0] == KEY]
 
 
 def columns_of(table: str, without: tuple[str, ...] = ()) -> list[str]:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.session import run_concurrently
 from holdfast.sources import storage, versions
 from holdfast.sources.tables import fingerprint, read_table
-from holdfast.telecom.schema import TABLES
+from holdfast.telecom.schema import CUSTOMER_TABLES, KEY, TABLES
 
 OUTPUT_SETTING = "spark.holdfast.output.dir"
+BUCKETED_SETTING = "spark.holdfast.bucketed.database"
 
 
 class Workspace:
@@ -29,9 +30,23 @@ class Workspace:
         return f"{self.data_dir}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """Read a table. A missing or mistyped column fails here, before any work starts."""
+        """Read a table, or its current `bucket` copy. A missing or mistyped column fails before any work starts."""
+        if name in CUSTOMER_TABLES and (copy := self._bucketed_name(name)) and self.spark.catalog.tableExists(copy):
+            return self.spark.table(copy)
         return read_table(self.spark, self.path(name), TABLES[name])
 
+    def bucket(self, buckets: int) -> None:
+        """Copy the customer tables into the catalog, bucketed by customer, so that jobs join them without a shuffle.
+
+        The copies go to the database named by ``spark.holdfast.bucketed.database``. Each is named after the
+        files it was made from, so it is passed over as soon as those change.
+        """
+        if not self.spark.conf.get(BUCKETED_SETTING, None):
+            raise RuntimeError(f"Set {BUCKETED_SETTING} to the database that is to hold the bucketed tables.")
+        for name in CUSTOMER_TABLES:
+            writer = self.table(name).repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY)
+            writer.saveAsTable(self._bucketed_name(name), format="parquet", mode="ignore")
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return dict(zip(names, run_concurrently(self.spark, [partial(self.table, name) for name in names])))
 
@@ -65,5 +80,9 @@ class Workspace:
             return folder
         raise RuntimeError(f"The tables in {self.data_dir} changed while {job.__name__} was running.")
 
+    def _bucketed_name(self, table: str) -> str | None:
+        database = self.spark.conf.get(BUCKETED_SETTING, None)
+        return database and f"{database}.{table}_{fingerprint(self.spark, [self.path(table)])}"
+
     def _stamp(self, tables: Collection[str]) -> str:
         return f"_inputs-{fingerprint(self.spark, [self.path(table) for table in tables])}"

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,8 +15,9 @@ from holdfast.plans import ingest, quality, views
 from holdfast.plans.evaluation import risk_tiers
 from holdfast.sources import census, csv_files, database, storage, versions
 from holdfast.sources.trial_log import TrialLog
-from holdfast.telecom.schema import STORED_TABLES, TABLES
-from holdfast.telecom.workspace import Workspace
+from holdfast.telecom.customers import join_tables
+from holdfast.telecom.schema import CUSTOMER_TABLES, STORED_TABLES, TABLES
+from holdfast.telecom.workspace import BUCKETED_SETTING, Workspace
 from tests.comparing import assert_same_table
 from tests.datasets import TEXTS
 
@@ -123,6 +125,20 @@ def test_a_wrong_schema_fails_before_anything_is_written(spark, tiny_dir, tmp_pa
     assert not (tmp_path / "output").exists()
 
 
+def test_bucketed_customer_tables_join_without_a_shuffle(spark, tiny_dir, as_if_large, configure):
+    def joined() -> tuple[pa.Table, str]:
+        rows = join_tables(Workspace(spark, tiny_dir).tables(*CUSTOMER_TABLES))
+        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+
+    configure(BUCKETED_SETTING, "default")
+    plain, plain_plan = joined()
+    Workspace(spark, tiny_dir).bucket(8)
+    bucketed, bucketed_plan = joined()
+    assert "Exchange" in plain_plan
+    assert "Exchange" not in bucketed_plan
+    assert_same_table(bucketed, plain)
+
+
 def test_views_can_be_selected_from(spark, tiny_dir):
     customers = Workspace(spark, tiny_dir).table("demographics").count()
     for job, name in [(views.master_view, "master"), (views.geo_view, "geo"), (views.full_view_export, "full")]:
