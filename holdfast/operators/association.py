@@ -43,6 +43,7 @@ def _columns_in(pairs: Pairs) -> tuple[list[str], np.ndarray]:
 
 
 def _named(spark: SparkSession, pairs: Pairs, per_pair: DataFrame) -> DataFrame:
+    """Give a table with at most one row per pair a row for every pair, with the names of its columns."""
     names = small_table(spark, [(i, *pair) for i, pair in enumerate(pairs)], "pair long, var_1 string, var_2 string")
     return names.join(F.broadcast(per_pair), "pair", "left").drop("pair").fillna({"n": 0})
 

@@ -9,6 +9,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from holdfast.functions.numeric import ratio, whole_quotient
 from holdfast.operators.joins import join_lookup
@@ -22,7 +23,10 @@ QUARTILES = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
 
 def tally(rows: DataFrame, groups: Sequence[str], value: str = "value", sums: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value``, with its row count as ``copies`` and the totals of ``sums``."""
-    return rows.groupBy(*groups, known(rows, value).alias("value")).agg(
+    is_whole = isinstance(rows.schema[value].dataType, IntegralType)
+    # Widened, so that the gap between two neighbouring values cannot overflow.
+    values = F.col(value).cast("long") if is_whole else known(rows, value)
+    return rows.groupBy(*groups, values.alias("value")).agg(
         F.count("*").alias("copies"), *[F.sum(name).alias(name) for name in sums]
     )
 

@@ -4,6 +4,7 @@ Fitting a line at every point over two thirds of all points is quadratic. Here S
 cells that widen geometrically away from their median, so a series has a few thousand cells at most and
 each is under 1% as wide as any window that contains it. Lines are fitted through the cells, and points
 read their value off their own cell. A series whose points all have a cell to themselves is fitted exactly.
+All that is broadcast is one row per series or per cell.
 """
 
 import pandas as pd

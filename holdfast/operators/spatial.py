@@ -182,12 +182,12 @@ def nearest_members(
     reached = frontier.select("place", "cell")
     if not fits_broadcast(members):
         reached = checkpoint(reached)
-    neighbour = F.struct(space.distance("place", "cell").alias("distance"), "member")
+    neighbor = F.struct(space.distance("place", "cell").alias("distance"), "member")
     return (
         join_lookup(reached, members.select(F.col("place").alias("cell"), "members"), ["cell"], spread_by=["place"])
         .select("place", "cell", F.explode("members").alias("member"))
         .groupBy("place")
-        .agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, k).alias("nearest"))
+        .agg(F.slice(F.sort_array(F.collect_list(neighbor)), 1, k).alias("nearest"))
     )
 
 
@@ -198,7 +198,7 @@ def with_nearest_other(
     placed = rows.withColumn("place", place_id(latitude, longitude))
     members = first_members(placed, key, 2)
     nearest = nearest_members(members, summarize_cells(members.drop("members"), Sphere()), members, 2, Sphere())
-    other = F.get(F.filter("nearest", lambda neighbour: neighbour["member"][key] != F.col(key)), 0)
+    other = F.get(F.filter("nearest", lambda neighbor: neighbor["member"][key] != F.col(key)), 0)
     return join_lookup(placed, materialize(nearest), ["place"], spread_by=[key]).select(
         *rows.columns, other["member"][key].alias(f"nearest_{key}"), other["distance"].alias("distance_km")
     )

@@ -64,6 +64,11 @@ def test_quantiles_skip_null_and_nan(table):
     assert quantiles.column_quantiles(rows, ["a", "b"], shares) == {"a": [1.0, 2.0, 4.0], "b": []}
 
 
+def test_quantiles_span_the_whole_integer_range(table):
+    rows = table("a int", zip([-(2**31), 2**31 - 1]))
+    assert quantiles.column_quantiles(rows, ["a"], [quantiles.MEDIAN]) == {"a": [-0.5]}
+
+
 def test_a_small_lookup_is_broadcast(spark, skewed, table):
     joined = join_lookup(spark.createDataFrame(skewed), table("g string, label int", [("hot", 1)]), ["g"])
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
