@@ -5,15 +5,18 @@ A `Scorer` takes rows with an ``inputs`` array, in the order of the model's feat
 """
 
 import json
-import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import constant
+from holdfast.functions.columns import constant, quoted
 from holdfast.functions.numeric import SEED
+from holdfast.kernels.arrays import matrix
+from holdfast.kernels.walks import walk_stops
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import column_quantiles
 from holdfast.operators.rows import spread
@@ -24,6 +27,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 # Outputs are summed as whole multiples of this, so sums do not depend on order and equal terms cancel exactly.
 _UNIT = 2.0**-40
+_ROWS_AT_ONCE = 512
 
 
 def shapley_values(
@@ -47,30 +51,26 @@ def shapley_values(
     baseline = score(background).agg(F.avg("output")).first()[0]
     explained = spread(checkpoint(rows.select(key, inputs)))
 
-    generator = random.Random(seed)
-    walks = []
-    for _, start in sorted(background.collect()):
-        order = generator.sample(range(len(features)), len(features))
-        walks.append({"start": start, "order": order, "turn": [order.index(i) for i in range(len(features))]})
-    walk_type = "array<struct<start: array<double>, order: array<int>, turn: array<int>>>"
-
-    own, start, turn = F.col("own"), F.col("start"), F.col("turn")
-    mixed = ", ".join(f"if(turn[{i}] < next_turn, own[{i}], start[{i}])" for i in range(len(features)))
-    stops = (
-        explained.select(key, F.col("inputs").alias("own"), F.inline(F.from_json(F.lit(json.dumps(walks)), walk_type)))
-        .withColumn("changes", F.filter("order", lambda i: own[i] != start[i]))
-        .withColumn("done", F.explode(F.sequence(F.lit(0), F.size("changes"))))
-        .withColumns({"last": F.get("changes", F.col("done") - 1), "next": F.get("changes", "done")})
-        .withColumn("next_turn", F.coalesce(F.get(turn, "next"), F.lit(len(features))))
-        .select(key, "last", "next", F.expr(f"array({mixed})").alias("inputs"))
-    )
+    starts = np.array([start for _, start in sorted(background.collect())]).reshape(-1, len(features))
+    turns = np.random.default_rng(seed).random(starts.shape).argsort(axis=1)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch.slice(first, _ROWS_AT_ONCE)
+                for start, turn in zip(starts, turns):
+                    row, stops = walk_stops(matrix(some["inputs"]), start, turn)
+                    yield pa.record_batch({key: some[key].take(row), **stops})
+
+    key_type = explained.schema[key].dataType.simpleString()
+    stops = explained.mapInArrow(walk, f"{quoted(key)} {key_type}, last long, next long, inputs array<double>")
     units = F.rint(F.col("output") / _UNIT).cast("long")
     contributions = (
         score(stops)
         .select(key, units.alias("units"), "last", "next")
         .select(key, "units", F.posexplode(F.array("last", "next")).alias("is_next", "position"))
         .groupBy(key, "position")
-        .agg((F.sum(F.col("units") * (1 - 2 * F.col("is_next"))) * _UNIT / max(len(walks), 1)).alias("contribution"))
+        .agg((F.sum(F.col("units") * (1 - 2 * F.col("is_next"))) * _UNIT / max(len(starts), 1)).alias("contribution"))
     )
     values = score(explained).select(key, "output", F.posexplode("inputs").alias("position", "feature_value"))
     return values.join(contributions, [key, "position"], "left").select(
