@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,25 @@ CONTENT_FEATURES = CHARACTER_BINS + WORD_BINS + REPETITION_FEATURES
 FEATURES = CONTENT_FEATURES + SOURCE_BINS + LANGUAGE_BINS + LAYOUT_FEATURES
 VIEWS = {"content_score": slice(0, CONTENT_FEATURES), "metadata_score": slice(CONTENT_FEATURES, FEATURES)}
 TEACHERS = dict(zip(VIEWS, reversed(VIEWS)))
-CALIBRATION_ONE_IN = 4
+FOLDS = 4
 MIN_DEVIATION = 0.02
 
 # A matrix of features and a vector of labels.
 Examples = tuple[np.ndarray, np.ndarray]
 
 
+class _Fit(NamedTuple):
+    """A linear model, and the log-odds of each labelled example while its fold was left out."""
+
+    coefficients: np.ndarray
+    intercept: float
+    held_out: np.ndarray
+
+    @property
+    def scorer(self) -> tuple[np.ndarray, float]:
+        return self.coefficients, self.intercept
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``scorers`` gives each score its coefficients and intercept. ``lessons`` counts each exchange's pseudo-labels."""
@@ -60,9 +73,9 @@ class QualityModel:
 class CoTraining:
     """A view teaches the documents to which it gives a class a calibrated probability of ``confidence`` or more."""
 
-    max_examples: int = 20_000
+    max_examples: int = 10_000
     exchanges: int = 3
-    lessons_per_exchange: int = 3_000
+    lessons_per_exchange: int = 2_000
     confidence: float = 0.9
     lesson_weight: float = 0.3
     penalty: float = 3.0
@@ -70,27 +83,24 @@ class CoTraining:
     def fit(self, features: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id") -> QualityModel:
         """Learn from `two_views` and labels of 0 and 1; see `label_sample` for odd ones.
 
-        Every fourth example of each class is kept back, to calibrate the views and to weigh them against each
-        other. With fewer than two examples of a class, every document scores 0.5 and is kept.
+        The views are calibrated, and weighed against each other, on cross-validated scores. With fewer than two
+        examples of a class, every document scores 0.5 and is kept.
         """
         sample = materialize(label_sample(labels, key, label, self.max_examples).toDF("doc_id", "label"))
         marked = features.join(F.broadcast(sample), "doc_id", "left")
         known, classes = _collect(marked.filter("label IS NOT NULL"))
         if min(np.sum(classes == 0), np.sum(classes == 1)) < 2:
             return QualityModel(dict.fromkeys(["score", *VIEWS], (np.zeros(FEATURES), 0.0)))
-        kept_back = np.zeros(len(classes), bool)
-        for value in (0, 1):
-            kept_back[np.flatnonzero(classes == value)[::CALIBRATION_ONE_IN]] = True
-        training, calibration = (known[~kept_back], classes[~kept_back]), (known[kept_back], classes[kept_back])
 
-        scorers = {view: self._fit_view(view, training, (known[:0], classes[:0]), calibration) for view in VIEWS}
-        history = []
+        examples, history = (known, classes), []
+        views = {view: self._fit_view(view, examples, (known[:0], classes[:0])) for view in VIEWS}
         for exchange in range(1, self.exchanges + 1):
-            unlabelled = _with_scores(marked.filter("label IS NULL"), scorers)
+            unlabelled = _with_scores(marked.filter("label IS NULL"), {view: views[view].scorer for view in VIEWS})
             lessons = self._lessons(unlabelled, exchange * self.lessons_per_exchange, classes.mean())
-            scorers = {view: self._fit_view(view, training, lessons[TEACHERS[view]], calibration) for view in VIEWS}
+            views = {view: self._fit_view(view, examples, lessons[TEACHERS[view]]) for view in VIEWS}
             history.append({view: len(taught) for view, (_, taught) in lessons.items()})
-        return QualityModel({"score": _calibrated(list(scorers.values()), calibration), **scorers}, tuple(history))
+        fits = {"score": _calibrated(list(views.values()), classes), **views}
+        return QualityModel({name: fit.scorer for name, fit in fits.items()}, tuple(history))
 
     def _lessons(self, scored: DataFrame, quota: int, good_share: float) -> dict[str, Examples]:
         """For each view, a draw from all the documents it is confident about, in the labels' class proportions.
@@ -112,18 +122,26 @@ class CoTraining:
         lessons = [partial(_collect, drawn(view, False).union(drawn(view, True))) for view in VIEWS]
         return dict(zip(VIEWS, run_concurrently(scored.sparkSession, lessons)))
 
-    def _fit_view(
-        self, view: str, training: Examples, lessons: Examples, calibration: Examples
-    ) -> tuple[np.ndarray, float]:
-        """All lessons together weigh at most ``lesson_weight`` times the labelled rows, so they cannot drown them."""
-        seen = np.vstack([training[0][:, VIEWS[view]], lessons[0][:, VIEWS[view]]])
-        sizes = len(training[1]), len(lessons[1])
+    def _fit_view(self, view: str, examples: Examples, lessons: Examples) -> _Fit:
+        """The calibrated mean of one model per fold left out.
+
+        All lessons together weigh at most ``lesson_weight`` times the labelled rows, so they cannot drown them.
+        """
+        seen = np.vstack([examples[0][:, VIEWS[view]], lessons[0][:, VIEWS[view]]]).astype(float)
+        targets, sizes = np.append(examples[1], lessons[1]), (len(examples[1]), len(lessons[1]))
         weights = np.repeat([1.0, self.lesson_weight * sizes[0] / max(sizes)], sizes)
         centre, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), MIN_DEVIATION)
-        fitted, _ = fit_logistic((seen - centre) / scale, np.append(training[1], lessons[1]), weights, self.penalty)
-        coefficients = np.zeros(FEATURES)
-        coefficients[VIEWS[view]] = fitted / scale
-        return _calibrated([(coefficients, float(-centre @ (fitted / scale)))], calibration)
+        scaled = (seen - centre) / scale
+        folds = np.full(len(targets), -1)
+        folds[np.argsort(examples[1], kind="stable")] = np.arange(sizes[0]) % FOLDS
+
+        coefficients, intercept, held_out = np.zeros(FEATURES), 0.0, np.zeros(len(targets))
+        for left_out in (folds == fold for fold in range(FOLDS)):
+            slopes, shift = fit_logistic(scaled[~left_out], targets[~left_out], weights[~left_out], self.penalty)
+            held_out[left_out] = scaled[left_out] @ slopes + shift
+            coefficients[VIEWS[view]] += slopes / scale / FOLDS
+            intercept += (shift - centre @ (slopes / scale)) / FOLDS
+        return _calibrated([_Fit(coefficients, intercept, held_out[: sizes[0]])], examples[1])
 
 
 def two_views(
@@ -195,9 +213,8 @@ def _collect(labelled: DataFrame) -> Examples:
     return matrix(table["features"]).reshape(-1, FEATURES), table["label"].to_numpy().astype(float)
 
 
-def _calibrated(scorers: list[tuple[np.ndarray, float]], calibration: Examples) -> tuple[np.ndarray, float]:
-    """The weighted sum of linear scorers that is the best log-odds on examples that none of them was fitted on."""
-    coefficients, intercepts = map(np.array, zip(*scorers))
-    features, classes = calibration
-    slopes, shift = platt_scaling(features @ coefficients.T + intercepts, classes, np.ones(len(classes)))
-    return slopes @ coefficients, float(slopes @ intercepts) + shift
+def _calibrated(fits: list[_Fit], classes: np.ndarray) -> _Fit:
+    """The weighted sum of linear models that gives the best log-odds for the examples that they had not seen."""
+    coefficients, intercepts, held_out = map(np.array, zip(*fits))
+    slopes, shift = platt_scaling(held_out.T, classes, np.ones(len(classes)))
+    return _Fit(slopes @ coefficients, float(slopes @ intercepts) + shift, slopes @ held_out + shift)

@@ -7,6 +7,7 @@ All functions here return every input row once, repeated ones included, with all
 like a result is replaced. Texts of any length are processed whole, and an empty table gives an empty result.
 """
 
+import sys
 from functools import partial
 
 import pyarrow as pa
@@ -56,9 +57,15 @@ def rebuild_encoder(model: PieceModel) -> Tokenizer:
 
 
 def _unigram(model: PieceModel) -> models.Unigram:
-    # Text that spells a control or byte piece must never be matched by it, so those score below any spelling.
+    """Text that spells a special piece must not match it.
+
+    Control pieces get a plain space, of which the model sees none. Byte pieces need their names for the fallback,
+    so they score below any other spelling instead.
+    """
     never = (min(model.scores.values()) - 1) * max(map(len, model.pieces))
     scored = [(piece, model.scores.get(piece, never)) for piece in model.pieces]
+    for index in (model.unknown_id, *model.control_ids):
+        scored[index] = (f" {model.pieces[index]}", 0.0)
     return models.Unigram(scored, model.unknown_id, model.byte_fallback)
 
 
@@ -82,7 +89,7 @@ def rebuild_decoder(model: PieceModel) -> Tokenizer:
     surfaces = {piece: index for index, piece in enumerate(model.pieces) if index != model.unknown_id}
     tokenizer = Tokenizer(models.WordLevel(surfaces | {model.unknown_surface: model.unknown_id}, model.unknown_surface))
     tokenizer.add_special_tokens([model.pieces[index] for index in model.control_ids])
-    leading = int(model.adds_leading_space or model.collapses_spaces)
+    leading = sys.maxsize if model.collapses_spaces else int(model.adds_leading_space)
     tokenizer.decoder = decoders.Sequence(
         [decoders.ByteFallback(), decoders.Fuse(), decoders.Strip(SPACE_MARKER, left=leading)]
     )
