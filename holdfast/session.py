@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,5 +35,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at
         return action()
 
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
         return [future.result() for future in futures]

@@ -3,12 +3,18 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.columns import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _checkpoint_dir_lock = threading.Lock()
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -78,18 +84,44 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `checkpoint` and `materialize` made in it, and no others.
+
+    Whatever is to outlive the block must have been published or collected by then.
+    """
+    made = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def _note_made(folder: str) -> None:
+    if (made := _scoped_scratch.get()) is not None:
+        made.append(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and forget how they were made."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _note_made(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return a reader of it."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers can prune columns and the planner sees the true size."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    folder = scratch_path(rows.sparkSession, "table")
+    _note_made(folder)
+    return write_table(rows, folder, *partition_by)
