@@ -58,15 +58,14 @@ def extract_main_text(
     """
     if min(min_run_tokens, part_pages, part_bytes) < 1:
         raise ValueError("The run length and the part sizes must be positive.")
-    named = pages.select(
-        F.col(quoted(key)).alias("page_id"), F.col(quoted(url)).cast("string").alias("url"), whole_text(html).alias("html")
-    )
+    columns = quoted(key), F.col(quoted(url)).cast("string"), whole_text(html)
+    named = pages.select(*columns).toDF("page_id", "url", "html")
     hosted = named.withColumn("host", host_of(F.col("url")))
     parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes)).alias("parts")
     large_hosts = materialize(hosted.groupBy("host").agg(parts).filter("parts > 1"))
     draw = F.xxhash64("page_id", "url", "html")
     part = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("parts", F.lit(1))))
-    dealt = join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"]).select("host", part.alias("part"), *named.columns)
+    dealt = join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"]).withColumn("part", part).drop("parts")
     schema = StructType([*named.drop("html").schema, *from_arrow_type(_RESULT)]).toNullable()
 
     def extract(rows: pa.Table) -> pa.Table:
@@ -88,7 +87,7 @@ def extract_host(pages: Sequence[str], min_run_tokens: int = MIN_RUN_TOKENS) ->
     streams, layouts = zip(*[read_page(html, slots) for html in distinct])
     numbered = pa.array(chain.from_iterable(streams), pa.large_string()).dictionary_encode().indices.to_numpy()
     sharing = pages_sharing(np.split(numbered, np.cumsum([len(stream) for stream in streams])[:-1]), min_run_tokens)
-    reaches = [[_reach(shared[block.start : block.end]) for block in blocks] for shared, blocks in zip(sharing, layouts)]
+    reaches = [[_reach(block, shared) for block in blocks] for shared, blocks in zip(sharing, layouts)]
     slot_factors = _slot_factors(list(chain.from_iterable(layouts)), list(chain.from_iterable(reaches)))
 
     results = {}
@@ -100,9 +99,9 @@ def extract_host(pages: Sequence[str], min_run_tokens: int = MIN_RUN_TOKENS) ->
     return [results[html] for html in pages]
 
 
-def _reach(shared: np.ndarray) -> int:
+def _reach(block: Block, shared: np.ndarray) -> int:
     """The number of pages that share three quarters of a block's words."""
-    return sorted(shared.tolist())[len(shared) // 4]
+    return sorted(shared[block.start : block.end].tolist())[len(block) // 4]
 
 
 def _slot_factors(blocks: Sequence[Block], reaches: Sequence[int]) -> dict[int, float]:

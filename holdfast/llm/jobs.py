@@ -54,7 +54,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, checked against the native library and by decoding them again."""
     encoded = piece_codec.encode_verified(read_corpus(spark, data_dir))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "matches_native", "round_trips")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "matches_native", "round_trips")
 
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is kept, and the signals on which it is unusual for its language and source."""
+    """Each document's counts, whether it is kept, and the signals on which it is unusual among its like."""
     report = QualityRules().report(read_corpus(spark, data_dir))
     return report.select("doc_id", *COUNTS[:5], "base_failed", "kept", "failed_signals", *COUNTS[5:])
 

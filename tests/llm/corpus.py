@@ -50,8 +50,8 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
     texts = list(texts)
-    rows = zip(range(len(texts)) if ids is None else ids, texts)
-    return small_table(spark, [(key, text, "xx", "web", text and len(text) or 0) for key, text in rows], DOCUMENT_COLUMNS)
+    rows = [(key, text, "xx", "web", len(text or "")) for key, text in zip(ids or range(len(texts)), texts)]
+    return small_table(spark, rows, DOCUMENT_COLUMNS)
 
 
 def odd_rows() -> list[tuple]:

@@ -28,7 +28,7 @@ def test_the_label_sample_is_bounded_and_skips_odd_labels(spark, table):
 
 def test_neither_view_sees_the_other(table):
     rows = [(0, "some words here", "xx", "a"), (1, "some words here", "yy", "b"), (2, "four other bits", "xx", "a")]
-    first, moved, reworded = (row.features for row in two_views(table(DOCUMENT_COLUMNS, rows)).orderBy("doc_id").collect())
+    first, moved, reworded = (row.features for row in sorted(two_views(table(DOCUMENT_COLUMNS, rows)).collect()))
     content, metadata = VIEWS.values()
     assert moved[content] == first[content] != reworded[content]
     assert moved[metadata] != first[metadata] == reworded[metadata]
@@ -42,7 +42,8 @@ def test_the_metadata_view_teaches_junk_that_has_no_labels(table):
     texts = [(prose(seed), "news") for seed in range(300)]
     texts += [(garbled(seed, ".", "#"), "spam") for seed in range(300, 400)]
     texts += [(garbled(seed, "KLMNRTVSDP", "7777777777"), "spam") for seed in range(400, 700)]
-    features = two_views(table(DOCUMENT_COLUMNS, [(key, text, "xx", source) for key, (text, source) in enumerate(texts)]))
+    rows = [(key, text, "xx", source) for key, (text, source) in enumerate(texts)]
+    features = two_views(table(DOCUMENT_COLUMNS, rows))
     labels = table(LABEL_COLUMNS, [(key, int(key < 300)) for key in range(200, 400)])
 
     def caught_by_content(model) -> float:
@@ -65,7 +66,8 @@ def test_odd_rows_are_all_scored(odd_docs, table):
 
 def test_without_both_classes_everything_is_kept(odd_docs, no_docs, table):
     labels, features = table(LABEL_COLUMNS, [(0, 0), (1, 0)]), two_views(odd_docs)
-    assert {(row.score, row.kept) for row in CoTraining().fit(features, labels).score(features).collect()} == {(0.5, True)}
+    scores = CoTraining().fit(features, labels).score(features).collect()
+    assert {(row.score, row.kept) for row in scores} == {(0.5, True)}
     assert CoTraining().fit(two_views(no_docs), labels).score(two_views(no_docs)).isEmpty()
 
 

@@ -104,7 +104,8 @@ def test_unusual_and_broken_markup(page, expected):
 
 
 def test_hosts(table):
-    urls = {"https://User@WWW.Example.org:8080/a?b#c": "www.example.org", "//a.example?x": "a.example", "x y": "", None: ""}
+    urls = {"https://User@WWW.Example.org:8080/a?b#c": "www.example.org", "//a.example?x": "a.example"}
+    urls |= {"no address": "", None: ""}
     assert dict(table("url string", zip(urls)).select("url", host_of(F.col("url"))).collect()) == urls
 
 

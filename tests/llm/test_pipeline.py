@@ -12,7 +12,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, table, tmp_path
     junk = {3_000: prose(1).upper(), 3_001: " ".join(word + "$$$" for word in prose(2).split())}
     copies = {4_000: clean[1_000], 4_001: clean[1_300] + " Appended."}
     texts = clean | toxic | junk | copies
-    docs = with_clashing_columns(documents(spark, texts.values(), list(texts)).union(table(DOCUMENT_COLUMNS, odd_rows())))
+    plain = documents(spark, texts.values(), list(texts)).union(table(DOCUMENT_COLUMNS, odd_rows()))
+    docs = with_clashing_columns(plain.coalesce(2))
     labels = [(key, int(key in toxic)) for key in [*clean, *toxic] if key % 4] + [(None, 1), (100, None)]
     table(LABEL_COLUMNS, labels).write.parquet(f"{tmp_path}/labels.parquet")
 

@@ -2,7 +2,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from holdfast.llm import jobs, sketches
 from holdfast.llm.quality import COUNTS, QualityRules
@@ -35,7 +34,8 @@ def test_sketches_merge_exactly_and_keep_their_error_bound(table):
     shares = {"least": 0.0, "tenth": 0.1, "median": 0.5, "most": 1.0}
     count, *found = sketches.quantiles(merged, [], shares).first()
     assert count == len(values)
-    np.testing.assert_allclose(found, np.quantile(values, list(shares.values()), method="lower"), sketches.RELATIVE_ERROR)
+    exact = np.quantile(values, list(shares.values()), method="lower")
+    np.testing.assert_allclose(found, exact, rtol=sketches.RELATIVE_ERROR)
 
 
 def test_base_rules_at_their_edges(spark):
@@ -54,7 +54,7 @@ def test_thresholds_follow_the_source_then_the_language_then_the_corpus(table, a
     usual = [("xx", "news", prose(seed)) for seed in range(600)] + [("xx", None, tabular(seed)) for seed in range(100)]
     usual += [("yy", f"small {seed % 10}", tabular(seed)) for seed in range(100)]
     usual += [("zz", "news", prose(seed)) for seed in range(200)]
-    probes = {("xx", "news"): False, ("xx", None): True, ("xx", "new"): False, ("yy", "new"): True, (None, "new"): False}
+    probes = {("xx", "news"): False, ("xx", None): True, ("xx", "?"): False, ("yy", "?"): True, (None, "?"): False}
     rows = usual + [(*group, tabular(999)) for group in probes]
     docs = table("doc_id long, lang string, source string, text string", [(key, *row) for key, row in enumerate(rows)])
     verdicts = [row.kept for row in QualityRules().report(docs).orderBy("doc_id").collect()]

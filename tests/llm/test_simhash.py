@@ -104,7 +104,8 @@ def test_links_are_reduced_in_bounded_memory(monkeypatch):
     links = np.random.default_rng(0).integers(0, 900, (2, 600))
     batches = list(components.as_stars(np.hsplit(links, 30)))
     assert max(map(len, batches)) <= 84
-    assert plain_roots(link.values() for batch in batches for link in batch.to_pylist()) == plain_roots(links.T.tolist())
+    stars = [link.values() for batch in batches for link in batch.to_pylist()]
+    assert plain_roots(stars) == plain_roots(links.T.tolist())
 
 
 def test_the_first_document_of_each_group_stays(spark, as_if_large):

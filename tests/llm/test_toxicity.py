@@ -1,4 +1,5 @@
 import math
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -25,7 +26,7 @@ def insulting(seed: int) -> str:
 
 
 def plain_segments(scores: list[int], start: int, end: int) -> list[tuple]:
-    spans = [(first, last, sum(scores[first:last])) for first in range(start, end) for last in range(first + 1, end + 1)]
+    spans = [(first, last, sum(scores[first:last])) for first, last in combinations(range(start, end + 1), 2)]
     best = max(spans, key=lambda span: (span[2], span[0] - span[1]), default=(0, 0, 0))
     return [*plain_segments(scores, start, best[0]), best, *plain_segments(scores, best[1], end)] if best[2] > 0 else []
 
