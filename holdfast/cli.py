@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import plans, streaming
 from holdfast.errors import ConstraintError, NotEnoughDataError, SchemaError
-from holdfast.plans import scoring, training, tuning
+from holdfast.plans import ingest, reporting, scoring, training, tuning
 from holdfast.session import build_session
-from holdfast.sources.trial_log import TrialLog
 from holdfast.streaming.runner import StreamRun
 from holdfast.streaming.scoring import score_arriving_files
 from holdfast.telecom.schema import BOOSTED_STUDY
@@ -55,17 +54,21 @@ def _run(arguments: argparse.Namespace) -> None:
     workspace.publish(f"results/{arguments.job}", rows=result)["rows"].show(arguments.show, truncate=40)
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    folder = ingest.load_deliveries(_session(arguments), arguments.input, arguments.output)
+    print(f"Loaded the tables. To use them, pass --data {folder}")
+
+
 def _tune(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    search = {"boosted": tuning.search_boosted, "neural": tuning.search_neural}[arguments.family]
-    given = {name: value for name in ("trials", "tree_limit", "max_epochs") if (value := vars(arguments).get(name))}
-    trials = search(spark, arguments.data, f"{arguments.output}/trials", **given)
+    search = {"boosted": tuning.tune_boosted, "neural": tuning.tune_neural}[arguments.family]
+    trials = search(spark, arguments.data, **({"trials": arguments.trials} if arguments.trials else {}))
     trials.filter("is_best").show(truncate=False, vertical=True)
 
 
 def _train(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
-    trials = TrialLog(spark, f"{arguments.output}/trials", BOOSTED_STUDY).read() if arguments.tuned else None
+    trials = tuning.trial_log(Workspace(spark, arguments.data), BOOSTED_STUDY).read() if arguments.tuned else None
     model = training.train_model(spark, arguments.data, save=arguments.save, trials=trials)
     saved = f"saved under {arguments.output}/train_final_model" if arguments.save else "not saved"
     print(f"Trained {model.stages[-1].ensemble.getNumTrees} trees, {saved}.")
@@ -82,6 +85,16 @@ def _score(arguments: argparse.Namespace) -> None:
     predictions.groupBy("status", "prediction").count().orderBy("status", "prediction").show()
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    summary = reporting.report_on_model(_session(arguments), arguments.data, arguments.model, arguments.output)
+    summary.orderBy("split", "threshold_pct").show()
+
+
+def _work_lists(arguments: argparse.Namespace) -> None:
+    paths = arguments.input, arguments.model, arguments.output
+    scoring.build_work_lists(_session(arguments), *paths, arguments.format).groupBy("tier").count().show()
+
+
 def _parser() -> argparse.ArgumentParser:
     with_spark = argparse.ArgumentParser(add_help=False)
     with_spark.add_argument("--output", required=True, help="folder in which results are published")
@@ -89,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     with_spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     with_data = argparse.ArgumentParser(add_help=False, parents=[with_spark])
     with_data.add_argument("--data", required=True, help="folder that holds the <table>.parquet inputs")
+    with_model = argparse.ArgumentParser(add_help=False)
+    with_model.add_argument("--model", required=True, help="folder in which `train` saved the model")
+    with_files = argparse.ArgumentParser(add_help=False, parents=[with_spark, with_model])
+    with_files.add_argument("--input", required=True, help="file or folder of customers")
+    with_files.add_argument("--format", choices=["csv", "parquet"], default="csv")
     poll_help = 'keep a stream running and look for new files this often, such as "1 minute"'
 
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn analytics on Spark.")
@@ -102,23 +120,27 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--poll", help=poll_help)
     run.set_defaults(command=_run)
 
-    tune = commands.add_parser("tune", help="start or resume a parameter search")
+    load = commands.add_parser("load", parents=[with_spark], help="build the stored tables from delivered CSV files")
+    load.add_argument("--input", required=True, help="folder with a subfolder per table and one named census")
+    load.set_defaults(command=_load)
+
+    tune = commands.add_parser("tune", parents=[with_data], help="start or resume a parameter search")
+    tune.add_argument("family", choices=["boosted", "neural"])
+    tune.add_argument("--trials", type=int, help="how many new trials the log should hold in the end")
     tune.set_defaults(command=_tune)
-    families = tune.add_subparsers(required=True, dest="family")
-    for family, limit in (("boosted", "--tree-limit"), ("neural", "--max-epochs")):
-        search = families.add_parser(family, parents=[with_data])
-        search.add_argument("--trials", type=int, help="how many new trials the log should hold in the end")
-        search.add_argument(limit, type=int, help="stop every fit here")
 
     train = commands.add_parser("train", parents=[with_data], help="train the production model")
     train.add_argument("--save", action=argparse.BooleanOptionalAction, default=True)
     train.add_argument("--tuned", action="store_true", help="take the parameters from the log of `tune boosted`")
     train.set_defaults(command=_train)
 
-    score = commands.add_parser("score", parents=[with_spark], help="score customer files with a saved model")
-    score.add_argument("--input", required=True, help="file or folder of customers")
-    score.add_argument("--model", required=True, help="folder in which `train` saved the model")
-    score.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    report = commands.add_parser("report", parents=[with_data, with_model], help="write a saved model's test report")
+    report.set_defaults(command=_report)
+
+    lists = commands.add_parser("work-lists", parents=[with_files], help="turn customer files into work lists")
+    lists.set_defaults(command=_work_lists)
+
+    score = commands.add_parser("score", parents=[with_files], help="score customer files with a saved model")
     score.add_argument("--incremental", action="store_true", help="score only the files that earlier runs have not")
     score.add_argument("--poll", help=poll_help)
     score.set_defaults(command=_score)

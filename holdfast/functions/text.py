@@ -35,6 +35,12 @@ def field(text: ColumnLike, separator: str, position: int) -> Column:
     return F.split_part(as_column(text), F.lit(separator), F.lit(position))
 
 
+def file_order(path: ColumnLike) -> Column:
+    """Sorts files by the last number in their names, those without one first, and then by path."""
+    number = F.regexp_extract(path, r"([0-9]++)[^0-9/]*+\z", 1).try_cast("decimal(38, 0)")
+    return F.struct(number.alias("number"), as_column(path).alias("path"))
+
+
 def csv_fields(line: ColumnLike) -> Column:
     """The fields of one RFC 4180 record with their quotes removed, or null if the quoting is broken."""
     line = as_column(line)

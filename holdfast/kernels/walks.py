@@ -6,13 +6,15 @@ import pyarrow as pa
 NO_FEATURE = -1
 
 
-def walk_stops(targets: np.ndarray, start: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """Walk from ``start`` to each target, taking on feature ``i`` at ``turn[i]`` and skipping equal values.
+def walk_stops(
+    targets: np.ndarray, start: np.ndarray, turn: np.ndarray, matters: np.ndarray
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Walk from ``start`` to each target, taking on feature ``i`` at ``turn[i]`` if it differs and ``matters``.
 
     Returns each stop's target, and its ``inputs`` with the ``last`` feature changed and the ``next`` to change.
     """
     order = np.argsort(turn)
-    is_stop = np.column_stack([(targets != start)[:, order], np.ones(len(targets), bool)])
+    is_stop = np.column_stack([((targets != start) & matters)[:, order], np.ones(len(targets), bool)])
     row, now = np.nonzero(is_stop)
     upcoming = np.append(order, NO_FEATURE)[now]
     mixed = np.where(turn < now[:, None], targets[row], start)

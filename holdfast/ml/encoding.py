@@ -81,20 +81,6 @@ class OneHotEncoder(Stage):
         return rows.withColumns(dict(zip(self.outputs, flags))).drop(self.column)
 
 
-@dataclass
-class OneHotIndexer(Learner):
-    """Make a `OneHotEncoder` for the training categories. More than ``max_categories`` of them are an error."""
-
-    column: str
-    max_categories: int = 1_000
-
-    def _fit(self, rows: DataFrame) -> OneHotEncoder:
-        found = rows.select(self.column).dropna().distinct().take(self.max_categories + 1)
-        if len(found) > self.max_categories:
-            raise ValueError(f"{self.column} has too many categories for one column each. Collapse the rare ones.")
-        return OneHotEncoder(self.column, sorted(row[0] for row in found))
-
-
 @dataclass
 class CommonCategories(Stage):
     columns: Sequence[str]

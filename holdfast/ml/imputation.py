@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import as_double, literal
 from holdfast.functions.numeric import SEED
-from holdfast.ml.scaling import StandardScaler
+from holdfast.ml.scaling import StandardScaler, exact_mean
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.quantiles import MEDIAN, column_quantiles
-from holdfast.operators.rows import fixed_layout
+from holdfast.operators.rows import fixed_layout, task_count
 from holdfast.operators.spatial import Plane, first_members, nearest_members, place_id, summarize_cells
 from holdfast.sources.storage import checkpoint, materialize
 
@@ -30,6 +30,10 @@ class ConstantFills(Stage):
         return rows.withColumns(self.filled())
 
 
+def _means(columns: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce({exact_mean(name)}, 0D)' for name in columns)})")
+
+
 @dataclass
 class MeanImputer(Learner):
     """Fill with the training mean, or with 0 where training has no value at all."""
@@ -37,7 +41,7 @@ class MeanImputer(Learner):
     columns: Sequence[str]
 
     def _fit(self, rows: DataFrame) -> ConstantFills:
-        return ConstantFills({name: mean or 0.0 for name, mean in StandardScaler(self.columns).fit(rows).means.items()})
+        return ConstantFills(dict(zip(self.columns, rows.agg(_means(self.columns)).first()[0])))
 
 
 @dataclass
@@ -131,6 +135,7 @@ class ForestFills(Stage):
     predictor_means: Mapping[str, float]
     forest: RandomForestRegressionModel | None
     bounds: Sequence[float | None]
+    tasks: int | None = None
 
     @property
     def importances(self) -> dict[str, float]:
@@ -154,7 +159,8 @@ class ForestImputer(Learner):
     """Fill by random-forest regression on numeric predictors, whose own gaps take their training means.
 
     Estimates are kept within ``bounds``, by default the range of the training values. To fill several
-    columns from one another, put one imputer per column in a ``Pipeline``.
+    columns from one another, put one imputer per column in a ``Pipeline``. ``tasks``, by default `task_count`,
+    is the layout of the fit and is saved with it.
     """
 
     column: str
@@ -164,13 +170,15 @@ class ForestImputer(Learner):
     max_depth: int = 10
     min_leaf_rows: int = 20
     bounds: Sequence[float] | None = None
+    tasks: int | None = None
     seed: int = SEED
 
     def _fit(self, rows: DataFrame) -> ForestFills:
         value = F.expr(as_double(self.column)).alias("_value")
         examples = checkpoint(rows.select(self.key, value, *self.predictors).dropna(subset="_value"))
-        means = MeanImputer(self.predictors).fit(examples).fills
-        count, *value_range = examples.agg(F.count("*"), F.min("_value"), F.max("_value")).first()
+        extremes = F.array(F.min("_value"), F.max("_value"))
+        count, value_range, found = examples.agg(F.count("*"), extremes, _means(self.predictors)).first()
+        means, tasks = dict(zip(self.predictors, found)), self.tasks or task_count(count)
         regressor = RandomForestRegressor(
             featuresCol="_predictors",
             labelCol="_value",
@@ -182,5 +190,6 @@ class ForestImputer(Learner):
             cacheNodeIds=True,
             seed=self.seed,
         )
-        vectors = fixed_layout(examples, self.key, count).withColumn("_predictors", _predictor_vector(means))
-        return ForestFills(self.column, means, regressor.fit(vectors) if count else None, self.bounds or value_range)
+        vectors = fixed_layout(examples, self.key, tasks).withColumn("_predictors", _predictor_vector(means))
+        forest = regressor.fit(vectors) if count else None
+        return ForestFills(self.column, means, forest, self.bounds or value_range, tasks)

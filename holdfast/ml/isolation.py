@@ -4,9 +4,10 @@ Spark draws each tree's sample and grows the trees in parallel. The forest's siz
 settings, about 3 MB by default, so it is shipped to the tasks that score the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,17 @@ class AnomalyScores(Stage):
     forest: np.ndarray
     sample_size: int
 
+    def path_lengths(self) -> Callable[[np.ndarray], np.ndarray]:
+        """`path_length` as a function of a matrix, to be called inside tasks."""
+        return partial(mean_path_lengths, self.forest)
+
     def path_length(self, inputs: Column) -> Column:
         """The mean number of splits that isolate a row, given as an array of its features."""
-        forest = self.forest
+        lengths = self.path_lengths()
 
         @F.arrow_udf("double")
         def walk(batch: pa.Array) -> pa.Array:
-            return pa.array(mean_path_lengths(forest, matrix(batch)))
+            return pa.array(lengths(matrix(batch)))
 
         return walk(inputs)
 

@@ -19,6 +19,15 @@ from holdfast.operators.quantiles import column_quantiles, tally
 from holdfast.operators.rows import known, melt
 
 
+def _varies(name: str) -> str:
+    return f"min({as_double(name)}) < max({as_double(name)})"
+
+
+def exact_mean(name: str) -> str:
+    """SQL for a column's mean. A sum of equal doubles need not divide back to their value, so constants are taken."""
+    return f"if({_varies(name)}, avg({as_double(name)}), min({as_double(name)}))"
+
+
 @dataclass
 class Standardization(Stage):
     means: Mapping[str, float | None]
@@ -45,21 +54,13 @@ class StandardScaler(Learner):
     columns: Sequence[str]
 
     def _fit(self, rows: DataFrame) -> Standardization:
-        # A sum of equal doubles need not divide back to their value, so constants are recognised by their range.
-        constant = F.min("value") == F.max("value")
-        found = (
-            melt(rows, self.columns, as_type="double")
-            .dropna()
-            .groupBy("measure")
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")),
-                F.when(constant, 1.0).otherwise(F.stddev_pop("value")),
-            )
-            .collect()
-        )
+        def moments(name: str) -> str:
+            return f"array({exact_mean(name)}, if({_varies(name)}, stddev_pop({as_double(name)}), 1D))"
+
+        found = dict(zip(self.columns, rows.selectExpr(*map(moments, self.columns)).first()))
         return Standardization(
-            dict.fromkeys(self.columns) | {name: mean for name, mean, _ in found},
-            dict.fromkeys(self.columns, 1.0) | {name: deviation for name, _, deviation in found},
+            {name: mean for name, (mean, _) in found.items()},
+            {name: deviation for name, (_, deviation) in found.items()},
         )
 
 

@@ -5,6 +5,7 @@ A `Scorer` takes rows with an ``inputs`` array, in the order of the model's feat
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
@@ -19,7 +20,6 @@ from holdfast.kernels.arrays import matrix
 from holdfast.kernels.walks import walk_stops
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import column_quantiles
-from holdfast.operators.rows import spread
 from holdfast.operators.sampling import sample_rows
 from holdfast.sources.storage import checkpoint
 
@@ -28,6 +28,14 @@ Scorer = Callable[[DataFrame], DataFrame]
 # Outputs are summed as whole multiples of this, so sums do not depend on order and equal terms cancel exactly.
 _UNIT = 2.0**-40
 _ROWS_AT_ONCE = 512
+COPIES_PER_TASK = 10_000_000
+
+
+def _sized_for(rows: DataFrame, copies_per_row: int) -> DataFrame:
+    """Deal rows out so that every core has work and no task scores much more than `COPIES_PER_TASK`."""
+    stored = checkpoint(rows)
+    needed = math.ceil(stored.count() * copies_per_row / COPIES_PER_TASK)
+    return stored.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def shapley_values(
@@ -38,6 +46,8 @@ def shapley_values(
     population: DataFrame,
     background_size: int = 100,
     seed: int = SEED,
+    unused: Sequence[str] = (),
+    predict: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """``(key, feature, feature_value, contribution, output, baseline)`` for every row and feature.
 
@@ -45,28 +55,35 @@ def shapley_values(
     at a time in a random order. A feature's contribution is the mean change of the output at its turn
     (Štrumbelj and Kononenko 2014). The changes of a walk add up to its whole difference, so a row's
     contributions add up to its output minus ``baseline``, the mean output of the background.
+
+    Walks skip the features that the model leaves ``unused``. For a model that runs in Python, pass ``predict``,
+    which does for a matrix what ``score`` does for rows, and the copies never leave the function that makes them.
     """
     inputs = F.array(*features).cast("array<double>").alias("inputs")
     background = checkpoint(sample_rows(population, key, background_size, "background", seed).select(key, inputs))
     baseline = score(background).agg(F.avg("output")).first()[0]
-    explained = spread(checkpoint(rows.select(key, inputs)))
+    explained = _sized_for(rows.select(key, inputs), background_size * (len(features) - len(unused) + 1))
 
     starts = np.array([start for _, start in sorted(background.collect())]).reshape(-1, len(features))
     turns = np.random.default_rng(seed).random(starts.shape).argsort(axis=1)
+    matters = np.array([name not in unused for name in features])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 some = batch.slice(first, _ROWS_AT_ONCE)
                 for start, turn in zip(starts, turns):
-                    row, stops = walk_stops(matrix(some["inputs"]), start, turn)
+                    row, stops = walk_stops(matrix(some["inputs"]), start, turn, matters)
+                    if predict:
+                        stops["output"] = pa.array(predict(matrix(stops.pop("inputs"))))
                     yield pa.record_batch({key: some[key].take(row), **stops})
 
     key_type = explained.schema[key].dataType.simpleString()
-    stops = explained.mapInArrow(walk, f"{quoted(key)} {key_type}, last long, next long, inputs array<double>")
+    made = "output double" if predict else "inputs array<double>"
+    stops = explained.mapInArrow(walk, f"{quoted(key)} {key_type}, last long, next long, {made}")
     units = F.rint(F.col("output") / _UNIT).cast("long")
     contributions = (
-        score(stops)
+        (stops if predict else score(stops))
         .select(key, units.alias("units"), "last", "next")
         .select(key, "units", F.posexplode(F.array("last", "next")).alias("is_next", "position"))
         .groupBy(key, "position")
@@ -115,7 +132,7 @@ def mean_response(
         for name in features
     ]
     copies = (
-        spread(checkpoint(rows.select(*features)))
+        _sized_for(rows.select(*features), len(points))
         .select("*", F.inline(F.from_json(F.lit(json.dumps(points)), point_type)))
         .select("feature", "grid_point", "grid_value", F.array(*forced).cast("array<double>").alias("inputs"))
     )

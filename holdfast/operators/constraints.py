@@ -23,10 +23,6 @@ def unique_violations(rows: DataFrame, column: str) -> DataFrame:
     return with_parent_flag(rows, repeated, column, "_repeated").filter("_repeated").drop("_repeated")
 
 
-def primary_key_violations(rows: DataFrame, column: str) -> DataFrame:
-    return null_violations(rows, column).unionByName(unique_violations(rows, column))
-
-
 def foreign_key_violations(rows: DataFrame, parents: DataFrame, column: str, unique: bool = False) -> DataFrame:
     """Rows whose non-null value has no parent. Say ``unique`` if no value repeats, which rules out skew."""
     keyed = rows.filter(F.col(column).isNotNull())

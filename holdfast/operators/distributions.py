@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import equal_width_bin, ratio
+from holdfast.functions.numeric import equal_width_bin, ratio, whole_quotient
 from holdfast.operators.rates import churn_by, with_group_total
 from holdfast.operators.rows import is_floating, known, melt
 
@@ -42,6 +42,26 @@ def histograms(rows: DataFrame, measures: Sequence[str], bins: int = 30, target:
     return churn_by(binned, ["measure", "bin"], *extremes, target=target).withColumn("pct", 100 * share)
 
 
+def full_histograms(rows: DataFrame, measures: Sequence[str], bins: int = 20) -> DataFrame:
+    """``lower_edge`` and ``count`` of every bin, empty ones included, for each measure that has a value.
+
+    Values are binned as the decimals that they are written as, so none slips off an edge.
+    """
+    values = melt(rows, measures, as_type="decimal(30, 16)").dropna()
+    extremes = values.groupBy("measure").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges = F.broadcast(rows.sparkSession.createDataFrame(extremes.toArrow()))
+    low, span = F.col("low"), F.col("high") - F.col("low")
+    place = F.when(span == 0, 0).otherwise(whole_quotient((F.col("value") - low) * bins, span))
+    number = F.least(place, F.lit(bins - 1))
+    counts = values.join(ranges, "measure").groupBy("measure", number.alias("bin")).count()
+    edge = low.cast("double") + span.cast("double") * F.col("bin") / bins
+    return (
+        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .join(F.broadcast(counts), ["measure", "bin"], "left")
+        .select("measure", "bin", edge.alias("lower_edge"), F.zeroifnull("count").alias("count"))
+    )
+
+
 def bin_composition(rows: DataFrame, measure: str, category: str, bins: int = 30, target: str = "target") -> DataFrame:
     """Each category's share of each bin of a measure, over the rows that have both."""
     complete = rows.dropna(subset=[measure, category])

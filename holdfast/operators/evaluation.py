@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import ColumnLike, as_column
 from holdfast.functions.numeric import clip, edges_below, ratio, ratio_or_zero
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.ordering import report_rank, with_running
+from holdfast.operators.ordering import report_rank, with_rank, with_running
 from holdfast.operators.quantiles import QUARTILES, summarize, tally
 
 THRESHOLD = 0.5
@@ -47,6 +47,17 @@ def risk_tier() -> Column:
     )
 
 
+def in_work_order(scored: DataFrame, key: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Add the `risk_tier`, each row's ``priority`` in it, riskiest first and then by key, and the ``tier_size``."""
+    tiered = scored.withColumn("tier", risk_tier())
+    return with_rank(tiered, [*groups, "tier"], [F.desc("probability"), key], "priority", size="tier_size")
+
+
+def work_lists(ranked: DataFrame) -> dict[str, DataFrame]:
+    """The ``offer_list`` and the ``review_list`` among rows `in_work_order`."""
+    return {f"{tier}_list": ranked.filter(F.col("tier") == tier) for tier in ("offer", "review")}
+
+
 def _retrieval(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
     return {
         "precision": ratio_or_zero(hits, hits + false_alarms),
@@ -91,6 +102,13 @@ def threshold_metrics(scored: DataFrame, groups: Sequence[str], thresholds: Sequ
     return confusion_counts(scored, groups, thresholds).withColumns(metrics)
 
 
+def weighted_f1() -> Column:
+    """The F1 of both classes, weighted by their sizes, for a row of `confusion_counts`."""
+    tp, fp, tn, fn = map(F.col, ("tp", "fp", "tn", "fn"))
+    total = _retrieval(tp, fp, fn)["f1"] * (tp + fn) + _retrieval(tn, fn, fp)["f1"] * (tn + fp)
+    return ratio_or_zero(total, tp + fp + tn + fn)
+
+
 def sweep_thresholds(
     scored: DataFrame, groups: Sequence[str], thresholds: Sequence[float], positive_weight: float = 1.0
 ) -> DataFrame:

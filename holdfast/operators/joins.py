@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.sources.storage import checkpoint, materialize
@@ -11,10 +11,14 @@ BROADCAST_SETTING = "spark.holdfast.broadcast.bytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size of ``table``, which for a stored table is its file size, is within the limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def join_lookup(

@@ -2,16 +2,20 @@
 
 A window partitioned by a model name or a class sends the whole group through one task. Here rows are
 range-partitioned into slices instead. Each slice is processed on its own, and then corrected by the
-totals of the slices before it, of which a group has at most one per partition.
+totals of the slices before it, of which a group has at most one per partition. These corrections are
+broadcast after a check of their size, so that the range shuffle is the only one that the rows go through.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnLike, as_column
-from holdfast.sources.storage import checkpoint
+from holdfast.kernels.running import accumulate
+from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.sources.storage import checkpoint, materialize
 
 _SLICE_KEYS = ["_slice", "_group"]
 
@@ -51,7 +55,7 @@ def with_rank(
         )
     )
     added = [(F.col("_place") + F.col("_shift")).alias(name), *([F.col("_size").alias(size)] if size else [])]
-    return sliced.join(offsets, _SLICE_KEYS).select(*rows.columns, *added)
+    return join_lookup(sliced, offsets, _SLICE_KEYS, ["_place"]).select(*rows.columns, *added)
 
 
 def with_running(
@@ -63,32 +67,40 @@ def with_running(
 ) -> DataFrame:
     """Add ``<column>_so_far``, up to and including the row, and ``<column>_overall`` for its whole group.
 
-    Columns in ``sums`` are added up and must not be null; of those in ``maxima`` the largest is kept.
-    ``order`` must be unique within a group, which it is once ties have been aggregated.
+    Columns in ``sums`` are added up as longs or doubles and must not be null. Of those in ``maxima``,
+    which must hold no NaN, the largest is kept. ``order`` must be unique within a group, which it is once
+    ties have been aggregated.
     """
     sliced = _sliced(rows, groups, order)
     earlier, whole_group = _slice_windows()
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    offsets = (
-        sliced.groupBy(*_SLICE_KEYS)
-        .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
-        .select(
+    totals = sliced.groupBy(*_SLICE_KEYS).agg(
+        F.min("_place").alias("_first"), *[aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+    )
+    offsets = materialize(
+        totals.select(
             *_SLICE_KEYS,
+            "_first",
             *[aggregate(name).over(earlier).alias(f"_{name}_before") for name, aggregate in aggregates.items()],
             *[aggregate(name).over(whole_group).alias(f"{name}_overall") for name, aggregate in aggregates.items()],
         )
     )
-    within_slice = Window.partitionBy(*_SLICE_KEYS).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-
-    def so_far(name: str) -> Column:
-        local, before = aggregates[name](name).over(within_slice), F.col(f"_{name}_before")
-        return local + F.coalesce(before, F.lit(0)) if name in sums else F.greatest(local, before)
-
-    return sliced.join(offsets, _SLICE_KEYS).select(
-        *rows.columns,
-        *[so_far(name).alias(f"{name}_so_far") for name in aggregates],
-        *[f"{name}_overall" for name in aggregates],
-    )
+    if fits_broadcast(offsets):
+        joined = sliced.join(F.broadcast(offsets), _SLICE_KEYS)
+    else:
+        # So many offsets mean many small groups, which a hash spreads evenly.
+        joined = sliced.join(offsets, _SLICE_KEYS).repartition(*_SLICE_KEYS).sortWithinPartitions("_place")
+
+    def start(name: str) -> Column:
+        """A row's value, into which a group's first row in a slice takes up the slices before."""
+        before = F.when(F.col("_place") == F.col("_first"), F.col(f"_{name}_before"))
+        return F.col(name) + F.coalesce(before, F.lit(0)) if name in sums else F.greatest(name, before)
+
+    starts = [start(name).alias(f"{name}_so_far") for name in aggregates]
+    seeded = joined.select(*rows.columns, *starts, *[f"{name}_overall" for name in aggregates], "_first")
+    added, largest = ([f"{name}_so_far" for name in names] for names in (sums, maxima))
+    within_slices = partial(accumulate, run="_first", sums=added, maxima=largest)
+    return seeded.mapInArrow(within_slices, seeded.schema).drop("_first")
 
 
 def top_k(rows: DataFrame, k: int, score: ColumnLike, tie_break: str) -> DataFrame:

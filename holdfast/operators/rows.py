@@ -11,8 +11,8 @@ from holdfast.functions.columns import as_double, constant, quoted
 from holdfast.functions.numeric import nan_to_null
 from holdfast.sources.tables import require_columns
 
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 500_000
+# Starting a task and merging its result cost about as much as working through this many rows.
+TASK_COST_IN_ROWS = 1_000
 
 
 def numeric_columns(rows: DataFrame, among: Sequence[str] | None = None) -> list[str]:
@@ -80,12 +80,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def task_count(rows: DataFrame, row_count: int) -> int:
-    """Partitions for iterative work: all cores once there is enough for each, and no oversized task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
+def task_count(row_count: int) -> int:
+    """The default partitions of an iterative fit: those at which the cost of all tasks equals the length of one.
+
+    Seeded fits depend on their layout, so this must never look at the cluster.
+    """
+    return max(1, math.ceil(math.sqrt(row_count / TASK_COST_IN_ROWS)))
 
 
-def fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+def fixed_layout(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     """Place and order rows by key alone. Seeded MLlib fits repeat only on an identical layout."""
-    return rows.repartition(task_count(rows, row_count), key).sortWithinPartitions(key)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)

@@ -13,11 +13,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import constant
+from holdfast.functions.columns import constant, quoted
 from holdfast.functions.numeric import SEED, indicator, shuffle_key
-from holdfast.functions.text import recode
 from holdfast.operators.ordering import with_rank
-from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 
 SPLITS = ("train", "dev", "test")
@@ -38,34 +36,39 @@ class Shuffle:
         self._place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
         bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
         self._rows = rows.select(self._label.alias("label"), bucket.alias("bucket"), self._place.alias("place"))
-        self._buckets = checkpoint(self._rows.groupBy("label", "bucket").count())
-        self.class_sizes = dict(self._buckets.groupBy("label").sum("count").collect())
+        # At most 2^16 rows per class.
+        buckets = self._rows.groupBy("label", "bucket").count().toArrow().sort_by("bucket").to_pandas()
+        self._buckets = dict(list(buckets.astype({"label": object}).groupby("label")))
+        self.class_sizes = {name: int(own["count"].sum()) for name, own in self._buckets.items()}
 
     def part(self, sizes: Mapping[object, Sequence[int]]) -> Column:
         """The part, from 0, of each row when every class is cut into the given sizes."""
         cuts = {name: list(accumulate(sizes[name][:-1])) for name in self.class_sizes}
         part = F.lit(0)
-        for name, position, (draw, key) in self._rows_at(cuts).collect() if cuts else []:
+        for (name, position), (draw, key) in self.rows_at(cuts).items():
             first = F.struct(F.lit(draw).cast("long").alias("draw"), F.lit(key).alias("key"))
             part += indicator((self._label == name) & (self._place >= first)) * cuts[name].count(position)
         return part
 
-    def _rows_at(self, positions: Mapping[object, Sequence[int]]) -> DataFrame:
-        """``(label, position, place)`` of the rows at a few zero-based positions of each class."""
-        wanted = recode("label", {name: constant(sorted(set(listed))) for name, listed in positions.items()})
-        before = F.sum("count").over(Window.partitionBy("label").orderBy("bucket")) - F.col("count")
-        holders = (
-            self._buckets.withColumn("before", before)
-            .withColumn("position", F.explode(wanted))
-            .filter((F.col("position") - F.col("before")).between(0, F.col("count") - 1))
-        )
-        in_bucket = F.row_number().over(Window.partitionBy("label", "position").orderBy("place")) - 1
-        return (
-            self._rows.join(F.broadcast(holders), ["label", "bucket"])
-            .withColumn("own_position", F.col("before") + in_bucket)
-            .filter(F.col("own_position") == F.col("position"))
-            .select("label", "position", "place")
+    def rows_at(self, positions: Mapping[object, Sequence[int]]) -> dict[tuple, tuple]:
+        """The hash and key of the rows at a few zero-based positions of each class, by class and position."""
+        addresses = {}
+        for name, listed in positions.items():
+            buckets, counts = self._buckets[name]["bucket"].to_numpy(), self._buckets[name]["count"].to_numpy()
+            ends = counts.cumsum()
+            for position, at in zip(listed, ends.searchsorted(listed, side="right")):
+                if at < len(ends):
+                    addresses[name, position] = name, int(buckets[at]), int(position - ends[at] + counts[at])
+        if not addresses:
+            return {}
+        in_bucket = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("place")) - 1
+        found = (
+            self._rows.filter(F.col("bucket").isin([bucket for _, bucket, _ in addresses.values()]))
+            .select("label", "bucket", in_bucket.alias("number"), "place")
+            .filter(F.array_contains(constant([spot for _, *spot in addresses.values()]), F.array("bucket", "number")))
         )
+        places = {row[:3]: tuple(row.place) for row in found.collect()}
+        return {wanted: places[address] for wanted, address in addresses.items()}
 
 
 def apportion(total: int, class_sizes: Mapping) -> dict:
@@ -133,10 +136,10 @@ def sample_rows(rows: DataFrame, key: str, size: int, purpose: str = "rows", see
 
 def sample_with_replacement(rows: DataFrame, key: str, draws: int, seed: int = SEED) -> DataFrame:
     """Independent uniform draws, numbered from 1 in ``draw``. An empty table gives no rows."""
-    generator = random.Random(seed)
-    population = rows.count()
-    picks = [(draw, generator.randint(1, population)) for draw in range(1, draws + 1) if population]
-    wanted = small_table(rows.sparkSession, picks, "draw int, _rank bigint")
-    ranked = with_rank(rows.select(key), [], [shuffle_key(key, "draws", seed), key], "_rank")
-    drawn = ranked.join(F.broadcast(wanted), "_rank").select("draw", key)
+    generator, shuffle = random.Random(seed), Shuffle(rows, key, None, "draws", seed)
+    picks = {name: [generator.randrange(size) for _ in range(draws)] for name, size in shuffle.class_sizes.items()}
+    found = shuffle.rows_at(picks)
+    keys = [found[name, position][1] for name, listed in picks.items() for position in listed]
+    schema = f"draw int, {quoted(key)} {rows.schema[key].dataType.simpleString()}"
+    drawn = small_table(rows.sparkSession, enumerate(keys, 1), schema)
     return rows.join(F.broadcast(drawn), key).select("draw", *rows.columns)

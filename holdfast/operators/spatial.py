@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import geo
-from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.operators.joins import broadcast_limit, fits_broadcast, join_lookup, salted_join
 from holdfast.sources.storage import checkpoint, materialize
 
 _LEVELS = 7
@@ -30,6 +30,7 @@ _SOUTH_POLE = -geo.MAX_LATITUDE * geo.TICKS_PER_DEGREE
 _ANTIMERIDIAN = -geo.MAX_LONGITUDE * geo.TICKS_PER_DEGREE
 # Keeps places that tie in exact arithmetic but not in the rounded box distances.
 _SLACK = 1e-9
+_BYTES_PER_PART = 64
 
 
 def place_id(latitude: str, longitude: str) -> Column:
@@ -108,12 +109,25 @@ def _start(places: DataFrame, space: Sphere | Plane) -> DataFrame:
     return distinct.repartition(tasks, "place").withColumns(space.axes("place"))
 
 
-def _open(frontier: DataFrame, cells: DataFrame, level: int) -> DataFrame:
+def _level_of_cell() -> Column:
+    return F.shiftright("cell", 2 * _BITS_PER_COORDINATE)
+
+
+def _large_levels(cells: DataFrame) -> set[int]:
+    """The grids that are too large to broadcast. Coarse ones have few cells, however many places there are."""
+    if fits_broadcast(cells):
+        return set()
+    sizes = cells.groupBy(_level_of_cell()).agg(F.sum(F.size("parts")) * _BYTES_PER_PART).collect()
+    return {level for level, size in sizes if size > broadcast_limit(cells.sparkSession)}
+
+
+def _open(frontier: DataFrame, cells: DataFrame, level: int, large_levels: set[int]) -> DataFrame:
     """Replace each cell by its parts. Rows that name no cell pass through with a null ``part``."""
-    if not fits_broadcast(cells):
-        frontier = checkpoint(frontier)
-        cells = cells.filter(F.shiftright("cell", 2 * _BITS_PER_COORDINATE) == level)
-    opened = join_lookup(frontier, cells, ["cell"], spread_by=["place"])
+    if level in large_levels:
+        opened = salted_join(checkpoint(frontier), cells.filter(_level_of_cell() == level), ["cell"], ["place"])
+    else:
+        # All small grids share one broadcast.
+        opened = frontier.join(F.broadcast(cells.filter(~_level_of_cell().isin(large_levels))), "cell", "left")
     return opened.select(*frontier.columns, F.explode_outer("parts").alias("part"))
 
 
@@ -137,11 +151,12 @@ def weight_within(places: DataFrame, cells: DataFrame, radius_km: float) -> Data
     counted = F.when(settled, F.col("weight")).when(far <= chord, F.col("part.weight")).otherwise(0).alias("weight")
     total = F.sum("weight").alias("weight")
 
+    large_levels = _large_levels(cells)
     frontier = _start(places, Sphere()).withColumn("weight", F.lit(0))
     for level in range(_LEVELS, 0, -1):
-        in_reach = _open(frontier, cells, level).filter(settled | (near <= chord))
+        in_reach = _open(frontier, cells, level, large_levels).filter(settled | (near <= chord))
         frontier = in_reach.select("place", *axes, undecided, counted)
-        if not fits_broadcast(cells):
+        if level - 1 in large_levels:
             frontier = frontier.groupBy("place", *axes, "cell").agg(total)
     return materialize(frontier.groupBy("place").agg(total))
 
@@ -174,10 +189,11 @@ def nearest_members(
     in_reach = F.col("near") <= F.col("reach") + _SLACK
 
     unknown = {"weight": F.lit(0), "near": F.lit(0.0), "far": F.lit(math.inf), "reach": F.lit(math.inf)}
+    large_levels = _large_levels(cells)
     frontier = _start(places, space).withColumns(unknown)
     for level in range(_LEVELS, 0, -1):
-        opened = _open(frontier, cells, level).select("place", *axes, "reach", *candidates).filter(in_reach)
-        frontier = opened.withColumn("reach", reach).filter(in_reach)
+        opened = _open(frontier, cells, level, large_levels).select("place", *axes, "reach", *candidates)
+        frontier = opened.filter(in_reach).withColumn("reach", reach).filter(in_reach)
 
     reached = frontier.select("place", "cell")
     if not fits_broadcast(members):

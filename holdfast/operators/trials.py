@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import nan_to_null, ratio, whole_quotient
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.ordering import top_k, with_running
+from holdfast.sources.storage import checkpoint
 
 COMPLETE = "COMPLETE"
 
@@ -101,7 +102,7 @@ def early_stopping(
     watched = nan_to_null(monitor)
     contender = F.struct(watched.alias("watched"), F.bitwise_not(step).alias("earliness"), kept.alias("kept"))
     steps = history.select(run, step, F.lit(1).alias("logged"), F.when(watched.isNotNull(), contender).alias("best"))
-    walk = with_running(steps, [run], [step], sums=["logged"], maxima=["best"])
+    walk = checkpoint(with_running(steps, [run], [step], sums=["logged"], maxima=["best"]))
 
     # A reign is an improving step with the stale ones after it. Steps before the first improvement are all stale.
     improved_at = F.min("logged_so_far") - F.col("reign").isNull().cast("int")

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.encoding import OrdinalEncoder
 from holdfast.ml.imputation import MeanImputer
-from holdfast.ml.isolation import AnomalyScores, IsolationForest, OutlierCutter
+from holdfast.ml.isolation import IsolationForest, OutlierCutter
 from holdfast.operators.attribution import rank_features, shapley_values
+from holdfast.operators.distributions import pair_counts
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import box_figures
 from holdfast.sources.storage import checkpoint
-from holdfast.telecom.customers import SERVICE, labelled_customers
+from holdfast.telecom.customers import SERVICE, STATUS, labelled_customers
 from holdfast.telecom.features import CATEGORY_ORDERS, LEAKING_FEATURE
 from holdfast.telecom.schema import KEY, MEASURES, TARGET
 from holdfast.telecom.workspace import Workspace
 
 ANOMALY_MEASURES = [name for name in MEASURES if name != LEAKING_FEATURE]
 ANOMALY_FEATURES = [*ANOMALY_MEASURES, *CATEGORY_ORDERS]
+_ANOMALY_INPUTS = ("demographics", SERVICE, STATUS)
 
 
 def find_anomalies(customers: DataFrame) -> tuple[PipelineModel, DataFrame]:
@@ -36,10 +38,25 @@ def usual_box_figures(scored: DataFrame) -> DataFrame:
     return box_figures(scored.filter(F.col("outlier_label") == 0).select("original.*"), ANOMALY_MEASURES)
 
 
-def anomaly_reasons(forest: AnomalyScores, scored: DataFrame) -> DataFrame:
+def box_figures_by_flag(scored: DataFrame) -> DataFrame:
+    """`anomaly_profile` for any scored customers."""
+    return box_figures(scored.select("outlier_label", "original.*"), ANOMALY_MEASURES, by=["outlier_label"])
+
+
+def flagged_pair_counts(scored: DataFrame) -> DataFrame:
+    """`anomaly_pair_counts` for any scored customers."""
+    by_flag = pair_counts(scored.select("outlier_label", "original.*"), ANOMALY_MEASURES, by=["outlier_label"])
+    return by_flag.groupBy("var_1", "var_2", "bin_1", "bin_2").agg(
+        F.sum("customers").alias("customers"), F.sum(F.col("customers") * F.col("outlier_label")).alias("flagged")
+    )
+
+
+def anomaly_reasons(detector: PipelineModel, scored: DataFrame) -> DataFrame:
     """Shapley values of each flagged customer's path length, against a background of all scored customers."""
     flagged = scored.filter(F.col("outlier_label") == 1)
-    return shapley_values(flagged, KEY, ANOMALY_FEATURES, forest.score_inputs, scored).select(
+    *_, forest, _ = detector.stages
+    values = shapley_values(flagged, KEY, ANOMALY_FEATURES, forest.score_inputs, scored, predict=forest.path_lengths())
+    return values.select(
         KEY,
         "feature",
         "contribution",
@@ -52,18 +69,28 @@ def anomaly_reasons(forest: AnomalyScores, scored: DataFrame) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each labelled customer is and flag the most unusual 2%.
 
-    Publishes the fitted detector, and box-plot figures of the measures without the flagged customers.
+    Publishes the fitted detector, the scored customers, and box-plot figures without the flagged ones.
     """
     workspace = Workspace(spark, data_dir)
     detector, scored = find_anomalies(labelled_customers(workspace, SERVICE))
-    workspace.publish("anomaly_scores", model=detector, box_figures=usual_box_figures(scored))
+    parts = {"model": detector, "customers": scored, "box_figures": usual_box_figures(scored)}
+    workspace.publish("anomaly_scores", _ANOMALY_INPUTS, **parts)
     return scored.select(KEY, "score", "decision", "outlier_label")
 
 
+def scored_customers(workspace: Workspace) -> DataFrame:
+    """The customers that `anomaly_scores` published for the current tables."""
+    return workspace.spark.read.parquet(f"{workspace.reuse(anomaly_scores, _ANOMALY_INPUTS)}/customers")
+
+
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of every measure for flagged and for usual customers, to see what sets them apart."""
-    _, scored = find_anomalies(labelled_customers(Workspace(spark, data_dir), SERVICE))
-    return box_figures(scored.select("outlier_label", "original.*"), ANOMALY_MEASURES, by=["outlier_label"])
+    return box_figures_by_flag(scored_customers(Workspace(spark, data_dir)))
+
+
+def anomaly_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the flagged customers lie among the others, in ten by ten bins for every pair of measures."""
+    return flagged_pair_counts(scored_customers(Workspace(spark, data_dir)))
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +99,8 @@ def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     Publishes the features ranked by mean absolute contribution.
     """
     workspace = Workspace(spark, data_dir)
-    detector, scored = find_anomalies(labelled_customers(workspace, SERVICE))
-    *_, forest, _ = detector.stages
-    reasons = checkpoint(anomaly_reasons(forest, scored))
+    folder = workspace.reuse(anomaly_scores, _ANOMALY_INPUTS)
+    detector, scored = PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/customers")
+    reasons = checkpoint(anomaly_reasons(detector, scored))
     workspace.publish("explain_anomalies", feature_ranking=rank_features(reasons))
     return reasons

@@ -1,11 +1,13 @@
 """Reports on the logged scores of earlier models, and on the logs of their searches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import utc_month
 from holdfast.operators import evaluation, trials
-from holdfast.operators.ordering import report_rank, with_rank
+from holdfast.operators.ordering import report_rank
 from holdfast.telecom.customers import SERVICE, STATUS, outcome, tenure_cohort
 from holdfast.telecom.schema import BOOSTED_STUDY, KEY, NO_YES, TARGET
 from holdfast.telecom.workspace import Workspace
@@ -26,13 +28,27 @@ def _scored(spark: SparkSession, data_dir: str, column: str = "split") -> DataFr
     return _valid_scores(scores, column).join(outcomes, KEY)
 
 
-def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion matrix and basic metrics at the thresholds 0.4, 0.5 and 0.6."""
-    metrics = evaluation.threshold_metrics(_scored(spark, data_dir), MODEL_AND_SPLIT, [0.4, 0.5, 0.6]).drop("step")
+def metrics_by_percent(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`confusion_metrics` for any scored rows."""
+    metrics = evaluation.threshold_metrics(scored, groups, [0.4, 0.5, 0.6]).drop("step")
     in_percent = metrics.withColumn("threshold", F.rint(F.col("threshold") * 100).cast("int"))
     return in_percent.withColumnRenamed("threshold", "threshold_pct")
 
 
+def weighted_sweep(workspace: Workspace, scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`threshold_sweep` for any scored rows."""
+    best = trials.best_trial(workspace.table("tuning_trials"), BOOSTED_STUDY)
+    weight = best.params.get("scale_pos_weight", 1.0) if best else 1.0
+    thresholds = [round(0.4 + 0.3 * step / 99, 10) for step in range(100)]
+    sweep = evaluation.sweep_thresholds(scored, groups, thresholds, weight)
+    return sweep.withColumn("is_top_five", F.col("rank") <= 5).drop("rank")
+
+
+def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's confusion matrix and basic metrics at the thresholds 0.4, 0.5 and 0.6."""
+    return metrics_by_percent(_scored(spark, data_dir), MODEL_AND_SPLIT)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of each model and split."""
     return evaluation.roc_points(_scored(spark, data_dir), MODEL_AND_SPLIT)
@@ -62,11 +78,7 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try 100 thresholds from 0.4 to 0.7, weighting churners as the best boosted trial did, and mark the best five."""
-    best = trials.best_trial(Workspace(spark, data_dir).table("tuning_trials"), BOOSTED_STUDY)
-    weight = best.params.get("scale_pos_weight", 1.0) if best else 1.0
-    thresholds = [round(0.4 + 0.3 * step / 99, 10) for step in range(100)]
-    sweep = evaluation.sweep_thresholds(_scored(spark, data_dir), MODEL_AND_SPLIT, thresholds, weight)
-    return sweep.withColumn("is_top_five", F.col("rank") <= 5).drop("rank")
+    return weighted_sweep(Workspace(spark, data_dir), _scored(spark, data_dir), MODEL_AND_SPLIT)
 
 
 def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +95,8 @@ def segment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each model's customers into tiers, riskiest first, and publish the offer and review lists."""
     workspace = Workspace(spark, data_dir)
-    tiered = _valid_scores(workspace.table("model_scores")).withColumn("tier", evaluation.risk_tier())
-    ranked = with_rank(tiered, ["model_name", "tier"], [F.desc("probability"), KEY], "priority", size="tier_size")
-    offers, reviews = ranked.filter(F.col("tier") == "offer"), ranked.filter(F.col("tier") == "review")
-    workspace.publish("risk_tiers", offer_list=offers, review_list=reviews)
+    ranked = evaluation.in_work_order(_valid_scores(workspace.table("model_scores")), KEY, ["model_name"])
+    workspace.publish("risk_tiers", **evaluation.work_lists(ranked))
     return ranked
 
 

@@ -9,7 +9,7 @@ from holdfast.ml.scaling import Standardization
 from holdfast.operators import attribution
 from holdfast.operators.ordering import report_rank
 from holdfast.plans.features import model_sets
-from holdfast.plans.training import current_tuned_model, fit_tuned_model, part
+from holdfast.plans.training import current_tuned_model, part
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 from holdfast.telecom.features import MODEL_FEATURES
@@ -25,8 +25,8 @@ def _tuned_model(spark: SparkSession, data_dir: str) -> tuple[BoostedModel, Data
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the tuned trees and rank their inputs by their share of the gain from all splits."""
-    model, _ = fit_tuned_model(Workspace(spark, data_dir))
+    """Rank the inputs of the tuned trees by their share of the gain from all splits."""
+    model = current_tuned_model(Workspace(spark, data_dir))
     return (
         small_table(spark, model.importances.items(), "feature string, importance double")
         .withColumn("importance_rank", report_rank("importance", "feature"))
@@ -58,7 +58,9 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each dev customer's churn probability among the inputs, and rank the reasons per customer and overall."""
     model, sets, _ = _tuned_model(spark, data_dir)
-    values = attribution.shapley_values(part(sets, "dev"), KEY, MODEL_FEATURES, model.score_inputs, part(sets, "train"))
+    unused = [name for name, importance in model.importances.items() if importance == 0]
+    dev, train = part(sets, "dev"), part(sets, "train")
+    values = attribution.shapley_values(dev, KEY, MODEL_FEATURES, model.score_inputs, train, unused=unused)
     ranked = values.withColumn("reason_rank", report_rank(F.abs("contribution"), "feature", within=[KEY]))
     reasons = checkpoint(ranked.withColumnRenamed("output", "probability"))
     per_feature = attribution.rank_features(reasons)

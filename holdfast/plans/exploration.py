@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from holdfast.operators import distributions, profiling, quantiles, rates
 from holdfast.operators.association import all_pairs, correlation_matrix, mutual_information, phik
 from holdfast.operators.sampling import with_split
-from holdfast.plans import anomalies, association, churn, geography, imputation, profile
+from holdfast.plans import anomalies, association, churn, geography, imputation, profile, segments
 from holdfast.session import run_concurrently
-from holdfast.sources.storage import materialize, write_table
+from holdfast.sources.storage import materialize, scratch_scope, write_table
 from holdfast.telecom import schema
 from holdfast.telecom.customers import full_view, only_labelled, structure
 from holdfast.telecom.schema import KEY, MEASURES, TARGET
@@ -19,22 +19,19 @@ from holdfast.telecom.workspace import Workspace
 
 Report = Callable[[DataFrame], DataFrame]
 
-
-def _flagged_customers(customers: DataFrame) -> DataFrame:
-    _, scored = anomalies.find_anomalies(customers)
-    return scored.filter(F.col("outlier_label") == 1).select(KEY, TARGET, "score", "original.*")
-
-
 # Reports on the uncleaned view of all customers.
 VIEW_REPORTS: dict[str, Report] = {
     "missing_values": profiling.gap_profile,
     "column_roles": partial(profiling.column_roles, key=KEY),
+    "value_counts": partial(profiling.frequencies, columns=profile.CATEGORIES),
 }
 # Reports on the train customers only, so that no finding is shaped by the rows that later judge the models.
 TRAIN_REPORTS: dict[str, Report] = {
-    "age_imputation_errors": lambda rows: imputation.errors_by_age_band(imputation.refill_hidden_ages(rows)),
-    "income_imputation_shift": imputation.income_shift,
-    "anomalies": _flagged_customers,
+    "income_imputation_shift": lambda rows: imputation.describe_sets(imputation.income_sets(rows)),
+    "age_imputation_shift": lambda rows: imputation.describe_sets(imputation.age_sets(rows)),
+    "imputation_charts": imputation.imputation_charts,
+    "missing_income_neighbors": geography.neighbors_without_income,
+    "collinear_pairs": association.redundant_pairs,
     "feature_decisions": association.decide_features,
     "churn_trends": churn.trends,
     "churn_by_neighbors": geography.density_rates,
@@ -58,6 +55,18 @@ TRAIN_REPORTS: dict[str, Report] = {
     "charge_composition": partial(distributions.bin_composition, measure="monthly_charge", category="internet_type"),
     "tenure_cohorts": churn.cohort_summaries,
 }
+# Reports on the train customers whose ages were hidden and filled again.
+REFILL_REPORTS: dict[str, Report] = {
+    "age_imputation_errors": imputation.errors_by_age_band,
+    "age_imputation_joint": imputation.true_against_imputed,
+}
+# Reports on the train customers with their anomaly scores.
+ANOMALY_REPORTS: dict[str, Report] = {
+    "anomalies": lambda rows: rows.filter("outlier_label = 1").select(KEY, TARGET, "score", "original.*"),
+    "anomaly_box_figures": anomalies.box_figures_by_flag,
+    "anomaly_pair_counts": anomalies.flagged_pair_counts,
+    "customer_map": lambda rows: segments.on_map(rows).select(KEY, TARGET, "outlier_label", "x", "y"),
+}
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +75,24 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table of contents: each published table's name and row count.
     """
     workspace = Workspace(spark, data_dir)
-    view = materialize(full_view(workspace))
-    with workspace.publishing("exploration_report") as folder:
+    with workspace.publishing("exploration_report") as folder, scratch_scope(spark):
+        view = materialize(full_view(workspace))
 
         def write(name: str, report: Report, rows: DataFrame) -> tuple[str, DataFrame]:
             return name, write_table(report(rows), f"{folder}/{name}")
 
         customers = write_table(with_split(only_labelled(structure(view)), KEY, TARGET), f"{folder}/customers", "split")
         train = customers.filter(F.col("split") == "train")
-        tasks = [partial(write, *report, train) for report in TRAIN_REPORTS.items()]
-        tasks += [partial(write, *report, view) for report in VIEW_REPORTS.items()]
+        fits = [partial(fit, train) for fit in (anomalies.find_anomalies, imputation.refill_hidden_ages)]
+        (detector, scored), refilled = run_concurrently(spark, fits)
+        reasons = {"anomaly_reasons": partial(anomalies.anomaly_reasons, detector)}
+        sections = [
+            (TRAIN_REPORTS, train),
+            (reasons | ANOMALY_REPORTS, scored),
+            (REFILL_REPORTS, refilled),
+            (VIEW_REPORTS, view),
+        ]
+        tasks = [partial(write, *report, rows) for reports, rows in sections for report in reports.items()]
         tables = [("customers", customers), *run_concurrently(spark, tasks)]
     contents = [rows.select(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in tables]
     return reduce(DataFrame.union, contents)

@@ -14,7 +14,7 @@ from holdfast.ml.encoding import CategoryIndexer, Flags, OrdinalEncoder, RareCat
 from holdfast.ml.imputation import MedianImputer
 from holdfast.ml.scaling import FrequentValueCapper, QuantileBinner, Standardization, StandardScaler
 from holdfast.operators.sampling import fold_number
-from holdfast.sources.storage import checkpoint, write_table
+from holdfast.sources.storage import checkpoint, scratch_scope, write_table
 from holdfast.sources.versions import write_parts
 from holdfast.telecom import features, schema
 from holdfast.telecom.customers import (
@@ -128,7 +128,7 @@ def age_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish train, dev and test sets of 38 scaled model inputs, and the stages fitted on the train rows."""
     workspace = Workspace(spark, data_dir)
-    with workspace.publishing("build_model_sets", made_from=STORED_TABLES) as folder:
+    with workspace.publishing("build_model_sets", made_from=STORED_TABLES) as folder, scratch_scope(spark):
         customers = features.split_features(workspace)
         model, sets = features.fit_features(customers, F.col("split") == "train", keep=["split"])
         write_parts(spark, folder, {"model": model, "scaling": model.stages[-1]})

@@ -71,12 +71,16 @@ def training_neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter.transform(customers).select(KEY, NEIGHBORS)
 
 
-def missing_income_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether customers without an area income cluster: each one's nearest such neighbour, and those within 20 km."""
-    customers = labelled_customers(Workspace(spark, data_dir), LOCATION, INCOME).filter(F.col("median_income").isNull())
-    located = checkpoint(with_coordinates(customers).select(*_POSITION)).dropna()
+def neighbors_without_income(customers: DataFrame) -> DataFrame:
+    """`missing_income_neighbors` for any labelled customers with parsed coordinates."""
+    located = checkpoint(customers.filter(F.col("median_income").isNull()).select(*_POSITION)).dropna()
     nearby = "neighbors_within_20km"
     counted = NeighborCounter(nearby, radius_km=20, training_marker=TARGET).fit(located).transform(located)
     return with_nearest_other(counted, KEY).select(
         KEY, f"nearest_{KEY}", "distance_km", nearby, (F.col(nearby) == 0).alias("is_isolated")
     )
+
+
+def missing_income_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers without an area income cluster: each one's nearest such neighbour, and those within 20 km."""
+    return neighbors_without_income(with_coordinates(labelled_customers(Workspace(spark, data_dir), LOCATION, INCOME)))

@@ -1,22 +1,29 @@
 """Filling missing incomes and ages, and checking how well that works."""
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml import Pipeline
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.numeric import clip
+from holdfast.functions.text import relabel
 from holdfast.ml.encoding import OrdinalEncoder
 from holdfast.ml.imputation import ForestImputer, MedianImputer, NeighborImputer
+from holdfast.operators.distributions import density_curves, full_histograms
 from holdfast.operators.quantiles import summarize, tally
 from holdfast.operators.rows import melt, with_all_names
 from holdfast.operators.sampling import is_hidden
 from holdfast.plans.features import fit_and_apply
+from holdfast.session import run_concurrently
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 from holdfast.telecom.customers import (
     INCOME,
     LOCATION,
+    NO_INTERNET,
     SERVICE,
     STATUS,
     all_customers,
@@ -37,8 +44,14 @@ def _age_forest(bounds: tuple[float, float] | None = None) -> Pipeline:
     return Pipeline(stages=[codes, ForestImputer("age", AGE_PREDICTORS, KEY, bounds=bounds)])
 
 
-def distribution_shift(filled: DataFrame, column: str, was_missing: Column) -> DataFrame:
-    """Describe a filled column's observed, imputed and completed values, and what a median fill would give."""
+def _age_inputs(customers: DataFrame, *extra: Column | str) -> DataFrame:
+    """Key, age and predictors of stored or structured customers, with one label for having no internet."""
+    stored_labels = customers.withColumn("internet_type", relabel("internet_type", {NO_INTERNET: "None"}))
+    return checkpoint(stored_labels.select(KEY, "age", *AGE_PREDICTORS, F.isnull("age").alias("was_missing"), *extra))
+
+
+def value_sets(filled: DataFrame, column: str, was_missing: Column) -> DataFrame:
+    """A filled column as its ``observed``, ``imputed`` and ``completed`` values, and ``median_filled`` to compare."""
     rows = checkpoint(
         filled.select(
             F.when(~was_missing, F.col(column)).alias("observed"),
@@ -46,32 +59,66 @@ def distribution_shift(filled: DataFrame, column: str, was_missing: Column) -> D
             F.col(column).alias("completed"),
         )
     ).withColumn("median_filled", F.col("observed"))
-    value_sets = melt(MedianImputer(["median_filled"]).fit(rows).transform(rows), rows.columns, name="value_set")
-    summary = summarize(tally(value_sets, ["value_set"]), ["value_set"])
-    return with_all_names(summary, "value_set", rows.columns, {"n": 0})
+    return MedianImputer(["median_filled"]).fit(rows).transform(rows)
 
 
-def income_shift(customers: DataFrame) -> DataFrame:
-    """`income_imputation_shift` for any set of customers with parsed coordinates."""
+def income_sets(customers: DataFrame) -> DataFrame:
+    """The `value_sets` of area income, for customers with parsed coordinates."""
     rows = checkpoint(customers.select(KEY, *_INCOME_INPUTS))
     filled = NeighborImputer("median_income", KEY, origin="origin").fit(rows).transform(rows)
-    return distribution_shift(filled, "median_income", F.col("origin") != "observed")
+    return value_sets(filled, "median_income", F.col("origin") != "observed")
+
+
+def age_sets(customers: DataFrame) -> DataFrame:
+    """The `value_sets` of age, with fills kept to `ADULT_AGES`."""
+    rows = _age_inputs(customers)
+    return value_sets(_age_forest(ADULT_AGES).fit(rows).transform(rows), "age", F.col("was_missing"))
+
+
+def describe_sets(sets: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of each of the `value_sets`."""
+    summary = summarize(tally(melt(sets, sets.columns, name="value_set"), ["value_set"]), ["value_set"])
+    return with_all_names(summary, "value_set", sets.columns, {"n": 0})
+
+
+def chart_sets(sets: DataFrame) -> DataFrame:
+    """The points of a ``histogram`` and of a ``density`` curve for each of the `value_sets`, and its size ``n``."""
+    histograms = full_histograms(sets, sets.columns).select("measure", F.lit("histogram"), "bin", "lower_edge", "count")
+    densities = density_curves(sets, sets.columns).select("measure", F.lit("density"), "grid_point", "x", "density")
+    size = F.sum(F.when(F.col("chart") == "histogram", F.col("y"))).over(Window.partitionBy("value_set"))
+    points = histograms.union(densities).toDF("value_set", "chart", "point", "x", "y")
+    return points.select("value_set", "chart", "point", size.cast("long").alias("n"), "x", "y")
+
 
+def imputation_charts(customers: DataFrame) -> DataFrame:
+    """`imputation_distributions` for any set of customers with parsed coordinates."""
 
-def age_shift(customers: DataFrame) -> DataFrame:
-    """`age_imputation_shift` for any set of customers."""
-    rows = checkpoint(customers.select(KEY, "age", *AGE_PREDICTORS, F.isnull("age").alias("was_missing")))
-    return distribution_shift(_age_forest(ADULT_AGES).fit(rows).transform(rows), "age", F.col("was_missing"))
+    def adult_age_sets(rows: DataFrame) -> DataFrame:
+        return age_sets(rows).withColumn("completed", clip("completed", *ADULT_AGES))
+
+    def charts(measure: str, make_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return chart_sets(make_sets(customers)).select(F.lit(measure).alias("measure"), "*")
+
+    both = [partial(charts, "median_income", income_sets), partial(charts, "age", adult_age_sets)]
+    return DataFrame.union(*run_concurrently(customers.sparkSession, both))
 
 
 def refill_hidden_ages(customers: DataFrame, share: Fraction = Fraction(1, 5)) -> DataFrame:
     """Hide a share of the known ages and return them with the ``forest`` and ``median`` fills learnt from the rest."""
-    rows = checkpoint(customers.select(KEY, "age", *AGE_PREDICTORS).dropna(subset="age"))
+    senior = F.when(F.col("senior").isin(NO_YES), F.col("senior")).otherwise("other")
+    rows = _age_inputs(customers.dropna(subset="age"), senior.alias("senior_group"))
     hidden = is_hidden(rows, KEY, share)
     visible_age = F.when(~hidden, F.col("age"))
     masked = rows.withColumns({"true_age": F.col("age"), "age": visible_age, "median": visible_age})
     model = Pipeline(stages=[MedianImputer(["median"]), _age_forest(ADULT_AGES)]).fit(masked)
-    return model.transform(masked.filter(hidden)).select(KEY, "true_age", F.col("age").alias("forest"), "median")
+    refilled = model.transform(masked.filter(hidden))
+    return refilled.select(KEY, "senior_group", "true_age", F.col("age").alias("forest"), "median")
+
+
+def true_against_imputed(refilled: DataFrame) -> DataFrame:
+    """The customers of `refill_hidden_ages` by senior status, true age and the forest's fill in whole years."""
+    cells = [F.col("senior_group").alias("senior"), "true_age", F.rint("forest").cast("int").alias("imputed_age")]
+    return refilled.groupBy(*cells).agg(F.count("*").alias("customers"))
 
 
 def errors_by_age_band(refilled: DataFrame) -> DataFrame:
@@ -98,7 +145,8 @@ def knn_impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_imputation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filling incomes from neighbours changes their distribution, against a median fill."""
-    return income_shift(with_coordinates(labelled_customers(Workspace(spark, data_dir), LOCATION, INCOME)))
+    customers = with_coordinates(labelled_customers(Workspace(spark, data_dir), LOCATION, INCOME))
+    return describe_sets(income_sets(customers))
 
 
 def forest_impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +155,7 @@ def forest_impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
     Publishes the fitted imputer and the importance of each predictor.
     """
     workspace = Workspace(spark, data_dir)
-    customers = all_customers(workspace, SERVICE, STATUS)
-    rows = checkpoint(customers.select(KEY, TARGET, "age", *AGE_PREDICTORS, F.isnull("age").alias("was_missing")))
+    rows = _age_inputs(all_customers(workspace, SERVICE, STATUS), TARGET)
     model = _age_forest().fit(only_labelled(rows))
     return workspace.publish(
         "forest_impute_age",
@@ -120,7 +167,7 @@ def forest_impute_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_imputation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filling ages with the forest changes their distribution, against a median fill."""
-    return age_shift(labelled_customers(Workspace(spark, data_dir), SERVICE))
+    return describe_sets(age_sets(labelled_customers(Workspace(spark, data_dir), SERVICE)))
 
 
 def age_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +178,14 @@ def age_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     refilled = refill_hidden_ages(labelled_customers(workspace, SERVICE))
     return errors_by_age_band(workspace.publish("age_imputation_error", hidden_ages=refilled)["hidden_ages"])
+
+
+def age_imputation_joint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers that `age_imputation_error` hides by true and imputed age, to see where fills go wrong."""
+    return true_against_imputed(refill_hidden_ages(labelled_customers(Workspace(spark, data_dir), SERVICE)))
+
+
+def imputation_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms and densities of area income and age before and after filling their gaps, against a median fill."""
+    customers = labelled_customers(Workspace(spark, data_dir), LOCATION, SERVICE, INCOME)
+    return imputation_charts(with_coordinates(customers))

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import constant
+from holdfast.functions.text import csv_fields, file_order, recode
 from holdfast.operators import records
 from holdfast.operators.constraints import foreign_key_violations, with_parent_flag
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.rows import last_per_key
-from holdfast.sources.census import INCOME_ROWS, figures_by_zip
-from holdfast.sources.csv_files import write_csv
+from holdfast.plans.quality import broken_constraints
+from holdfast.sources import storage, versions
+from holdfast.sources.census import INCOME_ROWS, figures_by_zip, read_sheets
+from holdfast.sources.csv_files import read_lines, write_csv
 from holdfast.sources.storage import checkpoint, materialize
 from holdfast.telecom.customers import (
     INCOME,
@@ -30,23 +35,75 @@ def census_income_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_csv(income.orderBy("zip_code"), f"{folder}/income")
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their verdicts, stored by table so that each table reads only its own."""
+    checked = checkpoint(records.with_faults(lines, STORED_TABLES))
+    destination = F.when(F.col("verdict") == "loaded", F.col("target_table")).otherwise("quarantine")
+    judged = records.with_verdicts(checked, STORED_TABLES).drop("fault").withColumn("destination", destination)
+    return materialize(judged, "destination")
+
+
+def _typed_tables(judged: DataFrame) -> dict[str, DataFrame]:
+    return {
+        name: judged.filter(F.col("destination") == name).select(*records.typed_columns(declared))
+        for name, declared in STORED_TABLES.items()
+    }
+
+
+def _quarantined(judged: DataFrame) -> DataFrame:
+    return judged.filter("destination = 'quarantine'").drop("fields", "destination")
+
+
 def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV lines into six new typed tables, and return every line's verdict.
 
     A line that breaks its table's shape, types or primary key goes to the quarantine instead.
     """
     workspace = Workspace(spark, data_dir)
-    checked = checkpoint(records.with_faults(workspace.table("import_lines").distinct(), STORED_TABLES))
-    judged = checkpoint(records.with_verdicts(checked, STORED_TABLES))
-    is_loaded = F.col("verdict") == "loaded"
-    tables = {
-        name: judged.filter(is_loaded & (F.col("target_table") == name)).select(*records.typed_columns(declared))
-        for name, declared in STORED_TABLES.items()
-    }
-    workspace.publish("typed_ingest", **tables, quarantine=judged.filter(~is_loaded).drop("fields", "fault"))
+    judged = _judged(workspace.table("import_lines").distinct())
+    workspace.publish("typed_ingest", **_typed_tables(judged), quarantine=_quarantined(judged))
     return judged.select(*records.LINE_KEY, "target_table", "row_key", "verdict")
 
 
+def load_deliveries(spark: SparkSession, input_dir: str, output_path: str) -> str:
+    """Build the six stored tables from a folder of CSV files, and return a data folder for the other jobs.
+
+    ``input_dir`` has a subfolder of deliveries for any of the tables, and may have census exports in ``census``.
+    Each line of a delivery is one record. Of the sound lines with one key the first is loaded, by the number in
+    the file's name and then by position. The census figures are merged into the income table.
+
+    The next version of ``output_path`` holds the tables, the ``violations`` of constraints in them, and a
+    ``quarantine`` with every rejected line, including all those of a file whose header does not fit its table.
+    """
+    if not storage.exists(spark, input_dir):
+        raise FileNotFoundError(f"No input at {input_dir}")
+    with versions.publish(spark, output_path) as folder, storage.scratch_scope(spark):
+        lines, misfits = _delivered_lines(spark, storage.glob(spark, f"{input_dir}/{{{','.join(STORED_TABLES)}}}"))
+        judged = _judged(lines)
+        tables = _typed_tables(judged)
+        release = figures_by_zip(read_sheets(spark, storage.glob(spark, f"{input_dir}/census")))
+        tables[INCOME] = merge_income(tables[INCOME], release).drop("change_kind")
+        written = versions.write_parts(spark, folder, {f"{name}.parquet": rows for name, rows in tables.items()})
+        columns = ["target_table", "file", "line_no", "line", "verdict"]
+        reports = {
+            "quarantine": _quarantined(judged).select(columns).union(misfits.select(columns)),
+            "violations": broken_constraints(dict(zip(tables, written.values()))),
+        }
+        versions.write_parts(spark, folder, reports)
+    return folder
+
+
+def _delivered_lines(spark: SparkSession, table_folders: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files whose header names their table's columns in order, and those of all other files."""
+    origin = {"target_table": F.split_part("file", F.lit("/"), F.lit(-2)), "file_id": file_order("file")}
+    lines = read_lines(spark, table_folders).withColumns(origin)
+    expected = recode("target_table", {name: constant(declared.names) for name, declared in STORED_TABLES.items()})
+    wrong_headers = lines.filter((F.col("line_no") == 0) & ~csv_fields("line").eqNullSafe(expected))
+    misfits = materialize(wrong_headers.select("file", F.lit("header").alias("verdict")))
+    marked = join_lookup(lines, misfits, ["file"], spread_by=["line_no"])
+    return marked.filter("verdict IS NULL").drop("verdict"), marked.dropna(subset="verdict")
+
+
 def schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a copy of the stored tables in which all keys hold, and return each location's fate.
 

@@ -19,6 +19,8 @@ from holdfast.telecom.customers import (
 from holdfast.telecom.schema import KEY, MEASURES, TARGET
 from holdfast.telecom.workspace import Workspace
 
+_OUTCOMES = ["customer_status", "churn_label", "churn_category", "churn_reason"]
+CATEGORIES = [*schema.FLAGS, "gender", "city", "zip_code", *schema.PLAN_CATEGORIES, *_OUTCOMES]
 PERCENTS = (0, 3, 10, 20, 50, 75, 90, 100)
 KEY_MEASURES = ["age", "cltv", "monthly_charge", "tenure_months", "total_charges"]
 DENSITY_MEASURES = ["age", "median_income", "monthly_charge", "total_charges"]
@@ -42,9 +44,7 @@ def cardinality_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of every uncleaned category value, which shows misspellings and the class balance."""
-    outcomes = ["customer_status", "churn_label", "churn_category", "churn_reason"]
-    columns = [*schema.FLAGS, "gender", "city", "zip_code", *schema.PLAN_CATEGORIES, *outcomes]
-    return profiling.frequencies(all_customers(Workspace(spark, data_dir), LOCATION, SERVICE, STATUS), columns)
+    return profiling.frequencies(all_customers(Workspace(spark, data_dir), LOCATION, SERVICE, STATUS), CATEGORIES)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks to run before loading or migrating anything."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,8 @@ FOREIGN_KEYS = [
 ]
 
 
-def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List every stored row that breaks a not-null, unique or foreign-key rule. If ``strict``, any is an error."""
-    tables = Workspace(spark, data_dir).tables(*STORED_TABLES)
+def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`constraint_check` for any six stored tables."""
 
     def listed(table: str, rule: str, column: str, rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -41,7 +41,12 @@ def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -
     for table, column, parent in FOREIGN_KEYS:
         orphans = constraints.foreign_key_violations(tables[table], tables[parent], column, unique=column == KEY)
         found.append(listed(table, f"fk_{parent}", column, orphans))
-    violations = reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, found)
+
+
+def constraint_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """List every stored row that breaks a not-null, unique or foreign-key rule. If ``strict``, any is an error."""
+    violations = broken_constraints(Workspace(spark, data_dir).tables(*STORED_TABLES))
     if strict:
         constraints.require_no_rows(violations, "Stored rows break constraints")
     return violations

@@ -1,10 +1,15 @@
-"""Scoring customer files in one batch."""
+"""Scoring customer files in one batch, and turning the scores into work lists."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.operators.evaluation import in_work_order, work_lists
+from holdfast.operators.rows import last_per_key, spread
 from holdfast.plans.training import current_model_path
 from holdfast.sources import versions
+from holdfast.sources.storage import materialize, scratch_scope, write_table
 from holdfast.telecom import scoring
+from holdfast.telecom.schema import KEY
 from holdfast.telecom.workspace import Workspace
 
 
@@ -22,15 +27,46 @@ def score_files(
     """Score the files at ``input_path`` with a saved model and return the predictions.
 
     They and the quarantine are published as the next version of ``output_path``, which supersedes earlier runs.
+    Every row names its file and the version of the model.
     """
-    rows = scoring.read_requests(spark, input_path, file_format)
-    results = scoring.score_rows(scoring.load_model(spark, model_path), rows)
-    with versions.publish(spark, output_path) as folder:
+    model = scoring.load_model(spark, model_path)
+    with versions.publish(spark, output_path) as folder, scratch_scope(spark):
+        results = scoring.score_rows(model, scoring.read_requests(spark, input_path, file_format))
         return versions.write_parts(spark, folder, results)["predictions"]
 
 
+def build_work_lists(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, file_format: str = "csv"
+) -> DataFrame:
+    """Score each customer's latest valid row at ``input_path``, and return the customers by tier and priority.
+
+    The next version of ``output_path`` holds all ``customers``, the ``offer_list``, the ``review_list`` and the rows
+    that were ``set_aside``, each with the version of the model.
+    """
+    model = scoring.load_model(spark, model_path)
+    with versions.publish(spark, output_path) as folder, scratch_scope(spark):
+        checked = scoring.check_rows(scoring.read_requests(spark, input_path, file_format))
+        checked = checked.withColumn("model_version", F.lit(model.version))
+        valid = scoring.typed_features(checked, scoring.TRACE_COLUMNS).dropna(subset=KEY)
+        latest = materialize(last_per_key(valid, [KEY], ["sent_at", *scoring.ROW_KEY]))
+        kept = [KEY, *scoring.ROW_KEY, *scoring.TRACE_COLUMNS, "probability"]
+        scored = model.pipeline.transform(spread(latest)).select(kept)
+        customers = write_table(in_work_order(materialize(scored), KEY), f"{folder}/customers")
+        reason = F.when(F.size("bad_cells") > 0, "bad_cells").when(F.isnull(KEY), "no_customer_id")
+        set_aside = checked.withColumn("reason", reason).dropna(subset="reason")
+        versions.write_parts(spark, folder, {**work_lists(customers), "set_aside": set_aside})
+    return customers
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row of the scoring files with the production model, training that first if need be."""
     workspace = Workspace(spark, data_dir)
-    model_path = current_model_path(workspace)
-    return score_files(spark, workspace.path("scoring_rows"), model_path, workspace.output("batch_score"), "parquet")
+    paths = workspace.path("scoring_rows"), current_model_path(workspace), workspace.output("batch_score")
+    return score_files(spark, *paths, "parquet").drop(*scoring.TRACE_COLUMNS)
+
+
+def retention_work_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers of the scoring files for offers and reviews, by the production model's latest verdict."""
+    workspace = Workspace(spark, data_dir)
+    paths = workspace.path("scoring_rows"), current_model_path(workspace), workspace.output("retention_work_lists")
+    return build_work_lists(spark, *paths, "parquet").drop("source_file", "model_version")

@@ -11,7 +11,7 @@ from holdfast.operators.evaluation import is_missed, is_probability
 from holdfast.operators.quantiles import summarize, tally
 from holdfast.operators.rates import churn_by
 from holdfast.operators.rows import melt
-from holdfast.plans.anomalies import find_anomalies
+from holdfast.plans.anomalies import scored_customers
 from holdfast.sources.storage import checkpoint
 from holdfast.telecom import schema
 from holdfast.telecom.customers import SERVICE, STATUS, labelled_customers
@@ -29,7 +29,8 @@ def _standardizing() -> list:
     return [StandardScaler(NUMERIC_FEATURES), ConstantFills(dict.fromkeys(NUMERIC_FEATURES, 0.0))]
 
 
-def _on_map(customers: DataFrame) -> DataFrame:
+def on_map(customers: DataFrame) -> DataFrame:
+    """Add ``x`` and ``y``, the two principal axes of the standardised measures."""
     return Pipeline(stages=[*_standardizing(), PrincipalAxes(NUMERIC_FEATURES)]).fit(customers).transform(customers)
 
 
@@ -41,7 +42,7 @@ def _logged_probabilities(workspace: Workspace, model_name: str) -> DataFrame:
 def customer_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each customer on the two principal axes of the standardised measures."""
     customers = labelled_customers(Workspace(spark, data_dir), SERVICE).select(KEY, TARGET, *NUMERIC_FEATURES)
-    return _on_map(checkpoint(customers)).select(KEY, TARGET, "x", "y")
+    return on_map(checkpoint(customers)).select(KEY, TARGET, "x", "y")
 
 
 def customer_map_cells(
@@ -49,8 +50,7 @@ def customer_map_cells(
 ) -> DataFrame:
     """Squares of `customer_map_2d` with their churners, anomalies and a model's misses, to see if these cluster."""
     workspace = Workspace(spark, data_dir)
-    _, scored = find_anomalies(labelled_customers(workspace, SERVICE))
-    mapped = _on_map(scored.select(KEY, TARGET, "outlier_label", "original.*"))
+    mapped = on_map(scored_customers(workspace).select(KEY, TARGET, "outlier_label", "original.*"))
     return churn_by(
         mapped.join(_logged_probabilities(workspace, model_name), KEY, "left"),
         [F.floor(F.col(axis) / cell_size).alias(f"{axis}_cell") for axis in "xy"],

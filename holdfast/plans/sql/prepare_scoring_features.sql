@@ -9,4 +9,4 @@ SELECT request_id, line_no, customer_id, age::DOUBLE AS age, senior, married, de
        premium_support, streaming_tv, streaming_movies, streaming_music, unlimited_data, contract, paperless_billing,
        payment_method, COLUMNS('^(monthly_charge|total_.*|satisfaction_score|cltv)$')::DOUBLE
 FROM checked_requests
-WHERE has_valid_inputs AND regexp_full_match(coalesce(satisfaction_score, '0'), ' *-?[0-9]+(\.[0-9]+)? *')
+WHERE has_valid_inputs

@@ -7,7 +7,7 @@ SELECT r.*, north.ticks / 1e5 AS lat, east.ticks / 1e5 AS lon,
            AND contract IN ('Month-to-Month', 'One Year', 'Two Year')
            AND len([cell FOR cell IN [age, number_of_dependents, zip_population, median_income, n_refferals, tenure_months,
                                       avg_monthly_gb_download, monthly_charge, total_charges, total_refunds, total_extra_data_charges,
-                                      total_long_dist_charges, total_revenue, cltv]
+                                      total_long_dist_charges, total_revenue, satisfaction_score, cltv]
                     IF NOT regexp_full_match(cell, ' *-?[0-9]+(\.[0-9]+)? *')]) = 0
            AND (latitude IS NULL OR north.size <= 90)
            AND (longitude IS NULL OR east.size <= 180), false) AS has_valid_inputs

@@ -10,21 +10,21 @@ from holdfast.errors import NotEnoughDataError
 from holdfast.ml.boosting import BoostedModel, BoostedTrees
 from holdfast.ml.network import NeuralNetwork
 from holdfast.ml.search import network_settings
-from holdfast.ml.stage import Learner
+from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.evaluation import model_metrics, roc_auc
 from holdfast.operators.ordering import top_k
 from holdfast.operators.sampling import fold_number
 from holdfast.operators.trials import Trial, best_trial
 from holdfast.plans.features import model_sets
 from holdfast.session import run_concurrently
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.storage import checkpoint, scratch_scope
 from holdfast.telecom.features import MODEL_FEATURES, fit_features, labelled_features, split_features
 from holdfast.telecom.schema import BOOSTED_STUDY, KEY, NEURAL_STUDY, STORED_TABLES, TARGET
 from holdfast.telecom.scoring import load_model
 from holdfast.telecom.workspace import Workspace
 
 FOLDS = 5
-_MODEL_INPUTS = (*STORED_TABLES, "tuning_trials")
+MODEL_INPUTS = (*STORED_TABLES, "tuning_trials")
 _SCORE_COLUMNS = [KEY, "split", TARGET, "probability", "prediction"]
 
 
@@ -50,13 +50,6 @@ def tuned_trees(trial: Trial) -> BoostedTrees:
     return BoostedTrees.from_trial(MODEL_FEATURES, KEY, trial.params)
 
 
-def fit_tuned_model(workspace: Workspace) -> tuple[BoostedModel, DataFrame]:
-    """Trees with the best logged parameters, fitted on the train set, and all three model sets."""
-    learner = tuned_trees(winning_trial(workspace))
-    sets, _ = model_sets(workspace)
-    return learner.fit(part(sets, "train")), sets
-
-
 def fold_sets(customers: DataFrame) -> list[DataFrame]:
     """For each fold, the model inputs of all customers, made by stages that were fitted without that fold."""
     folded = customers.withColumn("fold", fold_number(customers, KEY, TARGET, FOLDS))
@@ -64,16 +57,17 @@ def fold_sets(customers: DataFrame) -> list[DataFrame]:
     return [inputs for _, inputs in run_concurrently(customers.sparkSession, fits)]
 
 
-def out_of_fold_scores(folds: list[DataFrame], learner: Learner) -> DataFrame:
-    """Each customer's probability from a model that was trained on the other `fold_sets`."""
+def out_of_fold_scores(folds: list[DataFrame], learner: Learner) -> tuple[list[Stage], DataFrame]:
+    """A model for each of the `fold_sets`, and each customer's probability from the one that has not seen it."""
 
-    def score(fold: int, inputs: DataFrame) -> DataFrame:
+    def score(fold: int, inputs: DataFrame) -> tuple[Stage, DataFrame]:
         held_out = F.col("fold") == fold
         model = learner.fit(inputs.filter(~held_out))
-        return model.transform(inputs.filter(held_out)).select(KEY, TARGET, "fold", "probability")
+        return model, model.transform(inputs.filter(held_out)).select(KEY, TARGET, "fold", "probability")
 
-    scores = run_concurrently(folds[0].sparkSession, [partial(score, *numbered) for numbered in enumerate(folds)])
-    return checkpoint(reduce(DataFrame.union, scores))
+    fits = [partial(score, *numbered) for numbered in enumerate(folds)]
+    models, scores = zip(*run_concurrently(folds[0].sparkSession, fits))
+    return list(models), checkpoint(reduce(DataFrame.union, scores))
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +86,16 @@ def tuned_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Publishes the model, so that all explanations describe the same trees, which have never seen the dev set.
     """
     workspace = Workspace(spark, data_dir)
-    model, sets = fit_tuned_model(workspace)
-    workspace.publish("tuned_classifier", _MODEL_INPUTS, model=model)
+    learner = tuned_trees(winning_trial(workspace))
+    sets, _ = model_sets(workspace)
+    model = learner.fit(part(sets, "train"))
+    workspace.publish("tuned_classifier", MODEL_INPUTS, model=model)
     return model.transform(sets).select(*_SCORE_COLUMNS)
 
 
 def current_tuned_model(workspace: Workspace) -> BoostedModel:
     """The `tuned_classifier` of the current tables, which is trained first if there is none."""
-    return BoostedModel.load(f"{workspace.reuse(tuned_classifier, _MODEL_INPUTS)}/model")
+    return BoostedModel.load(f"{workspace.reuse(tuned_classifier, MODEL_INPUTS)}/model")
 
 
 def _train_network(workspace: Workspace, job: str, network: NeuralNetwork) -> DataFrame:
@@ -121,12 +117,13 @@ def tuned_neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_network(workspace, "tuned_neural_classifier", dev_stopped_network(**settings))
 
 
-def cross_validate(
-    spark: SparkSession, data_dir: str, trees: int = 30, max_depth: int = 3, learning_rate: float = 0.3
-) -> DataFrame:
-    """Estimate the quality of boosted trees over five folds, refitting all feature stages inside each."""
-    learner = BoostedTrees(MODEL_FEATURES, KEY, trees=trees, max_depth=max_depth, learning_rate=learning_rate)
-    scores = out_of_fold_scores(fold_sets(labelled_features(Workspace(spark, data_dir))), learner)
+def cross_validate(spark: SparkSession, data_dir: str, learner: Learner | None = None) -> DataFrame:
+    """Estimate a classifier's quality over five folds, refitting all feature stages inside each.
+
+    By default that is the baseline of `boosted_classifier`.
+    """
+    folds = fold_sets(labelled_features(Workspace(spark, data_dir)))
+    _, scores = out_of_fold_scores(folds, learner or BoostedTrees(MODEL_FEATURES, KEY))
     areas = checkpoint(roc_auc(scores, ["fold"]))
     summary = areas.select("fold", F.col("auc").alias("fold_auc"), areas.agg(F.avg("auc")).scalar().alias("mean_auc"))
     return scores.join(F.broadcast(summary), "fold").select(*scores.columns, "fold_auc", "mean_auc")
@@ -174,23 +171,24 @@ def train_model(
     trial = winning_trial(workspace, trials)
     if not save:
         return fit_final_model(split_features(workspace), trial)
-    with workspace.publishing("train_final_model", _MODEL_INPUTS) as folder:
-        model = fit_final_model(split_features(workspace), trial)
-        model.save(f"{folder}/model")
-    return model
+    with workspace.publishing("train_final_model", MODEL_INPUTS) as folder, scratch_scope(spark):
+        fit_final_model(split_features(workspace), trial).save(f"{folder}/model")
+    return load_model(spark, folder).pipeline
 
 
 def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the production model, then score every labelled customer with the reloaded copy."""
     workspace = Workspace(spark, data_dir)
     trial = winning_trial(workspace)
-    with workspace.publishing("train_final_model", _MODEL_INPUTS) as folder:
+    with workspace.publishing("train_final_model", MODEL_INPUTS) as folder:
         customers = split_features(workspace)
-        fit_final_model(customers, trial).save(f"{folder}/model")
-    scored = load_model(spark, folder).transform(customers).withColumn("trial_id", F.lit(trial.trial_id).cast("long"))
-    return scored.select(KEY, "split", TARGET, "trial_id", "probability", "prediction")
+        with scratch_scope(spark):
+            fit_final_model(customers, trial).save(f"{folder}/model")
+    scored = load_model(spark, folder).pipeline.transform(customers)
+    trial_id = F.lit(trial.trial_id).cast("long").alias("trial_id")
+    return scored.select(KEY, "split", TARGET, trial_id, "probability", "prediction")
 
 
 def current_model_path(workspace: Workspace) -> str:
     """The saved production model for the current tables, which is trained first if there is none."""
-    return workspace.reuse(train_final_model, _MODEL_INPUTS)
+    return workspace.reuse(train_final_model, MODEL_INPUTS)

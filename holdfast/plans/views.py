@@ -7,7 +7,16 @@ from holdfast.operators.sampling import sample_with_replacement
 from holdfast.plans.sampling import split_customers
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.storage import checkpoint
-from holdfast.telecom.customers import LOCATION, POPULATION, SERVICE, STATUS, all_customers, full_view, structure
+from holdfast.telecom.customers import (
+    LOCATION,
+    POPULATION,
+    SERVICE,
+    STATUS,
+    all_customers,
+    full_view,
+    full_view_of,
+    structure,
+)
 from holdfast.telecom.schema import FULL_VIEW_COLUMNS, KEY
 from holdfast.telecom.workspace import Workspace
 
@@ -48,7 +57,9 @@ def full_view_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_preview(spark: SparkSession, data_dir: str, rows: int = 50) -> DataFrame:
     """The first rows of the full view by customer id, for a quick look."""
-    return full_view(Workspace(spark, data_dir)).orderBy(KEY).limit(rows)
+    workspace = Workspace(spark, data_dir)
+    first = workspace.table("demographics").select(KEY).orderBy(KEY).take(rows)
+    return full_view_of(workspace, [row[KEY] for row in first]).orderBy(KEY).limit(rows)
 
 
 def structure_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +71,10 @@ def structure_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def example_file_export(spark: SparkSession, data_dir: str, draws: int = 100) -> DataFrame:
     """Publish random test customers, whom no model has seen, as one CSV file to try the scoring job on."""
     workspace = Workspace(spark, data_dir)
-    unseen = checkpoint(split_customers(workspace).filter(F.col("split") == "test").select(KEY))
-    drawn = F.broadcast(sample_with_replacement(unseen, KEY, draws))
-    example = checkpoint(full_view(workspace).join(drawn, KEY).select("draw", *FULL_VIEW_COLUMNS))
+    unseen = split_customers(workspace).filter(F.col("split") == "test").select(KEY)
+    drawn = sample_with_replacement(unseen, KEY, draws).toArrow()
+    view = full_view_of(workspace, drawn[KEY].to_pylist())
+    example = checkpoint(view.join(F.broadcast(spark.createDataFrame(drawn)), KEY).select("draw", *FULL_VIEW_COLUMNS))
     with workspace.publishing("example_file_export") as folder:
         write_csv(example.repartition(1).sortWithinPartitions("draw").drop("draw"), f"{folder}/example")
     return example

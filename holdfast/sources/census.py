@@ -1,25 +1,28 @@
 """Census sheets, which list areas across the columns and figures down the rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import field, parse_amount
+from holdfast.functions.text import csv_fields, field, file_order, parse_amount
 from holdfast.operators.rows import last_per_key
-from holdfast.sources.csv_files import with_line_numbers
 
 HEADER_ROW = -1
 # The data rows of an income sheet that hold each figure, counted from 0.
 INCOME_ROWS = {"median_income": 13, "mean_income": 14}
+_RECORD = r'((?:"[^"]*+"|[^"\r\n]++)*+)(?:\r\n|\r|\n)'
 
 
-def read_sheet(spark: SparkSession, path: str, sheet_id: int) -> DataFrame:
-    """Read one sheet exported as a CSV file into ``(sheet_id, row_no, cells)``."""
-    table = spark.read.options(multiLine=True, escape='"', maxColumns=1 << 20).csv(path)
-    rows = table.select(F.lit(sheet_id).cast("long").alias("sheet_id"), F.array("*").alias("cells"))
-    numbered = with_line_numbers(rows, "sheet_id", "line_no")
-    return numbered.select("sheet_id", (F.col("line_no") - 1 + HEADER_ROW).alias("row_no"), "cells")
+def read_sheets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read sheets exported as CSV files into ``(sheet_id, row_no, cells)``, with their `file_order` as the id.
+
+    A blank line is a row too, and a quoted cell may span lines. A sheet is small, and is read by one task.
+    """
+    files = spark.read.text(list(paths), wholetext=True)
+    records = F.regexp_extract_all(F.concat(F.ltrim("value", F.lit("\ufeff")), F.lit("\n")), F.lit(_RECORD), 1)
+    rows = files.select(file_order("_metadata.file_path").alias("sheet_id"), F.posexplode(records).alias("at", "row"))
+    return rows.select("sheet_id", (F.col("at") + HEADER_ROW).alias("row_no"), csv_fields("row").alias("cells"))
 
 
 def figures_by_zip(sheets: DataFrame, figure_rows: Mapping[str, int] = INCOME_ROWS) -> DataFrame:

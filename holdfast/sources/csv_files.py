@@ -1,13 +1,20 @@
 """Headed CSV files that lose nothing on the way out and back in."""
 
+import csv
+import re
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.columns import constant, quoted
 from holdfast.operators.joins import join_lookup
 from holdfast.sources import storage
+from holdfast.sources.tables import small_table
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -36,9 +43,55 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, i
     return spark.read.options(**reader_options(), inferSchema=infer, mode=mode).csv(path, schema=schema)
 
 
-def with_file_id(rows: DataFrame, name: str) -> DataFrame:
-    """Tag rows that come straight from a file reader with a number derived from their file's path."""
-    return rows.withColumn(name, F.xxhash64("_metadata.file_path"))
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_by_header(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of headed CSV files as text, each found by its file's own header, and five more.
+
+    ``source_file``, its ``modified_at`` and ``line_no``, from 1, place a record. ``absent`` names the columns that
+    its file lacks, which are null. ``misshapen`` is null unless the record has more or fewer fields than the
+    header, and then holds its text.
+    """
+    cells = ", ".join(f"{quoted(name)} string" for name in columns)
+    added = "source_file string, modified_at timestamp, absent array<string>, misshapen string"
+    layouts = [small_table(spark, [], f"{cells}, {added}")]
+    for header, files in _files_by_header(spark, paths).items():
+        names = next(csv.reader([header[: csv.field_size_limit()]]))
+        schema = ", ".join([*(f"_{place} string" for place in range(len(names))), "misshapen string"])
+        options = reader_options() | {"enforceSchema": True, "columnNameOfCorruptRecord": "misshapen"}
+        records = spark.read.options(**options).csv(list(map(as_pattern, files)), schema=schema)
+        found = [F.col(f"_{names.index(name)}") if name in names else F.lit(None) for name in columns]
+        absent = constant([name for name in columns if name not in names])
+        origin = ["_metadata.file_path", "_metadata.file_modification_time"]
+        layouts.append(records.select(*found, *origin, absent, "misshapen"))
+    return with_line_numbers(reduce(DataFrame.union, layouts), "source_file", "line_no")
+
+
+def _placed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    place = F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(list(paths)).select("_metadata.file_path", "_metadata.file_block_start", place, "value")
+    return lines.toDF("file", "block", "place", "line")
+
+
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The files under ``paths`` by their first line that is not empty. That is one path per file, as in any scan."""
+    lines = _placed_lines(spark, paths).filter("block = 0 AND line != ''")
+    headers = lines.groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    grouped = headers.groupBy("header").agg(F.collect_list("file")).collect()
+    return {header: sorted(map(unquote, files)) for header, files in grouped}
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file``, ``line_no`` from 0 and ``line`` for every line of text files. Large files are read in parallel."""
+    placed = storage.materialize(_placed_lines(spark, paths))
+    blocks = placed.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
+    shifts = blocks.select("file", "block", (before - F.col("first")).alias("shift"))
+    numbered = join_lookup(placed, shifts, ["file", "block"], spread_by=["place"])
+    return numbered.select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def with_line_numbers(rows: DataFrame, file_id: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Results of SQL queries from a relational database, read in parallel over JDBC."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -27,27 +28,29 @@ def connection_options(spark: SparkSession) -> dict[str, str]:
         raise RuntimeError(f"No database is configured: set {SETTING_PREFIX}url or {variable}.") from None
 
 
-def _reader(spark: SparkSession, query: str) -> DataFrameReader:
-    options = {"fetchsize": 10_000, **connection_options(spark), "dbtable": f"({query}) fetched"}
-    return spark.read.format("jdbc").options(**options)
-
-
 def read_query(
     spark: SparkSession,
     query: str,
     partition_column: str | None = None,
     bounds: tuple | None = None,
     connections: int = 8,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Let the configured database run ``query`` and return its rows with their types.
 
     Name a numeric or date column of the result as ``partition_column`` to fetch its ranges over several
     connections. Without one, a single task fetches everything, which suits small results only. ``bounds``
     only balance the ranges and exclude no row; giving them spares the database a run to find them.
+    JDBC ``options`` name another database than the configured one.
     """
+    connection = {"fetchsize": 10_000, **(options or connection_options(spark))}
+
+    def reader(statement: str) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**connection | {"dbtable": f"({statement}) fetched"})
+
     if partition_column is None:
-        return _reader(spark, query).load()
+        return reader(query).load()
     extremes = f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM ({query}) ranged"
-    low, high = bounds or _reader(spark, extremes).load().first()
+    low, high = bounds or reader(extremes).load().first()
     ranges = {"partitionColumn": partition_column, "lowerBound": low, "upperBound": high, "numPartitions": connections}
-    return _reader(spark, query).options(**({} if low is None else ranges)).load()
+    return reader(query).options(**({} if low is None else ranges)).load()

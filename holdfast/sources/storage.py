@@ -73,7 +73,7 @@ def shared_dir(spark: SparkSession) -> str:
         if configured and not (current and current.startswith(_qualified(spark, configured))):
             context.setCheckpointDir(configured)
         elif current is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
         return context.getCheckpointDir()

@@ -1,41 +1,55 @@
 """Scoring customer files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.plans.training import current_model_path
-from holdfast.sources import csv_files
+from holdfast.sources import csv_files, storage, versions
 from holdfast.sources.tables import small_table
 from holdfast.streaming.runner import StreamRun, first_arrivals
 from holdfast.streaming.sinks import BatchLog
 from holdfast.telecom import scoring
-from holdfast.telecom.schema import FULL_VIEW_COLUMNS, TABLES
+from holdfast.telecom.schema import TABLES
 from holdfast.telecom.workspace import Workspace
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+
+def pinned_model(spark: SparkSession, run: StreamRun) -> str | None:
+    """The version of the model with which a stream was first started."""
+    pin = versions.latest(spark, f"{run.folder}/model")
+    return pin and storage.read_bytes(spark, f"{pin}/version").decode()
+
 
 def score_arriving_files(
     spark: SparkSession, input_path: str, model_path: str, run: StreamRun, file_format: str = "csv"
 ) -> BatchLog:
-    """Score each arriving row exactly once with a model that is loaded once.
+    """Score each arriving row exactly once, and return the log of the ``predictions`` and the ``quarantine``.
 
-    Input is headed ``csv`` files with the full view's columns, or ``parquet`` files of scoring rows.
-    Returns the log that holds the ``predictions`` and the ``quarantine``.
+    Input is headed ``csv`` files or ``parquet`` files of scoring rows. A CSV file is read as in a batch, except that
+    one without a needed column is quarantined. A restarted stream keeps its first model, so that one table never
+    mixes two; give a new model a new folder.
     """
-    declared = TABLES["scoring_rows"]
     if file_format == "csv":
-        cells = declared[-len(FULL_VIEW_COLUMNS) :]
-        files = run.read(spark, input_path, cells, "csv", **csv_files.reader_options())
-        rows = csv_files.with_file_id(files, "request_id")
+        arrivals = run.read(spark, input_path, StructType.fromDDL(_FILE_COLUMNS), "binaryFile").select("path")
     else:
-        rows = first_arrivals(run.read(spark, input_path, declared), scoring.ROW_KEY)
-    model = scoring.load_model(spark, model_path)
+        arrivals = first_arrivals(run.read(spark, input_path, TABLES["scoring_rows"]), scoring.ROW_KEY)
+    if not pinned_model(spark, run):
+        with versions.publish(spark, f"{run.folder}/model") as pin:
+            storage.write_bytes(spark, f"{pin}/version", scoring.model_version(spark, model_path).encode())
+    model = scoring.load_model(spark, pinned_model(spark, run))
 
     def score(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        numbered = csv_files.with_line_numbers(batch, *scoring.ROW_KEY) if file_format == "csv" else batch
-        return scoring.score_rows(model, numbered)
+        if file_format == "csv":
+            # At most the run's files_per_batch.
+            files = [csv_files.as_pattern(row.path) for row in batch.collect()]
+            return scoring.score_rows(model, scoring.read_request_files(spark, files))
+        return scoring.score_rows(model, batch.withColumn("source_file", F.lit(input_path)))
 
     log = BatchLog(spark, run.folder)
     log.start(predictions=small_table(spark, [], scoring.PREDICTION_COLUMNS))
-    run.drain(rows, log.sink(score))
+    run.drain(arrivals, log.sink(score))
     return log
 
 
@@ -43,5 +57,6 @@ def stream_score(spark: SparkSession, data_dir: str, run: StreamRun | None = Non
     """Score the arriving scoring rows with the production model, and return all predictions so far."""
     workspace = Workspace(spark, data_dir)
     run = run or StreamRun.once(spark)
-    log = score_arriving_files(spark, workspace.path("scoring_rows"), current_model_path(workspace), run, "parquet")
-    return log.read("predictions")
+    model_path = pinned_model(spark, run) or current_model_path(workspace)
+    log = score_arriving_files(spark, workspace.path("scoring_rows"), model_path, run, "parquet")
+    return log.read("predictions").drop(*scoring.TRACE_COLUMNS)

@@ -35,7 +35,8 @@ class BatchLog:
                 # Stateful operators commit their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
             else:
-                self._append(number, make_parts(batch, number))
+                with storage.scratch_scope(self.spark):
+                    self._append(number, make_parts(batch, number))
 
         return write
 

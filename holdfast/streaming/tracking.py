@@ -12,9 +12,8 @@ from holdfast.operators.rows import last_per_key
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import small_table
 from holdfast.streaming.runner import StreamRun, first_arrivals
-from holdfast.streaming.sinks import KeyedTable
+from holdfast.streaming.sinks import BatchLog, KeyedTable
 from holdfast.telecom.customers import STATUS
-from holdfast.telecom.features import LEAKING_FEATURE
 from holdfast.telecom.schema import KEY, TABLES
 from holdfast.telecom.scoring import ROW_KEY, bad_cells
 from holdfast.telecom.workspace import Workspace
@@ -42,7 +41,7 @@ def _maintain(run: StreamRun, aggregated: DataFrame, keys: Sequence[str]) -> Dat
 def stream_status_upsert(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a copy of the status table current. A customer's line that was sent last wins, whenever it arrives.
 
-    Faulty lines go to the quarantine.
+    Merging a line twice changes nothing, so the stream keeps no state. Faulty lines go to the `status_quarantine`.
     """
     run = run or StreamRun.once(spark)
     declared = {STATUS: TABLES[STATUS]}
@@ -61,14 +60,19 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, run: StreamRun | No
     undelivered = {name: F.lit(None).cast(lines.schema[name].dataType) for name in records.DELIVERY_ORDER}
     table = KeyedTable(spark, run.folder, [KEY], records.DELIVERY_ORDER)
     table.start(changes=Workspace(spark, data_dir).table(STATUS).withColumns(undelivered))
-    run.drain(first_arrivals(lines, records.LINE_KEY), table.sink(split))
+    run.drain(lines, table.sink(split))
     return table.current().drop("sent_at")
 
 
+def status_quarantine(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The faulty lines that a run of `stream_status_upsert` has met, each once however often it came."""
+    return BatchLog(spark, run.folder).read("quarantine").distinct()
+
+
 def stream_request_check(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a verdict per scoring file: ``accepted`` for as long as all of its rows are fit for the model."""
     run = run or StreamRun.once(spark)
-    invalid_line = F.when(F.size(bad_cells(ignore=[LEAKING_FEATURE])) > 0, F.col("line_no")).alias("invalid_line")
+    invalid_line = F.when(F.size(bad_cells()) > 0, F.col("line_no")).alias("invalid_line")
     verdicts = (
         _arriving(spark, data_dir, run, "scoring_rows")
         .select(*ROW_KEY, "sent_at", invalid_line)

@@ -1,6 +1,6 @@
 """One row per customer: joining the stored tables and cleaning the result."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,17 @@ from holdfast.functions import geo
 from holdfast.functions.columns import evaluated_once
 from holdfast.functions.text import field, fill_blank, ordinal, relabel
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.rows import first_per_key, spread
+from holdfast.operators.rows import drop_columns, first_per_key, spread
 from holdfast.sources.tables import require_columns
-from holdfast.telecom.schema import FULL_VIEW_COLUMNS, KEY, NEW_CUSTOMER_MONTHS, NO_YES, STORED_TABLES, TARGET
+from holdfast.telecom.schema import (
+    CUSTOMER_TABLES,
+    FULL_VIEW_COLUMNS,
+    KEY,
+    NEW_CUSTOMER_MONTHS,
+    NO_YES,
+    STORED_TABLES,
+    TARGET,
+)
 from holdfast.telecom.workspace import Workspace
 
 LOCATION, SERVICE, STATUS, POPULATION, INCOME = EVERYTHING = tuple(STORED_TABLES)[1:]
@@ -59,7 +67,7 @@ def join_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     if SERVICE in tables:
         rows = rows.join(tables[SERVICE], KEY, "left")
     if STATUS in tables:
-        rows = rows.join(tables[STATUS].drop("quarter"), KEY, "left")
+        rows = rows.join(drop_columns(tables[STATUS], ["quarter"]), KEY, "left")
     if POPULATION in tables:
         residents = population_by_zip(tables[POPULATION]).drop("id").withColumnRenamed("population", "zip_population")
         rows = join_lookup(rows, residents, ["zip_code"], spread_by=[KEY])
@@ -99,6 +107,13 @@ def full_view(workspace: Workspace) -> DataFrame:
     return all_customers(workspace, *EVERYTHING).select(*FULL_VIEW_COLUMNS)
 
 
+def full_view_of(workspace: Workspace, keys: Sequence[str]) -> DataFrame:
+    """The `full_view` of a few customers. Each table is cut down to them in its scan, before any join."""
+    tables = workspace.tables(*STORED_TABLES)
+    chosen = {name: tables[name].filter(F.col(KEY).isin(list(keys))) for name in CUSTOMER_TABLES}
+    return join_tables(tables | chosen).select(*FULL_VIEW_COLUMNS)
+
+
 def with_internet_label(rows: DataFrame) -> DataFrame:
     """Overrule ``internet_type`` where the customer has no internet service at all."""
     internet_type = F.when(F.col("interntet_service") == "No", NO_INTERNET).otherwise(F.col("internet_type"))

@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import evaluated_once
 from holdfast.ml.encoding import Flags, OneHotEncoder, OrdinalEncoder, RareCategoryCollapser, TargetEncoder
 from holdfast.ml.imputation import ForestImputer, MeanImputer, NeighborImputer
 from holdfast.ml.isolation import IsolationForest, OutlierCutter
@@ -13,7 +14,7 @@ from holdfast.ml.neighbors import NeighborCounter
 from holdfast.ml.scaling import QuantileBinner, StandardScaler
 from holdfast.operators.sampling import fold_number, with_split
 from holdfast.session import run_concurrently
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.storage import materialize
 from holdfast.telecom import schema
 from holdfast.telecom.customers import EVERYTHING, STRUCTURED_COLUMNS, labelled_customers, structure
 from holdfast.telecom.schema import KEY, TARGET
@@ -91,7 +92,7 @@ def payment_encoder() -> OneHotEncoder:
 
 def labelled_features(workspace: Workspace) -> DataFrame:
     """Key, target and usable raw features of the labelled customers, computed once."""
-    return checkpoint(structure(labelled_customers(workspace, *EVERYTHING)).select(KEY, TARGET, *USABLE_FEATURES))
+    return materialize(structure(labelled_customers(workspace, *EVERYTHING)).select(KEY, TARGET, *USABLE_FEATURES))
 
 
 def split_features(workspace: Workspace) -> DataFrame:
@@ -107,7 +108,7 @@ def fit_features(rows: DataFrame, is_training: Column, keep: Sequence[str] = ())
     """
     folds = fold_number(rows.filter(is_training), KEY, TARGET, purpose="encoding folds")
     flags, payments = Flags(ENGINEERED_FLAGS), payment_encoder()
-    flagged = checkpoint(flags.transform(rows.withColumn(_TRAINING_FOLD, F.when(is_training, folds))))
+    flagged = flags.transform(rows.withColumn(_TRAINING_FOLD, evaluated_once(F.when(is_training, folds))))
 
     def fit(stages: list, data: DataFrame) -> PipelineModel:
         return Pipeline(stages=stages).fit(data.dropna(subset=_TRAINING_FOLD))
@@ -132,10 +133,10 @@ def fit_features(rows: DataFrame, is_training: Column, keep: Sequence[str] = ())
     (places, placed), profiles = run_concurrently(rows.sparkSession, [fit_places, fit_profiles])
     derived = [*payments.outputs, *ENGINEERED_FLAGS, NEIGHBORS, "age_bin"]
     encoded_features = [name for name in USABLE_FEATURES if name not in ("age", payments.column)] + derived
-    encoded = checkpoint(profiles.transform(placed).select(KEY, *keep, TARGET, _TRAINING_FOLD, *encoded_features))
+    encoded = materialize(profiles.transform(placed).select(KEY, *keep, TARGET, _TRAINING_FOLD, *encoded_features))
 
     anomalies = fit([MeanImputer(encoded_features), IsolationForest(encoded_features, KEY)], encoded)
-    scored = checkpoint(anomalies.transform(encoded))
+    scored = materialize(anomalies.transform(encoded))
     scaling = fit([OutlierCutter(), StandardScaler(MODEL_FEATURES)], scored)
 
     stages = [flags, *places, *profiles.stages, *anomalies.stages, *scaling.stages]

@@ -1,11 +1,13 @@
 """Customer files sent for scoring: validating their cells and applying the saved model."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import SchemaError
 from holdfast.functions.columns import constant
 from holdfast.functions.geo import parse_degrees
 from holdfast.functions.text import is_decimal
@@ -14,15 +16,18 @@ from holdfast.sources import csv_files, storage, versions
 from holdfast.sources.tables import require_columns
 from holdfast.telecom.customers import COORDINATE_LIMITS, with_plain_labels
 from holdfast.telecom.features import RAW_FEATURES, RAW_NUMBERS
-from holdfast.telecom.schema import CONTRACTS, FLAGS, KEY, NO_YES
+from holdfast.telecom.schema import CONTRACTS, FLAGS, FULL_VIEW_COLUMNS, KEY, NO_YES
 
 ROW_KEY = ["request_id", "line_no"]
 PREDICTION_COLUMNS = (
-    "request_id bigint, line_no int, customer_id string, status string, probability double, prediction int"
+    "request_id bigint, line_no int, customer_id string, status string, probability double, prediction int, "
+    "sent_at timestamp, source_file string, model_version string"
 )
+# Where a prediction comes from.
+TRACE_COLUMNS = ["sent_at", "source_file", "model_version"]
 
 
-def bad_cells(ignore: Sequence[str] = ()) -> Column:
+def bad_cells() -> Column:
     """The names of a row's cells that the model cannot take. Numbers may be null; flags and contract may not."""
 
     def failing(names: Sequence[str], is_valid: Callable[[Column], Column]) -> Column:
@@ -32,7 +37,7 @@ def bad_cells(ignore: Sequence[str] = ()) -> Column:
     def failing_coordinate(name: str) -> Column:
         return failing([name], lambda cell: cell.isNull() | parse_degrees(cell, COORDINATE_LIMITS[name]).isNotNull())
 
-    numbers = [name for name in RAW_NUMBERS if name not in (*COORDINATE_LIMITS, *ignore)]
+    numbers = [name for name in RAW_NUMBERS if name not in COORDINATE_LIMITS]
     return F.array_compact(
         F.concat(
             failing(FLAGS, lambda cell: cell.isin(NO_YES)),
@@ -43,48 +48,82 @@ def bad_cells(ignore: Sequence[str] = ()) -> Column:
     )
 
 
+def _absent_inputs() -> Column:
+    return F.array_intersect("absent", constant([KEY, *RAW_FEATURES]))
+
+
 def check_rows(rows: DataFrame) -> DataFrame:
-    """Add ``bad_cells`` to distinct rows of text cells, computed once. Outcome columns need not be there."""
+    """Add ``bad_cells`` to distinct rows of text cells, computed once. Outcome columns need not be there.
+
+    A CSV record with too many or too few fields has the one entry ``shape``, since its cells may be misplaced.
+    One from a file that lacks needed columns has their names.
+    """
     require_columns(rows, [*ROW_KEY, KEY, *RAW_FEATURES], "The scoring input")
-    return spread(storage.checkpoint(rows.withColumn("bad_cells", bad_cells())))
+    faults = bad_cells()
+    if "misshapen" in rows.columns:
+        whole_record = F.when(F.size(_absent_inputs()) > 0, _absent_inputs())
+        faults = whole_record.when(F.col("misshapen").isNotNull(), constant(["shape"])).otherwise(faults)
+    return spread(storage.checkpoint(rows.withColumn("bad_cells", faults).drop("absent")))
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("bad_cells") > 0)
 
 
-def typed_features(checked: DataFrame) -> DataFrame:
+def typed_features(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The keys and raw features of the valid rows, cleaned as the training rows were."""
     numbers = {name: F.col(name).try_cast("double") for name in RAW_NUMBERS}
     coordinates = {name: parse_degrees(name, limit) for name, limit in COORDINATE_LIMITS.items()}
-    valid = checked.filter(F.size("bad_cells") == 0).select(*ROW_KEY, KEY, *RAW_FEATURES)
+    valid = checked.filter(F.size("bad_cells") == 0).select(*ROW_KEY, KEY, *RAW_FEATURES, *keep)
     return with_plain_labels(valid.withColumns(numbers | coordinates))
 
 
-def score_rows(model: PipelineModel, rows: DataFrame) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class SavedModel:
+    """A loaded model and the folder of the ``version`` that it came from."""
+
+    version: str
+    pipeline: PipelineModel
+
+
+def model_version(spark: SparkSession, path: str) -> str:
+    """The folder of the model in force under ``path``, or ``path`` itself if it is a version's folder."""
+    folder = path if storage.exists(spark, f"{path}/{versions.MARKER}") else versions.latest(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"No saved model at {path}")
+    return folder
+
+
+def load_model(spark: SparkSession, path: str) -> SavedModel:
+    version = model_version(spark, path)
+    return SavedModel(version, PipelineModel.load(f"{version}/model"))
+
+
+def score_rows(model: SavedModel, rows: DataFrame) -> dict[str, DataFrame]:
     """The ``predictions`` for all of the distinct ``rows``, and the ``quarantine`` of those that were rejected."""
-    checked = check_rows(rows)
+    checked = check_rows(rows).withColumn("model_version", F.lit(model.version))
     rejected = rejected_rows(checked)
-    scored = model.transform(typed_features(checked)).select(
-        *ROW_KEY, KEY, F.lit("scored").alias("status"), "probability", "prediction"
+    scored = model.pipeline.transform(typed_features(checked, TRACE_COLUMNS)).select(
+        *ROW_KEY, KEY, F.lit("scored").alias("status"), "probability", "prediction", *TRACE_COLUMNS
     )
-    unscored = rejected.select(*ROW_KEY, KEY, F.lit("rejected").alias("status"))
+    unscored = rejected.select(*ROW_KEY, KEY, F.lit("rejected").alias("status"), *TRACE_COLUMNS)
     return {"predictions": scored.unionByName(unscored, allowMissingColumns=True), "quarantine": rejected}
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model in force under ``path``, or that of one version if ``path`` is a version's folder."""
-    folder = path if storage.exists(spark, f"{path}/{versions.MARKER}") else versions.latest(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"No saved model at {path}")
-    return PipelineModel.load(f"{folder}/model")
+def read_request_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of headed CSV files. Each file is one request, sent when it was last modified."""
+    records = csv_files.read_by_header(spark, paths, FULL_VIEW_COLUMNS)
+    return records.withColumn("request_id", F.xxhash64("source_file")).withColumnRenamed("modified_at", "sent_at")
 
 
 def read_requests(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The distinct rows to score: from headed ``csv`` files, each one request, or from a ``parquet`` table of rows."""
+    """The distinct rows to score, from ``csv`` files or a ``parquet`` table. A missing feature column is an error."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No input at {path}")
     if file_format == "parquet":
-        return spark.read.parquet(path).distinct()
-    files = csv_files.with_file_id(csv_files.read_csv(spark, path), "request_id")
-    return csv_files.with_line_numbers(files, *ROW_KEY)
+        rows = spark.read.parquet(path).distinct().withColumn("source_file", F.lit(path))
+        return rows if "sent_at" in rows.columns else rows.withColumn("sent_at", F.lit(None).cast("timestamp"))
+    rows = read_request_files(spark, [path])
+    if narrow := rows.select("source_file", _absent_inputs().alias("names")).filter("size(names) > 0").first():
+        raise SchemaError(f"{narrow.source_file} lacks the columns: {', '.join(narrow.names)}")
+    return rows

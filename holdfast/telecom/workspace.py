@@ -58,7 +58,7 @@ class Workspace:
     @contextmanager
     def publishing(self, job: str, made_from: Collection[str] = ()) -> Iterator[str]:
         """Yield the folder of a job's next version. Naming its input tables lets later jobs `reuse` it."""
-        stamp = self._stamp(made_from) if made_from else None
+        stamp = self.stamp(made_from) if made_from else None
         with versions.publish(self.spark, self.output(job)) as folder:
             yield folder
             if stamp:
@@ -73,16 +73,17 @@ class Workspace:
 
     def reuse(self, job: Callable[[SparkSession, str], DataFrame], made_from: Collection[str]) -> str:
         """The folder of an upstream job's output. The job runs first if it never has or its tables changed since."""
-        root, stamp = self.output(job.__name__), self._stamp(made_from)
+        root, stamp = self.output(job.__name__), self.stamp(made_from)
         if not versions.latest(self.spark, root, holding=stamp):
             job(self.spark, self.data_dir)
         if folder := versions.latest(self.spark, root, holding=stamp):
             return folder
         raise RuntimeError(f"The tables in {self.data_dir} changed while {job.__name__} was running.")
 
+    def stamp(self, tables: Collection[str]) -> str:
+        """A file name that changes whenever a file of the tables does."""
+        return f"_inputs-{fingerprint(self.spark, [self.path(table) for table in tables])}"
+
     def _bucketed_name(self, table: str) -> str | None:
         database = self.spark.conf.get(BUCKETED_SETTING, None)
         return database and f"{database}.{table}_{fingerprint(self.spark, [self.path(table)])}"
-
-    def _stamp(self, tables: Collection[str]) -> str:
-        return f"_inputs-{fingerprint(self.spark, [self.path(table) for table in tables])}"

@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from holdfast.plans import anomalies, imputation, segments
 from holdfast.plans.exploration import exploration_report
 from holdfast.plans.features import target_encode_crossfit
-from holdfast.telecom.customers import LOCATION, SERVICE, labelled_customers
+from holdfast.plans.profile import value_counts
+from holdfast.telecom.customers import LOCATION, SERVICE, labelled_customers, with_plain_labels
 from holdfast.telecom.features import AGE_PREDICTORS, TARGET_ENCODED
 from holdfast.telecom.schema import KEY
 from holdfast.telecom.workspace import Workspace
@@ -67,6 +68,75 @@ def test_the_forest_beats_the_median_on_hidden_ages(spark, small_dir):
     assert errors["rmse"]["forest"]["all"] < 0.75 * errors["rmse"]["median"]["all"]
 
 
+def test_filled_ages_match_the_known_ones_of_seniors_and_others(spark, small_dir):
+    customers = by_customer(labelled_customers(Workspace(spark, small_dir)))
+    found = customers.join(by_customer(imputation.forest_impute_age(spark, small_dir)))
+    means = found.groupby(["senior", "was_missing"])["age_filled"].mean()
+    assert all(abs(means[senior, True] - means[senior, False]) < 3 for senior in ("Yes", "No"))
+
+
+def test_true_and_imputed_ages_go_together(spark, small_dir):
+    cells = imputation.age_imputation_joint(spark, small_dir).toPandas()
+    hidden = cells.loc[cells.index.repeat(cells["customers"])]
+    assert len(hidden) == labelled_customers(Workspace(spark, small_dir)).dropna(subset="age").count() // 5
+    assert hidden["true_age"].corr(hidden["imputed_age"]) > 0.6
+    bias = (hidden["true_age"] - hidden["imputed_age"]).groupby(hidden["senior"]).mean()
+    assert (bias[["Yes", "No"]].abs() < 3).all()
+
+
+def test_fills_are_counted_in_whole_years_with_halves_to_even(table):
+    fills = [("No", 30, 30.5), ("No", 30, 29.5), ("No", 30, 31.5), ("other", -1, 18.0)]
+    counts = imputation.true_against_imputed(table("senior_group string, true_age int, forest double", fills))
+    assert sorted(counts.collect()) == [("No", 30, 30, 2), ("No", 30, 32, 1), ("other", -1, 18, 1)]
+
+
+def test_structured_customers_without_internet_get_the_same_fills(spark, tiny_dir):
+    stored = labelled_customers(Workspace(spark, tiny_dir), SERVICE)
+    consistent = stored.filter("interntet_service != 'No' OR internet_type = 'None'")
+    plain, structured = (imputation.refill_hidden_ages(rows) for rows in (consistent, with_plain_labels(consistent)))
+    assert by_customer(structured).equals(by_customer(plain))
+
+
+def test_value_sets_are_charted_by_their_own_extremes(table):
+    filled = table("x double, gap boolean", [(0.1, False), (0.3, False), (0.7, False), (2.1, False), (9.0, True)])
+    points = imputation.chart_sets(imputation.value_sets(filled, "x", filled["gap"])).toPandas()
+    charts = dict(list(points.sort_values("point").groupby(["value_set", "chart"])))
+    bars = points.query("chart == 'histogram' and y > 0").groupby("value_set")
+    assert {name: dict(own[["point", "y"]].values) for name, own in bars} == {
+        "observed": {0: 1, 2: 1, 6: 1, 19: 1},
+        "imputed": {0: 1},
+        "completed": {0: 2, 1: 1, 4: 1, 19: 1},
+        "median_filled": {0: 1, 2: 1, 4: 1, 6: 1, 19: 1},
+    }
+    np.testing.assert_allclose(charts["observed", "histogram"]["x"], np.linspace(0.1, 2.0, 20))
+    values, curve = np.array([0.1, 0.3, 0.7, 2.1]), charts["observed", "density"]
+    width = values.std(ddof=1) * 4**-0.2
+    heights = np.exp(-(((curve["x"].to_numpy()[:, None] - values) / width) ** 2) / 2).mean(axis=1)
+    np.testing.assert_allclose(curve["y"], heights / (width * np.sqrt(2 * np.pi)))
+    assert set(curve["n"]) == {4} and ("imputed", "density") not in charts
+
+
+def test_imputation_charts_count_every_customer(spark, tiny_dir, customers):
+    points = imputation.imputation_distributions(spark, tiny_dir).toPandas()
+    sizes = points[points["chart"] == "histogram"].groupby(["value_set", "measure"])["y"].sum()
+    assert len(points) == 2 * 4 * 220 and sizes["observed", "age"] == customers["age"].count()
+    assert set(sizes["observed"] + sizes["imputed"]) == set(sizes["completed"]) == {len(customers)}
+    assert points.query("measure == 'age' and value_set == 'completed' and chart == 'histogram'")["x"].min() >= 18
+
+
+def test_two_percent_of_many_customers_are_flagged(spark, small_dir):
+    assert 0.018 <= anomalies.anomaly_scores(spark, small_dir).toPandas()["outlier_label"].mean() <= 0.022
+
+
+def test_flagged_customers_are_counted_per_pair_of_bins(spark, tiny_dir, customers, scores):
+    cells = anomalies.anomaly_pair_counts(spark, tiny_dir).toPandas().set_index(["var_1", "var_2", "bin_1", "bin_2"])
+    values = customers[["age", "cltv"]]
+    bins = (10 * (values - values.min()) // (values.max() - values.min())).clip(upper=9)
+    expected = scores["outlier_label"].groupby([bins["age"], bins["cltv"]]).agg(["size", "sum"]).reset_index()
+    assert cells.sort_index().loc["age", "cltv"].reset_index().values.tolist() == expected.values.tolist()
+    assert len(cells.groupby(["var_1", "var_2"])) == 66
+
+
 def test_the_age_shift_accounts_for_every_customer(spark, tiny_dir, customers):
     sets = imputation.age_imputation_shift(spark, tiny_dir).toPandas().set_index("value_set")
     np.testing.assert_allclose(sets.loc["observed"], customers["age"].describe())
@@ -160,6 +230,16 @@ def test_no_customers_give_no_rows(spark, empty_dir):
 @pytest.mark.slow
 def test_the_study_publishes_every_report_it_lists(spark, awkward_dir, published):
     contents = dict(exploration_report(spark, awkward_dir).collect())
-    assert {"customers", "missing_values", "feature_decisions", "anomalies"} <= set(contents)
-    for name, row_count in contents.items():
-        assert spark.read.parquet(published("exploration_report", name)).count() == row_count > 0
+    tables = {name: pd.read_parquet(published("exploration_report", name).removeprefix("file:")) for name in contents}
+    assert contents == {name: len(rows) for name, rows in tables.items() if len(rows)}
+    assert {"missing_values", "feature_decisions", "collinear_pairs", "anomaly_box_figures"} <= set(contents)
+    train = tables["customers"].query("split == 'train'")
+    ages = tables["age_imputation_shift"].set_index("value_set")
+    assert ages["mean"]["observed"] == pytest.approx(train["age"].mean())
+    assert tables["age_imputation_joint"]["customers"].sum() == train["age"].count() // 5
+    assert set(tables["imputation_charts"].query("value_set == 'completed'")["n"]) == {len(train)}
+    assert sorted(tables["customer_map"][KEY]) == sorted(train[KEY])
+    assert set(tables["anomaly_reasons"][KEY]) == set(tables["anomalies"][KEY])
+    without_income = train[train["median_income"].isna() & train["latitude"].notna()]
+    assert sorted(tables["missing_income_neighbors"][KEY]) == sorted(without_income[KEY])
+    assert len(tables["value_counts"]) == value_counts(spark, awkward_dir).count()

@@ -1,6 +1,10 @@
 """From the stored tables to a saved model and its scores."""
 
+import csv
 import math
+import shutil
+from functools import partial, update_wrapper
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,13 +14,15 @@ from pyspark.sql import functions as F
 
 from holdfast import cli
 from holdfast.errors import NotEnoughDataError, SchemaError
+from holdfast.ml.boosting import BoostedTrees
 from holdfast.ml.search import BOOSTING_RANGES
-from holdfast.plans import explanation, features, scoring, training, tuning
+from holdfast.plans import explanation, features, reporting, scoring, training, tuning
 from holdfast.plans.sampling import stratified_split
 from holdfast.plans.views import example_file_export
+from holdfast.streaming.runner import StreamRun
 from holdfast.streaming.scoring import score_arriving_files, stream_score
 from holdfast.telecom.features import MODEL_FEATURES, labelled_features
-from holdfast.telecom.schema import KEY
+from holdfast.telecom.schema import BOOSTED_STUDY, KEY
 from holdfast.telecom.workspace import Workspace
 from tests import datasets
 from tests.arrivals import run_with_mishaps
@@ -32,14 +38,16 @@ def sets(spark, small_dir) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def trained(spark, small_dir, sets) -> dict[str, pd.DataFrame]:
+    searches = [update_wrapper(partial(job, trials=2), job) for job in (tuning.tune_boosted, tuning.tune_neural)]
     jobs = [
+        *searches,
+        training.cross_validate,
         training.train_final_model,
         training.model_selection_run,
         training.boosted_classifier,
         training.tuned_classifier,
         training.neural_classifier,
         training.tuned_neural_classifier,
-        tuning.tune_neural,
     ]
     return run_jobs(spark, small_dir, jobs)
 
@@ -115,6 +123,7 @@ def test_the_model_with_the_best_dev_auc_is_chosen(spark, trained, published):
     dev = metrics.loc["dev"]
     assert len(metrics) == 12
     assert dev["auc"].min() > 0.8
+    assert dev["auc"].max() >= 0.85
     assert set(metrics[metrics["is_chosen"]].index.get_level_values("model_name")) == {dev["auc"].idxmax()}
 
 
@@ -155,15 +164,28 @@ def test_the_network_search_continues_its_study(trained):
     assert trials.loc[trials["is_best"], "score"].tolist() == [trials.loc[trials["state"] == "COMPLETE", "score"].max()]
 
 
-def test_the_boosted_search_continues_its_study(spark, tiny_dir):
-    earlier = Workspace(spark, tiny_dir).table("tuning_trials").toPandas()
-    trials = tuning.tune_boosted(spark, tiny_dir, tree_limit=3).toPandas().sort_values("trial_id")
+def test_the_boosted_search_continues_its_study(spark, small_dir, trained):
+    earlier = Workspace(spark, small_dir).table("tuning_trials").toPandas()
+    trials = trained["tune_boosted"].sort_values("trial_id", ignore_index=True)
     new = trials[trials["is_new"]]
     assert len(trials) - len(new) == (earlier["study_name"] == "boosted_main").sum()
     assert (new["trial_id"] - earlier["trial_id"].max()).tolist() == [1, 2]
-    assert new["score"].between(0.7, 1).all()
+    assert new["score"].between(0.8, 1).all()
     for name, allowed in BOOSTING_RANGES.items():
         assert new[name].between(allowed.low, allowed.high).all()
+    for trial in tuning.trial_log(Workspace(spark, small_dir), BOOSTED_STUDY).read().filter("is_new").collect():
+        params = dict(trial.params)
+        assert all(1 < params[f"trees_fitted_{fold}"] <= params["n_estimators"] for fold in range(5))
+
+
+def test_a_search_that_has_its_trials_fits_nothing_more(spark, small_dir, trained, monkeypatch):
+    monkeypatch.setattr(tuning, "fold_sets", None)
+    resumed = tuning.tune_boosted(spark, small_dir, trials=2).toPandas()
+    assert resumed.set_index("trial_id").sort_index().equals(trained["tune_boosted"].set_index("trial_id").sort_index())
+
+
+def test_the_baseline_holds_up_in_cross_validation(trained):
+    assert trained["cross_validate"]["mean_auc"].min() >= 0.83
 
 
 def test_cross_validation_finds_nothing_in_shuffled_labels(spark, tiny_dir, tmp_path):
@@ -171,7 +193,9 @@ def test_cross_validation_finds_nothing_in_shuffled_labels(spark, tiny_dir, tmp_
         labels = np.random.default_rng(0).permutation([row.get("churn_label") for row in rows])
         return [row | {"churn_label": label} for row, label in zip(rows, labels)] if name == "churn_status" else rows
 
-    scores = training.cross_validate(spark, datasets.derive(tiny_dir, tmp_path, shuffle_labels), trees=5).toPandas()
+    shuffled = datasets.derive(tiny_dir, tmp_path, shuffle_labels)
+    learner = BoostedTrees(MODEL_FEATURES, KEY, trees=5, max_depth=3)
+    scores = training.cross_validate(spark, shuffled, learner).toPandas()
     areas = [exact_auc(fold) for _, fold in scores.groupby("fold")]
     assert scores[KEY].is_unique
     np.testing.assert_allclose(scores.groupby("fold")["fold_auc"].max(), areas)
@@ -189,6 +213,70 @@ def test_the_final_model_generalises(final_scores):
     assert (final_scores["prediction"] == (final_scores["probability"] > 0.5)).all()
 
 
+def test_the_report_describes_the_saved_model(spark, small_dir, model_path, final_scores, published):
+    summary = reporting.final_model_report(spark, small_dir).collect()
+    assert len(summary) == 9
+    for row in summary:
+        own = final_scores[final_scores["split"] == row.split]
+        flagged = own[own["probability"] > row.threshold_pct / 100]["target"]
+        assert (row.held_out, row.customers) == (row.split == "test", len(own))
+        assert (row.tp, row.fp, row.auc) == (flagged.sum(), (1 - flagged).sum(), pytest.approx(exact_auc(own)))
+
+    def written(part: str) -> list:
+        return spark.read.parquet(published("final_model_report", part)).collect()
+
+    test = final_scores[final_scores["split"] == "test"]
+    assert written("model") == [(model_path,)]
+    assert len(written("roc_curve")) == len(written("pr_curve")) == test["probability"].nunique()
+    assert (len(written("class_report")), len(written("threshold_sweep"))) == (4, 100)
+    assert sum(row.customers for row in written("error_profile")) == len(test)
+
+
+def test_work_lists_rank_each_customers_latest_scored_row(spark, small_dir, model_path, published, tmp_path):
+    rows = scoring.score_files(spark, f"{small_dir}/scoring_rows.parquet", model_path, str(tmp_path), "parquet")
+    usable = rows.toPandas().dropna(subset=[KEY, "probability"])
+    latest = usable.sort_values(["sent_at", "request_id", "line_no"]).groupby(KEY).tail(1)
+    expected = latest.sort_values(["probability", KEY], ascending=[False, True])
+    tiers = {"offer": "probability > 0.7", "review": "0.4 <= probability <= 0.7", "none": "probability < 0.4"}
+    found = scoring.retention_work_lists(spark, small_dir).toPandas().sort_values("priority")
+    columns = [KEY, "request_id", "line_no", "probability"]
+    for tier, condition in tiers.items():
+        own = found[found["tier"] == tier]
+        assert own[columns].values.tolist() == expected.query(condition)[columns].values.tolist()
+        assert (own["priority"].tolist(), set(own["tier_size"])) == (list(range(1, len(own) + 1)), {len(own)})
+    offers = spark.read.parquet(published("retention_work_lists", "offer_list")).toPandas()
+    assert (len(offers), set(offers["model_version"])) == ((found["tier"] == "offer").sum(), {model_path})
+    assert spark.read.parquet(published("retention_work_lists", "set_aside")).count() == rows.count() - len(usable)
+
+
+def test_bad_files_block_no_stream_and_a_restart_keeps_its_model(spark, small_dir, model_path, final_scores, tmp_path):
+    example = example_file_export(spark, small_dir).drop("draw", "churn_label", "churn_category", "churn_reason")
+    header, *records = [example.columns[::-1], *[row[::-1] for row in example.take(20)]]
+    (tmp_path / "in").mkdir()
+
+    def deliver(name: str, lines: list) -> None:
+        with (tmp_path / "in" / name).open("w", newline="") as file:
+            csv.writer(file).writerows(lines)
+
+    # Made-up files: one that lacks features, and one with a record that is cut off and one that is too long.
+    deliver("narrow.csv", [[KEY, "age"], ["someone", 30]])
+    first = shutil.copytree(model_path.removeprefix("file:"), tmp_path / "models/v0000000001-first")
+    run = StreamRun(f"{tmp_path}/stream")
+    score_arriving_files(spark, f"{tmp_path}/in", f"{tmp_path}/models", run)
+    deliver("good.csv", [header, *records, records[0][:-3], [*records[0], "surplus"]])
+    shutil.copytree(first, tmp_path / "models/v0000000002-second")
+    log = score_arriving_files(spark, f"{tmp_path}/in", f"{tmp_path}/models", run)
+
+    faults = {(Path(row.source_file).stem, row.line_no): row.bad_cells for row in log.read("quarantine").collect()}
+    assert "contract" in faults["narrow", 1] and "age" not in faults["narrow", 1]
+    assert faults["good", 21] == faults["good", 22] == ["shape"]
+    batch = scoring.score_files(spark, f"{tmp_path}/in/good.csv", f"file:{first}", f"{tmp_path}/batch")
+    assert_same_table(log.read("predictions").filter("source_file LIKE '%good.csv'").toArrow(), batch.toArrow())
+    scored = batch.toPandas().dropna()
+    assert len(scored) > 10
+    np.testing.assert_allclose(scored["probability"], final_scores["probability"][scored[KEY]])
+
+
 def test_every_row_is_scored_or_rejected(spark, small_dir, final_scores, published):
     predictions = scoring.batch_score(spark, small_dir)
     found = predictions.toPandas()

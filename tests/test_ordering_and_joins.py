@@ -6,11 +6,12 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import ConstraintError, SchemaError
 from holdfast.operators import constraints, quantiles
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, join_lookup
 from holdfast.operators.ordering import with_rank, with_running
 from holdfast.operators.rows import drop_columns, last_per_key
 
@@ -51,6 +52,21 @@ def test_running_totals_split_a_hot_group(spark, skewed, as_if_large, configure)
     assert largest_task_share(with_running(spark.createDataFrame(skewed), ["g"], ["id"], sums=["v"])) < 0.2
 
 
+def test_ranked_and_accumulated_rows_are_not_shuffled_again(spark, skewed, as_if_large, configure):
+    configure(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    rows = spark.createDataFrame(skewed).withColumn("w", F.when(F.col("v") % 3 != 0, F.struct("v", "id")))
+    running = with_running(rows, ["g"], ["id"], sums=["v"], maxima=["w"])
+    for result in (running, with_rank(rows, ["g"], ["id"])):
+        own_rows, _ = result._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")
+        assert "Scan ExistingRDD" in own_rows and "Exchange" not in own_rows
+        assert largest_task_share(result) < 0.1
+    so_far = Window.partitionBy("g").orderBy("id")
+    expected = rows.select("id", F.sum("v").over(so_far), F.max("w").over(so_far))
+    assert sorted(running.select("id", "v_so_far", "w_so_far").collect()) == sorted(expected.collect())
+
+
 def test_summaries_equal_those_of_pandas(spark, skewed, as_if_large):
     summary = quantiles.describe(spark.createDataFrame(skewed), ["v"], by=["g"]).drop("measure")
     found = summary.toPandas().fillna({"g": "?"}).set_index("g")
@@ -93,7 +109,8 @@ def test_the_last_row_of_a_key_is_kept_whole(table):
 
 def test_key_violations(table):
     rows, parents = table("k string", zip(["a", "a", "b", None])), table("k string", zip("aa"))
-    assert sorted(row.k or "" for row in constraints.primary_key_violations(rows, "k").collect()) == ["", "a", "a"]
+    assert [row.k for row in constraints.unique_violations(rows, "k").collect()] == ["a", "a"]
+    assert [row.k for row in constraints.null_violations(rows, "k").collect()] == [None]
     assert [row.k for row in constraints.foreign_key_violations(rows, parents, "k").collect()] == ["b"]
     constraints.require_no_rows(constraints.null_violations(parents, "k"), "Null keys")
     with pytest.raises(ConstraintError, match="Null keys"):

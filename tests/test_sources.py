@@ -83,17 +83,78 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
 def test_records_are_numbered_within_their_file(spark, tmp_path):
     for size in range(1, 13):
         (tmp_path / f"{size}.csv").write_text("n,note\n" + "".join(f'{i + 1},"two\nlines"\n' for i in range(size)))
-    numbered = csv_files.with_line_numbers(
-        csv_files.with_file_id(csv_files.read_csv(spark, str(tmp_path)), "file"), "file", "line"
-    )
-    rows = numbered.collect()
-    assert len({(row.file, row.line) for row in rows}) == 78
-    assert all(int(row.n) == row.line for row in rows)
+    rows = csv_files.read_by_header(spark, [str(tmp_path)], ["n"]).collect()
+    assert len({(row.source_file, row.line_no) for row in rows}) == 78
+    assert all(int(row.n) == row.line_no for row in rows)
+
+
+def test_columns_are_found_by_each_files_header_and_misshapen_records_are_marked(spark, tmp_path):
+    # Made-up files with deliberately broken records.
+    (tmp_path / "1 [plain].csv").write_text('a,b,c\n1,2,3\n4,5\n6,7,8,9\n,"",\n')
+    (tmp_path / "2.csv").write_text('\ufeffextra,"b"\r\nx,y\r\n')
+    (tmp_path / "3.csv").write_text("")
+    rows = csv_files.read_by_header(spark, [str(tmp_path)], ["a", "b"]).orderBy("source_file", "line_no")
+    assert list(map(tuple, rows.select("line_no", "a", "b", "absent", "misshapen").collect())) == [
+        (1, "1", "2", [], None),
+        (2, "4", "5", [], "4,5"),
+        (3, "6", "7", [], "6,7,8,9"),
+        (4, None, "", [], None),
+        (1, None, "y", ["a"], None),
+    ]
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "numbers.txt").write_text("".join(f"{number}\n" for number in range(1_000)))
+    lines = csv_files.read_lines(spark, [str(tmp_path)]).collect()
+    assert sorted((row.line_no, row.line) for row in lines) == [(number, str(number)) for number in range(1_000)]
+
+
+def test_a_folder_of_deliveries_and_sheets_becomes_a_data_folder(spark, tmp_path):
+    header = ",".join(STORED_TABLES["demographics"].names)
+    # Made-up deliveries with deliberately broken lines.
+    files = {
+        "demographics/10.csv": f"{header}\nA,Male,1,,,,\nC, x ,3,,,,\n",
+        "demographics/9.csv": f'{header}\nB,"open,2,,,,\nA,Female,old,,,,\nA,Female,2,,,,\n\n,Male,4,,,,\n',
+        "demographics/11.csv": "customer_id,age\nD,5\n",
+        "income/1.csv": "zip_code,median_income,mean_income\n01234,1.005,2\n",
+        "population/1.csv": "id,zip_code,population\n1,,5\n",
+        "census/2.csv": 'Label,ZONE5 01234,ZONE5 55555\n"two\nlines"\n' + "\n" * 12 + 'Median,-,7\nMean,"3,000",8\n',
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(content)
+    folder = ingest.load_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    tables = Workspace(spark, folder).tables(*STORED_TABLES)
+    customers = sorted(row[:4] for row in tables["demographics"].collect())
+    assert customers == [("A", "Female", 2, None), ("C", " x ", 3, None)]
+    assert sorted(map(tuple, tables["income"].collect())) == [("01234", Decimal("1.01"), 3000), ("55555", 7, 8)]
+    quarantine = spark.read.parquet(f"{folder}/quarantine").collect()
+    assert sorted((Path(row.file).stem, row.line_no, row.verdict) for row in quarantine) == [
+        ("10", 1, "duplicate_key"),
+        ("11", 0, "header"),
+        ("11", 1, "header"),
+        ("9", 1, "shape"),
+        ("9", 2, "type"),
+        ("9", 4, "shape"),
+        ("9", 5, "null_key"),
+    ]
+    assert spark.read.parquet(f"{folder}/violations").collect() == [("population", "not_null", "1", None)]
+
+
+def test_a_folder_may_hold_sheets_alone_but_must_exist(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No input"):
+        ingest.load_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    (tmp_path / "in/census").mkdir(parents=True)
+    (tmp_path / "in/census/income.csv").write_text("Label,ZONE5 01234\n" + "x,0\n" * 13 + "Median,7\nMean,8\n")
+    loaded = Workspace(spark, ingest.load_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
+    assert (loaded.table("income").collect(), loaded.table("demographics").count()) == ([("01234", 7, 8)], 0)
 
 
 def test_a_sheet_exported_as_csv_is_transposed(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('Label,ZONE5 01234,,ZONE5 99999\nTotal,5,6,7\nMedian,"52,100",1,"250,000+"\n')
-    figures = census.figures_by_zip(census.read_sheet(spark, f"{tmp_path}/sheet.csv", 1), {"median": 1})
+    figures = census.figures_by_zip(census.read_sheets(spark, [f"{tmp_path}/sheet.csv"]), {"median": 1})
     assert dict(figures.collect()) == {"01234": Decimal(52100), "99999": None}
 
 
@@ -203,7 +264,7 @@ def test_a_stopped_search_resumes_with_the_trial_that_was_cut_off(spark, tiny_di
         attempts.append(params)
         if len(attempts) == 2:
             raise KeyboardInterrupt
-        return 0.5
+        return 0.5, {}
 
     def resume():
         log = TrialLog(spark, str(tmp_path), "a new study")

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import NotEnoughDataError
 from holdfast.kernels import dense_network, isolation_trees
-from holdfast.ml import network
 from holdfast.ml.boosting import BoostedTrees
 from holdfast.ml.clustering import KPrototypes
 from holdfast.ml.encoding import (
     CategoryIndexer,
     OneHotEncoder,
-    OneHotIndexer,
     OrdinalEncoder,
     RareCategoryCollapser,
     TargetEncoder,
@@ -27,6 +25,7 @@ from holdfast.ml.imputation import ForestImputer, MeanImputer, MedianImputer
 from holdfast.ml.isolation import IsolationForest, OutlierCutter
 from holdfast.ml.network import NeuralNetwork
 from holdfast.ml.scaling import FrequentValueCapper, QuantileBinner, StandardScaler
+from holdfast.operators import attribution
 from holdfast.operators.attribution import feature_grids, mean_response, rank_features, shapley_values
 from tests.comparing import exact_auc
 
@@ -93,11 +92,8 @@ def test_unknown_categories_have_no_hot_column(table):
     assert (encoded.columns, list(map(tuple, encoded.collect()))) == (["x_a_b", "x_c"], [(1, 0), (0, 0), (0, 0)])
 
 
-def test_hot_columns_can_be_learnt(table, refit):
-    rows = table("x string", zip(["b", "a", "B", None]))
-    assert refit(rows, OneHotIndexer("x")).transform(rows).columns == ["x_b__0", "x_a", "x_b__2"]
-    with pytest.raises(ValueError, match="too many"):
-        OneHotIndexer("x", max_categories=2).fit(rows)
+def test_categories_that_would_share_a_hot_column_are_told_apart():
+    assert OneHotEncoder("x", ["B", "a", "b"]).outputs == ["x_b__0", "x_a", "x_b__2"]
 
 
 def test_scaling_uses_the_population_deviation_and_can_be_undone(table, refit):
@@ -209,14 +205,13 @@ def test_the_network_overfits_a_tiny_sample(checkerboard):
     assert exact_auc(model.transform(sample).toPandas()) == 1
 
 
-def test_the_network_learns_across_many_tasks_and_averages(checkerboard, refit, monkeypatch):
-    monkeypatch.setattr("holdfast.operators.rows.MAX_ROWS_PER_TASK", 170)
-    monkeypatch.setattr(network, "_ROWS_PER_AVERAGE", 80)
-    learner = NeuralNetwork(["a", "b"], "k", learning_rate=0.02, batch_size=8, max_epochs=3, validation="k % 4 = 0")
+def test_the_network_learns_across_many_tasks_and_averages(checkerboard, refit):
+    settings = {"learning_rate": 0.02, "batch_size": 8, "max_epochs": 3, "tasks": 18, "rows_per_average": 80}
+    learner = NeuralNetwork(["a", "b"], "k", validation="k % 4 = 0", **settings)
     model = refit(checkerboard, learner)
     held_out = model.transform(checkerboard.filter("k % 4 = 0")).toPandas()
     assert exact_auc(held_out) > 0.98
-    assert exact_auc(held_out) == pytest.approx(max(epoch[-1] for epoch in model.stages[0].epochs), abs=0.002)
+    assert exact_auc(held_out) == pytest.approx(max(epoch[-1] for epoch in model.stages[0].epochs), abs=1e-5)
 
 
 @pytest.mark.parametrize("learner", [BoostedTrees, NeuralNetwork])
@@ -237,9 +232,44 @@ def test_boosted_trees_report_their_true_loss(checkerboard, refit):
     assert model.importances["idle"] == 0
 
 
-def test_a_logged_tree_limit_is_honoured():
-    learner = BoostedTrees.from_trial(["a"], "k", {"n_estimators": 900.0, "tree_limit": 20.0, "gamma": 0.5})
-    assert (learner.trees, learner.min_split_gain, learner.max_depth) == (20, 0.5, 6)
+def test_a_logged_trial_keeps_its_drawn_trees_and_ends_on_convergence(checkerboard):
+    logged = {"n_estimators": 900.0, "trees_fitted_0": 20.0, "gamma": 0.5, "validation_share": 0.2}
+    learner = BoostedTrees.from_trial(["a"], "k", logged)
+    assert (learner.trees, learner.min_split_gain, learner.max_depth) == (900, 0.5, 6)
+    ensemble = learner.fit(checkerboard).ensemble
+    assert ensemble.getMaxIter() == 900 and ensemble.getNumTrees < 20
+
+
+def test_the_network_ranks_bunched_scores_exactly_and_stops_with_its_patience(checkerboard):
+    learner = NeuralNetwork(["a", "b"], "k", learning_rate=1e-6, max_epochs=2, validation="k % 4 = 0")
+    model = learner.fit(checkerboard)
+    held_out = model.transform(checkerboard.filter("k % 4 = 0")).toPandas()
+    assert np.ptp(held_out["probability"]) < 0.005
+    assert max(epoch[-1] for epoch in model.epochs) == pytest.approx(exact_auc(held_out), abs=1e-4)
+    assert len(replace(learner, learning_rate=0.0, max_epochs=150, patience=2).fit(checkerboard).epochs) == 3
+
+
+def test_fits_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch, configure):
+    def fitted(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        rows = spark.range(0, 20_000, 1, cores).selectExpr(
+            "id AS k",
+            "id % 97 AS a",
+            "id % 89 AS b",
+            "if(id % 9 > 0, id % 97 + pmod(hash(id), 30), NULL) AS age",
+            "int(id % 89 + pmod(hash(id), 60) > 90) AS target",
+        )
+        learners = [
+            ForestImputer("age", ["a", "b"], "k", trees=3, max_depth=4),
+            BoostedTrees(["a", "b"], "k", trees=2, max_depth=3, row_share=0.5),
+            NeuralNetwork(["a", "b"], "k", hidden=[4], max_epochs=1),
+        ]
+        models = [learner.fit(rows) for learner in learners]
+        assert [model.tasks for model in models] == [5, 5, 5]
+        return [model.transform(rows.filter("k < 500")).orderBy("k").collect() for model in models]
+
+    assert fitted(2) == fitted(4)
 
 
 def formula(rows):
@@ -259,6 +289,15 @@ def test_shapley_values_of_a_known_formula(spark, table):
     assert rank_features(values).filter("feature = 'unused'").first().global_rank == 4
 
 
+def test_shapley_work_is_sized_by_copies_and_shortcuts_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "COPIES_PER_TASK", 1_000)
+    rows = spark.range(40).selectExpr("id AS k", "id / 7 AS a", "id % 3 AS b", "id % 5 AS c", "id AS unused")
+    assert attribution._sized_for(rows, 500).rdd.getNumPartitions() == max(20, spark.sparkContext.defaultParallelism)
+    arguments = rows, "k", rows.columns[1:], formula, rows, 10
+    shortcut = shapley_values(*arguments, unused=["unused"], predict=lambda m: 2 * m[:, 0] + m[:, 1] * m[:, 2])
+    assert sorted(shortcut.collect()) == sorted(shapley_values(*arguments).collect())
+
+
 def test_partial_dependence_of_a_known_formula(spark):
     rows = spark.range(201).selectExpr("double(id) AS a", "double(id % 3) AS b", "4D AS c")
     grids = feature_grids(rows, ["a", "b"])

@@ -3,6 +3,8 @@
 import pytest
 
 from holdfast.equivalent_sql import statements
+from holdfast.session import run_concurrently
+from holdfast.sources import storage
 from holdfast.streaming import tracking
 from holdfast.streaming.runner import StreamRun
 from holdfast.streaming.sinks import BatchLog, KeyedTable
@@ -38,7 +40,7 @@ def test_faulty_status_lines_are_quarantined_once(spark, awkward_dir, tmp_path):
         SELECT file_id, line_no, verdict AS fault FROM ({statements()["typed_ingest"]})
         WHERE target_table = 'churn_status' AND verdict IN ('shape', 'type', 'null_key')
     """
-    quarantine = BatchLog(spark, str(tmp_path)).read("quarantine").select("file_id", "line_no", "fault")
+    quarantine = tracking.status_quarantine(spark, StreamRun(str(tmp_path))).select("file_id", "line_no", "fault")
     assert_same_table(quarantine.toArrow(), connect(awkward_dir).sql(faulty).to_arrow_table())
 
 
@@ -52,3 +54,20 @@ def test_snapshots_spare_readers_the_old_batches(spark, table, tmp_path):
         expected[key] = max(time, expected.get(key, 0))
         assert dict(keyed.current().collect()) == expected
     assert len([path for path in keyed.current().inputFiles() if "/batches/" in path]) == 1
+
+
+def test_scratch_does_not_grow_over_ten_batches(spark, tmp_path):
+    spark.range(0, 20, 1, 10).write.parquet(f"{tmp_path}/input")
+    earlier = storage.materialize(spark.range(3))
+    before = storage.glob(spark, f"{storage.shared_dir(spark)}/*")
+
+    def staged(batch, _):
+        (rows,) = run_concurrently(spark, [lambda: storage.materialize(storage.checkpoint(batch))])
+        return {"rows": rows}
+
+    run = StreamRun(f"{tmp_path}/stream", files_per_batch=1)
+    log = BatchLog(spark, run.folder)
+    run.drain(run.read(spark, f"{tmp_path}/input", earlier.schema), log.sink(staged))
+    assert len(storage.glob(spark, f"{run.folder}/batches/*")) == 10
+    assert storage.glob(spark, f"{storage.shared_dir(spark)}/*") == before
+    assert (log.read("rows").count(), earlier.count()) == (20, 3)
