@@ -8,6 +8,7 @@ is then removed from the unique runs that remain.
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -89,11 +90,12 @@ def extract_host(pages: Sequence[str], min_run_tokens: int = MIN_RUN_TOKENS) ->
     sharing = pages_sharing(np.split(numbered, np.cumsum([len(stream) for stream in streams])[:-1]), min_run_tokens)
     reaches = [[_reach(block, shared) for block in blocks] for shared, blocks in zip(sharing, layouts)]
     slot_factors = _slot_factors(list(chain.from_iterable(layouts)), list(chain.from_iterable(reaches)))
+    parents = {slot: parent for (parent, *_), slot in slots.items()}
 
     results = {}
     for html, tokens, blocks, reach in zip(distinct, streams, layouts, reaches):
         unique = _without_template(blocks, reach, slot_factors, len(distinct))
-        kept = _without_furniture(unique)
+        kept = _article(unique, parents)
         text = "\n".join(" ".join(tokens[block.start : block.end]) for block in kept)
         results[html] = (text, len(blocks) - len(unique), len(unique) - len(kept))
     return [results[html] for html in pages]
@@ -133,14 +135,35 @@ def _without_template(
     return [block for block, reach in zip(blocks, reaches) if not is_template(block, reach)]
 
 
-def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
-    """Remove marked furniture. If an article or main area has the title or most of the rest, keep to that."""
+def _article(blocks: Sequence[Block], parents: dict[int, int]) -> list[Block]:
+    """Remove marked furniture, and keep to the marked article or main area if it has the title or most of the rest."""
     rest = [block for block in blocks if not block.is_furniture]
     rest = [block for block in rest if not block.is_link or block.is_title or block.zone == ARTICLE]
     for zone in (ARTICLE, MAIN):
         inside = [block for block in rest if block.zone >= zone]
-        if any(block.is_title for block in inside):
-            return inside
-        if 2 * sum(map(len, inside)) > sum(map(len, rest)):
-            return [block for block in rest if block.zone >= zone or block.is_title]
-    return rest
+        has_title = any(block.is_title for block in inside)
+        if has_title or 2 * sum(map(len, inside)) > sum(map(len, rest)):
+            rest = inside if has_title else [block for block in rest if block.zone >= zone or block.is_title]
+            if zone == ARTICLE:
+                return rest
+    return _around_title(rest, parents)
+
+
+def _around_title(blocks: list[Block], parents: dict[int, int]) -> list[Block]:
+    """An unmarked article is the smallest element around the title and the slot that has most of the words."""
+    words = Counter()
+    for block in blocks:
+        words[block.slot] += 0 if block.is_title else len(block)
+    titles = [block.slot for block in blocks if block.is_title]
+    if not titles or not words.total():
+        return blocks
+
+    def enclosing(one: int, other: int) -> int:
+        # A slot has a higher number than all those around it.
+        while one != other:
+            one, other = min(one, other), parents[max(one, other)]
+        return one
+
+    container = reduce(enclosing, titles, max(words, key=words.get))
+    within = {slot for slot in words if enclosing(slot, container) == container}
+    return [block for block in blocks if block.slot in within]

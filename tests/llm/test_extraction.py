@@ -74,6 +74,16 @@ def test_a_notice_within_every_article_goes():
     assert texts_of(pages) == list(map(prose, range(5)))
 
 
+def test_unique_text_away_from_the_title_goes_even_if_unmarked():
+    articles = [f"Title {seed}\n{prose(seed)}" for seed in range(4)]
+    pages = [
+        f"<div class=x><h1>Title {seed}</h1><div class=y>{paragraphs(prose(seed))}</div></div>"
+        f"<div class=z><p>{prose(100 + seed, 20)}</p></div>"
+        for seed in range(4)
+    ]
+    assert texts_of(pages) == articles
+
+
 def test_markup_decides_on_a_hosts_only_page():
     page = """<!DOCTYPE html><html><head><title>Site</title><style>p {}</style><script>x = "</p>"</script></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li>Home<li>About</ul></nav>
