@@ -37,15 +37,17 @@ def weighted_signatures(
     under one key count as one bag with each word's largest count. Other columns are ignored, and an empty table
     gives an empty result.
 
-    Words are counted within their row, and only finished signatures are shuffled.
+    Words are counted within their row, and only the picks are shuffled: nothing, if ``docs`` is already
+    partitioned by some of the keys.
     """
     if samples < 1:
         raise ValueError("A signature needs at least one sample.")
     names = [f"key_{index}" for index in range(len(keys))]
     texts = docs.select(*[F.col(quoted(key)).alias(name) for key, name in zip(keys, names)], whole_text(text))
-    picks = _candidates(_weighted_terms(texts.toDF(*names, "text"), names), names, samples, seed)
-    codes = [f"int(coalesce(min(if(sample = {index}, pick, NULL)), 0) & {2**CODE_BITS - 1})" for index in range(samples)]
-    return picks.groupBy(*names).agg(F.expr(f"array({', '.join(codes)})")).toDF(*keys, "signature")
+    candidates = _candidates(_weighted_terms(texts.toDF(*names, "text"), names), names, samples, seed)
+    picks = candidates.groupBy(*names, "sample").agg(F.min("pick").bitwiseAND(2**CODE_BITS - 1).alias("code"))
+    codes = ", ".join(f"int(max(if(sample = {index}, code, 0)))" for index in range(samples))
+    return picks.groupBy(*names).agg(F.expr(f"array({codes})")).toDF(*keys, "signature")
 
 
 def likeness(left: ColumnLike, right: ColumnLike) -> Column:
@@ -83,23 +85,26 @@ def _uniform_pair(bits: Column) -> tuple[Column, Column]:
 
 
 def _candidates(terms: DataFrame, keys: Sequence[str], samples: int, seed: int) -> DataFrame:
-    """``sample`` and ``pick``, which holds ln(a) in its high bits and the code of the word and level in its low ones.
+    """``sample`` and ``pick``, which holds a in its high bits and the code of the word and level in its low ones.
 
     Four uniforms give r = -ln(u1 u2), beta = -ln(u1) / r, which is independent of r, and c = -ln(u3 u4). Most draws
     have no chance to be the smallest, and a lower bound on their a rules them out before any logarithm is taken.
     """
     salts = F.array(*[F.xxhash64(F.lit(seed), F.lit(index)) for index in range(samples)])
-    draws = terms.withColumn("log_weight", F.log("weight")).select("*", F.posexplode(salts).alias("sample", "salt"))
     bits = F.xxhash64(F.col("term").bitwiseXOR(F.col("salt")))
-    (u1, u2), (u3, u4) = _uniform_pair(bits), _uniform_pair(F.xxhash64(bits))
-    weight = F.col("weight")
+    draws = terms.select("*", F.posexplode(salts).alias("sample", "salt"))
+    draws = draws.withColumns({"bits": bits, "more_bits": F.xxhash64(bits)})
+    (u1, u2), (u3, u4), weight = _uniform_pair(F.col("bits")), _uniform_pair(F.col("more_bits")), F.col("weight")
 
     # c is at least 2 (1 - u3 u4) / (1 + u3 u4). a / c is u2 at level 0, and at least u1 u2 / weight above it.
-    least_factor = F.when(u2 * weight < 1, u2).otherwise(u1 * u2 / weight)
-    hopeful = draws.filter((1 - u3 * u4) * 2 * least_factor < F.col("horizon") * (1 + u3 * u4))
-
-    r = -F.log(u1) - F.log(u2)
-    level = F.floor((F.col("log_weight") - F.log(u1)) / r)
-    log_a = F.log(-F.log(u3 * u4)) + F.log(u2) - r * level
-    code = F.xxhash64(bits, level).bitwiseAND(2**CODE_BITS - 1)
-    return hopeful.select(*keys, "sample", (F.shiftleft(F.floor(log_a * 2.0**38), CODE_BITS) + code).alias("pick"))
+    at_level_0 = u2 * weight < 1
+    least_factor = F.when(at_level_0, u2).otherwise(u1 * u2 / weight)
+    has_a_chance = (1 - u3 * u4) * 2 * least_factor < F.col("horizon") * (1 + u3 * u4)
+    level = F.when(at_level_0, 0).otherwise(F.floor(F.log(u1 / weight) / F.log(u1 * u2)))
+    # A generator rather than a filter, into which the planner would copy the hashes once per use.
+    hopeful = draws.withColumn("level", F.explode(F.when(has_a_chance, F.array(level))))
+
+    factor = F.when(at_level_0, u2).otherwise(u2 * F.pow(u1 * u2, "level"))
+    standing = F.least(-F.log(u3 * u4) * factor / F.col("horizon"), F.lit(1.0)) * 2.0 ** (62 - CODE_BITS)
+    code = F.xxhash64("bits", "level").bitwiseAND(2**CODE_BITS - 1)
+    return hopeful.select(*keys, "sample", (F.shiftleft(F.floor(standing), CODE_BITS) + code).alias("pick"))

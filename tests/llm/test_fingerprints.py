@@ -45,7 +45,8 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark, left, righ
         for weights in (left, right)
     ]
     signatures = weighted_signatures(documents(spark, bags))
-    pairs = signatures.groupBy(F.expr("doc_id div 2")).agg(likeness(F.min("signature"), F.max("signature")).alias("rate"))
+    rate = likeness(F.min("signature"), F.max("signature")).alias("rate")
+    pairs = signatures.groupBy(F.expr("doc_id div 2")).agg(rate)
     similarity = sum(map(min, left, right)) / sum(map(max, left, right))
     # Over 12,800 samples, this is more than three standard errors.
     assert pairs.agg(F.avg("rate")).first()[0] == pytest.approx(similarity, abs=0.015)
@@ -62,6 +63,6 @@ def test_odd_rows_get_one_signature_per_key(odd_docs):
 
 
 def test_no_python_runs_and_no_documents_give_no_rows(odd_docs, no_docs):
-    plan = weighted_signatures(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    plan = weighted_signatures(odd_docs.repartition("doc_id"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange") == 1
     assert weighted_signatures(no_docs).isEmpty()
