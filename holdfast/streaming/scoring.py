@@ -36,7 +36,7 @@ def score_arriving_files(
     else:
         arrivals = first_arrivals(run.read(spark, input_path, TABLES["scoring_rows"]), scoring.ROW_KEY)
     if not pinned_model(spark, run):
-        with versions.publish(spark, f"{run.folder}/model") as pin:
+        with versions.publish(spark, f"{run.folder}/model", number=0) as pin:
             storage.write_bytes(spark, f"{pin}/version", scoring.model_version(spark, model_path).encode())
     model = scoring.load_model(spark, pinned_model(spark, run))
 

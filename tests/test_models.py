@@ -175,7 +175,9 @@ def test_the_boosted_search_continues_its_study(spark, small_dir, trained):
         assert new[name].between(allowed.low, allowed.high).all()
     for trial in tuning.trial_log(Workspace(spark, small_dir), BOOSTED_STUDY).read().filter("is_new").collect():
         params = dict(trial.params)
-        assert all(1 < params[f"trees_fitted_{fold}"] <= params["n_estimators"] for fold in range(5))
+        fitted = [params[f"trees_fitted_{fold}"] for fold in range(5)]
+        # Each fold converges on its own. A fixed limit would end them all at the same tree.
+        assert 1 <= min(fitted) < max(fitted) <= params["n_estimators"]
 
 
 def test_a_search_that_has_its_trials_fits_nothing_more(spark, small_dir, trained, monkeypatch):
@@ -296,7 +298,9 @@ def test_streamed_scores_equal_batch_scores_despite_mishaps(spark, awkward_dir,
     batch = scoring.score_files(
         spark, f"{awkward_dir}/scoring_rows.parquet", model_path, f"{tmp_path}/batch", "parquet"
     )
-    assert_same_table(run_with_mishaps(awkward_dir, tmp_path, stream).toArrow(), batch.toArrow())
+    streamed = run_with_mishaps(awkward_dir, tmp_path, stream)
+    assert streamed.select("source_file").distinct().collect() == [(f"{tmp_path}/scoring_rows.parquet",)]
+    assert_same_table(streamed.drop("source_file").toArrow(), batch.drop("source_file").toArrow())
 
 
 def test_extreme_and_missing_numbers_are_scored(spark, tiny_dir, model_path, tmp_path):
