@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from holdfast.functions.columns import quoted
 
 SLICE_LENGTH = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
 
 Worker = Callable[[pa.Array], pa.StructArray | Sequence[tuple]]
 
@@ -37,7 +39,12 @@ def with_computed(rows: DataFrame, source: Column, make_worker: Callable[[], Wor
 
     Each task makes one worker and calls it on slices of about `SLICE_LENGTH` bytes or list items. A value is never
     cut, so a longer one is a slice of its own.
+
+    Spark's default batches of long texts take hundreds of megabytes outside the heap for every core, so a session
+    that leaves `BATCH_BYTES_SETTING` open gets a smaller value.
     """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, BATCH_BYTES))
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -46,6 +53,7 @@ def with_computed(rows: DataFrame, source: Column, make_worker: Callable[[], Wor
         for batch in batches:
             for result in map(work, _slices(batch)):
                 yield result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+            pa.default_memory_pool().release_unused()
 
     # Declared nondeterministic only so that the planner does not repeat the call in filters on its fields.
     function = F.arrow_udf(compute, schema).asNondeterministic()
