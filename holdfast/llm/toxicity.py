@@ -182,12 +182,12 @@ def _lexicon(counts: DataFrame, found: Sequence[Column], sizes: Sequence[float])
     telling = counts.filter(is_common & (g_statistic >= MIN_G_STATISTIC)).select("token", *found)
     table = telling.toDF("token", "toxic", "clean").toArrow().sort_by("token")
     # The prior gives every telling token, and the rest as one more, PRIOR_COUNT occurrences that favour no class.
-    log_odds = []
+    log_likelihoods = []
     for name, size, share in zip(("toxic", "clean"), sizes, shares):
         seen = table[name].to_numpy()
         posterior = np.append(seen, max(size - seen.sum(), 0.0)) + PRIOR_COUNT * share
-        log_odds.append(np.log(posterior / np.maximum(posterior.sum() - posterior, PRIOR_COUNT * share)))
-    *scores, background = (log_odds[0] - log_odds[1]).tolist()
+        log_likelihoods.append(np.log(posterior / posterior.sum()))
+    *scores, background = (log_likelihoods[0] - log_likelihoods[1]).tolist()
     return Lexicon(dict(zip(table["token"].to_pylist(), scores)), min(background, -MIN_DRIFT))
 
 

@@ -62,6 +62,15 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert [text[passage.start : passage.end] for passage in row.passages] == passages
 
 
+def test_insults_with_ordinary_words_between_them_are_one_passage(spark, model):
+    tirade = f" {prose(3, 20)} ".join(INSULTS)
+    text = f"{prose(1, 5_000)} {tirade} {prose(2, 5_000)}"
+    row = model.score(documents(spark, [text])).first()
+    assert -0.1 < model.lexicon.background < 0
+    assert row.predicted == 1
+    assert [text[passage.start : passage.end] for passage in row.passages] == [tirade]
+
+
 def test_p_values_follow_the_gumbel_law_and_passages_add_up(spark):
     model = ToxicityModel(Lexicon({"grobnik": 4.0}, -1.0), rate=0.01, decay=2.0, intercept=-3.0, slope=2.0)
     row = model.score(documents(spark, ["grobnik a grobnik b c d e f g grobnik"])).first()
