@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHE_BYTES = 16 << 20
@@ -46,15 +47,26 @@ class ChunkCache:
             # Chunks are kept in order of first sight, so the common ones are in the first half.
             self._known, self._results = self._known[: len(self._known) // 2], self._results[: len(self._known) // 2]
         chunks, first_chunks = self._split(texts)
-        seen = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        self._known = coded.dictionary
-        fresh = [
-            pa.array(self._compute(self._known[start : start + CHUNKS_PER_CALL].to_pylist()), self._results.type)
-            for start in range(seen, len(self._known), CHUNKS_PER_CALL)
+        coded = chunks.dictionary_encode()
+        places = self._remember(coded.dictionary)
+        return pa.ListArray.from_arrays(first_chunks, self._results.take(places).take(coded.indices))
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Compute those of the ``distinct`` chunks that are new, and return the place of each in the cache."""
+        # The cache is looked up in the batch, not the reverse, so that the hash table has the size of a batch.
+        asked = pc.index_in(self._known, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        computed = [
+            pa.array(self._compute(new[start : start + CHUNKS_PER_CALL].to_pylist()), self._results.type)
+            for start in range(0, len(new), CHUNKS_PER_CALL)
         ]
-        self._results = pa.concat_arrays([self._results, *fresh])
-        return pa.ListArray.from_arrays(first_chunks, self._results.take(coded.indices[seen:]))
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, *computed])
+        return places
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         texts = texts.cast(pa.large_string())

@@ -127,6 +127,19 @@ def test_a_full_cache_forgets_without_mixing_up_results(monkeypatch):
         assert ["".join(parts) for parts in cache(some).to_pylist()] == [text.upper() for text in some.to_pylist()]
 
 
+def test_a_chunk_is_computed_once_across_batches():
+    computed = []
+
+    def shout(words: list[str]) -> list[str]:
+        computed.extend(words)
+        return [word.upper() for word in words]
+
+    cache = chunks.ChunkCache(load_model().may_cut(), shout, pa.string())
+    for texts in ([""], [" one two one"], ["", ""], [" three two", " one four"], [" four"]):
+        assert ["".join(parts) for parts in cache(pa.array(texts)).to_pylist()] == [text.upper() for text in texts]
+    assert computed == [" one", " two", " three", " four"]
+
+
 def test_the_jobs_agree(spark, tiny_dir):
     pieces = jobs.document_pieces(spark, tiny_dir).toPandas().sort_values("doc_id")
     counts = jobs.document_token_counts(spark, tiny_dir).toPandas().sort_values("doc_id")
