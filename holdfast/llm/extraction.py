@@ -6,13 +6,20 @@ reveal reader comments, or the template of a host's only page, so what the marku
 is then removed from the unique runs that remain.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+import math
+import pickle
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import fields
 from functools import reduce
-from itertools import chain
+from itertools import repeat, starmap
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,6 +28,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.columns import quoted
 from holdfast.llm.columns import whole_text
 from holdfast.llm.markup import ARTICLE, MAIN, Block, read_page
+from holdfast.llm.run_counts import listed_runs, merged_runs, numbered_tokens, run_hashes, sharing_across_parts
 from holdfast.llm.suffix_array import pages_sharing
 from holdfast.operators.joins import join_lookup
 from holdfast.sources.storage import materialize
@@ -33,6 +41,52 @@ PART_BYTES = 16 << 20
 TEMPLATE_SHARE, TEMPLATE_FACTOR = 0.5, 1.5
 ARTICLE_TEMPLATE_SHARE, ARTICLE_TEMPLATE_FACTOR = 0.8, 4.0
 _RESULT = pa.struct({"text": pa.string(), "n_repeated_blocks": pa.int64(), "n_marked_blocks": pa.int64()})
+# Shares of a word are counted in whole units, which add up to the same sums in any order.
+_UNITS_PER_WORD = math.lcm(*range(1, 17)) << 40
+_UNITS = pa.decimal128(38, 0)
+_SLOT_TOTALS = pa.struct({"slot": pa.int64(), "words": pa.int64(), "original": _UNITS, "as_content": _UNITS})
+_MEASURED = pa.struct({"page": pa.binary(), "pages": pa.int64(), "slots": pa.list_(_SLOT_TOTALS)})
+_RUNS = pa.struct({"host": pa.string(), "part": pa.int64(), "range": pa.int64(), "runs": pa.binary()})
+_block_values = attrgetter(*[field.name for field in fields(Block)])
+
+
+class _Parsed(NamedTuple):
+    """What `read_page` finds. Pages of a large host are shuffled in this form, so that each is parsed only once."""
+
+    tokens: list[str]
+    blocks: list[Block]
+    slots: dict[tuple, int]
+
+    @classmethod
+    def of(cls, html: str) -> "_Parsed":
+        slots = {}
+        return cls(*read_page(html, slots), slots)
+
+    def packed(self) -> bytes:
+        return zlib.compress(pickle.dumps(("\n".join(self.tokens), list(map(_block_values, self.blocks)), self.slots)))
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "_Parsed":
+        tokens, blocks, slots = pickle.loads(zlib.decompress(packed))
+        return cls(tokens.split("\n") if tokens else [], list(starmap(Block, blocks)), slots)
+
+
+class _Page(NamedTuple):
+    """Blocks with their texts and reaches, and per slot its parent and a hash of its path that all pages agree on."""
+
+    blocks: list[Block]
+    texts: list[str]
+    reaches: list[int]
+    parents: dict[int, int]
+    paths: list[int]
+
+    def packed(self) -> bytes:
+        return pickle.dumps((list(map(_block_values, self.blocks)), *self[1:]))
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "_Page":
+        blocks, *rest = pickle.loads(packed)
+        return cls(list(starmap(Block, blocks)), *rest)
 
 
 def extract_main_text(
@@ -50,8 +104,8 @@ def extract_main_text(
     order by line feeds. A passage that some articles share, or an article that several pages carry, is kept.
 
     A host of more than ``part_pages`` pages or ``part_bytes`` bytes is dealt by hash into parts of about that size.
-    Each part shows the host's template and gets a suffix array of its own, so every page is in one and no task holds
-    a whole host. Pages are shuffled once.
+    Each part gets a suffix array of its own, so no task holds a whole host. The counts of runs and slots are added
+    up over all parts before any block is judged, so the result does not depend on the part sizes.
 
     Null or empty HTML gives an empty text, broken HTML is read as far as it goes, and long pages are read whole.
     Pages without a host in their URL are judged alone. Repeated rows are all returned and count as one page. Other
@@ -62,8 +116,10 @@ def extract_main_text(
     columns = quoted(key), F.col(quoted(url)).cast("string"), whole_text(html)
     named = pages.select(*columns).toDF("page_id", "url", "html")
     hosted = named.withColumn("host", host_of(F.col("url")))
-    parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes)).alias("parts")
-    large_hosts = materialize(hosted.groupBy("host").agg(parts).filter("parts > 1"))
+    ranges = F.greatest(F.ceil(F.sum(F.octet_length("html")) / part_bytes), F.lit(1))
+    parts = F.greatest(F.ceil(F.count("*") / part_pages), ranges)
+    sizes = hosted.filter("host != ''").groupBy("host").agg(parts.alias("parts"), ranges.alias("ranges"))
+    large_hosts = materialize(sizes.filter("parts > 1"))
     draw = F.xxhash64("page_id", "url", "html")
     part = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("parts", F.lit(1))))
     dealt = join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"]).withColumn("part", part).drop("parts")
@@ -73,7 +129,17 @@ def extract_main_text(
         results = pa.array(extract_host(rows["html"].to_pylist(), min_run_tokens), _RESULT)
         return pa.table([rows["page_id"], rows["url"], *results.flatten()], schema.names)
 
-    return dealt.groupBy("host", "part").applyInArrow(extract, schema)
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            facts = zip(*[rows[name].to_pylist() for name in ("page", "factors", "pages")])
+            texts = [_main_text(_Page.unpacked(page), dict(factors or ()), count) for page, factors, count in facts]
+            yield pa.record_batch([rows["page_id"], rows["url"], *pa.array(texts, _RESULT).flatten()], schema.names)
+
+    whole = dealt.filter("ranges IS NULL").groupBy("host", "part").applyInArrow(extract, schema)
+    if large_hosts.isEmpty():
+        return whole
+    measured = _measure_parts(dealt.filter("ranges IS NOT NULL"), min_run_tokens)
+    return whole.union(_with_host_totals(measured).mapInArrow(judge, schema))
 
 
 def host_of(url: Column) -> Column:
@@ -83,40 +149,139 @@ def host_of(url: Column) -> Column:
 
 def extract_host(pages: Sequence[str], min_run_tokens: int = MIN_RUN_TOKENS) -> list[tuple[str, int, int]]:
     """The text and the numbers of repeated and of marked blocks for each of some pages of one host."""
-    slots: dict[tuple, int] = {}
     distinct = sorted(set(pages))
-    streams, layouts = zip(*[read_page(html, slots) for html in distinct])
-    numbered = pa.array(chain.from_iterable(streams), pa.large_string()).dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(np.split(numbered, np.cumsum([len(stream) for stream in streams])[:-1]), min_run_tokens)
-    reaches = [[_reach(block, shared) for block in blocks] for shared, blocks in zip(sharing, layouts)]
-    slot_factors = _slot_factors(list(chain.from_iterable(layouts)), list(chain.from_iterable(reaches)))
-    parents = {slot: parent for (parent, *_), slot in slots.items()}
-
-    results = {}
-    for html, tokens, blocks, reach in zip(distinct, streams, layouts, reaches):
-        unique = _without_template(blocks, reach, slot_factors, len(distinct))
-        kept = _article(unique, parents)
-        text = "\n".join(" ".join(tokens[block.start : block.end]) for block in kept)
-        results[html] = (text, len(blocks) - len(unique), len(unique) - len(kept))
+    measured = _measure(map(_Parsed.of, distinct), min_run_tokens)
+    slot_factors = _slot_factors(_slot_totals(measured, repeat(True)))
+    results = {html: _main_text(page, slot_factors, len(distinct)) for html, page in zip(distinct, measured)}
     return [results[html] for html in pages]
 
 
+def _measure_parts(dealt: DataFrame, min_run_tokens: int) -> DataFrame:
+    """A stored table of each row's ``page`` with its reaches over the whole host.
+
+    The first row of a part also has what the part adds to the host's distinct ``pages`` and to its ``slots``.
+    A page that has copies in several parts is counted in the lowest.
+    """
+    digested = dealt.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    homes = digested.groupBy("host", "digest").agg(F.min("part").alias("home"), F.max("part").alias("last"))
+    scattered = materialize(homes.filter(F.col("home") < F.col("last")).drop("last"))
+    homed = join_lookup(digested, scattered, ["host", "digest"], ["page_id", "url"])
+    counted = F.col("home").isNull() | (F.col("home") == F.col("part"))
+    parse = F.arrow_udf(lambda pages: pa.array([_Parsed.of(html.as_py()).packed() for html in pages]), "binary")
+    kept = ["page_id", "url", "host", "part"]
+    parsed = homed.select(*kept, "ranges", "digest", counted.alias("counted"), parse("html").alias("parsed"))
+    parts = parsed.groupBy("host", "part")
+    schema = StructType([*dealt.select(kept).schema, *from_arrow_type(_MEASURED)]).toNullable()
+
+    def distinct_pages(rows: pa.Table) -> tuple[list[bytes], list[_Parsed], list[bool]]:
+        places = {digest: at for at, digest in enumerate(rows["digest"].to_pylist())}
+        chosen = rows.select(["parsed", "counted"]).take(list(places.values()))
+        return list(places), list(map(_Parsed.unpacked, chosen["parsed"].to_pylist())), chosen["counted"].to_pylist()
+
+    def run_table(records: list[tuple]) -> pa.Table:
+        return pa.table(pa.array(records, _RUNS).flatten(), [field.name for field in _RUNS])
+
+    def list_runs(rows: pa.Table) -> pa.Table:
+        host, part, ranges = (rows[name][0].as_py() for name in ("host", "part", "ranges"))
+        _, pages, are_counted = distinct_pages(rows)
+        hashes = run_hashes(*numbered_tokens([page.tokens for page in pages]), min_run_tokens)
+        return run_table([(host, part, *listed) for listed in listed_runs(hashes, are_counted, ranges)])
+
+    def merge_runs(rows: pa.Table) -> pa.Table:
+        host, hash_range, owners = rows["host"][0].as_py(), rows["range"][0].as_py(), rows["part"].to_pylist()
+        return run_table([(host, owners[at], hash_range, runs) for at, runs in merged_runs(rows["runs"].to_pylist())])
+
+    def measure(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        digests, pages, are_counted = distinct_pages(rows)
+        measured = _measure(pages, min_run_tokens, totals["runs"].to_pylist())
+        packed = {digest: page.packed() for digest, page in zip(digests, measured)}
+        slots = [(slot, *sums) for slot, sums in _slot_totals(measured, are_counted).items()]
+        first, *rest = map(packed.get, rows["digest"].to_pylist())
+        results = pa.array([(first, sum(are_counted), slots), *[(page, 0, []) for page in rest]], _MEASURED)
+        return pa.table([*rows.select(kept).columns, *results.flatten()], schema.names)
+
+    listed = parts.applyInArrow(list_runs, from_arrow_type(_RUNS))
+    merged = listed.groupBy("host", "range").applyInArrow(merge_runs, from_arrow_type(_RUNS))
+    measured = parts.cogroup(merged.groupBy("host", "part")).applyInArrow(measure, schema)
+    return materialize(measured, compression="zstd")
+
+
+def _with_host_totals(measured: DataFrame) -> DataFrame:
+    """Give each page its host's number of distinct ``pages`` and the ``factors`` of its part's repetitive slots."""
+    in_parts = measured.select("host", "part", F.inline("slots"))
+    sums = [F.sum(name).cast("double").alias(name) for name in ("words", "original", "as_content")]
+    slots = materialize(in_parts.groupBy("host", "slot").agg(*sums))
+    content = slots.groupBy("host").agg(F.max(F.struct("as_content", "words", "original")).alias("content"))
+    factor = _slot_factor(*map(F.col, ("words", "original", "content.words", "content.original")))
+    factors = join_lookup(slots, content, ["host"], ["slot"]).select("host", "slot", factor.alias("factor"))
+    # A factor below both thresholds decides nothing.
+    is_repetitive = F.col("factor") >= min(TEMPLATE_FACTOR, ARTICLE_TEMPLATE_FACTOR)
+    repetitive = join_lookup(in_parts, factors, ["host", "slot"], ["part"]).filter(is_repetitive)
+    as_map = F.map_from_entries(F.collect_list(F.struct("slot", "factor"))).alias("factors")
+    counts = measured.groupBy("host", "part").agg(F.sum("pages").alias("pages"))
+    hosts = counts.groupBy("host").agg(F.sum("pages").alias("pages"))
+    parts = join_lookup(counts.drop("pages"), hosts, ["host"], ["part"])
+    totals = materialize(parts.join(repetitive.groupBy("host", "part").agg(as_map), ["host", "part"], "left"))
+    return join_lookup(measured.drop("pages", "slots"), totals, ["host", "part"], ["page_id", "url"])
+
+
+def _measure(pages: Iterable[_Parsed], min_run_tokens: int, totals: Sequence[bytes] = ()) -> list[_Page]:
+    """Find the reach of every block of distinct pages. ``totals`` counts the runs that other parts have too."""
+    streams, layouts, slots = zip(*pages)
+    numbered, vocabulary = numbered_tokens(streams)
+    sharing = pages_sharing(numbered, min_run_tokens)
+    if totals:
+        hashes = run_hashes(numbered, vocabulary, min_run_tokens)
+        sharing = sharing_across_parts(sharing, hashes, totals, min_run_tokens)
+
+    def page(tokens: list[str], blocks: list[Block], shared: np.ndarray, own_slots: dict[tuple, int]) -> _Page:
+        texts = ["" if block.is_furniture else " ".join(tokens[block.start : block.end]) for block in blocks]
+        parents, paths = {}, [0]
+        for (parent, *names), slot in own_slots.items():
+            parents[slot] = parent
+            paths.append(xxhash.xxh64_intdigest(" ".join(names).encode(), paths[parent]) >> 1)
+        return _Page(blocks, texts, [_reach(block, shared) for block in blocks], parents, paths)
+
+    return list(map(page, streams, layouts, sharing, slots))
+
+
+def _main_text(page: _Page, slot_factors: dict[int, float], pages: int) -> tuple[str, int, int]:
+    factors = {slot: slot_factors.get(path, 0.0) for slot, path in enumerate(page.paths)}
+    unique = _without_template(page.blocks, page.reaches, factors, pages)
+    kept = _article(unique, page.parents)
+    texts = {block.start: text for block, text in zip(page.blocks, page.texts)}
+    return "\n".join(texts[block.start] for block in kept), len(page.blocks) - len(unique), len(unique) - len(kept)
+
+
 def _reach(block: Block, shared: np.ndarray) -> int:
     """The number of pages that share three quarters of a block's words."""
     return sorted(shared[block.start : block.end].tolist())[len(block) // 4]
 
 
-def _slot_factors(blocks: Sequence[Block], reaches: Sequence[int]) -> dict[int, float]:
+def _slot_totals(pages: Sequence[_Page], counted: Iterable[bool]) -> dict[int, list[int]]:
+    """Per slot of any page: the words, the original ones, and those outside furniture, on the ``counted`` pages."""
+    totals = defaultdict(lambda: [0, 0, 0])
+    for page, is_counted in zip(pages, counted):
+        for block, reach in zip(page.blocks, page.reaches):
+            sums, words = totals[page.paths[block.slot]], len(block) if is_counted else 0
+            original = words * _UNITS_PER_WORD // reach
+            sums[0] += words
+            sums[1] += original
+            sums[2] += 0 if block.is_furniture else original
+    return totals
+
+
+def _slot_factors(totals: dict[int, list[int]]) -> dict[int, float]:
     """How many times more repetitive each slot is than the content slot, which is the one with most original words."""
-    words, original, as_content = Counter(), Counter(), Counter()
-    for block, reach in zip(blocks, reaches):
-        words[block.slot] += len(block)
-        original[block.slot] += len(block) / reach
-        as_content[block.slot] += 0 if block.is_furniture else len(block) / reach
-    if not words:
+    if not totals:
         return {}
-    content = max(as_content, key=as_content.get)
-    return {slot: words[slot] / original[slot] * original[content] / words[content] for slot in words}
+    sums = {slot: tuple(map(float, amounts)) for slot, amounts in totals.items()}
+    _, *content = max((as_content, words, original) for words, original, as_content in sums.values())
+    return {slot: _slot_factor(words, original, *content) for slot, (words, original, _) in sums.items()}
+
+
+def _slot_factor[T: (float, Column)](words: T, original: T, content_words: T, content_original: T) -> T:
+    return words * content_original / (original * content_words)
 
 
 def _without_template(

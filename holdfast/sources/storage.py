@@ -114,14 +114,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a reader of it."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers can prune columns and the planner sees the true size."""
     folder = scratch_path(rows.sparkSession, "table")
     _note_made(folder)
-    return write_table(rows, folder, *partition_by)
+    return write_table(rows, folder, *partition_by, compression=compression)

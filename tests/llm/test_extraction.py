@@ -128,6 +128,30 @@ def test_a_large_host_is_split_over_tasks_and_hosts_do_not_mix(table, as_if_larg
     assert found["task"].value_counts().max() < 300
 
 
+@pytest.mark.parametrize("part_pages", [40, 256, 10_000])
+def test_hundreds_of_rotating_blocks_go_at_any_part_size(table, part_pages):
+    def page(key: int) -> str:
+        return f"<article>{paragraphs(prose(key))}<div class=x>{prose(5_000 + key % 200, 12)}</div></article>"
+
+    rows = [(key, f"https://big.example/{key}", page(key)) for key in range(1_000)]
+    found = extract_main_text(table(PAGE_COLUMNS, rows), part_pages=part_pages).collect()
+    assert [row[2:] for row in sorted(found)] == [(prose(key), 1, 0) for key in range(1_000)]
+
+
+@pytest.mark.parametrize("sizes", [{"part_pages": 1}, {"part_pages": 25}, {"part_bytes": 5_000}])
+def test_parts_agree_with_the_whole_host_on_copies_and_partly_shared_blocks(table, sizes):
+    def page(key: int) -> str:
+        teaser = f"<div class=t{key % 4}>{prose(700 + key % 24, 24)} item{key}</div>"
+        return unmarked_page(prose(key), key).replace("<body>" if key % 2 else "</body>", teaser)
+
+    pages = [*map(page, range(60)), *[page(60)] * 70, *[page(61)] * 2, "", "", "<p>Short</p>"]
+    rows = [(key, f"https://{host}.example/{key}", text) for host in "ab" for key, text in enumerate(pages)]
+    expected = extract_host(pages)
+    assert [text for text, *_ in expected[:61]] == list(map(prose, range(61)))
+    found = extract_main_text(table(PAGE_COLUMNS, rows), **sizes).collect()
+    assert sorted_rows(found) == sorted_rows((key, url, *expected[key]) for key, url, _ in rows)
+
+
 def test_odd_rows_all_get_a_text(table):
     long_text, url = prose(0, 100_000), "http://a.example/"
     rows = [(1, url, None, ""), (2, url, "", ""), (3, url, paragraphs(long_text), long_text), (None, None, None, "")]
