@@ -4,13 +4,13 @@ One logistic model reads what a text says, another only where its page came from
 exchange both score all unlabelled documents, and those that one is confident about become training rows of the
 other. At the end the two calibrated views are combined into one probability.
 
-Texts are read once, into a table of features. All scoring runs on that table in Spark. The fits see a bounded
-matrix: ``max_examples`` labelled rows and at most ``exchanges * lessons_per_exchange`` pseudo-labelled ones.
+Texts are read once, into a table of features. All scoring runs on that table in Spark, and so do the sums over
+pseudo-labelled rows that the fits need, so every confident row teaches. Only ``max_examples`` labelled rows are
+collected.
 """
 
-import math
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from operator import eq
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import quoted
 from holdfast.kernels.arrays import matrix
 from holdfast.llm.columns import whole_text, with_computed
-from holdfast.llm.learning import fit_logistic, label_sample, lowest_draws, platt_scaling, sigmoid
-from holdfast.session import run_concurrently
+from holdfast.llm.learning import TOLERANCE, fit_logistic_from_sums, label_sample, logistic_sums, platt_scaling, sigmoid
 from holdfast.sources.storage import materialize
 
 CHARACTER_BINS, WORD_BINS, REPETITION_FEATURES = 98, 128, 3
@@ -36,9 +35,13 @@ VIEWS = {"content_score": slice(0, CONTENT_FEATURES), "metadata_score": slice(CO
 TEACHERS = dict(zip(VIEWS, reversed(VIEWS)))
 FOLDS = 4
 MIN_DEVIATION = 0.02
+# The sums of more tasks than this are added up further in Spark before they are collected.
+COLLECTED_SUMS = 16
 
 # A matrix of features and a vector of labels.
 Examples = tuple[np.ndarray, np.ndarray]
+# Per view and fold left out, the coefficients of the view's features followed by the intercept.
+FoldModels = Mapping[tuple[str, int], np.ndarray]
 
 
 class _Fit(NamedTuple):
@@ -75,7 +78,6 @@ class CoTraining:
 
     max_examples: int = 10_000
     exchanges: int = 3
-    lessons_per_exchange: int = 2_000
     confidence: float = 0.9
     lesson_weight: float = 0.3
     penalty: float = 3.0
@@ -93,55 +95,70 @@ class CoTraining:
             return QualityModel(dict.fromkeys(["score", *VIEWS], (np.zeros(FEATURES), 0.0)))
 
         examples, history = (known, classes), []
-        views = {view: self._fit_view(view, examples, (known[:0], classes[:0])) for view in VIEWS}
-        for exchange in range(1, self.exchanges + 1):
-            unlabelled = _with_scores(marked.filter("label IS NULL"), {view: views[view].scorer for view in VIEWS})
-            lessons = self._lessons(unlabelled, exchange * self.lessons_per_exchange, classes.mean())
-            views = {view: self._fit_view(view, examples, lessons[TEACHERS[view]]) for view in VIEWS}
-            history.append({view: len(taught) for view, (_, taught) in lessons.items()})
+        unlabelled = marked.filter("label IS NULL").select("features")
+        starts = {(view, fold): np.zeros(_design(known[:0], view).shape[1]) for view in VIEWS for fold in range(FOLDS)}
+        models = self._fit_folds(examples, starts, dict.fromkeys(VIEWS, 0), lambda trials: [0] * len(trials))
+        views = _mean_of_folds(models, examples)
+        for _ in range(self.exchanges):
+            models, taught = self._exchange(unlabelled, examples, models, views)
+            views = _mean_of_folds(models, examples)
+            history.append(taught)
         fits = {"score": _calibrated(list(views.values()), classes), **views}
         return QualityModel({name: fit.scorer for name, fit in fits.items()}, tuple(history))
 
-    def _lessons(self, scored: DataFrame, quota: int, good_share: float) -> dict[str, Examples]:
-        """For each view, a draw from all the documents it is confident about, in the labels' class proportions.
+    def _exchange(
+        self, unlabelled: DataFrame, examples: Examples, models: FoldModels, views: Mapping[str, _Fit]
+    ) -> tuple[FoldModels, dict[str, int]]:
+        """Refit each view with all the rows that the other is confident about, and count those per teacher.
 
-        Lessons are drawn afresh in each exchange, so a view that has improved takes back its earlier mistakes.
+        Lessons are chosen afresh in each exchange, so a view that has improved takes back its earlier mistakes.
+        The lessons of a class together weigh at most ``lesson_weight`` times its labelled rows, so they cannot
+        drown them. A repeated row counts each time.
         """
-        confident = {
-            (view, good): (F.col(view) if good else 1 - F.col(view)) >= self.confidence
-            for view in VIEWS
-            for good in (False, True)
-        }
-        counts = dict(zip(confident, scored.agg(*map(F.count_if, confident.values())).first()))
-
-        def drawn(view: str, good: bool) -> DataFrame:
-            limit = min(counts[view, good], math.floor(quota * (good_share if good else 1 - good_share)))
-            taught = scored.filter(confident[view, good]).withColumn("label", F.lit(good))
-            return lowest_draws(taught, F.xxhash64(F.lit(view), "doc_id"), limit, counts[view, good])
-
-        lessons = [partial(_collect, drawn(view, False).union(drawn(view, True))) for view in VIEWS]
-        return dict(zip(VIEWS, run_concurrently(scored.sparkSession, lessons)))
-
-    def _fit_view(self, view: str, examples: Examples, lessons: Examples) -> _Fit:
-        """The calibrated mean of one model per fold left out.
-
-        All lessons together weigh at most ``lesson_weight`` times the labelled rows, so they cannot drown them.
-        """
-        seen = np.vstack([examples[0][:, VIEWS[view]], lessons[0][:, VIEWS[view]]]).astype(float)
-        targets, sizes = np.append(examples[1], lessons[1]), (len(examples[1]), len(lessons[1]))
-        weights = np.repeat([1.0, self.lesson_weight * sizes[0] / max(sizes)], sizes)
-        centre, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), MIN_DEVIATION)
-        scaled = (seen - centre) / scale
-        folds = np.full(len(targets), -1)
-        folds[np.argsort(examples[1], kind="stable")] = np.arange(sizes[0]) % FOLDS
-
-        coefficients, intercept, held_out = np.zeros(FEATURES), 0.0, np.zeros(len(targets))
-        for left_out in (folds == fold for fold in range(FOLDS)):
-            slopes, shift = fit_logistic(scaled[~left_out], targets[~left_out], weights[~left_out], self.penalty)
-            held_out[left_out] = scaled[left_out] @ slopes + shift
-            coefficients[VIEWS[view]] += slopes / scale / FOLDS
-            intercept += (shift - centre @ (slopes / scale)) / FOLDS
-        return _calibrated([_Fit(coefficients, intercept, held_out[: sizes[0]])], examples[1])
+        teachers = {view: views[TEACHERS[view]].scorer for view in VIEWS}
+
+        def lessons(rows: np.ndarray, view: str) -> Examples:
+            coefficients, intercept = teachers[view]
+            good = sigmoid(rows @ coefficients + intercept)
+            confident = np.maximum(good, 1 - good) >= self.confidence
+            return _design(rows[confident], view), (good[confident] >= 0.5).astype(int)
+
+        def class_moments(rows: np.ndarray) -> Iterator[np.ndarray]:
+            for design, targets in map(partial(lessons, rows), VIEWS):
+                yield np.ravel([_moments(design[targets == target]) for target in (0, 1)])
+
+        moments = {view: sums.reshape(2, 2, -1) for view, sums in zip(VIEWS, _summed(unlabelled, class_moments))}
+        counts, labelled = {view: moments[view][:, 0, -1] for view in VIEWS}, np.bincount(examples[1].astype(int))
+        weights = {view: self.lesson_weight * labelled / np.maximum(labelled, counts[view]) for view in VIEWS}
+
+        def lesson_sums(trials: FoldModels, rows: np.ndarray) -> Iterator[np.ndarray]:
+            taught = {view: lessons(rows, view) for view in {view for view, _ in trials}}
+            for (view, _), model in trials.items():
+                design, targets = taught[view]
+                yield logistic_sums(design, targets, weights[view][targets], model)
+
+        totals = {view: moments[view].sum(axis=0) for view in VIEWS}
+        models = self._fit_folds(examples, models, totals, lambda at: _summed(unlabelled, partial(lesson_sums, at)))
+        return models, {view: int(counts[TEACHERS[view]].sum()) for view in VIEWS}
+
+    def _fit_folds(
+        self, examples: Examples, starts: FoldModels, lesson_moments: Mapping, lesson_sums: Callable[[FoldModels], list]
+    ) -> FoldModels:
+        """One model per view and fold left out, with the penalty on the coefficients of standardized features."""
+        known, classes = examples
+        designs, folds, ridges = {view: _design(known, view) for view in VIEWS}, _folds(classes), {}
+        for view, design in designs.items():
+            moments = _moments(design) + lesson_moments[view]
+            mean, mean_square = moments[:, :-1] / moments[0, -1]
+            ridges[view] = np.append(self.penalty * np.maximum(mean_square - mean**2, MIN_DEVIATION**2), TOLERANCE)
+
+        def sums_at(trials: FoldModels) -> FoldModels:
+            return {
+                (view, fold): logistic_sums(designs[view], classes, (folds != fold).astype(float), model) + taught
+                for ((view, fold), model), taught in zip(trials.items(), lesson_sums(trials))
+            }
+
+        return fit_logistic_from_sums(sums_at, starts, {(view, fold): ridges[view] for view, fold in starts})
 
 
 def two_views(
@@ -213,6 +230,52 @@ def _collect(labelled: DataFrame) -> Examples:
     return matrix(table["features"]).reshape(-1, FEATURES), table["label"].to_numpy().astype(float)
 
 
+def _design(rows: np.ndarray, view: str) -> np.ndarray:
+    return np.column_stack([rows[:, VIEWS[view]], np.ones(len(rows))])
+
+
+def _moments(design: np.ndarray) -> np.ndarray:
+    """The sums and the sums of squares of the columns. The last column's are the number of rows."""
+    return np.array([design.sum(axis=0), np.square(design).sum(axis=0)])
+
+
+def _folds(classes: np.ndarray) -> np.ndarray:
+    folds = np.empty(len(classes), int)
+    folds[np.argsort(classes, kind="stable")] = np.arange(len(classes)) % FOLDS
+    return folds
+
+
+def _summed(rows: DataFrame, measure: Callable[[np.ndarray], Iterator[np.ndarray]]) -> list[np.ndarray]:
+    """The vectors that ``measure`` makes of a matrix of ``features``, each added up over all rows in one pass."""
+    sizes = [len(vector) for vector in measure(np.zeros((0, FEATURES)))]
+
+    def added(frame: DataFrame, amount: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((amount(matrix(batch[0])) for batch in batches if len(batch)), np.zeros(sum(sizes)))
+            yield pa.record_batch([pa.ListArray.from_arrays([0, len(total)], total)], ["sums"])
+
+        return frame.mapInArrow(add, "sums array<double>")
+
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    sums = added(rows.select("features").coalesce(tasks), lambda batch: np.concatenate(list(measure(batch))))
+    if tasks > COLLECTED_SUMS:
+        sums = added(sums.repartition(COLLECTED_SUMS), partial(np.sum, axis=0))
+    return np.split(sum(matrix(sums.toArrow()["sums"]), np.zeros(sum(sizes))), np.cumsum(sizes)[:-1])
+
+
+def _mean_of_folds(models: FoldModels, examples: Examples) -> dict[str, _Fit]:
+    """For each view, the calibrated mean of its models."""
+    known, classes = examples
+
+    def mean(view: str) -> _Fit:
+        stacked, coefficients = np.array([models[view, fold] for fold in range(FOLDS)]), np.zeros(FEATURES)
+        coefficients[VIEWS[view]] = stacked[:, :-1].mean(axis=0)
+        held_out = np.sum(_design(known, view) * stacked[_folds(classes)], axis=1)
+        return _calibrated([_Fit(coefficients, stacked[:, -1].mean(), held_out)], classes)
+
+    return {view: mean(view) for view in VIEWS}
+
+
 def _calibrated(fits: list[_Fit], classes: np.ndarray) -> _Fit:
     """The weighted sum of linear models that gives the best log-odds for the examples that they had not seen."""
     coefficients, intercepts, held_out = map(np.array, zip(*fits))

@@ -1,6 +1,7 @@
-"""What the classifiers share: a bounded sample of the labels, and logistic regression on a bounded matrix."""
+"""What the classifiers share: a bounded sample of the labels, and logistic regression on a matrix or on sums."""
 
 import math
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,42 @@ def fit_logistic(
     return best[:-1], float(best[-1])
 
 
+def logistic_sums(design: np.ndarray, targets: np.ndarray, weights: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The loss, its gradient and its Hessian in one vector. Those of several sets of rows can be added up."""
+    logits = design @ model
+    fitted = sigmoid(logits)
+    scaled = design * np.sqrt(weights * fitted * (1 - fitted))[:, None]
+    loss = weights @ (np.logaddexp(0, logits) - targets * logits)
+    return np.concatenate([[loss], design.T @ (weights * (fitted - targets)), (scaled.T @ scaled).ravel()])
+
+
+def fit_logistic_from_sums[K](
+    sums_at: Callable[[Mapping[K, np.ndarray]], Mapping[K, np.ndarray]],
+    starts: Mapping[K, np.ndarray],
+    ridges: Mapping[K, np.ndarray],
+) -> dict[K, np.ndarray]:
+    """Like `fit_logistic` for several models at once, on rows that are known only by their `logistic_sums`.
+
+    ``sums_at`` is called once a step, with all the models that have not converged yet.
+    """
+    best, trials, losses = dict(starts), dict(starts), dict.fromkeys(starts, math.inf)
+    for _ in range(MAX_STEPS):
+        for name, sums in sums_at(dict(trials)).items():
+            model, ridge = trials.pop(name), ridges[name]
+            (loss,), gradient, hessian = np.split(sums, [1, 1 + len(model)])
+            loss, gradient = loss + ridge @ model**2 / 2, gradient + ridge * model
+            if loss > losses[name]:
+                trials[name] = (best[name] + model) / 2
+                continue
+            best[name], losses[name] = model, loss
+            step = np.linalg.solve(hessian.reshape(len(model), -1) + np.diag(ridge), gradient)
+            if gradient @ step > TOLERANCE * (1 + loss):
+                trials[name] = model - step
+        if not trials:
+            break
+    return best
+
+
 def platt_scaling(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """Slopes and intercept that turn columns of scores into log-odds. Softened targets keep them finite."""
     positives, negatives = weights @ labels, weights @ (1 - labels)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import jobs, learning
+from holdfast.llm import cotraining, jobs, learning
 from holdfast.llm.cotraining import VIEWS, CoTraining, two_views
 from tests.comparing import exact_auc
 from tests.llm.corpus import odd_rows, prose, sorted_rows
@@ -18,6 +18,21 @@ def test_logistic_regression_finds_the_true_curve():
     np.testing.assert_allclose([*slopes, intercept], [2.0, -1.0, 0.5], atol=0.01)
 
 
+def test_a_fit_from_partial_sums_equals_the_fit_on_all_rows():
+    generator = np.random.default_rng(0)
+    design, weights = np.column_stack([generator.normal(size=(300, 2)), np.ones(300)]), generator.random(300)
+    targets = (generator.random(300) < learning.sigmoid(design @ [2.0, -1.0, 0.5])).astype(float)
+    parts = [(design[rows], targets[rows], weights[rows]) for rows in np.split(np.arange(300), 3)]
+
+    def sums_at(trials: dict) -> dict:
+        return {name: sum(learning.logistic_sums(*part, model) for part in parts) for name, model in trials.items()}
+
+    starts, ridge = {"near": np.zeros(3), "far": np.array([-9.0, 9.0, 5.0])}, np.array([3.0, 3.0, learning.TOLERANCE])
+    expected = np.append(*learning.fit_logistic(design[:, :2], targets, weights, penalty=3.0))
+    for model in learning.fit_logistic_from_sums(sums_at, starts, dict.fromkeys(starts, ridge)).values():
+        np.testing.assert_allclose(model, expected, atol=1e-3)
+
+
 def test_the_label_sample_is_bounded_and_skips_odd_labels(spark, table):
     odd = table(LABEL_COLUMNS, [(1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1)])
     assert sorted_rows(learning.label_sample(odd, "doc_id", "quality", 10).collect()) == [(1, False), (2, True)]
@@ -56,6 +71,20 @@ def test_the_metadata_view_teaches_junk_that_has_no_labels(table):
     assert together.score(features).filter("kept != (doc_id < 300)").count() < 7
 
 
+def test_every_confident_document_teaches(spark, table, monkeypatch):
+    # Both views tell even ids from odd ones.
+    values = F.array_repeat((F.col("id") % 2).cast("float"), cotraining.FEATURES)
+    features = spark.range(8_200).select(F.col("id").alias("doc_id"), values.alias("features"))
+    labels = table(LABEL_COLUMNS, [(key, key % 2) for key in range(200)])
+    model = CoTraining(exchanges=1).fit(features, labels)
+    assert model.lessons == (dict.fromkeys(VIEWS, 8_000),)
+
+    monkeypatch.setattr(cotraining, "COLLECTED_SUMS", 1)
+    in_two_steps = CoTraining(exchanges=1).fit(features, labels)
+    assert in_two_steps.lessons == model.lessons
+    np.testing.assert_allclose(in_two_steps.scorers["score"][0], model.scorers["score"][0], atol=1e-6)
+
+
 def test_odd_rows_are_all_scored(odd_docs, table):
     features = two_views(odd_docs)
     labels = table(LABEL_COLUMNS, [(0, 0), (1, 0), (14, 0), (15, 1), (100, 1), (101, 1), (4, None), (None, 1)])
