@@ -2,6 +2,7 @@
 
 A `Scorer` takes rows with an ``inputs`` array, in the order of the model's features, and adds an
 ``output`` column. The copies are made, scored and summed within one task, so only totals are shuffled.
+A model that can be given as a `TreeSum` needs no copies: the same figures follow from its leaves.
 """
 
 import json
@@ -11,12 +12,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import constant, quoted
 from holdfast.functions.numeric import SEED
-from holdfast.kernels.arrays import matrix
+from holdfast.kernels.arrays import list_column, matrix
+from holdfast.kernels.leaves import TreeSum, walk_contributions
 from holdfast.kernels.walks import walk_stops
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import column_quantiles
@@ -31,11 +33,23 @@ _ROWS_AT_ONCE = 512
 COPIES_PER_TASK = 10_000_000
 
 
-def _sized_for(rows: DataFrame, copies_per_row: int) -> DataFrame:
+def _sized_for(rows: DataFrame, copies_per_row: int, *by: str) -> DataFrame:
     """Deal rows out so that every core has work and no task scores much more than `COPIES_PER_TASK`."""
     stored = checkpoint(rows)
     needed = math.ceil(stored.count() * copies_per_row / COPIES_PER_TASK)
-    return stored.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism))
+    return stored.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *by)
+
+
+def _tree_contributions(trees: TreeSum, starts: np.ndarray, turns: np.ndarray) -> Column:
+    """The contributions of all of a row's ``inputs``, as an array."""
+    rounded = trees._replace(leaves=[(round(value / _UNIT) * _UNIT, bounds) for value, bounds in trees.leaves])
+
+    @F.arrow_udf("array<double>")
+    def contributions(inputs: pa.Array) -> pa.Array:
+        return list_column(walk_contributions(rounded, matrix(inputs), starts, turns))
+
+    # Keeps the planner from repeating the call in a filter that it infers from an explode.
+    return contributions.asNondeterministic()("inputs")
 
 
 def shapley_values(
@@ -48,6 +62,7 @@ def shapley_values(
     seed: int = SEED,
     unused: Sequence[str] = (),
     predict: Callable[[np.ndarray], np.ndarray] | None = None,
+    trees: TreeSum | None = None,
 ) -> DataFrame:
     """``(key, feature, feature_value, contribution, output, baseline)`` for every row and feature.
 
@@ -58,14 +73,26 @@ def shapley_values(
 
     Walks skip the features that the model leaves ``unused``. For a model that runs in Python, pass ``predict``,
     which does for a matrix what ``score`` does for rows, and the copies never leave the function that makes them.
+    For a model of ``trees``, the same walks are worked out once for all rows that a leaf cannot tell apart.
     """
     inputs = F.array(*features).cast("array<double>").alias("inputs")
     background = checkpoint(sample_rows(population, key, background_size, "background", seed).select(key, inputs))
     baseline = score(background).agg(F.avg("output")).first()[0]
-    explained = _sized_for(rows.select(key, inputs), background_size * (len(features) - len(unused) + 1))
-
     starts = np.array([start for _, start in sorted(background.collect())]).reshape(-1, len(features))
     turns = np.random.default_rng(seed).random(starts.shape).argsort(axis=1)
+    feature = constant(features)[F.col("position")].alias("feature")
+    outputs = "output", F.lit(baseline).cast("double").alias("baseline")
+
+    if trees:
+        scored = score(_sized_for(rows.select(key, inputs), background_size, key))
+        cells = F.posexplode(F.arrays_zip("inputs", "contribution")).alias("position", "cell")
+        return (
+            scored.withColumn("contribution", _tree_contributions(trees, starts, turns))
+            .select(key, "output", cells)
+            .select(key, feature, F.col("cell.inputs").alias("feature_value"), "cell.contribution", *outputs)
+        )
+
+    explained = _sized_for(rows.select(key, inputs), background_size * (len(features) - len(unused) + 1))
     matters = np.array([name not in unused for name in features])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +118,7 @@ def shapley_values(
     )
     values = score(explained).select(key, "output", F.posexplode("inputs").alias("position", "feature_value"))
     return values.join(contributions, [key, "position"], "left").select(
-        key,
-        constant(features)[F.col("position")].alias("feature"),
-        "feature_value",
-        F.coalesce("contribution", F.lit(0.0)).alias("contribution"),
-        "output",
-        F.lit(baseline).cast("double").alias("baseline"),
+        key, feature, "feature_value", F.coalesce("contribution", F.lit(0.0)).alias("contribution"), *outputs
     )
 
 

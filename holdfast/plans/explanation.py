@@ -10,7 +10,7 @@ from holdfast.operators import attribution
 from holdfast.operators.ordering import report_rank
 from holdfast.plans.features import model_sets
 from holdfast.plans.training import current_tuned_model, part
-from holdfast.sources.storage import checkpoint
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import small_table
 from holdfast.telecom.features import MODEL_FEATURES
 from holdfast.telecom.schema import KEY
@@ -60,8 +60,10 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model, sets, _ = _tuned_model(spark, data_dir)
     unused = [name for name, importance in model.importances.items() if importance == 0]
     dev, train = part(sets, "dev"), part(sets, "train")
-    values = attribution.shapley_values(dev, KEY, MODEL_FEATURES, model.score_inputs, train, unused=unused)
+    values = attribution.shapley_values(
+        dev, KEY, MODEL_FEATURES, model.score_inputs, train, unused=unused, trees=model.tree_sum()
+    )
     ranked = values.withColumn("reason_rank", report_rank(F.abs("contribution"), "feature", within=[KEY]))
-    reasons = checkpoint(ranked.withColumnRenamed("output", "probability"))
+    reasons = materialize(ranked.withColumnRenamed("output", "probability"))
     per_feature = attribution.rank_features(reasons)
     return reasons.join(F.broadcast(per_feature), "feature").select(*reasons.columns, "global_rank")
