@@ -30,6 +30,8 @@ Scorer = Callable[[DataFrame], DataFrame]
 # Outputs are summed as whole multiples of this, so sums do not depend on order and equal terms cancel exactly.
 _UNIT = 2.0**-40
 _ROWS_AT_ONCE = 512
+# Fewer rows than this are walked through ``predict`` sooner than every task can go through a forest's leaves.
+_ROWS_WORTH_LEAVES = 500
 COPIES_PER_TASK = 10_000_000
 
 
@@ -83,7 +85,7 @@ def shapley_values(
     feature = constant(features)[F.col("position")].alias("feature")
     outputs = "output", F.lit(baseline).cast("double").alias("baseline")
 
-    if trees:
+    if trees and (predict is None or rows.count() >= _ROWS_WORTH_LEAVES):
         scored = score(_sized_for(rows.select(key, inputs), background_size, key))
         cells = F.posexplode(F.arrays_zip("inputs", "contribution")).alias("position", "cell")
         return (

@@ -55,7 +55,10 @@ def anomaly_reasons(detector: PipelineModel, scored: DataFrame) -> DataFrame:
     """Shapley values of each flagged customer's path length, against a background of all scored customers."""
     flagged = scored.filter(F.col("outlier_label") == 1)
     *_, forest, _ = detector.stages
-    values = shapley_values(flagged, KEY, ANOMALY_FEATURES, forest.score_inputs, scored, predict=forest.path_lengths())
+    lengths = forest.path_lengths()
+    values = shapley_values(
+        flagged, KEY, ANOMALY_FEATURES, forest.score_inputs, scored, predict=lengths, trees=forest.tree_sum()
+    )
     return values.select(
         KEY,
         "feature",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.ml.boosting import BoostedTrees
+from holdfast.ml.isolation import IsolationForest
 from holdfast.operators import attribution
 
 FEATURES = ["a", "b", "c", "idle"]
@@ -49,3 +50,8 @@ def assert_same_values_without_copies(rows, model):
 
 def test_boosted_trees_are_explained_without_scoring_copies(rows, boosted):
     assert_same_values_without_copies(rows, boosted)
+
+
+@pytest.mark.parametrize("sample_size", [1, 256])
+def test_an_isolation_forest_is_explained_without_scoring_copies(rows, sample_size):
+    assert_same_values_without_copies(rows, IsolationForest(FEATURES, "k", 10, sample_size).fit(rows))
