@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import constant, quoted
 from holdfast.functions.numeric import SEED
 from holdfast.kernels.arrays import list_column, matrix
-from holdfast.kernels.leaves import TreeSum, walk_contributions
+from holdfast.kernels.leaves import TreeSum, forced_outputs, walk_contributions
 from holdfast.kernels.walks import walk_stops
 from holdfast.operators.ordering import report_rank
 from holdfast.operators.quantiles import column_quantiles
@@ -143,10 +143,34 @@ def feature_grids(rows: DataFrame, features: Sequence[str], resolution: int = 10
     return grids
 
 
+def _tree_response(
+    rows: DataFrame, features: Sequence[str], trees: TreeSum, grids: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """`mean_response` from one total per batch and grid point."""
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (matrix(batch["inputs"]) for batch in batches if len(batch)):
+            for name, grid in grids.items():
+                points = pa.repeat(name, len(grid)), np.arange(len(grid), dtype=np.int32), np.array(grid, float)
+                total = forced_outputs(trees, block, features.index(name), grid).sum(axis=0)
+                yield pa.record_batch([*points, total, np.full(len(grid), len(block))], [*point, "total", "n"])
+
+    point = ["feature", "grid_point", "grid_value"]
+    inputs = _sized_for(rows.select(F.array(*features).cast("array<double>").alias("inputs")), len(grids))
+    sums = inputs.mapInArrow(totals, "feature string, grid_point int, grid_value double, total double, n long")
+    return sums.groupBy(*point).agg((F.sum("total") / F.sum("n")).alias("mean_output"))
+
+
 def mean_response(
-    rows: DataFrame, features: Sequence[str], score: Scorer, grids: Mapping[str, Sequence[float]]
+    rows: DataFrame,
+    features: Sequence[str],
+    score: Scorer,
+    grids: Mapping[str, Sequence[float]],
+    trees: TreeSum | None = None,
 ) -> DataFrame:
     """Partial dependence: the mean output when one feature of every row is set to each value of its grid."""
+    if trees:
+        return _tree_response(rows, features, trees, grids)
     points = [
         {"feature": name, "grid_point": i, "grid_value": value} for name in grids for i, value in enumerate(grids[name])
     ]

@@ -47,7 +47,7 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     dev = part(sets, "dev")
     grids = attribution.feature_grids(dev, DEPENDENCE_FEATURES)
     original = recode("feature", {name: scaling.original(name, F.col("grid_value")) for name in grids})
-    return attribution.mean_response(dev, MODEL_FEATURES, model.score_inputs, grids).select(
+    return attribution.mean_response(dev, MODEL_FEATURES, model.score_inputs, grids, model.tree_sum()).select(
         "feature",
         "grid_point",
         F.round(original, 10).alias("grid_value"),

@@ -55,3 +55,14 @@ def test_boosted_trees_are_explained_without_scoring_copies(rows, boosted):
 @pytest.mark.parametrize("sample_size", [1, 256])
 def test_an_isolation_forest_is_explained_without_scoring_copies(rows, sample_size):
     assert_same_values_without_copies(rows, IsolationForest(FEATURES, "k", 10, sample_size).fit(rows))
+
+
+def test_the_partial_dependence_of_trees_scores_no_copies(spark, rows, boosted):
+    grids = attribution.feature_grids(rows, ["a", "c", "idle"]) | {"b": [1.0, -np.inf, 0.0]}
+    score, seen = counting(spark, boosted.score_inputs)
+    found, expected = (
+        attribution.mean_response(rows, FEATURES, *arguments).orderBy("feature", "grid_point").toPandas()
+        for arguments in ((score, grids, boosted.tree_sum()), (boosted.score_inputs, grids))
+    )
+    pd.testing.assert_frame_equal(found, expected, rtol=0, atol=1e-12)
+    assert seen.value == 0
