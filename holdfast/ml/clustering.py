@@ -3,17 +3,19 @@
 Rows and prototypes alike are profiles of ``numbers``, ``categories`` and the categories' hash ``codes``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.functions.columns import quoted
 from holdfast.functions.numeric import SEED, uniform
 from holdfast.kernels.arrays import matrix
+from holdfast.kernels.prototypes import BLOCK, TALLY, Centre, cluster_tallies, packed_block
 from holdfast.ml.stage import Learner, Stage
 from holdfast.operators.rows import spread
 from holdfast.sources.storage import checkpoint
@@ -33,6 +35,10 @@ def _profile(numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, Co
     }
 
 
+def _centres(prototypes: Sequence[dict]) -> list[Centre]:
+    return [(np.array(centre["numbers"]), np.array(centre["codes"], np.int64)) for centre in prototypes]
+
+
 @dataclass
 class Prototypes(Stage):
     """Add each row's cheapest ``cluster`` and its ``cost`` there."""
@@ -48,8 +54,7 @@ class Prototypes(Stage):
 
         As a SQL expression the costs would have to be planned and compiled anew in every iteration.
         """
-        centres = [(np.array(centre["numbers"]), np.array(centre["codes"], np.int64)) for centre in self.prototypes]
-        mismatch_cost = self.mismatch_cost
+        centres, mismatch_cost = _centres(self.prototypes), self.mismatch_cost
 
         @F.arrow_udf("cluster int, cost double")
         def cheapest(numbers: pa.Array, codes: pa.Array) -> pa.Array:
@@ -77,7 +82,7 @@ class KPrototypes(Learner):
     """Cluster by squared Euclidean distance plus ``mismatch_cost`` per differing category.
 
     Numeric features must be complete and on comparable scales; null is a category. Each iteration is one
-    aggregation over the rows, which brings back only the clusters' means and modes.
+    aggregation over packed blocks of rows, which brings back only the clusters' means and modes.
     """
 
     numeric: Sequence[str]
@@ -102,14 +107,17 @@ class KPrototypes(Learner):
             prototypes = [*prototypes, {name: drawn[name] for name in _PROFILE}]
         return prototypes
 
-    def _recentre(self, profiles: DataFrame, prototypes: list[dict]) -> tuple[list[dict], list[int]]:
+    def _recentre(self, blocks: DataFrame, prototypes: list[dict]) -> tuple[list[dict], list[int]]:
         """The means and modes of the non-empty clusters, and a digest of each one's members."""
+        current, mismatch_cost = _centres(prototypes), self.mismatch_cost
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (cluster_tallies(block, current, mismatch_cost) for batch in batches for block in batch.to_pylist())
+
         centres = (
-            self._model(prototypes)
-            .assign(profiles)
-            .select("cluster", "digest", F.posexplode(F.arrays_zip("numbers", "categories")).alias("position", "cell"))
-            .groupBy("cluster", "position", F.col("cell.categories").alias("category"))
-            .agg(F.count("*").alias("n"), F.sum("cell.numbers").alias("total"), F.bit_xor("digest").alias("digest"))
+            blocks.mapInArrow(tally, from_arrow_schema(TALLY))
+            .groupBy("cluster", "position", "category")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.bit_xor("digest").alias("digest"))
             .groupBy("cluster", "position")
             .agg(
                 F.min_by("category", F.struct(-F.col("n"), "category")).alias("mode"),
@@ -122,21 +130,26 @@ class KPrototypes(Learner):
         occupied = sorted({cluster for cluster, _ in found})
         moved = [
             {
-                "numbers": [found[cluster, i].mean for i in range(len(self.numeric))],
+                "numbers": [found[cluster, len(self.categorical) + i].mean for i in range(len(self.numeric))],
                 "categories": [found[cluster, i].mode for i in range(len(self.categorical))],
                 "codes": [found[cluster, i].code for i in range(len(self.categorical))],
             }
             for cluster in occupied
         ]
-        return moved, [found[cluster, 0].digest for cluster in occupied]
+        return moved, [found[cluster, -1].digest for cluster in occupied]
 
     def _fit(self, rows: DataFrame) -> Prototypes:
         packed = rows.withColumns({**_profile(self.numeric, self.categorical), "digest": F.xxhash64(self.key)})
         profiles = spread(checkpoint(packed.select(self.key, "digest", *_PROFILE)))
+        blocks = checkpoint(
+            profiles.drop(self.key).mapInArrow(
+                lambda batches: map(packed_block, filter(len, batches)), from_arrow_schema(BLOCK)
+            )
+        )
         prototypes, members = self._complete(profiles, []), None
         for _ in range(self.max_iterations):
             before = members
-            centres, members = self._recentre(profiles, prototypes)
+            centres, members = self._recentre(blocks, prototypes)
             if members == before:
                 return self._model(centres, converged=True)
             prototypes = self._complete(profiles, centres)
