@@ -114,19 +114,25 @@ def schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = workspace.tables(*STORED_TABLES)
     customers, population = tables["demographics"].select(KEY), population_by_zip(tables[POPULATION])
 
+    def with_orphan_flag(table: str) -> DataFrame:
+        """Only keys are compared with the customers, so the rows stay where they are unless very many are orphans."""
+        keys = foreign_key_violations(tables[table].select(KEY), customers, KEY, unique=True).distinct()
+        flagged = join_lookup(tables[table], materialize(keys.withColumn("is_orphan", F.lit(True))), [KEY], [KEY])
+        return flagged.fillna({"is_orphan": False})
+
     status = (
         F.when(F.col("zip_code").isNull(), "null_zip")
-        .when(F.col("has_customer").isNull(), "no_customer")
+        .when(F.col(KEY).isNull() | F.col("is_orphan"), "no_customer")
         .when(~F.col("has_population"), "no_population")
         .when(~F.col("has_income"), "no_income")
         .otherwise("ok")
     )
-    backfilled = with_coordinate_text(tables[LOCATION])
-    locations = checkpoint(
+    backfilled = with_coordinate_text(with_orphan_flag(LOCATION))
+    locations = materialize(
         backfilled.transform(with_parent_flag, population, "zip_code", "has_population")
         .transform(with_parent_flag, tables[INCOME], "zip_code", "has_income")
-        .join(customers.withColumn("has_customer", F.lit(True)), KEY, "left")
         .select(*backfilled.columns, status.alias("status"))
+        .drop("is_orphan")
     )
 
     def set_aside(table: str, rows: DataFrame, reason: Column) -> DataFrame:
@@ -140,9 +146,9 @@ def schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     migrated = tables | {POPULATION: population.drop("id"), LOCATION: locations.filter(is_ok).drop("status")}
     for child in (SERVICE, STATUS):
-        migrated[child] = tables[child].join(customers, KEY, "left_semi")
-        orphans = foreign_key_violations(tables[child], customers, KEY, unique=True)
-        quarantine = quarantine.union(set_aside(child, orphans, F.lit("no_customer")))
+        rows = with_orphan_flag(child)
+        migrated[child] = rows.filter(F.col(KEY).isNotNull() & ~F.col("is_orphan")).drop("is_orphan")
+        quarantine = quarantine.union(set_aside(child, rows.filter("is_orphan"), F.lit("no_customer")))
     workspace.publish("schema_migration", **migrated, quarantine=quarantine)
     return locations.select(KEY, "zip_code", "latitude", "longitude", "status")
 

@@ -236,6 +236,15 @@ def test_migrated_tables_break_no_constraint_and_lose_no_row(spark, awkward_dir,
     )
 
 
+def test_a_migration_shuffles_no_whole_customer_rows(spark, awkward_dir, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    written = {}
+    monkeypatch.setattr(Workspace, "publish", lambda _, job, **parts: written.update(parts))
+    ingest.schema_migration(spark, awkward_dir)
+    for name in ("customer_location", "churn_service", "churn_status"):
+        assert "hashpartitioning" not in written[name]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_keys_can_fail_a_delivery(spark, awkward_dir):
     with pytest.raises(ConstraintError, match="primary keys"):
         quality.import_key_check(spark, awkward_dir, strict=True)
