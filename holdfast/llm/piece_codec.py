@@ -7,9 +7,12 @@ All functions here return every input row once, repeated ones included, with all
 like a result is replaced. Texts of any length are processed whole, and an empty table gives an empty result.
 """
 
+import re
 import sys
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,6 +27,8 @@ from holdfast.llm.piece_model import SPACE_MARKER, PieceModel, load_model
 
 THREADS = 2
 
+_BYTE_PIECE = re.compile("<0x([0-9A-Fa-f]{2})>")
+
 
 def encode(docs: DataFrame, model_path: str | None = None, text: str = "text", threads: int = THREADS) -> DataFrame:
     """Add ``ids``, without start or end marks. A null or empty text has none."""
@@ -81,7 +86,10 @@ def _merging(model: PieceModel) -> models.BPE:
     merges.sort(key=lambda merge: (-scores["".join(merge)], -len(merge[0])))
     vocabulary = {piece: index for index, piece in enumerate(model.pieces)}
     unknown = model.pieces[model.unknown_id]
-    return models.BPE(vocabulary, merges, unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback)
+    # Chunks reach the model only once, so a cache of its own would never be hit.
+    return models.BPE(
+        vocabulary, merges, cache_capacity=0, unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback
+    )
 
 
 def rebuild_decoder(model: PieceModel) -> Tokenizer:
@@ -96,12 +104,32 @@ def rebuild_decoder(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
-def _decoded(decoder: Tokenizer, ids: list[list[int]]) -> list[str]:
-    return [text.replace(SPACE_MARKER, " ") for text in decoder.decode_batch(ids)]
+def _batch_decoder(model: PieceModel) -> Callable[[pa.ListArray], list[str]]:
+    """`rebuild_decoder` for whole batches, with each piece spelled only once. The id after the last gives no text."""
+    decoder = rebuild_decoder(model)
+
+    def spelled(index: int) -> bytes:
+        piece = "" if index in model.control_ids else decoder.id_to_token(index) or ""
+        byte = _BYTE_PIECE.fullmatch(piece)
+        return bytes.fromhex(byte[1]) if byte else piece.encode()
+
+    surfaces = pa.array(map(spelled, range(len(model.pieces) + 1)), pa.large_binary())
+
+    def text_of(content: bytes, ids: pa.ListScalar) -> str:
+        try:
+            text = content.decode()
+        except UnicodeDecodeError:
+            return decoder.decode(ids.as_py())
+        if model.collapses_spaces:
+            return text.lstrip(SPACE_MARKER)
+        return text.removeprefix(SPACE_MARKER) if model.adds_leading_space else text
 
+    def decode_batch(ids: pa.ListArray) -> list[str]:
+        pieces = pa.ListArray.from_arrays(ids.offsets, surfaces.take(ids.values))
+        joined = pc.binary_join(pieces, pa.scalar(b"", surfaces.type)).to_pylist()
+        return [text.replace(SPACE_MARKER, " ") for text in map(text_of, joined, ids)]
 
-def _as_lists(ids: pa.ListArray) -> list[list[int]]:
-    return [row.tolist() for row in ids.to_numpy(zero_copy_only=False)]
+    return decode_batch
 
 
 def _encoding_worker(model: PieceModel, threads: int) -> Worker:
@@ -110,24 +138,25 @@ def _encoding_worker(model: PieceModel, threads: int) -> Worker:
 
 
 def _decoding_worker(model: PieceModel) -> Worker:
-    decoder, no_piece = rebuild_decoder(model), pa.scalar(len(model.pieces), pa.int32())
+    to_texts, no_piece = _batch_decoder(model), pa.scalar(len(model.pieces), pa.int32())
 
     def work(ids: pa.ListArray) -> list[tuple]:
-        values = pc.if_else(pc.greater_equal(ids.values, 0), ids.values, no_piece).fill_null(no_piece)
-        return [(text,) for text in _decoded(decoder, _as_lists(pa.ListArray.from_arrays(ids.offsets, values)))]
+        is_piece = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, no_piece))
+        values = pc.if_else(is_piece, ids.values, no_piece).fill_null(no_piece)
+        return [(text,) for text in to_texts(pa.ListArray.from_arrays(ids.offsets, values))]
 
     return work
 
 
 def _verifying_worker(model: PieceModel, threads: int) -> Worker:
-    to_ids, decoder = _encoding_worker(model, threads), rebuild_decoder(model)
+    to_ids, to_texts = _encoding_worker(model, threads), _batch_decoder(model)
     native = SentencePieceProcessor(model_proto=model.serialized)
 
     def work(texts: pa.Array) -> pa.StructArray:
         ids = to_ids(texts).field("ids")
-        originals, listed = texts.to_pylist(), _as_lists(ids)
-        matches = [own == native.encode(text) for own, text in zip(listed, originals)]
-        returns = [decoded == text for decoded, text in zip(_decoded(decoder, listed), originals)]
+        originals, listed = texts.to_pylist(), ids.to_numpy(zero_copy_only=False)
+        matches = [np.array_equal(own, native.encode_as_numpy(text)) for own, text in zip(listed, originals)]
+        returns = [decoded == text for decoded, text in zip(to_texts(ids), originals)]
         return pa.StructArray.from_arrays([ids, matches, returns], ["ids", "matches_native", "round_trips"])
 
     return work

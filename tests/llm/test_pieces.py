@@ -109,6 +109,16 @@ def test_odd_ids_decode_to_nothing(table):
     assert [row.decoded for row in piece_codec.decode(rows).collect()] == ["", "", "word"]
 
 
+@pytest.mark.parametrize("name", ["public", "small merges"])
+def test_batches_decode_like_single_lists_even_with_broken_bytes(saved, name):
+    model, generator = load_model(saved(MODELS[name]())), Random(2)
+    # Made-up ids, many of which are bytes that form no character.
+    pools = [range(min(size, len(model.pieces) + 1)) for size in (130, 400, 99_999)]
+    lists = [generator.choices(pool, k=generator.randint(0, 6)) for pool in pools for _ in range(300)]
+    expected = [text.replace("▁", " ") for text in piece_codec.rebuild_decoder(model).decode_batch(lists)]
+    assert piece_codec._batch_decoder(model)(pa.array(lists, chunks.IDS)[5:]) == expected[5:]
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert token_counts.count_tokens(piece_codec.decode(piece_codec.encode(no_docs))).collect() == []
 
