@@ -8,27 +8,26 @@ is then removed from the unique runs that remain.
 
 import math
 import pickle
-import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
 from functools import reduce
-from itertools import repeat, starmap
+from itertools import chain, repeat, starmap
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.functions.columns import quoted
+from holdfast.llm import run_counts
 from holdfast.llm.columns import whole_text
 from holdfast.llm.markup import ARTICLE, MAIN, Block, read_page
-from holdfast.llm.run_counts import listed_runs, merged_runs, numbered_tokens, run_hashes, sharing_across_parts
 from holdfast.llm.suffix_array import pages_sharing
 from holdfast.operators.joins import join_lookup
 from holdfast.sources.storage import materialize
@@ -45,48 +44,43 @@ _RESULT = pa.struct({"text": pa.string(), "n_repeated_blocks": pa.int64(), "n_ma
 _UNITS_PER_WORD = math.lcm(*range(1, 17)) << 40
 _UNITS = pa.decimal128(38, 0)
 _SLOT_TOTALS = pa.struct({"slot": pa.int64(), "words": pa.int64(), "original": _UNITS, "as_content": _UNITS})
-_MEASURED = pa.struct({"page": pa.binary(), "pages": pa.int64(), "slots": pa.list_(_SLOT_TOTALS)})
-_RUNS = pa.struct({"host": pa.string(), "part": pa.int64(), "range": pa.int64(), "runs": pa.binary()})
+_PART = {"host": pa.string(), "part": pa.int64()}
+_MEASURED = pa.struct({**_PART, "reaches": pa.binary(), "pages": pa.int64(), "slots": pa.list_(_SLOT_TOTALS)})
+_LISTED = pa.struct({**_PART, "range": pa.int64(), "entries": pa.binary()})
+# With this many possible marks for each byte of a host, a few in a hundred agree by chance.
+_MARKS_PER_BYTE = 2
+_PACKING_LEVEL = 5
 _block_values = attrgetter(*[field.name for field in fields(Block)])
 
 
-class _Parsed(NamedTuple):
-    """What `read_page` finds. Pages of a large host are shuffled in this form, so that each is parsed only once."""
+class _Page(NamedTuple):
+    """What `read_page` finds, with one token per line. A large host is shuffled in this form, to parse it only once."""
 
-    tokens: list[str]
+    stream: str
     blocks: list[Block]
     slots: dict[tuple, int]
 
     @classmethod
-    def of(cls, html: str) -> "_Parsed":
+    def of(cls, html: str) -> "_Page":
         slots = {}
-        return cls(*read_page(html, slots), slots)
+        tokens, blocks = read_page(html, slots)
+        return cls("\n".join(tokens), blocks, slots)
 
     def packed(self) -> bytes:
-        return zlib.compress(pickle.dumps(("\n".join(self.tokens), list(map(_block_values, self.blocks)), self.slots)))
-
-    @classmethod
-    def unpacked(cls, packed: bytes) -> "_Parsed":
-        tokens, blocks, slots = pickle.loads(zlib.decompress(packed))
-        return cls(tokens.split("\n") if tokens else [], list(starmap(Block, blocks)), slots)
-
-
-class _Page(NamedTuple):
-    """Blocks with their texts and reaches, and per slot its parent and a hash of its path that all pages agree on."""
-
-    blocks: list[Block]
-    texts: list[str]
-    reaches: list[int]
-    parents: dict[int, int]
-    paths: list[int]
-
-    def packed(self) -> bytes:
-        return pickle.dumps((list(map(_block_values, self.blocks)), *self[1:]))
+        content = pickle.dumps((self.stream, list(zip(*map(_block_values, self.blocks))), self.slots))
+        return len(content).to_bytes(4) + pa.Codec("zstd", _PACKING_LEVEL).compress(content, asbytes=True)
 
     @classmethod
     def unpacked(cls, packed: bytes) -> "_Page":
-        blocks, *rest = pickle.loads(packed)
-        return cls(list(starmap(Block, blocks)), *rest)
+        stream, columns, slots = pickle.loads(pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd"))
+        return cls(stream, list(starmap(Block, zip(*columns))), slots)
+
+    def paths(self) -> list[int]:
+        """Per slot, a hash of its path that all pages agree on."""
+        paths = [0]
+        for parent, *names in self.slots:
+            paths.append(xxhash.xxh64_intdigest(" ".join(names).encode(), paths[parent]) >> 1)
+        return paths
 
 
 def extract_main_text(
@@ -116,9 +110,9 @@ def extract_main_text(
     columns = quoted(key), F.col(quoted(url)).cast("string"), whole_text(html)
     named = pages.select(*columns).toDF("page_id", "url", "html")
     hosted = named.withColumn("host", host_of(F.col("url")))
-    ranges = F.greatest(F.ceil(F.sum(F.octet_length("html")) / part_bytes), F.lit(1))
-    parts = F.greatest(F.ceil(F.count("*") / part_pages), ranges)
-    sizes = hosted.filter("host != ''").groupBy("host").agg(parts.alias("parts"), ranges.alias("ranges"))
+    size = F.sum(F.octet_length("html"))
+    parts = F.greatest(F.ceil(F.count("*") / part_pages), F.ceil(size / part_bytes))
+    sizes = hosted.filter("host != ''").groupBy("host").agg(parts.alias("parts"), size.alias("host_bytes"))
     large_hosts = materialize(sizes.filter("parts > 1"))
     draw = F.xxhash64("page_id", "url", "html")
     part = F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, F.coalesce("parts", F.lit(1))))
@@ -129,17 +123,25 @@ def extract_main_text(
         results = pa.array(extract_host(rows["html"].to_pylist(), min_run_tokens), _RESULT)
         return pa.table([rows["page_id"], rows["url"], *results.flatten()], schema.names)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            facts = zip(*[rows[name].to_pylist() for name in ("page", "factors", "pages")])
-            texts = [_main_text(_Page.unpacked(page), dict(factors or ()), count) for page, factors, count in facts]
-            yield pa.record_batch([rows["page_id"], rows["url"], *pa.array(texts, _RESULT).flatten()], schema.names)
+    def judge(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        digests, distinct, _ = _distinct_pages(rows)
+        (facts,) = totals.to_pylist()
+        reaches = run_counts.split_like(*run_counts.unpacked(facts["reaches"]), [page.blocks for page in distinct])
+        factors = dict(facts["factors"])
+        texts = {
+            digest: _main_text(page, own.tolist(), factors, facts["pages"])
+            for digest, page, own in zip(digests, distinct, reaches)
+        }
+        results = pa.array([texts[digest] for digest in rows["digest"].to_pylist()], _RESULT)
+        return pa.table([rows["page_id"], rows["url"], *results.flatten()], schema.names)
 
-    whole = dealt.filter("ranges IS NULL").groupBy("host", "part").applyInArrow(extract, schema)
+    whole = dealt.filter("host_bytes IS NULL").groupBy(*_PART).applyInArrow(extract, schema)
     if large_hosts.isEmpty():
         return whole
-    measured = _measure_parts(dealt.filter("ranges IS NOT NULL"), min_run_tokens)
-    return whole.union(_with_host_totals(measured).mapInArrow(judge, schema))
+    # All passes over the parts belong to one query, so they read the same shuffle and no page is stored twice.
+    parsed = _parsed_parts(dealt.filter("host_bytes IS NOT NULL"))
+    totals = _with_host_totals(_measure_parts(parsed, min_run_tokens, part_bytes))
+    return whole.union(parsed.cogroup(totals.groupBy(*_PART)).applyInArrow(judge, schema))
 
 
 def host_of(url: Column) -> Column:
@@ -150,107 +152,115 @@ def host_of(url: Column) -> Column:
 def extract_host(pages: Sequence[str], min_run_tokens: int = MIN_RUN_TOKENS) -> list[tuple[str, int, int]]:
     """The text and the numbers of repeated and of marked blocks for each of some pages of one host."""
     distinct = sorted(set(pages))
-    measured = _measure(map(_Parsed.of, distinct), min_run_tokens)
-    slot_factors = _slot_factors(_slot_totals(measured, repeat(True)))
-    results = {html: _main_text(page, slot_factors, len(distinct)) for html, page in zip(distinct, measured)}
+    parsed = list(map(_Page.of, distinct))
+    reaches = _reaches(parsed, min_run_tokens)
+    factors = _slot_factors(_slot_totals(parsed, reaches, repeat(True)))
+    results = {html: _main_text(page, own, factors, len(parsed)) for html, page, own in zip(distinct, parsed, reaches)}
     return [results[html] for html in pages]
 
 
-def _measure_parts(dealt: DataFrame, min_run_tokens: int) -> DataFrame:
-    """A stored table of each row's ``page`` with its reaches over the whole host.
-
-    The first row of a part also has what the part adds to the host's distinct ``pages`` and to its ``slots``.
-    A page that has copies in several parts is counted in the lowest.
-    """
+def _parsed_parts(dealt: DataFrame) -> GroupedData:
+    """The ``parsed`` pages by part. A page that has copies in several parts is ``counted`` in the lowest."""
     digested = dealt.withColumn("digest", F.unhex(F.sha2("html", 256)))
     homes = digested.groupBy("host", "digest").agg(F.min("part").alias("home"), F.max("part").alias("last"))
     scattered = materialize(homes.filter(F.col("home") < F.col("last")).drop("last"))
     homed = join_lookup(digested, scattered, ["host", "digest"], ["page_id", "url"])
-    counted = F.col("home").isNull() | (F.col("home") == F.col("part"))
-    parse = F.arrow_udf(lambda pages: pa.array([_Parsed.of(html.as_py()).packed() for html in pages]), "binary")
-    kept = ["page_id", "url", "host", "part"]
-    parsed = homed.select(*kept, "ranges", "digest", counted.alias("counted"), parse("html").alias("parsed"))
-    parts = parsed.groupBy("host", "part")
-    schema = StructType([*dealt.select(kept).schema, *from_arrow_type(_MEASURED)]).toNullable()
-
-    def distinct_pages(rows: pa.Table) -> tuple[list[bytes], list[_Parsed], list[bool]]:
-        places = {digest: at for at, digest in enumerate(rows["digest"].to_pylist())}
-        chosen = rows.select(["parsed", "counted"]).take(list(places.values()))
-        return list(places), list(map(_Parsed.unpacked, chosen["parsed"].to_pylist())), chosen["counted"].to_pylist()
-
-    def run_table(records: list[tuple]) -> pa.Table:
-        return pa.table(pa.array(records, _RUNS).flatten(), [field.name for field in _RUNS])
-
-    def list_runs(rows: pa.Table) -> pa.Table:
-        host, part, ranges = (rows[name][0].as_py() for name in ("host", "part", "ranges"))
-        _, pages, are_counted = distinct_pages(rows)
-        hashes = run_hashes(*numbered_tokens([page.tokens for page in pages]), min_run_tokens)
-        return run_table([(host, part, *listed) for listed in listed_runs(hashes, are_counted, ranges)])
-
-    def merge_runs(rows: pa.Table) -> pa.Table:
-        host, hash_range, owners = rows["host"][0].as_py(), rows["range"][0].as_py(), rows["part"].to_pylist()
-        return run_table([(host, owners[at], hash_range, runs) for at, runs in merged_runs(rows["runs"].to_pylist())])
-
-    def measure(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        digests, pages, are_counted = distinct_pages(rows)
-        measured = _measure(pages, min_run_tokens, totals["runs"].to_pylist())
-        packed = {digest: page.packed() for digest, page in zip(digests, measured)}
-        slots = [(slot, *sums) for slot, sums in _slot_totals(measured, are_counted).items()]
-        first, *rest = map(packed.get, rows["digest"].to_pylist())
-        results = pa.array([(first, sum(are_counted), slots), *[(page, 0, []) for page in rest]], _MEASURED)
-        return pa.table([*rows.select(kept).columns, *results.flatten()], schema.names)
-
-    listed = parts.applyInArrow(list_runs, from_arrow_type(_RUNS))
-    merged = listed.groupBy("host", "range").applyInArrow(merge_runs, from_arrow_type(_RUNS))
-    measured = parts.cogroup(merged.groupBy("host", "part")).applyInArrow(measure, schema)
-    return materialize(measured, compression="zstd")
+    counted = (F.col("home").isNull() | (F.col("home") == F.col("part"))).alias("counted")
+    parse = F.arrow_udf(lambda pages: pa.array([_Page.of(html.as_py()).packed() for html in pages]), "binary")
+    parsed = homed.select("page_id", "url", *_PART, "host_bytes", "digest", counted, parse("html").alias("parsed"))
+    return parsed.groupBy(*_PART)
+
+
+def _distinct_pages(rows: pa.Table) -> tuple[list[bytes], list[_Page], list[bool]]:
+    """The digests of one of the `_parsed_parts` in ascending order, their pages, and which of those are counted."""
+    places = {digest: at for at, digest in enumerate(rows["digest"].to_pylist())}
+    digests = sorted(places)
+    chosen = rows.select(["parsed", "counted"]).take([places[digest] for digest in digests])
+    return digests, list(map(_Page.unpacked, chosen["parsed"].to_pylist())), chosen["counted"].to_pylist()
+
+
+def _measure_parts(parts: GroupedData, min_run_tokens: int, part_bytes: int) -> DataFrame:
+    """Per part: its blocks' ``reaches`` over the whole host, and what it adds to the host's ``pages`` and ``slots``."""
+
+    def of_part(rows: pa.Table, kind: pa.StructType, records: Iterable[tuple]) -> pa.Table:
+        part = [rows[name][0].as_py() for name in _PART]
+        return pa.Table.from_struct_array(pa.array([(*part, *record) for record in records], kind))
+
+    def limit_and_ranges(rows: pa.Table) -> tuple[int, int]:
+        size = rows["host_bytes"][0].as_py()
+        return _MARKS_PER_BYTE * size + 1, size // part_bytes + 1
+
+    def hashed(pages: Sequence[_Page]) -> list[np.ndarray]:
+        return run_counts.token_hashes(*run_counts.numbered_tokens([page.stream for page in pages]))
+
+    def in_order(answers: pa.Table) -> list[bytes]:
+        return answers.sort_by("range")["entries"].to_pylist()
+
+    def list_marks(rows: pa.Table) -> pa.Table:
+        (_, pages, _), (limit, ranges) = _distinct_pages(rows), limit_and_ranges(rows)
+        marks = run_counts.run_marks(hashed(pages), min_run_tokens, limit)
+        return of_part(rows, _LISTED, run_counts.listed_marks(marks, limit, ranges))
+
+    def list_runs(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        (_, pages, are_counted), (limit, ranges) = _distinct_pages(rows), limit_and_ranges(rows)
+        tokens = hashed(pages)
+        runs, marks = run_counts.run_hashes(tokens, min_run_tokens), run_counts.run_marks(tokens, min_run_tokens, limit)
+        return of_part(rows, _LISTED, run_counts.listed_runs(runs, are_counted, marks, in_order(answers), ranges))
+
+    def measure(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, pages, are_counted = _distinct_pages(rows)
+        reaches = _reaches(pages, min_run_tokens, in_order(answers))
+        slots = [(slot, *sums) for slot, sums in _slot_totals(pages, reaches, are_counted).items()]
+        packed = run_counts.packed(np.fromiter(chain.from_iterable(reaches), np.int64))
+        return of_part(rows, _MEASURED, [(packed, sum(are_counted), slots)])
+
+    def answered(listed: DataFrame, merge: Callable[[list[bytes]], list[bytes]]) -> GroupedData:
+        def answer(lists: pa.Table) -> pa.Table:
+            answers = pa.array(merge(lists["entries"].to_pylist()), pa.binary())
+            return lists.drop_columns("entries").append_column("entries", answers)
+
+        return listed.groupBy("host", "range").applyInArrow(answer, listed.schema).groupBy(*_PART)
+
+    marks = parts.applyInArrow(list_marks, from_arrow_type(_LISTED))
+    runs = parts.cogroup(answered(marks, run_counts.merged_marks)).applyInArrow(list_runs, from_arrow_type(_LISTED))
+    measured = parts.cogroup(answered(runs, run_counts.merged_runs)).applyInArrow(measure, from_arrow_type(_MEASURED))
+    # Columns are not pruned through a function, so all readers share this shuffle and each part is measured once.
+    return measured.repartition(*_PART).mapInArrow(lambda batches: batches, measured.schema)
 
 
 def _with_host_totals(measured: DataFrame) -> DataFrame:
-    """Give each page its host's number of distinct ``pages`` and the ``factors`` of its part's repetitive slots."""
-    in_parts = measured.select("host", "part", F.inline("slots"))
-    sums = [F.sum(name).cast("double").alias(name) for name in ("words", "original", "as_content")]
-    slots = materialize(in_parts.groupBy("host", "slot").agg(*sums))
-    content = slots.groupBy("host").agg(F.max(F.struct("as_content", "words", "original")).alias("content"))
+    """Per part: its ``reaches``, its host's number of distinct ``pages`` and its repetitive slots' ``factors``."""
+    # Both windows hold at most one narrow row per part.
+    in_slot, in_host, part = Window.partitionBy("host", "slot"), Window.partitionBy("host"), list(_PART)
+    sums = {name: F.sum(name).over(in_slot).cast("double") for name in ("as_content", "words", "original")}
+    slots = measured.select(*part, "pages", F.inline_outer("slots")).withColumns(sums)
+    parts = slots.groupBy(part).agg(F.max("pages").alias("pages"), F.max(F.struct(*sums)).alias("content"))
+    hosts = parts.withColumns({"pages": F.sum("pages").over(in_host), "content": F.max("content").over(in_host)})
     factor = _slot_factor(*map(F.col, ("words", "original", "content.words", "content.original")))
-    factors = join_lookup(slots, content, ["host"], ["slot"]).select("host", "slot", factor.alias("factor"))
     # A factor below both thresholds decides nothing.
-    is_repetitive = F.col("factor") >= min(TEMPLATE_FACTOR, ARTICLE_TEMPLATE_FACTOR)
-    repetitive = join_lookup(in_parts, factors, ["host", "slot"], ["part"]).filter(is_repetitive)
-    as_map = F.map_from_entries(F.collect_list(F.struct("slot", "factor"))).alias("factors")
-    counts = measured.groupBy("host", "part").agg(F.sum("pages").alias("pages"))
-    hosts = counts.groupBy("host").agg(F.sum("pages").alias("pages"))
-    parts = join_lookup(counts.drop("pages"), hosts, ["host"], ["part"])
-    totals = materialize(parts.join(repetitive.groupBy("host", "part").agg(as_map), ["host", "part"], "left"))
-    return join_lookup(measured.drop("pages", "slots"), totals, ["host", "part"], ["page_id", "url"])
-
-
-def _measure(pages: Iterable[_Parsed], min_run_tokens: int, totals: Sequence[bytes] = ()) -> list[_Page]:
-    """Find the reach of every block of distinct pages. ``totals`` counts the runs that other parts have too."""
-    streams, layouts, slots = zip(*pages)
-    numbered, vocabulary = numbered_tokens(streams)
+    repetitive = F.when(factor >= min(TEMPLATE_FACTOR, ARTICLE_TEMPLATE_FACTOR), F.struct("slot", factor))
+    as_map = F.map_from_entries(F.collect_list(repetitive)).alias("factors")
+    factors = slots.drop("pages").join(hosts, part).groupBy(*part, "pages").agg(as_map)
+    return measured.select(*part, "reaches").join(factors, part)
+
+
+def _reaches(pages: Sequence[_Page], min_run_tokens: int, totals: Sequence[bytes] = ()) -> list[list[int]]:
+    """The reach of every block of distinct pages. ``totals`` counts the runs that other parts have too."""
+    numbered, vocabulary = run_counts.numbered_tokens([page.stream for page in pages])
     sharing = pages_sharing(numbered, min_run_tokens)
     if totals:
-        hashes = run_hashes(numbered, vocabulary, min_run_tokens)
-        sharing = sharing_across_parts(sharing, hashes, totals, min_run_tokens)
-
-    def page(tokens: list[str], blocks: list[Block], shared: np.ndarray, own_slots: dict[tuple, int]) -> _Page:
-        texts = ["" if block.is_furniture else " ".join(tokens[block.start : block.end]) for block in blocks]
-        parents, paths = {}, [0]
-        for (parent, *names), slot in own_slots.items():
-            parents[slot] = parent
-            paths.append(xxhash.xxh64_intdigest(" ".join(names).encode(), paths[parent]) >> 1)
-        return _Page(blocks, texts, [_reach(block, shared) for block in blocks], parents, paths)
-
-    return list(map(page, streams, layouts, sharing, slots))
+        hashes = run_counts.run_hashes(run_counts.token_hashes(numbered, vocabulary), min_run_tokens)
+        sharing = run_counts.sharing_across_parts(sharing, hashes, totals, min_run_tokens)
+    return [[_reach(block, shared) for block in page.blocks] for page, shared in zip(pages, sharing)]
 
 
-def _main_text(page: _Page, slot_factors: dict[int, float], pages: int) -> tuple[str, int, int]:
-    factors = {slot: slot_factors.get(path, 0.0) for slot, path in enumerate(page.paths)}
-    unique = _without_template(page.blocks, page.reaches, factors, pages)
-    kept = _article(unique, page.parents)
-    texts = {block.start: text for block, text in zip(page.blocks, page.texts)}
-    return "\n".join(texts[block.start] for block in kept), len(page.blocks) - len(unique), len(unique) - len(kept)
+def _main_text(page: _Page, reaches: Sequence[int], slot_factors: dict[int, float], pages: int) -> tuple[str, int, int]:
+    factors = {slot: slot_factors.get(path, 0.0) for slot, path in enumerate(page.paths())}
+    unique = _without_template(page.blocks, reaches, factors, pages)
+    kept = _article(unique, {slot: parent for (parent, *_), slot in page.slots.items()})
+    tokens = page.stream.split("\n")
+    text = "\n".join(" ".join(tokens[block.start : block.end]) for block in kept)
+    return text, len(page.blocks) - len(unique), len(unique) - len(kept)
 
 
 def _reach(block: Block, shared: np.ndarray) -> int:
@@ -258,12 +268,13 @@ def _reach(block: Block, shared: np.ndarray) -> int:
     return sorted(shared[block.start : block.end].tolist())[len(block) // 4]
 
 
-def _slot_totals(pages: Sequence[_Page], counted: Iterable[bool]) -> dict[int, list[int]]:
+def _slot_totals(pages: Sequence[_Page], reaches: Sequence[list[int]], counted: Iterable[bool]) -> dict[int, list[int]]:
     """Per slot of any page: the words, the original ones, and those outside furniture, on the ``counted`` pages."""
     totals = defaultdict(lambda: [0, 0, 0])
-    for page, is_counted in zip(pages, counted):
-        for block, reach in zip(page.blocks, page.reaches):
-            sums, words = totals[page.paths[block.slot]], len(block) if is_counted else 0
+    for page, own, is_counted in zip(pages, reaches, counted):
+        paths = page.paths()
+        for block, reach in zip(page.blocks, own):
+            sums, words = totals[paths[block.slot]], len(block) if is_counted else 0
             original = words * _UNITS_PER_WORD // reach
             sums[0] += words
             sums[1] += original

@@ -1,8 +1,10 @@
 """Reading a page into a token stream and blocks of visible text, with what its markup says about each block."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
@@ -16,6 +18,7 @@ INLINE = frozenset(
 INVISIBLE = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 # Elements, ARIA roles and words in class names and ids by which pages mark what surrounds their article.
 FURNITURE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
@@ -32,6 +35,9 @@ PAGE, MAIN, ARTICLE = range(3)
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Text up to a plain tag: one in lower case whose attribute values are all quoted and hold no character reference.
+_PLAIN_TAG = re.compile(r'([^<]*+)<(?:/([a-z][a-z0-9]*+)|([a-z][a-z0-9]*+)((?: [a-z][a-z0-9-]*+="[^"&<>]*+")*+))>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([^=]+)="([^"]*)"')
 
 
 @dataclass(slots=True)
@@ -68,20 +74,40 @@ def read_page(html: str, slots: dict[tuple, int]) -> tuple[list[str], list[Block
     return reader.tokens, reader.blocks
 
 
+@lru_cache(maxsize=4096)
+def _marking(tag: str, zone: int, classes: str, name: str, role: str, itemprop: str) -> tuple[int, bool, tuple]:
+    """What its attributes make of an element in a ``zone``: its own zone, whether it is furniture, its first class."""
+    classes, role = _STATE_CLASS.sub("", classes), role.lower()
+    words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(f"{classes} {name}")}
+    is_article = tag == "article" or itemprop == "articleBody"
+    zone = max(zone, ARTICLE if is_article else MAIN if "main" in (tag, role) else PAGE)
+    is_site_header = (tag == "header" or "header" in words) and zone == PAGE and not words & ARTICLE_WORDS
+    is_named = tag not in ("html", "body", "main") and bool(words & FURNITURE_WORDS)
+    is_furniture = tag in FURNITURE_ELEMENTS or role in FURNITURE_ROLES or is_site_header or is_named
+    return zone, is_furniture, tuple(classes.split()[:1])
+
+
 class _PageReader(HTMLParser):
     def __init__(self, slots: dict[tuple, int]):
         super().__init__()
         self.tokens: list[str] = []
         self.blocks: list[Block] = []
         self._slots = slots
-        self._path, self._open = [_Element("")], Counter()
+        self._path, self._open = [_Element("")], defaultdict(int)
         self._text: list[str] = []
         self._has_plain_text = False
         self._furniture: list[tuple[int, int]] = []
 
+    def parse_starttag(self, start: int) -> int:
+        return self._read_plain_markup(start) or super().parse_starttag(start)
+
+    def parse_endtag(self, start: int) -> int:
+        return self._read_plain_markup(start) or super().parse_endtag(start)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
-        hides = tag in INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        is_styled_away = "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+        hides = tag in INVISIBLE or "hidden" in attributes or is_styled_away
         if tag in INLINE or hides or self._path[-1].hidden:
             if tag not in VOID:
                 parent = self._path[-1]
@@ -125,16 +151,27 @@ class _PageReader(HTMLParser):
         for block, depth in zip(self.blocks, accumulate(steps)):
             block.is_furniture = depth > 0
 
+    def _read_plain_markup(self, start: int) -> int | None:
+        """Read plain tags and the text between them, one match each. Returns their end, or None if there are none."""
+        end = None
+        while not self.cdata_elem and (found := _PLAIN_TAG.match(self.rawdata, end or start)):
+            text, closed, opened, attributes = found.groups()
+            if opened in RAW_TEXT:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed)
+            else:
+                self.handle_starttag(opened, _PLAIN_ATTRIBUTE.findall(attributes) if attributes else [])
+            end = found.end()
+        return end
+
     def _block_element(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent, role = self._path[-1], attributes.get("role", "").lower()
-        classes = _STATE_CLASS.sub("", attributes.get("class", ""))
-        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(f"{classes} {attributes.get('id')}")}
-        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        zone = max(parent.zone, ARTICLE if is_article else MAIN if "main" in (tag, role) else PAGE)
-        is_site_header = (tag == "header" or "header" in words) and zone == PAGE and not words & ARTICLE_WORDS
-        is_named = tag not in ("html", "body", "main") and bool(words & FURNITURE_WORDS)
-        is_furniture = tag in FURNITURE_ELEMENTS or role in FURNITURE_ROLES or is_site_header or is_named
-        slot = self._slots.setdefault((parent.slot, tag, *classes.split()[:1]), len(self._slots) + 1)
+        parent, value = self._path[-1], attributes.get
+        marks = value("class", ""), value("id", ""), value("role", ""), value("itemprop", "")
+        zone, is_furniture, first_class = _marking(tag, parent.zone, *marks)
+        slot = self._slots.setdefault((parent.slot, tag, *first_class), len(self._slots) + 1)
         return _Element(tag, slot, zone, False, is_furniture, len(self.blocks))
 
     def _push(self, element: _Element) -> None:

@@ -1,84 +1,160 @@
 """Counting the pages that share a run of tokens when the pages lie in several parts.
 
-Each part lists all its runs by 64-bit hash and cuts the list into hash ranges. One task adds up a range over all
-parts and answers each part with the totals of the runs that other parts have too. A run that is on every page thus
-costs one entry per part.
+Most runs occur in one part only, and listing a 64-bit hash for each would take more space than the pages. So the parts
+first compare short marks, which are equal for equal runs, and then list only the runs whose mark another part has too.
+Marks that agree by chance lengthen that list and change no count.
+
+Both lists are cut into ranges. One task goes through a range of all parts and answers each part entry by entry, so no
+mark or hash travels back. A run that is on every page thus costs one entry per part.
 """
 
+import math
+import pickle
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A mark comes from the least of this many shorter runs within a run, so that neighbouring runs often have the same.
+_MARK_CHOICES = 3
+
 
+def numbered_tokens(streams: Sequence[str]) -> tuple[list[np.ndarray], pa.Array]:
+    """Each stream of one token per line as numbers from 0, and the tokens that these stand for."""
+    lines = pc.split_pattern(pa.array([stream or None for stream in streams], pa.large_string()), "\n")
+    encoded = lines.flatten().dictionary_encode()
+    return np.split(encoded.indices.to_numpy(), lines.offsets.to_numpy()[1:-1]), encoded.dictionary
 
-def numbered_tokens(streams: Sequence[Sequence[str]]) -> tuple[list[np.ndarray], pa.Array]:
-    """Each stream as numbers from 0, and the tokens that these stand for."""
-    encoded = pa.array(chain.from_iterable(streams), pa.large_string()).dictionary_encode()
-    return np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, streams)))[:-1]), encoded.dictionary
 
+def token_hashes(streams: Sequence[np.ndarray], vocabulary: pa.Array) -> list[np.ndarray]:
+    """Each stream of `numbered_tokens` as hashes that all parts agree on."""
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    words = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
+    return [words[stream] for stream in streams]
 
-def run_hashes(streams: Sequence[np.ndarray], vocabulary: pa.Array, length: int) -> list[np.ndarray]:
-    """For each stream of `numbered_tokens`, the hash of every run of ``length`` tokens, in order."""
-    words = np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, vocabulary.to_pylist())), np.uint64)
-    tokens = words[np.concatenate(streams)]
+
+def run_hashes(streams: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
+    """For each stream of `token_hashes`, the hash of every run of ``length`` tokens, in order."""
+    tokens = np.concatenate(streams)
     hashes = np.zeros(max(len(tokens) - length + 1, 0), np.uint64)
     for shift in range(length):
-        hashes = (hashes ^ hashes >> 29) * _MULTIPLIER + tokens[shift : shift + len(hashes)]
+        hashes ^= hashes >> 29
+        hashes *= _MULTIPLIER
+        hashes += tokens[shift : shift + len(hashes)]
     bounds = pairwise(np.cumsum([0, *map(len, streams)]))
     return [hashes[start : max(end - length + 1, start)] for start, end in bounds]
 
 
-def listed_runs(pages: Sequence[np.ndarray], counted: Sequence[bool], ranges: int) -> Iterator[tuple[int, bytes]]:
-    """Per hash range, the runs of all ``pages`` and the number of ``counted`` pages that have each."""
-    distinct = [runs[_opens_group(runs)] for runs in map(np.sort, pages)]
-    runs, places = np.unique(np.concatenate(distinct), return_inverse=True)
-    counts = np.bincount(places[np.repeat(counted, list(map(len, distinct)))], minlength=len(runs))
-    return _packed_by((runs >> 32) * ranges >> 32, runs, counts)
+def run_marks(streams: Sequence[np.ndarray], length: int, limit: int) -> np.ndarray:
+    """A number below ``limit`` for each of the `run_hashes` of all streams. Equal runs get equal numbers."""
+    choices = min(_MARK_CHOICES, length)
+
+    def least(shorter: np.ndarray) -> np.ndarray:
+        runs = max(len(shorter) - choices + 1, 0)
+        return reduce(np.minimum, [shorter[shift : shift + runs] for shift in range(choices)])
+
+    return np.concatenate(list(map(least, run_hashes(streams, length - choices + 1)))) % limit
+
+
+def listed_marks(marks: np.ndarray, limit: int, ranges: int) -> Iterator[tuple[int, bytes]]:
+    """Per range, the distinct `run_marks` of a part."""
+    ordered = np.sort(marks)
+    distinct = ordered[_opens_group(ordered)]
+    for number, span in _spans(distinct // math.ceil(limit / ranges)):
+        yield number, packed(_gaps(distinct[span]))
 
 
-def merged_runs(lists: Sequence[bytes]) -> Iterator[tuple[int, bytes]]:
-    """Per position in ``lists``, the runs that another list has too, with their counts over all lists."""
-    runs, counts = zip(*map(_unpack, lists))
-    owners = np.repeat(np.arange(len(lists), dtype=np.int32), list(map(len, runs)))
-    runs, counts = np.concatenate(runs), np.concatenate(counts)
-    order = np.argsort(runs)
-    opens = _opens_group(runs[order])
-    shared = np.sort(order[~(opens & np.append(opens[1:], True))])
-    _, places = np.unique(runs[shared], return_inverse=True)
-    return _packed_by(owners[shared], runs[shared], np.bincount(places, counts[shared])[places])
+def merged_marks(lists: Sequence[bytes]) -> list[bytes]:
+    """For each of the `listed_marks` of one range, which of its marks another list has too."""
+    marks = [np.cumsum(gaps) for (gaps,) in map(unpacked, lists)]
+    _, places, counts = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    return list(map(packed, split_like((counts > 1)[places], marks)))
+
+
+def listed_runs(
+    pages: Sequence[np.ndarray], counted: Sequence[bool], marks: np.ndarray, answers: Sequence[bytes], ranges: int
+) -> Iterator[tuple[int, bytes]]:
+    """Per hash range, an entry for each distinct run of ``pages``, and the hashes of the runs with a shared mark.
+
+    The entry of such a run is one more than the ``counted`` pages that have it, and that of any other is 0.
+    ``answers`` are the part's `merged_marks` in the order of their ranges.
+    """
+    is_shared = _answered(marks, answers) > 0
+    runs, places = np.unique(np.concatenate(pages), return_inverse=True)
+    entries = np.ones(len(runs), np.int64)
+    for own, is_counted in zip(split_like(places, pages), counted):
+        # An index that is repeated adds only once, so a page counts once for each of its runs.
+        entries[own] += is_counted
+    entries[places[~is_shared]] = 0
+    for number, span in _spans((runs >> 32) * ranges >> 32):
+        yield number, packed(entries[span], _gaps(runs[span][entries[span] > 0]))
+
+
+def merged_runs(lists: Sequence[bytes]) -> list[bytes]:
+    """For each of the `listed_runs` of one range, its runs' counts over all lists, or 0 where it gave no hash."""
+    entries, gaps = zip(*map(unpacked, lists))
+    totals = np.concatenate(entries)
+    listed = np.flatnonzero(totals)
+    _, places = np.unique(np.concatenate(list(map(np.cumsum, gaps))), return_inverse=True)
+    totals[listed] = np.bincount(places, totals[listed] - 1)[places]
+    return list(map(packed, split_like(totals, entries)))
 
 
 def sharing_across_parts(
-    sharing: Sequence[np.ndarray], pages: Sequence[np.ndarray], totals: Sequence[bytes], length: int
+    sharing: Sequence[np.ndarray], pages: Sequence[np.ndarray], answers: Sequence[bytes], length: int
 ) -> list[np.ndarray]:
     """Raise each token's number of ``sharing`` pages within the part to the best of `merged_runs` around it."""
     raised = [shared.copy() for shared in sharing]
-    if not totals:
-        return raised
-    runs, counts = map(np.concatenate, zip(*sorted(map(_unpack, totals), key=lambda listed: listed[0][0])))
-    for shared, hashes in zip(raised, pages):
-        places = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
-        starts = np.flatnonzero(runs[places] == hashes)
-        np.maximum.at(shared, (starts[:, None] + np.arange(length)).ravel(), counts[places[starts]].repeat(length))
+    for shared, totals in zip(raised, split_like(_answered(np.concatenate(pages), answers), pages)):
+        starts = np.flatnonzero(totals > 1)
+        np.maximum.at(shared, (starts[:, None] + np.arange(length)).ravel(), totals[starts].repeat(length))
     return raised
 
 
+def split_like(values: np.ndarray, pieces: Sequence[Sequence]) -> list[np.ndarray]:
+    """Cut ``values`` to the lengths of the ``pieces``."""
+    return np.split(values, np.cumsum(list(map(len, pieces)))[:-1])
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of numbers from 0, compressed byte plane by byte plane, so that their leading zeros take no space."""
+
+    def planes(column: np.ndarray) -> list[bytes]:
+        width = math.ceil(int(column.max(initial=0)).bit_length() / 8)
+        plain = [plane.tobytes() for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]]
+        return [min(plane, pa.compress(plane, "zstd", asbytes=True), key=len) for plane in plain]
+
+    return pickle.dumps([(len(column), planes(column)) for column in columns])
+
+
+def unpacked(content: bytes) -> Iterator[np.ndarray]:
+    """The columns that were `packed`."""
+    for size, planes in pickle.loads(content):
+        column = np.zeros((size, 8), np.uint8)
+        for at, plane in enumerate(planes):
+            column[:, at] = np.frombuffer(plane if len(plane) == size else pa.decompress(plane, size, "zstd"), np.uint8)
+        yield column.view("<u8").ravel()
+
+
+def _answered(values: np.ndarray, answers: Sequence[bytes]) -> np.ndarray:
+    """The answer for each of ``values``, given those for the distinct ones in ascending order."""
+    in_order = np.concatenate([np.zeros(0, np.uint64), *[column for (column,) in map(unpacked, answers)]])
+    return in_order.astype(np.int64)[np.unique(values, return_inverse=True)[1]]
+
+
+def _gaps(ordered: np.ndarray) -> np.ndarray:
+    return np.diff(ordered, prepend=np.uint64(0))
+
+
 def _opens_group(ordered: np.ndarray) -> np.ndarray:
     return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
 
 
-def _packed_by(groups: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Gaps between sorted hashes and counts, byte plane by byte plane, so that their leading zeros compress."""
+def _spans(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
     for start, end in pairwise([*np.flatnonzero(_opens_group(groups)), len(groups)]):
-        pairs = np.empty((end - start, 2), "<u8")
-        pairs[:, 0], pairs[:, 1] = np.diff(runs[start:end], prepend=np.uint64(0)), counts[start:end]
-        yield int(groups[start]), pairs.view(np.uint8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    gaps, counts = np.frombuffer(packed, np.uint8).reshape(16, -1).T.copy().view("<u8").T
-    return np.cumsum(gaps), counts.astype(np.int64)
+        yield int(groups[start]), slice(start, end)
