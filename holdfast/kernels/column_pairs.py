@@ -1,5 +1,7 @@
 """Totals of one batch of rows for every wanted pair of columns. ``pairs`` holds two column positions per row."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,3 +33,16 @@ def pair_cells(batch: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
         found, counts = np.unique((codes[a] * width + codes[b])[(codes[a] >= 0) & (codes[b] >= 0)], return_counts=True)
         cells.append([np.full(len(found), pair), values[a][found // width], values[b][found % width], counts])
     return pa.record_batch(list(np.hstack(cells)), names=["pair", "a", "b", "observed"])
+
+
+def grouped_pair_cells(batch: pa.RecordBatch, pairs: np.ndarray, groups: list[str]) -> Iterator[pa.RecordBatch]:
+    """`pair_cells` of the other columns among the rows that agree in ``groups``, followed by those columns."""
+    if not groups:
+        yield pair_cells(batch, pairs)
+        return
+    numbered = pa.table([*batch.select(groups).columns, np.arange(len(batch))], [*groups, "row"])
+    for members in numbered.group_by(groups, use_threads=False).aggregate([("row", "list")])["row_list"]:
+        own = batch.take(members.values)
+        cells = pair_cells(own.drop_columns(groups), pairs)
+        labels = [pa.repeat(own[name][0], len(cells)) for name in groups]
+        yield pa.record_batch([*cells.columns, *labels], names=[*cells.schema.names, *groups])

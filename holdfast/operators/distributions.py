@@ -1,13 +1,17 @@
 """The tables behind histograms, pair plots and density curves."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import constant
 from holdfast.functions.numeric import equal_width_bin, ratio, whole_quotient
+from holdfast.kernels.column_pairs import grouped_pair_cells
 from holdfast.operators.rates import churn_by, with_group_total
 from holdfast.operators.rows import is_floating, known, melt
 
@@ -73,17 +77,26 @@ def bin_composition(rows: DataFrame, measure: str, category: str, bins: int = 30
 
 
 def pair_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (), bins: int = 10) -> DataFrame:
-    """A two-dimensional histogram of every pair of measures. A null leaves a row out of that pair only."""
-    pairs = [
-        F.struct(F.lit(a).alias("var_1"), F.lit(b).alias("var_2"), F.col(a).alias("bin_1"), F.col(b).alias("bin_2"))
-        for a, b in combinations(sorted(measures), 2)
-    ]
+    """A two-dimensional histogram of every pair of measures. A null leaves a row out of that pair only.
+
+    Tasks count the cells of whole batches, so no row is exploded into its pairs.
+    """
+    names = sorted(measures)
+    pairs = np.array(list(combinations(range(len(names)), 2)))
+    numbers, groups = [f"bin_{at}" for at in range(len(names))], [f"group_{at}" for at in range(len(by))]
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (cells for batch in filter(len, batches) for cells in grouped_pair_cells(batch, pairs, groups))
+
+    binned = rows.select(*map(bin_numbers(rows, measures, bins).get, names), *by).toDF(*numbers, *groups)
+    labels = [f"{name} {kind}" for name, kind in binned.select(groups).dtypes]
+    cells = binned.mapInArrow(count_cells, ", ".join(["pair long, a long, b long, observed long", *labels]))
+    sides = [constant([names[at] for at in side])[F.col("pair")] for side in pairs.T]
     return (
-        rows.withColumns(bin_numbers(rows, measures, bins))
-        .select(*by, F.inline(F.array(*pairs)))
-        .dropna(subset=["bin_1", "bin_2"])
-        .groupBy("var_1", "var_2", "bin_1", "bin_2", *by)
-        .agg(F.count("*").alias("customers"))
+        cells.groupBy("pair", "a", "b", *groups)
+        .agg(F.sum("observed").alias("customers"))
+        .select(*sides, F.col("a").cast("int"), F.col("b").cast("int"), *groups, "customers")
+        .toDF("var_1", "var_2", "bin_1", "bin_2", *by, "customers")
     )
 
 

@@ -27,9 +27,6 @@ VIEW_REPORTS: dict[str, Report] = {
 }
 # Reports on the train customers only, so that no finding is shaped by the rows that later judge the models.
 TRAIN_REPORTS: dict[str, Report] = {
-    "income_imputation_shift": lambda rows: imputation.describe_sets(imputation.income_sets(rows)),
-    "age_imputation_shift": lambda rows: imputation.describe_sets(imputation.age_sets(rows)),
-    "imputation_charts": imputation.imputation_charts,
     "missing_income_neighbors": geography.neighbors_without_income,
     "collinear_pairs": association.redundant_pairs,
     "feature_decisions": association.decide_features,
@@ -83,10 +80,13 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
         customers = write_table(with_split(only_labelled(structure(view)), KEY, TARGET), f"{folder}/customers", "split")
         train = customers.filter(F.col("split") == "train")
-        fits = [partial(fit, train) for fit in (anomalies.find_anomalies, imputation.refill_hidden_ages)]
-        (detector, scored), refilled = run_concurrently(spark, fits)
+        fits = anomalies.find_anomalies, imputation.refill_hidden_ages, imputation.income_sets, imputation.age_sets
+        (detector, scored), refilled, incomes, ages = run_concurrently(spark, [partial(fit, train) for fit in fits])
         reasons = {"anomaly_reasons": partial(anomalies.anomaly_reasons, detector)}
         sections = [
+            ({"imputation_charts": partial(imputation.charts_of_sets, incomes)}, ages),
+            ({"income_imputation_shift": imputation.describe_sets}, incomes),
+            ({"age_imputation_shift": imputation.describe_sets}, ages),
             (TRAIN_REPORTS, train),
             (reasons | ANOMALY_REPORTS, scored),
             (REFILL_REPORTS, refilled),

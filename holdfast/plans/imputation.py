@@ -1,6 +1,5 @@
 """Filling missing incomes and ages, and checking how well that works."""
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -90,17 +89,21 @@ def chart_sets(sets: DataFrame) -> DataFrame:
     return points.select("value_set", "chart", "point", size.cast("long").alias("n"), "x", "y")
 
 
-def imputation_charts(customers: DataFrame) -> DataFrame:
-    """`imputation_distributions` for any set of customers with parsed coordinates."""
+def charts_of_sets(incomes: DataFrame, ages: DataFrame) -> DataFrame:
+    """The `chart_sets` of `income_sets` and `age_sets` in one table, with completed ages kept to `ADULT_AGES`."""
+
+    def charts(measure: str, sets: DataFrame) -> DataFrame:
+        return chart_sets(sets).select(F.lit(measure).alias("measure"), "*")
 
-    def adult_age_sets(rows: DataFrame) -> DataFrame:
-        return age_sets(rows).withColumn("completed", clip("completed", *ADULT_AGES))
+    adult_ages = ages.withColumn("completed", clip("completed", *ADULT_AGES))
+    both = [partial(charts, "median_income", incomes), partial(charts, "age", adult_ages)]
+    return DataFrame.union(*run_concurrently(incomes.sparkSession, both))
 
-    def charts(measure: str, make_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return chart_sets(make_sets(customers)).select(F.lit(measure).alias("measure"), "*")
 
-    both = [partial(charts, "median_income", income_sets), partial(charts, "age", adult_age_sets)]
-    return DataFrame.union(*run_concurrently(customers.sparkSession, both))
+def imputation_charts(customers: DataFrame) -> DataFrame:
+    """`imputation_distributions` for any set of customers with parsed coordinates."""
+    fills = [partial(make_sets, customers) for make_sets in (income_sets, age_sets)]
+    return charts_of_sets(*run_concurrently(customers.sparkSession, fills))
 
 
 def refill_hidden_ages(customers: DataFrame, share: Fraction = Fraction(1, 5)) -> DataFrame:
