@@ -75,7 +75,9 @@ def test_the_pages_of_a_large_host_are_stored_in_no_table(table, monkeypatch):
     rows += [(key, f"https://blank.example/{key}", None) for key in range(30, 50)]
     texts = extraction.extract_main_text(table("page_id long, url string, html string", rows), part_pages=10)
     assert [row.text for row in sorted(texts.collect())] == [prose(key, 12) for key in range(30)] + [""] * 20
-    assert sum(written.count() for written in stored) == 2
+    # Stored are only the sizes of the two hosts, and where the blank page, which is in several parts, is counted.
+    expected = [(["host", "parts", "host_bytes"], 2), (["host", "digest", "home"], 1)]
+    assert [(written.columns, written.count()) for written in stored] == expected
 
 
 @settings(deadline=None, max_examples=500)
