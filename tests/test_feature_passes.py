@@ -33,3 +33,17 @@ def test_moments_of_constant_unknown_and_absent_values(table):
     empty = StandardScaler(["x"]).fit(rows.limit(0))
     assert (empty.means, empty.deviations) == ({"x": None}, {"x": 1.0})
     assert MeanImputer(["x"]).fit(rows.limit(0)).fills == {"x": 0.0}
+
+
+def test_the_moments_of_a_wide_table_take_no_row_per_cell(spark, monkeypatch):
+    rows = spark.range(2).selectExpr(*[f"id * {2 * number} AS `it's c.{number}`" for number in range(1, 41)])
+    plans, collect = [], type(rows).collect
+
+    def noted(result):
+        plans.append(result._jdf.queryExecution().optimizedPlan().toString())
+        return collect(result)
+
+    monkeypatch.setattr(type(rows), "collect", noted)
+    scaling = StandardScaler(rows.columns).fit(rows)
+    assert scaling.means == scaling.deviations == dict(zip(rows.columns, range(1, 41)))
+    assert len(plans) == 1 and "Expand" not in plans[0]
