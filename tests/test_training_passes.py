@@ -5,9 +5,14 @@ import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from holdfast.ml.imputation import ConstantFills
 from holdfast.plans import training
+from holdfast.telecom import features
+from holdfast.telecom.scoring import load_model
+from holdfast.telecom.workspace import OUTPUT_SETTING, Workspace
 
 
 @pytest.mark.parametrize(("rows_per_core", "at_once"), [(10, 1), (50, 2), (10_000, 5)])
@@ -29,3 +34,30 @@ def test_folds_take_turns_when_their_rows_would_outgrow_the_cluster(spark, monke
     _, scores = training.out_of_fold_scores(folds, SimpleNamespace(fit=lambda rows: slowly(model)))
     assert len(crowds) == 10 and min(at_once, 2) <= max(crowds) <= at_once
     assert dict(scores.groupBy("fold").count().collect()) == dict.fromkeys(range(5), 20)
+
+
+@pytest.fixture
+def steps(spark, monkeypatch, configure, tmp_path) -> list[str]:
+    """The steps that jobs on the production model take, with made-up customers and a model that needs no fit."""
+    taken, transform = [], PipelineModel.transform
+    customers = spark.range(200).selectExpr(
+        "string(id) AS customer_id", "int(id % 2) AS target", "id / 200 AS probability", "int(id > 100) AS prediction"
+    )
+
+    def noted(step: str, outcome):
+        taken.append(step)
+        return outcome
+
+    configure(OUTPUT_SETTING, str(tmp_path))
+    monkeypatch.setattr(features, "labelled_features", lambda _: noted("read", customers))
+    monkeypatch.setattr(training, "fit_final_model", lambda *_: noted("fit", PipelineModel([ConstantFills({})])))
+    monkeypatch.setattr(PipelineModel, "transform", lambda model, rows: noted("score", transform(model, rows)))
+    return taken
+
+
+def test_a_job_that_needs_only_the_saved_model_does_not_score_the_stored_customers(spark, tiny_dir, steps):
+    path = training.current_model_path(Workspace(spark, tiny_dir))
+    assert load_model(spark, path).version == training.current_model_path(Workspace(spark, tiny_dir))
+    assert steps == ["read", "fit"]
+    assert training.train_final_model(spark, tiny_dir).count() == 200
+    assert steps[2:] == ["read", "fit", "score"]
