@@ -30,22 +30,22 @@ TRACE_COLUMNS = ["sent_at", "source_file", "model_version"]
 def bad_cells() -> Column:
     """The names of a row's cells that the model cannot take. Numbers may be null; flags and contract may not."""
 
-    def failing(names: Sequence[str], is_valid: Callable[[Column], Column]) -> Column:
-        cells = F.array(*names)
-        return F.zip_with(cells, constant(names), lambda cell, name: F.when(is_valid(cell), None).otherwise(name))
+    def failing(name: str, is_valid: Callable[[Column], Column]) -> Column:
+        return F.when(is_valid(F.col(name)), None).otherwise(name)
 
     def failing_coordinate(name: str) -> Column:
-        return failing([name], lambda cell: cell.isNull() | parse_degrees(cell, COORDINATE_LIMITS[name]).isNotNull())
+        return failing(name, lambda cell: cell.isNull() | parse_degrees(cell, COORDINATE_LIMITS[name]).isNotNull())
 
     numbers = [name for name in RAW_NUMBERS if name not in COORDINATE_LIMITS]
-    return F.array_compact(
-        F.concat(
-            failing(FLAGS, lambda cell: cell.isin(NO_YES)),
-            failing(["contract"], lambda cell: cell.isin(CONTRACTS)),
-            failing(numbers, lambda cell: cell.isNull() | is_decimal(cell)),
-            *map(failing_coordinate, COORDINATE_LIMITS),
-        )
+    # Joining the names drops the nulls in compiled code, whereas Spark interprets its filters on arrays.
+    listed = F.concat_ws(
+        ",",
+        *[failing(name, lambda cell: cell.isin(NO_YES)) for name in FLAGS],
+        failing("contract", lambda cell: cell.isin(CONTRACTS)),
+        *[failing(name, lambda cell: cell.isNull() | is_decimal(cell)) for name in numbers],
+        *map(failing_coordinate, COORDINATE_LIMITS),
     )
+    return F.regexp_extract_all(listed, F.lit("[^,]+"), 0)
 
 
 def _absent_inputs() -> Column:
