@@ -1,5 +1,7 @@
 """Rows go down the isolation trees as sets of bits."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -37,3 +39,17 @@ def test_a_value_is_read_once_however_many_trees_split_on_it():
     forest = np.stack([isolation_trees.grow_tree(rows[:256], generator) for _ in range(20)])
     isolation_trees.mean_path_lengths(forest, rows.view(Counted))
     assert sum(reads) == rows.size
+
+
+def test_splits_that_part_the_rows_alike_share_one_set():
+    generator = np.random.default_rng(0)
+    rows = generator.integers(0, 2, (isolation_trees.ROWS_AT_ONCE, 12)).astype(float)
+    forest = np.stack([isolation_trees.grow_tree(rows[start : start + 256], generator) for start in range(300)])
+    tracemalloc.start()
+    try:
+        found = isolation_trees.mean_path_lengths(forest, rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found[:20].tolist() == [np.mean([followed(tree, row) for tree in forest]) for row in rows[:20]]
+    assert peak < np.isfinite(forest[:, 1]).sum() * len(rows) / 8
