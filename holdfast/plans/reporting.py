@@ -1,5 +1,8 @@
 """The test report of the production model."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +42,16 @@ def report_on_model(spark: SparkSession, data_dir: str, model_path: str, output_
     class report, curves, threshold sweep and error profile of the test rows. Those are held out as long as
     ``data_dir`` has the customers that the model was trained on.
     """
-    workspace, model = Workspace(spark, data_dir), load_model(spark, model_path)
+    workspace = Workspace(spark, data_dir)
+    return _publish_report(workspace, partial(split_features, workspace), model_path, output_path)
+
+
+def _publish_report(
+    workspace: Workspace, customers: Callable[[], DataFrame], model_path: str, output_path: str
+) -> DataFrame:
+    spark, model = workspace.spark, load_model(workspace.spark, model_path)
     with versions.publish(spark, output_path) as folder, scratch_scope(spark):
-        scored = model.pipeline.transform(split_features(workspace)).select(KEY, "split", TARGET, "probability")
+        scored = model.pipeline.transform(customers()).select(KEY, "split", TARGET, "probability")
         scores = write_table(scored, f"{folder}/scores")
         test, groups = part(scores, "test"), ["split"]
         report = {
@@ -59,4 +69,7 @@ def report_on_model(spark: SparkSession, data_dir: str, model_path: str, output_
 def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the production model on its test customers, beside those it was fitted on, and publish the report."""
     workspace = Workspace(spark, data_dir)
-    return report_on_model(spark, data_dir, current_model_path(workspace), workspace.output("final_model_report"))
+    customers = cache(partial(split_features, workspace))
+    with scratch_scope(spark):
+        model_path = current_model_path(workspace, customers)
+        return _publish_report(workspace, customers, model_path, workspace.output("final_model_report"))

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from holdfast.ml.imputation import ConstantFills
-from holdfast.plans import training
+from holdfast.plans import reporting, training
 from holdfast.telecom import features
 from holdfast.telecom.scoring import load_model
 from holdfast.telecom.workspace import OUTPUT_SETTING, Workspace
@@ -61,3 +61,9 @@ def test_a_job_that_needs_only_the_saved_model_does_not_score_the_stored_custome
     assert steps == ["read", "fit"]
     assert training.train_final_model(spark, tiny_dir).count() == 200
     assert steps[2:] == ["read", "fit", "score"]
+
+
+def test_the_report_joins_the_customers_once_even_if_it_has_to_train(spark, tiny_dir, steps):
+    summary = reporting.final_model_report(spark, tiny_dir)
+    assert dict(summary.select("split", "customers").collect()) == {"train": 160, "dev": 30, "test": 10}
+    assert steps == ["read", "fit", "score"]
